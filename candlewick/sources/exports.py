@@ -1,0 +1,56 @@
+"""Read an export: a folder that holds one `NAME.parquet` per table."""
+
+import math
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlewick.session import configure
+from candlewick.sources.cursors import cursor_values
+from candlewick.sources.feeds import FEEDS, Feed
+from candlewick.sources.folders import Location
+
+# Spark gives a scan task at least this much; an envelope, though, unpacks to hundreds of rows.
+SCAN_TASK_BYTES = 4 * 2**20
+UNPACK_TASK_BYTES = 2**18
+
+
+class Export:
+    """The bronze tables, cursors, landing files and API responses in `folder`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = configure(spark)
+        self.folder = folder.rstrip("/")
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(name))
+
+    def envelopes(self) -> dict[Feed, DataFrame]:
+        """All bronze tables, for work that leaves the payloads alone."""
+        return {feed: self.table(feed.table) for feed in FEEDS}
+
+    def bronze(self, feed: Feed) -> DataFrame:
+        return self._for_unpacking(feed.table)
+
+    def landing_files(self) -> DataFrame:
+        return self._for_unpacking("landing_files")
+
+    def api_responses(self) -> DataFrame:
+        return self._for_unpacking("api_responses")
+
+    def cursor_table(self) -> DataFrame:
+        return self.table("bronze_watermarks")
+
+    def cursors(self) -> dict[Feed, datetime | None]:
+        values = cursor_values(self.cursor_table(), [feed.table for feed in FEEDS])
+        return {feed: values[feed.table] for feed in FEEDS}
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _for_unpacking(self, name: str) -> DataFrame:
+        """The table, spread out first if it is too small for its scan to use the cores."""
+        size = Location(self.spark, self._path(name)).usage().bytes
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // UNPACK_TASK_BYTES)
+        rows = self.table(name)
+        return rows.repartition(tasks) if tasks >= 2 * math.ceil(size / SCAN_TASK_BYTES) else rows
