@@ -42,23 +42,23 @@ def global_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of each bronze table's newest load."""
-    return loads.newest_loads(Export(spark, data_dir).envelopes())
+    return loads.newest_loads(Export(spark, data_dir).all_bronze())
 
 
 def incremental_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows that the cursors have not passed yet."""
     export = Export(spark, data_dir)
-    return loads.pending_files(export.envelopes(), export.cursors())
+    return loads.pending_files(export.all_bronze(), export.cursors())
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long files waited between fetch and load, per feed and day."""
-    return loads.load_delays(Export(spark, data_dir).envelopes())
+    return loads.load_delays(Export(spark, data_dir).all_bronze())
 
 
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every collector run reached bronze whole."""
-    return loads.collector_completeness(Export(spark, data_dir).envelopes())
+    return loads.collector_completeness(Export(spark, data_dir).all_bronze())
 
 
 def late_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.conversions import HOUR_SECONDS, as_double
+from candlewick.functions.conversions import HOUR_SECONDS, as_double, epoch_hour
 from candlewick.functions.measures import percent_change
 from candlewick.operators.asof import asof_join
 from candlewick.plans.flatten import CHART_LISTS, ORIGIN
@@ -66,8 +66,7 @@ def missing_hours(readings: DataFrame) -> DataFrame:
 
     Readings are reduced to one row per hour first, so the calendar bounds what a task sorts.
     """
-    hour = F.floor(F.unix_seconds("hour_timestamp") / HOUR_SECONDS)
-    hours = readings.groupBy("coin_id", hour.alias("hour")).agg(
+    hours = readings.groupBy("coin_id", epoch_hour("hour_timestamp").alias("hour")).agg(
         F.min_by("price_usd", "hour_timestamp").alias("first_price"),
         F.max_by("price_usd", "hour_timestamp").alias("last_price"),
     )

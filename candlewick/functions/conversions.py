@@ -59,6 +59,11 @@ def instant_from_millis(epoch: Column) -> Column:
     return instant_from_seconds(epoch / 1000)
 
 
+def epoch_hour(instant: Column | str) -> Column:
+    """Whole hours since 1970."""
+    return F.floor(F.unix_seconds(instant) / HOUR_SECONDS)
+
+
 def epoch_day(instant: Column | str) -> Column:
     """Whole UTC days since 1970."""
     return F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int")

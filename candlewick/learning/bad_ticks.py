@@ -37,27 +37,32 @@ def departures(readings: DataFrame) -> DataFrame:
         "volume": F.log1p("volume_usd"),
     }
 
-    def compare(chunk: DataFrame, window: WindowSpec) -> DataFrame:
-        offsets = [offset for offset in range(-NEIGHBOURS, NEIGHBOURS + 1) if offset]
-        is_near = {
-            offset: F.abs(F.lag("second", offset).over(window) - F.col("second"))
-            <= FARTHEST_NEIGHBOUR_SECONDS
-            for offset in offsets
-        }
-        around, results = {}, {}
-        for name in levels:
-            near = {n: F.when(is_near[n], F.lag(name, n).over(window)) for n in offsets}
-            around[f"{name}_step"] = F.abs(F.col(name) - near[1])
-            around[f"{name}_off"] = F.sort_array(F.array(name, *near.values()), asc=False)
-            around[f"{name}_known"] = sum(value.isNotNull().cast("int") for value in near.values())
-            ordered, others = F.col(f"{name}_off"), F.col(f"{name}_known")
-            middle = [F.get(ordered, F.shiftright(others + up, 1)) for up in (1, 0)]
-            results[f"{name}_off"] = _beyond(F.col(name), *middle)
-        leveled = chunk.withColumns({**levels, "second": F.unix_seconds(TIME)})
-        return leveled.withColumns(around).withColumns(results)
-
-    compared = over_series(readings.select(*READING), "coin_id", TIME, compare, NEIGHBOURS, NEIGHBOURS)
-    return compared.select(*READING, *[f"{name}_{kind}" for name in levels for kind in ("step", "off")])
+    offsets = [offset for offset in range(-NEIGHBOURS, NEIGHBOURS + 1) if offset]
+    point = F.struct(
+        F.unix_seconds(TIME).alias("second"), *[level.alias(name) for name, level in levels.items()]
+    )
+
+    def look_around(chunk: DataFrame, window: WindowSpec) -> DataFrame:
+        around = {f"point{offset}": F.lag("point", offset).over(window) for offset in offsets}
+        return chunk.withColumn("point", point).withColumns(around)
+
+    def neighbour(offset: int, name: str) -> Column:
+        other = F.col(f"point{offset}")
+        is_near = F.abs(other["second"] - F.col("point.second")) <= FARTHEST_NEIGHBOUR_SECONDS
+        return F.when(is_near, other[name])
+
+    gathered, results = {}, []
+    for name in levels:
+        own, near = F.col("point")[name], {offset: neighbour(offset, name) for offset in offsets}
+        gathered[f"{name}_sorted"] = F.sort_array(F.array(own, *near.values()), asc=False)
+        gathered[f"{name}_known"] = sum(value.isNotNull().cast("int") for value in near.values())
+        middle = [
+            F.get(f"{name}_sorted", F.shiftright(F.col(f"{name}_known") + up, 1)) for up in (1, 0)
+        ]
+        results += [F.abs(own - near[1]).alias(f"{name}_step"), _beyond(own, *middle).alias(f"{name}_off")]
+
+    rows = over_series(readings.select(*READING), "coin_id", TIME, look_around, NEIGHBOURS, NEIGHBOURS)
+    return rows.withColumns(gathered).select(*READING, *results)
 
 
 def normal_scales(measured: DataFrame) -> DataFrame:

@@ -32,8 +32,6 @@ def upserted(
     Where a key matches, the `update` columns (by default all) take the source's values, nulls
     included. Other source rows are added whole.
     """
-    if update is None:
-        return unseen_keys(target, source, key).unionByName(source)
     values = [name for name in target.columns if name not in key]
     old = target.select(*key, F.struct(*values).alias("old"))
     new = source.select(*key, F.struct(*values).alias("new"))
@@ -41,7 +39,7 @@ def upserted(
     def merged(name: str) -> Column:
         if name in key:
             return F.col(name)
-        side = F.coalesce("new", "old") if name in update else F.coalesce("old", "new")
-        return side[name].alias(name)
+        sides = ("new", "old") if update is None or name in update else ("old", "new")
+        return F.coalesce(*sides)[name].alias(name)
 
     return old.join(new, list(key), "full").select(*map(merged, target.columns))

@@ -1,10 +1,10 @@
 """Window calculations over time series, of which any one may be too long for one task.
 
-A series is the rows of one non-null `key`, unique on a non-null `time` in whole seconds, so
-one day of it holds at most 86,400 rows. Rows are only ever sorted within days or bounded
-runs of days; what crosses those borders is worked out from one summary row per day.
+A series is the rows of one non-null `key`, unique on a non-null `time` in whole seconds, so an
+hour or a day of it holds a bounded number of rows. A long series is only ever sorted in such
+pieces; what crosses their borders is worked out from one summary row per piece.
 
-Each operator reads its input twice. Give it a stored table or materialized rows.
+Each operator reads its input more than once. Give it a stored table or materialized rows.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from candlewick.functions.conversions import DAY_SECONDS, epoch_day
+from candlewick.functions.conversions import DAY_SECONDS, epoch_day, epoch_hour
+from candlewick.session import shuffle_tasks
 
-CHUNK_ROWS = 50_000
-# Chunks grow beyond CHUNK_ROWS where there would be more cuts than this, which bounds the
-# broadcast list of chunks at a few times this many rows for input of any size.
-MAX_CUTS = 200_000
+CHUNK_ROWS = 20_000
+# A series is cut into chunks if it would fill this share of a task, or has this many rows.
+LONG_SHARE_OF_TASK = 0.25
+LONGEST_UNCUT_ROWS = 1_000_000
+# Up to these sizes, long series are picked out by name and their chunk map is broadcast.
+MAX_NAMED_SERIES = 10_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 _START = Window.unboundedPreceding
 
@@ -33,56 +37,78 @@ def over_series(
 ) -> DataFrame:
     """Let `compute` add columns that look at most `behind` rows back and `ahead` rows on.
 
-    The result equals that for a window over each whole series. A long series is cut into
-    chunks, which borrow enough neighbouring rows to fill their frames and drop them afterwards.
+    The result equals that for a window over each whole series. A first job measures the series.
+    The long ones are cut into chunks, which borrow enough neighbouring rows to fill their
+    frames and drop them afterwards.
     """
-    chunks = F.broadcast(_chunks_of_long_series(rows, key, time, behind, ahead))
-    day = epoch_day(time)
-    covers = (F.col(key) == F.col("_key")) & day.between(F.col("_from"), F.col("_to"))
-    chunked = rows.join(chunks, covers, "left").select(
-        *rows.columns,
-        "_chunk",
-        (F.col("_chunk").isNull() | day.between(F.col("_own_from"), F.col("_own_to"))).alias("_own"),
-    )
+    chunks = _chunk_map(rows, key, time, behind, ahead)
+    if chunks is None:
+        return compute(rows, Window.partitionBy(key).orderBy(time))
+    hour = epoch_hour(time)
+    same_day = (F.col(key) == F.col("_key")) & (epoch_day(time) == F.col("_day"))
+    is_own = F.col("_chunk").isNull() | hour.between(F.col("_own_from"), F.col("_own_to"))
+    chunked = rows.join(
+        chunks, same_day & hour.between(F.col("_from"), F.col("_to")), "left"
+    ).select(*rows.columns, "_chunk", is_own.alias("_own"))
     window = Window.partitionBy(key, "_chunk").orderBy(time)
     return compute(chunked, window).where("_own").drop("_chunk", "_own")
 
 
-def _chunks_of_long_series(
-    rows: DataFrame, key: str, time: str, behind: int, ahead: int
-) -> DataFrame:
-    """Per chunk, the days that it owns and the wider run of days that it has to see."""
-    days = rows.groupBy(key, epoch_day(time).alias("day")).agg(F.count("*").alias("rows"))
-    size = days.agg(F.greatest(F.lit(CHUNK_ROWS), F.ceil(F.sum("rows") / MAX_CUTS))).scalar()
-    series = Window.partitionBy(key)
-    counted = days.select(
-        F.col(key).alias("_key"),
-        "day",
-        "rows",
-        F.sum("rows").over(series.orderBy("day")).alias("through"),
-        F.sum("rows").over(series).alias("length"),
-        F.max("rows").over(series).alias("fullest_day"),
-    ).withColumn("size", size)
+def _chunk_map(rows: DataFrame, key: str, time: str, behind: int, ahead: int) -> DataFrame | None:
+    """The chunks of the long series, marked for broadcast if they are few; `None` without any."""
+    length = F.col("length")
+    lengths = rows.groupBy(key).agg(
+        F.count("*").alias("length"),
+        (epoch_day(F.max(time)) - epoch_day(F.min(time)) + 1).alias("days"),
+    )
+    # The short series collapse into one row, which still counts towards the total.
+    longest = (
+        lengths.groupBy(F.when(length > CHUNK_ROWS, F.col(key)).alias("name"))
+        .agg(F.sum(length).alias("length"), F.max("days").alias("days"))
+        .orderBy(F.col("name").isNotNull(), length.desc())
+        .take(MAX_NAMED_SERIES)
+    )
+    per_task = sum(series.length for series in longest) / shuffle_tasks(rows.sparkSession)
+    limit = min(max(CHUNK_ROWS, per_task * LONG_SHARE_OF_TASK), LONGEST_UNCUT_ROWS)
+    long = [series for series in longest if series.name is not None and series.length > limit]
+    if not long:
+        return None
+    if len(longest) == MAX_NAMED_SERIES and longest[-1].length > limit:
+        return _chunks(rows, key, time, behind, ahead)
+    named = rows.where(F.col(key).isin([series.name for series in long]))
+    chunks = _chunks(named, key, time, behind, ahead)
+    copies = 3 + (behind + ahead) // CHUNK_ROWS
+    size = sum(series.days + series.length // CHUNK_ROWS for series in long) * copies
+    return F.broadcast(chunks) if size <= MAX_BROADCAST_ROWS else chunks
+
+
+def _chunks(rows: DataFrame, key: str, time: str, behind: int, ahead: int) -> DataFrame:
+    """Per chunk and day, the hours that the chunk owns and the wider run that it has to see."""
+    hour, series = F.col("hour"), Window.partitionBy("_key")
+    hours = (
+        rows.groupBy(F.col(key).alias("_key"), epoch_hour(time).alias("hour"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("through", F.sum("rows").over(series.orderBy(hour)))
+        .withColumn("fullest_hour", F.max("rows").over(series))
+    )
 
     def chunk_of(row_number: Column) -> Column:
-        return F.floor(F.greatest(row_number, F.lit(0)) / F.col("size"))
+        return F.floor(F.greatest(row_number, F.lit(0)) / CHUNK_ROWS)
 
-    # A day belongs to the chunk of its first row, so a chunk can overrun by up to one day.
+    # An hour belongs to the chunk of its first row, so a chunk can overrun by up to one hour.
     first_row = F.col("through") - F.col("rows")
-    earliest = first_row - ahead - F.col("fullest_day") if ahead else first_row
+    earliest = first_row - ahead - F.col("fullest_hour") if ahead else first_row
     seen_by = F.sequence(chunk_of(earliest), chunk_of(F.col("through") - 1 + behind))
-    own_day = F.when(F.col("_chunk") == chunk_of(first_row), F.col("day"))
+    own_hour = F.when(F.col("_chunk") == chunk_of(first_row), hour)
     return (
-        counted.where(F.col("length") > F.col("size"))
-        .withColumn("_chunk", F.explode(seen_by))
-        .groupBy("_key", "_chunk")
+        hours.withColumn("_chunk", F.explode(seen_by))
+        .groupBy("_key", "_chunk", F.floor(hour / 24).cast("int").alias("_day"))
         .agg(
-            F.min("day").alias("_from"),
-            F.max("day").alias("_to"),
-            F.min(own_day).alias("_own_from"),
-            F.max(own_day).alias("_own_to"),
+            F.min(hour).alias("_from"),
+            F.max(hour).alias("_to"),
+            F.min(own_hour).alias("_own_from"),
+            F.max(own_hour).alias("_own_to"),
         )
-        .where(F.col("_own_from").isNotNull())
     )
 
 
@@ -120,23 +146,20 @@ def with_row_mean(
 
 
 def with_running_max(rows: DataFrame, key: str, time: str, value: Column, name: str) -> DataFrame:
-    """Add the greatest `value` of the series up to and including each row, and its `day`.
-
-    The result is partitioned by `key` and `day`, so grouping by those needs no further shuffle.
-    """
-    rows = rows.withColumn("day", epoch_day(time))
-    earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(_START, -1)
+    """Add the greatest `value` of the series up to and including each row."""
+    rows = rows.withColumn("_day", epoch_day(time))
+    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(_START, -1)
     carried = (
-        rows.groupBy(key, "day")
+        rows.groupBy(key, "_day")
         .agg(F.max(value).alias("_max"))
-        .select(key, "day", F.max("_max").over(earlier_days).alias("_carried"))
+        .select(key, "_day", F.max("_max").over(earlier_days).alias("_carried"))
     )
-    today = Window.partitionBy(key, "day").orderBy(time).rowsBetween(_START, 0)
+    today = Window.partitionBy(key, "_day").orderBy(time).rowsBetween(_START, 0)
     return (
         rows.withColumn(name, F.max(value).over(today))
-        .join(carried, [key, "day"])
+        .join(carried, [key, "_day"])
         .withColumn(name, F.greatest(name, "_carried"))
-        .drop("_carried")
+        .drop("_day", "_carried")
     )
 
 

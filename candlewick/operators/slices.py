@@ -5,11 +5,13 @@ scans once they are known.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from candlewick.session import materialize
 from candlewick.sources.feeds import LOADED_AT
 
 
@@ -33,21 +35,26 @@ def trailing_days(rows: DataFrame, date: str, days: int) -> DataFrame:
     return rows.where(F.col(date) >= rows.agg(F.date_sub(F.max(date), days)).scalar())
 
 
-def within_span(
-    rows: DataFrame,
-    column: str,
-    other: DataFrame,
-    before: timedelta | int | None = None,
-    after: timedelta | int | None = None,
-) -> DataFrame:
-    """The rows whose `column` lies between its extremes in `other`, give or take two margins.
+class Span(NamedTuple):
+    """Materialized rows, their number, and the extremes of their time column as literals."""
+
+    rows: DataFrame
+    size: int
+    first: Column
+    last: Column
+
+
+def spanned(rows: DataFrame, time: Column | str) -> Span:
+    """Materialize a batch and, in the same pass, find the span of time that it covers.
 
-    The margins of a date column are numbers of days.
+    Filtering a large table by that span lets its scan skip everything the batch cannot touch.
     """
-    first, last = F.min(column), F.max(column)
-    start = other.agg(first - before if before else first).scalar()
-    end = other.agg(last + after if after else last).scalar()
-    return rows.where(F.col(column).between(start, end))
+    kind = rows.select(time).schema[0].dataType
+    seen = Observation()
+    extremes = [F.min(time).cast("string").alias("first"), F.max(time).cast("string").alias("last")]
+    rows = materialize(rows.observe(seen, F.count("*").alias("size"), *extremes))
+    first, last = (F.lit(seen.get[end]).cast(kind) for end in ("first", "last"))
+    return Span(rows, seen.get["size"], first, last)
 
 
 def loaded_after(rows: DataFrame, cursor: datetime | None) -> DataFrame:

@@ -109,7 +109,7 @@ def cursor_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     before = cursors.table.read().select("source_table", F.col("last_processed_ts").alias("before"))
     loads = stack(
         rows.select(F.lit(feed.table).alias("source_table"), LOADED_AT)
-        for feed, rows in export.envelopes().items()
+        for feed, rows in export.all_bronze().items()
     )
     offers = loads.groupBy("source_table").agg(F.max(LOADED_AT).alias("last_processed_ts"))
     cursors.advance_all(offers, Run().instant)

@@ -27,6 +27,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _shared_folder_lock = threading.Lock()
 
 
@@ -34,6 +36,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to a session that was built elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        # By default Spark starts a task for every landing file just to look up its size.
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -47,6 +52,8 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             # Recording the Python call site of every column makes plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Runs and micro-batches repeat the same few hundred stages; this keeps them compiled.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
@@ -90,14 +97,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks work is divided: as configured, but at least one for each core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Partition by `columns` over all cores, ahead of a step that does much work per row.
 
     Left to itself, Spark would merge the partitions by their size in bytes.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *columns)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *columns)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

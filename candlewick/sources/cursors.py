@@ -55,4 +55,5 @@ class Cursors:
             if self.table.exists():
                 rows = rows.unionByName(self.table.read().withColumn("is_offer", F.lit(False)))
             order = [F.desc("last_processed_ts"), "is_offer"]
-            self.table.replace(first_per_key(rows, ["source_table"], order).drop("is_offer"))
+            furthest = first_per_key(rows.coalesce(1), ["source_table"], order)
+            self.table.replace(furthest.drop("is_offer"))

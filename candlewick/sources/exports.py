@@ -5,14 +5,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.session import configure
+from candlewick.session import configure, in_parallel
 from candlewick.sources.cursors import cursor_values
 from candlewick.sources.feeds import FEEDS, Feed
 from candlewick.sources.folders import Location
 
-# Spark gives a scan task at least this much; an envelope, though, unpacks to hundreds of rows.
+# Spark gives a scan task at least this much of a file, but JSON text compresses very well and is
+# slow to parse, so far less is enough to keep a core busy.
 SCAN_TASK_BYTES = 4 * 2**20
-UNPACK_TASK_BYTES = 2**18
+PARSE_TASK_BYTES = 2**18
 
 
 class Export:
@@ -25,18 +26,17 @@ class Export:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name))
 
-    def envelopes(self) -> dict[Feed, DataFrame]:
-        """All bronze tables, for work that leaves the payloads alone."""
-        return {feed: self.table(feed.table) for feed in FEEDS}
-
     def bronze(self, feed: Feed) -> DataFrame:
-        return self._for_unpacking(feed.table)
+        return self.table(feed.table)
+
+    def all_bronze(self) -> dict[Feed, DataFrame]:
+        return dict(zip(FEEDS, in_parallel(self.spark, self.bronze, FEEDS)))
 
     def landing_files(self) -> DataFrame:
-        return self._for_unpacking("landing_files")
+        return self._for_parsing("landing_files")
 
     def api_responses(self) -> DataFrame:
-        return self._for_unpacking("api_responses")
+        return self._for_parsing("api_responses")
 
     def cursor_table(self) -> DataFrame:
         return self.table("bronze_watermarks")
@@ -48,9 +48,9 @@ class Export:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _for_unpacking(self, name: str) -> DataFrame:
+    def _for_parsing(self, name: str) -> DataFrame:
         """The table, spread out first if it is too small for its scan to use the cores."""
         size = Location(self.spark, self._path(name)).usage().bytes
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // UNPACK_TASK_BYTES)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // PARSE_TASK_BYTES)
         rows = self.table(name)
         return rows.repartition(tasks) if tasks >= 2 * math.ceil(size / SCAN_TASK_BYTES) else rows

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.merge import unseen_keys, upserted
-from candlewick.operators.slices import within_span
+from candlewick.operators.slices import spanned
 from candlewick.session import materialize
 from candlewick.sources.table import Table
 
@@ -35,15 +35,12 @@ def insert_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> InsertCo
     if not before:
         inserted = table.append(rows)
         return InsertCounts(inserted, 0, inserted)
-    rows = materialize(rows)
-    offered = rows.count()
-    if not offered:
-        return InsertCounts(0, before, 0)
-    stored = table.read()
-    for name, kind in rows.select(*key).dtypes:
-        if kind in ("date", "timestamp"):
-            stored = within_span(stored, name, rows)
-    return InsertCounts(offered, before, table.append(unseen_keys(rows, stored, key)))
+    times = [name for name, kind in rows.select(*key).dtypes if kind in ("date", "timestamp")]
+    time = times[0] if times else key[0]
+    batch = spanned(rows, time)
+    stored = table.read().where(F.col(time).between(batch.first, batch.last))
+    inserted = table.append(unseen_keys(batch.rows, stored, key)) if batch.size else 0
+    return InsertCounts(batch.size, before, inserted)
 
 
 def upsert(

@@ -88,7 +88,7 @@ def stamped_trending(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes of all feeds in one shape: the same columns in the same order."""
     shape = StructType.fromDDL(f"source_file_path string, {ENVELOPE_FIELDS}")
-    return stack(conform(rows, shape) for rows in Export(spark, data_dir).envelopes().values())
+    return stack(conform(rows, shape) for rows in Export(spark, data_dir).all_bronze().values())
 
 
 def source_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def latest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze table's greatest load time, to which a successful run would move its cursor."""
     return stack(
         rows.agg(F.lit(feed.table).alias("source_table"), F.max(LOADED_AT).alias("latest_load"))
-        for feed, rows in Export(spark, data_dir).envelopes().items()
+        for feed, rows in Export(spark, data_dir).all_bronze().items()
     )
 
 
@@ -129,5 +129,5 @@ def cursor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(cursors[feed]).cast("timestamp").alias("last_processed_ts"),
             F.count("*").alias("rows_waiting"),
         )
-        for feed, rows in export.envelopes().items()
+        for feed, rows in export.all_bronze().items()
     )

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from candlewick.operators.asof import asof_join
 from candlewick.operators.merge import stack
 from candlewick.operators.quality import passes
-from candlewick.operators.slices import within_span
+from candlewick.operators.slices import spanned
 from candlewick.plans.flatten import flatten_sightings
 from candlewick.plans.silver import MARKET_SNAPSHOT, TRENDING_COINS
-from candlewick.session import materialize
 from candlewick.sources.feeds import MARKETS, TRENDING
 from candlewick.sources.lake import Lake
 from candlewick.sources.merges import upsert
@@ -56,16 +55,14 @@ def update_trending_counts(lake: Lake) -> Table:
     counts = lake.table(LAYER, "trending_counts", ["period_start"])
 
     def recount(entries: DataFrame, batch: Batch) -> None:
-        fresh = materialize(
-            entries.groupBy("coin_id", date, "source_file_path").agg(
-                F.min("trend_position").alias("trend_position")
-            )
+        by_file = entries.groupBy("coin_id", date, "source_file_path")
+        fresh = spanned(by_file.agg(F.min("trend_position").alias("trend_position")), date)
+        seen.append(fresh.rows, batch)
+        nearby = seen.read().where(F.col(date).between(fresh.first - reach, fresh.last + reach))
+        revised = period_counts(_of_same_coins(nearby, fresh.rows)).where(
+            F.col("period_start").between(fresh.first - reach, fresh.last)
         )
-        seen.append(fresh, batch)
-        nearby = _of_same_coins(within_span(seen.read(), date, fresh, reach, reach), fresh)
-        starts = fresh.withColumnRenamed(date, "period_start")
-        revised = within_span(period_counts(nearby), "period_start", starts, before=reach)
-        upsert(counts, materialize(revised), ["period_start", "coin_id"])
+        upsert(counts, revised, ["period_start", "coin_id"])
 
     entries = TRENDING_COINS.kept(lake.bronze_stream(TRENDING)).select(
         "coin_id", date, "source_file_path", "trend_position"
@@ -92,14 +89,13 @@ def update_trending_matches(lake: Lake) -> Table:
     is_quote = F.col("price_usd").isNotNull()
 
     def rematch(events: DataFrame, batch: Batch) -> None:
-        fresh = materialize(events.distinct())
-        seen.append(fresh, batch)
-        nearby = _of_same_coins(
-            within_span(seen.read(), "at", fresh, QUOTE_LIFETIME, QUOTE_LIFETIME), fresh
-        )
-        affected = within_span(nearby.where(~is_quote), "at", fresh, after=QUOTE_LIFETIME)
+        fresh = spanned(events.distinct(), "at")
+        seen.append(fresh.rows, batch)
+        in_reach = F.col("at").between(fresh.first - QUOTE_LIFETIME, fresh.last + QUOTE_LIFETIME)
+        nearby = _of_same_coins(seen.read().where(in_reach), fresh.rows)
+        affected = nearby.where(~is_quote & (F.col("at") >= fresh.first))
         revised = quoted_sightings(affected, nearby.where(is_quote))
-        upsert(matches, materialize(revised), ["coin_id", "trended_at"])
+        upsert(matches, revised, ["coin_id", "trended_at"])
 
     sightings = (
         flatten_sightings(lake.bronze_stream(TRENDING))
