@@ -15,14 +15,14 @@ from candlewick.plans.silver import (
     SilverTable,
 )
 from candlewick.session import materialize
-from candlewick.sources.exports import Export
+from candlewick.sources.dataset import Dataset
 from candlewick.sources.lake import Lake
 
 PRICE, CAP, CHANGE = "current_price_usd", "market_cap_usd", "price_change_pct_24h"
 
 
 def _delivered(spark: SparkSession, data_dir: str, table: SilverTable) -> DataFrame:
-    return table.kept(Export(spark, data_dir).bronze(table.feed))
+    return table.kept(Dataset(spark, data_dir).bronze(table.feed))
 
 
 def _stored(spark: SparkSession, data_dir: str, target: DerivedTable) -> DataFrame:
@@ -31,10 +31,6 @@ def _stored(spark: SparkSession, data_dir: str, target: DerivedTable) -> DataFra
     return table.read()
 
 
-def _market_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.global_daily(computed(spark, data_dir, GLOBAL_STATS))
-
-
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reusable(spark, data_dir, OHLC_HISTORY, "close_price")
 
@@ -51,7 +47,7 @@ def top_n_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising and falling coins per day, with the advance-decline line."""
-    return market.breadth(computed(spark, data_dir, MARKET_SNAPSHOT), _market_days(spark, data_dir))
+    return market.breadth(computed(spark, data_dir, MARKET_SNAPSHOT), computed(spark, data_dir, gold.GLOBAL_DAILY))
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +104,7 @@ def coin_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, how high and how long in a row each coin has trended."""
-    entries = gold.enrich_trending(
-        computed(spark, data_dir, TRENDING_COINS), computed(spark, data_dir, MARKET_SNAPSHOT)
-    )
-    return trending.leaderboard(entries)
+    return trending.leaderboard(computed(spark, data_dir, gold.TRENDING_ENRICHED))
 
 
 def trending_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +164,7 @@ def volume_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def spike_sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume spikes by coin, month and sentiment, with all subtotals."""
     return readings.spike_cube(
-        reusable(spark, data_dir, HOURLY_TIMESERIES, "volume_usd"), _market_days(spark, data_dir)
+        reusable(spark, data_dir, HOURLY_TIMESERIES, "volume_usd"), computed(spark, data_dir, gold.GLOBAL_DAILY)
     )
 
 

@@ -7,7 +7,7 @@ from candlewick.functions.conversions import DAY_SECONDS, HOUR_SECONDS, utc_date
 from candlewick.functions.measures import is_spike, percent_change
 from candlewick.operators.ranking import top_per_group
 from candlewick.operators.series import over_series, with_row_mean, with_running_max
-from candlewick.operators.slices import greatest
+from candlewick.operators.slices import broadcast_if_small, greatest
 from candlewick.plans.kpi import SPIKE_HISTORY_ROWS, with_daily_context, with_volume_spikes
 from candlewick.session import materialize
 
@@ -83,7 +83,7 @@ def drawdowns(readings: DataFrame) -> DataFrame:
     fell = F.col("max_drawdown_pct") < 0
     # No row before the trough exceeds its peak, so the first one to reach the peak set it.
     return (
-        prices.join(worst, "coin_id")
+        prices.join(broadcast_if_small(worst), "coin_id")
         .where(price >= F.col("peak"))
         .groupBy("coin_id", "max_drawdown_pct")
         .agg(

@@ -7,7 +7,7 @@ from candlewick.operators.merge import stack
 from candlewick.plans.computed import computed
 from candlewick.plans.replays import gold_second_run
 from candlewick.plans.silver import HOURLY_TIMESERIES, MARKET_SNAPSHOT, OHLC_HISTORY, SILVER_TABLES
-from candlewick.sources.exports import Export
+from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import CANDLES, CHARTS
 from candlewick.sources.lake import Lake
 from candlewick.sources.run_log import Run
@@ -15,68 +15,68 @@ from candlewick.sources.run_log import Run
 
 def ingestion_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coins collected, feeds answered and calls failed, per collector run."""
-    return files.collector_runs(Export(spark, data_dir).api_responses())
+    return files.collector_runs(Dataset(spark, data_dir).api_responses())
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the landing folder, scan it, and say which files are readable, broken or ignored."""
     landing = Lake.scratch(spark).landing
-    landing.save(Export(spark, data_dir).landing_files())
+    landing.save(Dataset(spark, data_dir).landing_files())
     return files.file_statuses(landing.read_everything())
 
 
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing files that lack columns which the silver jobs need."""
-    return files.missing_required_columns(Export(spark, data_dir).landing_files())
+    return files.missing_required_columns(Dataset(spark, data_dir).landing_files())
 
 
 def table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's arriving files would make five valid bronze tables."""
-    return files.validate_arrivals(Export(spark, data_dir).landing_files())
+    return files.validate_arrivals(Dataset(spark, data_dir).landing_files())
 
 
 def global_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-wide cap and volume per day and currency."""
-    return files.totals_by_currency(Export(spark, data_dir).landing_files())
+    return files.totals_by_currency(Dataset(spark, data_dir).landing_files())
 
 
 def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of each bronze table's newest load."""
-    return loads.newest_loads(Export(spark, data_dir).all_bronze())
+    return loads.newest_loads(Dataset(spark, data_dir).all_bronze())
 
 
 def incremental_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows that the cursors have not passed yet."""
-    export = Export(spark, data_dir)
-    return loads.pending_files(export.all_bronze(), export.cursors())
+    dataset = Dataset(spark, data_dir)
+    return loads.pending_files(dataset.all_bronze(), dataset.cursors())
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long files waited between fetch and load, per feed and day."""
-    return loads.load_delays(Export(spark, data_dir).all_bronze())
+    return loads.load_delays(Dataset(spark, data_dir).all_bronze())
 
 
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every collector run reached bronze whole."""
-    return loads.collector_completeness(Export(spark, data_dir).all_bronze())
+    return loads.collector_completeness(Dataset(spark, data_dir).all_bronze())
 
 
 def late_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, repeated and late keys in each load of chart files."""
-    return loads.load_contributions(Export(spark, data_dir).bronze(CHARTS))
+    return loads.load_contributions(Dataset(spark, data_dir).bronze(CHARTS))
 
 
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected candidate, and list where each came from and why it was dropped."""
-    export = Export(spark, data_dir)
-    bronze = {target: export.bronze(target.feed) for target in SILVER_TABLES}
+    dataset = Dataset(spark, data_dir)
+    bronze = {target: dataset.bronze(target.feed) for target in SILVER_TABLES}
     return rules.quarantine(Lake.scratch(spark), bronze, Run()).read().drop("candidate")
 
 
 def drop_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load of every feed, judged against the limit on dropped rows."""
-    export = Export(spark, data_dir)
-    return stack(rules.drop_rates(target, export.bronze(target.feed)) for target in SILVER_TABLES)
+    dataset = Dataset(spark, data_dir)
+    return stack(rules.drop_rates(target, dataset.bronze(target.feed)) for target in SILVER_TABLES)
 
 
 def share_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +86,12 @@ def share_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles that the provider delivered in more than one version."""
-    return series.restatements(Export(spark, data_dir).bronze(CANDLES))
+    return series.restatements(Dataset(spark, data_dir).bronze(CANDLES))
 
 
 def series_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart files in which pairing by position loses or mixes data."""
-    return series.misaligned_charts(Export(spark, data_dir).bronze(CHARTS))
+    return series.misaligned_charts(Dataset(spark, data_dir).bronze(CHARTS))
 
 
 def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

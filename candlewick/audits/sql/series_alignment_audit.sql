@@ -10,7 +10,9 @@ FROM (
         least(price_points, cap_points, volume_points) AS aligned_points,
         len(list_filter(
             list_zip(payload.prices, payload.market_caps, payload.total_volumes)[:aligned_points],
-            lambda points: list_unique([points[1][1], points[2][1], points[3][1]]) > 1
+            lambda points: list_unique(
+                list_filter([points[1][1], points[2][1], points[3][1]], lambda ms: isfinite(ms))
+            ) > 1
         ))::INTEGER AS mismatched_points
     FROM market_chart_raw
 )

@@ -12,7 +12,7 @@ from candlewick.plans.gold import GOLD_TABLES
 from candlewick.plans.landing import land_responses
 from candlewick.plans.refresh import inventory, refresh, restore
 from candlewick.session import build_session
-from candlewick.sources.exports import Export
+from candlewick.sources.dataset import Dataset
 from candlewick.sources.lake import Lake
 from candlewick.sources.run_log import Run
 from candlewick.streaming import alerts, prices, trending
@@ -36,7 +36,7 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a lake from an export's bronze tables and landing files."""
-    restore(Lake(spark, options.root), Export(spark, options.export))
+    restore(Lake(spark, options.root), Dataset(spark, options.export))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -34,6 +34,16 @@ def missing_keys(keys: Column, required: Column) -> Column:
     return F.array_join(F.sort_array(F.array_except(required, keys)), ",")
 
 
+def _typed(text: str, schema: StructType) -> Column:
+    flagged = struct_of({**fields_of(schema), _MISFIT: StringType()})
+    return F.from_json(text, flagged, {**STRICT_JSON, "columnNameOfCorruptRecord": _MISFIT})
+
+
+def fits_schema(text: str, schema: StructType) -> Column:
+    """Whether every value of a document that `schema` has a field for is of that field's type."""
+    return _typed(text, schema)[_MISFIT].isNull()
+
+
 def _with_untyped_leaves(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
         return struct_of({name: _with_untyped_leaves(k) for name, k in fields_of(kind).items()})
@@ -53,15 +63,13 @@ def parse_documents(
     """
     if not schema.fields:
         return rows.select(*keep)
-    flagged = struct_of({**fields_of(schema), _MISFIT: StringType()})
-    typed = F.from_json(text, flagged, {**STRICT_JSON, "columnNameOfCorruptRecord": _MISFIT})
     fits = F.col("_typed")[_MISFIT].isNull()
     shape = _with_untyped_leaves(schema)
     document = F.when(fits, F.col("_typed").dropFields(_MISFIT)).otherwise(
         convert(F.col("_untyped"), shape, schema)
     )
     return (
-        rows.withColumn("_typed", typed)
+        rows.withColumn("_typed", _typed(text, schema))
         .withColumn("_untyped", F.when(~fits, F.try_parse_json(text).try_cast(shape)))
         .select(*keep, F.inline(F.array(document)))
     )

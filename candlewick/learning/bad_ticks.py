@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlewick.audits.series import with_covering_candle
 from candlewick.functions.conversions import HOUR_SECONDS
 from candlewick.operators.series import over_series
+from candlewick.operators.slices import broadcast_if_small
 from candlewick.session import materialize
 
 TIME = "hour_timestamp"
@@ -96,7 +97,7 @@ def score_ticks(readings: DataFrame, candles: DataFrame) -> DataFrame:
     strongest = F.coalesce(*[F.when(F.col(name) == F.greatest(*units), name) for name in units])
     return (
         with_covering_candle(measured, candles)
-        .join(normal_scales(measured), "coin_id")
+        .join(broadcast_if_small(normal_scales(measured)), "coin_id")
         .withColumns(units)
         .withColumn("score", sum(F.log1p(F.col(name) ** 2) for name in units))
         .select(

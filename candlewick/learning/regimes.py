@@ -14,6 +14,7 @@ from candlewick.functions.conversions import DAY_SECONDS
 from candlewick.functions.measures import percent_change
 from candlewick.operators.merge import first_per_key
 from candlewick.operators.series import over_series
+from candlewick.operators.slices import broadcast_if_small
 from candlewick.session import materialize
 
 TIME = "ohlc_timestamp"
@@ -81,6 +82,7 @@ def label_regimes(candles: DataFrame) -> DataFrame:
     """Every candle as "calm" or "turbulent". A coin with a single regime is calm throughout."""
     measured = materialize(local_volatility(candles))
     regime = F.when(F.col("local_volatility") > F.col("threshold"), "turbulent").otherwise("calm")
-    return measured.join(regime_levels(measured), "coin_id", "left").select(
+    levels = broadcast_if_small(regime_levels(measured))
+    return measured.join(levels, "coin_id", "left").select(
         *measured.columns, regime.alias("regime"), "calm_level", "turbulent_level"
     )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from candlewick.session import materialize
 from candlewick.sources.feeds import LOADED_AT
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def greatest(rows: DataFrame, column: str) -> Column:
     """The table-wide maximum of a column; null if there are no rows."""
@@ -97,6 +99,18 @@ def per_date(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows)
 
 
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize a join side that grows with the data, and mark it for broadcast if it is small.
+
+    Knowing its size in advance spares the other side a shuffle. A larger lookup is joined by
+    shuffling, in which Spark splits the partitions of very frequent keys.
+    """
+    seen = Observation()
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
+    lookup = materialize(lookup.observe(seen, size.alias("bytes")))
+    return F.broadcast(lookup) if seen.get["bytes"] <= max_bytes else lookup
+
+
 def flag_members(rows: DataFrame, members: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add `flag`, never null: whether `members`, which is unique on `key`, has the row's key."""
     found = rows.join(members.select(*key, F.lit(True).alias(flag)), list(key), "left")

@@ -1,31 +1,43 @@
-"""Any silver, gold or dashboard table, computed straight from an export's bronze tables.
+"""Any silver, gold or dashboard table of a data folder.
 
-This gives the rows that the jobs would store, without their gates, cursors and audit columns.
+In a lake that has the table, it is simply read. Otherwise it is computed from bronze: the rows
+that the jobs would store, without their gates and cursors. The audit column is left out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.plans.derived import DerivedTable
 from candlewick.plans.silver import SilverTable
-from candlewick.session import in_parallel, materialize
-from candlewick.sources.exports import Export
+from candlewick.session import materialize
+from candlewick.sources.dataset import Dataset
+
+
+def _stored(dataset: Dataset, table: SilverTable | DerivedTable) -> DataFrame | None:
+    if dataset.lake and table.table(dataset.lake).exists():
+        return table.table(dataset.lake).read().drop(table.audit_column)
+    return None
 
 
 def computed(spark: SparkSession, data_dir: str, table: SilverTable | DerivedTable) -> DataFrame:
     """The table's rows, for a reader that goes through them once."""
+    dataset = Dataset(spark, data_dir)
+    if (rows := _stored(dataset, table)) is not None:
+        return rows
     if isinstance(table, SilverTable):
-        return table.rows(Export(spark, data_dir).bronze(table.feed))
-    return table.derive(
-        *in_parallel(spark, lambda source: reusable(spark, data_dir, source), table.inputs)
-    )
+        return table.rows(dataset.bronze(table.feed))
+    read = reusable if table.rereads_inputs else computed
+    return table.derive(*[read(spark, data_dir, source) for source in table.inputs])
 
 
 def reusable(
     spark: SparkSession, data_dir: str, table: SilverTable | DerivedTable, *values: str
 ) -> DataFrame:
-    """The table's rows, computed once for several readers.
+    """The table's rows, cheap to read several times.
 
     If `values` are named, only they and the key are kept.
     """
-    rows = computed(spark, data_dir, table)
-    return materialize(rows.select(*table.key, *values) if values else rows)
+    stored = _stored(Dataset(spark, data_dir), table)
+    columns = [*table.key, *values] if values else ["*"]
+    if stored is not None:
+        return stored.select(*columns)
+    return materialize(computed(spark, data_dir, table).select(*columns))

@@ -2,39 +2,29 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candlewick.plans.silver import SilverTable
+from candlewick.plans.declared import DeclaredTable
 from candlewick.sources.lake import Lake
 from candlewick.sources.merges import insert_unseen
 from candlewick.sources.run_log import Run
 from candlewick.sources.table import Table
 
 
-@dataclass(frozen=True)
-class DerivedTable:
+@dataclass(frozen=True, kw_only=True)
+class DerivedTable(DeclaredTable):
     """A table that `derive` computes from all rows of its `inputs`.
 
     With a `key` it is a history: a run adds unseen keys and published rows never change.
-    Without one it is a snapshot, which every run replaces.
+    Without one it is a snapshot, which every run replaces. `rereads_inputs` is false where
+    `derive` goes through its inputs only once, so that they need not be stored for it.
     """
 
-    layer: str
-    name: str
-    inputs: tuple["SilverTable | DerivedTable", ...]
+    inputs: tuple[DeclaredTable, ...]
     derive: Callable[..., DataFrame]
-    key: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-
-    def table(self, lake: Lake) -> Table:
-        return lake.table(self.layer, self.name, self.cluster_by)
-
-    def stamped(self, rows: DataFrame, run: Run) -> DataFrame:
-        """Rows of a history tell which run published them."""
-        audit_column = f"{self.layer}_processed_timestamp"
-        return rows.withColumn(audit_column, F.lit(run.instant)) if self.key else rows
+    rereads_inputs: bool = True
 
     def update(self, lake: Lake, run: Run) -> Table:
         """Bring the table up to date with its inputs."""
@@ -42,13 +32,11 @@ class DerivedTable:
             return self.rebuild(lake, run)
         table = self.table(lake)
         with lake.log.record(self.layer, self.name, run) as summary:
-            counts = insert_unseen(table, self._rows(lake, run, summary), self.key)
-            summary.update(
-                merge_rows_before=counts.before,
-                merge_rows_inserted=counts.inserted,
-                merge_rows_after=counts.after,
-                rows_compacted=table.compact(),
-            )
+            rows = self._rows(lake, run, summary)
+            summary["merge_rows_before"] = table.row_count()
+            summary["merge_rows_inserted"] = insert_unseen(table, rows, self.key)
+            summary["merge_rows_after"] = table.row_count()
+            summary["rows_compacted"] = table.compact()
         return table
 
     def rebuild(self, lake: Lake, run: Run) -> Table:
@@ -56,9 +44,11 @@ class DerivedTable:
         table = self.table(lake)
         with lake.log.record(self.layer, self.name, run) as summary:
             summary["rows_written"] = table.replace(self._rows(lake, run, summary))
+            summary["rows_compacted"] = table.compact()
         return table
 
-    def _rows(self, lake: Lake, run: Run, summary: dict) -> DataFrame:
+    def _rows(self, lake: Lake, run: Run, summary: dict[str, Any]) -> DataFrame:
         tables = {source.name: source.table(lake) for source in self.inputs}
         summary["rows_read"] = {name: table.row_count() for name, table in tables.items()}
-        return self.stamped(self.derive(*[table.read() for table in tables.values()]), run)
+        rows = self.derive(*[table.read() for table in tables.values()])
+        return self.stamped(rows, run) if self.key else rows

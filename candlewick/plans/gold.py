@@ -145,6 +145,7 @@ TRENDING_ENRICHED = DerivedTable(
     name="trending_enriched",
     inputs=(TRENDING_COINS, MARKET_SNAPSHOT),
     derive=enrich_trending,
+    rereads_inputs=False,
     key=("trend_run_date", "coin_id"),
     cluster_by=("trend_run_date",),
 )
@@ -153,6 +154,7 @@ GLOBAL_DAILY = DerivedTable(
     name="global_daily",
     inputs=(GLOBAL_STATS,),
     derive=global_daily,
+    rereads_inputs=False,
     key=("stats_date",),
     cluster_by=("stats_date",),
 )

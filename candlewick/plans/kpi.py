@@ -7,7 +7,13 @@ from candlewick.functions import measures
 from candlewick.functions.conversions import utc_date
 from candlewick.operators.ranking import with_rank
 from candlewick.operators.series import over_series, with_row_mean
-from candlewick.operators.slices import at_latest, per_date, trailing_days, with_latest_row
+from candlewick.operators.slices import (
+    at_latest,
+    broadcast_if_small,
+    per_date,
+    trailing_days,
+    with_latest_row,
+)
 from candlewick.plans.derived import DerivedTable
 from candlewick.plans.gold import (
     DAILY_MARKET_SUMMARY,
@@ -42,12 +48,8 @@ def current_names(snapshot: DataFrame) -> DataFrame:
 
 
 def with_coin_name(rows: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Add `coin_name`; a coin without a current name goes by its id.
-
-    The names grow with the number of coins, so Spark decides by their size whether to
-    broadcast them, and otherwise splits the partitions of very frequent coins.
-    """
-    named = rows.join(current_names(snapshot), "coin_id", "left")
+    """Add `coin_name`; a coin without a current name goes by its id."""
+    named = rows.join(broadcast_if_small(current_names(snapshot)), "coin_id", "left")
     return named.withColumn("coin_name", F.coalesce("coin_name", "coin_id"))
 
 

@@ -13,7 +13,7 @@ from candlewick.plans.refresh import inventory, refresh, restore
 from candlewick.plans.silver import SilverLoad, SilverTable
 from candlewick.session import in_parallel, literal_rows
 from candlewick.sources import feeds
-from candlewick.sources.exports import Export
+from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import FEEDS, LOADED_AT, Feed
 from candlewick.sources.lake import Lake
 from candlewick.sources.run_log import Run
@@ -30,13 +30,13 @@ MAIN_LISTS = {
 def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the usable API responses as files, and read the envelopes back."""
     lake = Lake.scratch(spark)
-    land_responses(lake, Export(spark, data_dir).api_responses(), Run())
+    land_responses(lake, Dataset(spark, data_dir).api_responses(), Run())
     return unwrap_envelopes(lake.landing.read())
 
 
 def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the usable API responses as files, and count saved files and failed calls per feed."""
-    counts = land_responses(Lake.scratch(spark), Export(spark, data_dir).api_responses(), Run())
+    counts = land_responses(Lake.scratch(spark), Dataset(spark, data_dir).api_responses(), Run())
     return literal_rows(
         spark,
         [(feed, count["files_saved"], count["failed_calls"]) for feed, count in counts.items()],
@@ -46,7 +46,7 @@ def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and store each feed's schema, and list its plain fields with their types."""
-    schemas = record_schemas(Lake.scratch(spark), Export(spark, data_dir).landing_files())
+    schemas = record_schemas(Lake.scratch(spark), Dataset(spark, data_dir).landing_files())
     fields = [(feed, *leaf) for feed, schema in schemas.items() for leaf in leaves(schema)]
     return literal_rows(spark, fields, "feed string, field_path string, data_type string")
 
@@ -54,7 +54,7 @@ def schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into the five bronze tables, and describe every stored row."""
     lake = Lake.scratch(spark)
-    lake.landing.save(Export(spark, data_dir).landing_files())
+    lake.landing.save(Dataset(spark, data_dir).landing_files())
     load_all_feeds(lake, Run())
     return stack(
         lake.envelopes(feed).select(
@@ -79,7 +79,7 @@ def _payload_size(feed: Feed) -> Column:
 
 
 def _load_silver(spark: SparkSession, data_dir: str, target: SilverTable) -> DataFrame:
-    bronze = Export(spark, data_dir).bronze(target.feed)
+    bronze = Dataset(spark, data_dir).bronze(target.feed)
     return SilverLoad(Lake.scratch(spark), target, Run()).run(bronze).read()
 
 
@@ -166,5 +166,5 @@ def kpi_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the export's landing files through every layer, and count what each table holds."""
     lake, run = Lake.scratch(spark), Run()
-    restore(lake, Export(spark, data_dir))
+    restore(lake, Dataset(spark, data_dir))
     return inventory(refresh(spark, lake.root, run.id, run.instant))

@@ -29,7 +29,7 @@ from candlewick.plans.silver import (
     SilverTable,
 )
 from candlewick.session import in_parallel, literal_rows, materialize
-from candlewick.sources.exports import Export
+from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import CANDLES, LOADED_AT, MARKETS
 from candlewick.sources.lake import Lake
 from candlewick.sources.merges import upsert
@@ -48,10 +48,10 @@ def _run_number(stamp: str, runs: list[Run]) -> Column:
     return F.array_position(F.lit([run.instant for run in runs]), F.col(stamp)).cast("int")
 
 
-def split_at_cursor(export: Export, table: SilverTable) -> tuple[DataFrame, DataFrame]:
+def split_at_cursor(dataset: Dataset, table: SilverTable) -> tuple[DataFrame, DataFrame]:
     """A silver table's rows from the loads up to the cursor, and those from the later ones."""
-    cursor = export.cursors()[table.feed]
-    winners = materialize(table.winners(export.bronze(table.feed)).drop(*ORIGIN[1:]))
+    cursor = dataset.cursors()[table.feed]
+    winners = materialize(table.winners(dataset.bronze(table.feed)).drop(*ORIGIN[1:]))
     earlier, later = loaded_through(winners, cursor), loaded_after(winners, cursor)
     return earlier.drop(LOADED_AT), later.drop(LOADED_AT)
 
@@ -59,10 +59,10 @@ def split_at_cursor(export: Export, table: SilverTable) -> tuple[DataFrame, Data
 def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four runs of the candle job: the earlier loads, a run that stops between its merge and
     its cursor, the restart, and a rerun. No row is lost or doubled on the way."""
-    export, lake = Export(spark, data_dir), Lake.scratch(spark)
-    bronze = export.bronze(CANDLES)
+    dataset, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    bronze = dataset.bronze(CANDLES)
     steps = [
-        (SilverLoad.run, loaded_through(bronze, export.cursors()[CANDLES])),
+        (SilverLoad.run, loaded_through(bronze, dataset.cursors()[CANDLES])),
         (SilverLoad.merge, bronze),
         (SilverLoad.run, bronze),
         (SilverLoad.run, bronze),
@@ -85,12 +85,12 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five silver jobs on the loads after the cursors, and read their funnels from the log."""
-    export, lake, run = Export(spark, data_dir), Lake.scratch(spark), Run()
-    cursors = export.cursors()
-    lake.cursors.table.replace(export.cursor_table())
+    dataset, lake, run = Dataset(spark, data_dir), Lake.scratch(spark), Run()
+    cursors = dataset.cursors()
+    lake.cursors.table.replace(dataset.cursor_table())
 
     def catch_up(target: SilverTable) -> None:
-        bronze = export.bronze(target.feed)
+        bronze = dataset.bronze(target.feed)
         earlier = target.rows(loaded_through(bronze, cursors[target.feed]))
         target.table(lake).append(target.stamped(earlier, run))
         with suppress(DropRateError):
@@ -104,12 +104,12 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cursor_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every bronze table's latest load to the stored cursors, and say what became of each."""
-    export, cursors = Export(spark, data_dir), Lake.scratch(spark).cursors
-    cursors.table.replace(export.cursor_table())
+    dataset, cursors = Dataset(spark, data_dir), Lake.scratch(spark).cursors
+    cursors.table.replace(dataset.cursor_table())
     before = cursors.table.read().select("source_table", F.col("last_processed_ts").alias("before"))
     loads = stack(
         rows.select(F.lit(feed.table).alias("source_table"), LOADED_AT)
-        for feed, rows in export.all_bronze().items()
+        for feed, rows in dataset.all_bronze().items()
     )
     offers = loads.groupBy("source_table").agg(F.max(LOADED_AT).alias("last_processed_ts"))
     cursors.advance_all(offers, Run().instant)
@@ -124,8 +124,8 @@ def cursor_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the earlier candle history with the last prices that the later loads delivered."""
-    export, lake = Export(spark, data_dir), Lake.scratch(spark)
-    bronze, cursor, key = export.bronze(CANDLES), export.cursors()[CANDLES], OHLC_HISTORY.key
+    dataset, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    bronze, cursor, key = dataset.bronze(CANDLES), dataset.cursors()[CANDLES], OHLC_HISTORY.key
     table = OHLC_HISTORY.table(lake)
     later = OHLC_HISTORY.kept(loaded_after(bronze, cursor))
     corrections = materialize(first_per_key(later, key, [*map(F.desc, ORIGIN)]).drop(*ORIGIN))
@@ -147,7 +147,7 @@ def gold_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
     late coins can hold more than five gainers and shares above 100."""
     lake, runs = Lake.scratch(spark), _consecutive_runs(2)
     snapshot = lake.table(MARKET_SNAPSHOT.layer, MARKET_SNAPSHOT.name)
-    for run, arrivals in zip(runs, split_at_cursor(Export(spark, data_dir), MARKET_SNAPSHOT)):
+    for run, arrivals in zip(runs, split_at_cursor(Dataset(spark, data_dir), MARKET_SNAPSHOT)):
         snapshot.append(arrivals)
         DAILY_MARKET_SUMMARY.update(lake, run)
     summary = DAILY_MARKET_SUMMARY.table(lake).read()
@@ -168,7 +168,7 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     have since gained an earlier one."""
     lake = Lake.scratch(spark)
     history = lake.table(OHLC_HISTORY.layer, OHLC_HISTORY.name)
-    earlier, later = split_at_cursor(Export(spark, data_dir), OHLC_HISTORY)
+    earlier, later = split_at_cursor(Dataset(spark, data_dir), OHLC_HISTORY)
 
     def rebuilt_after(arrivals: DataFrame, age: str) -> DataFrame:
         history.append(arrivals)
@@ -191,7 +191,7 @@ def compact_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly readings load by load in many small files, then compact them so that
     reads by coin and reads by time can both skip files. The rows do not change."""
     lake, target = Lake.scratch(spark), HOURLY_TIMESERIES
-    winners = target.winners(Export(spark, data_dir).bronze(target.feed))
+    winners = target.winners(Dataset(spark, data_dir).bronze(target.feed))
     files = SMALL_FILES_PER_CORE * spark.sparkContext.defaultParallelism
     as_loaded = winners.repartition(files, LOADED_AT, "source_file_path").drop(*ORIGIN)
     lake.table(target.layer, target.name).append(as_loaded)
@@ -204,7 +204,7 @@ def append_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the market files of the first schema version, then the newer ones, to one table,
     and read old and new fields from all of it."""
     table, runs = Lake.scratch(spark).bronze(MARKETS), _consecutive_runs(2)
-    files = readable_files(Export(spark, data_dir).landing_files()).where(
+    files = readable_files(Dataset(spark, data_dir).landing_files()).where(
         F.col("feed") == MARKETS.name
     )
     version = F.try_variant_get(F.try_parse_json("document"), "$.schema_version", "string")
@@ -236,7 +236,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived, after all others, and with nothing new. Every file is loaded exactly once."""
     lake, runs = Lake.scratch(spark), _consecutive_runs(3)
     files = materialize(
-        loadable_files(Export(spark, data_dir).landing_files())
+        loadable_files(Dataset(spark, data_dir).landing_files())
         .where(F.col("feed") == CANDLES.name)
         .select("file_path", "content", utc_date("modified_at").alias("arrival_date"))
     )

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,33 +18,27 @@ from candlewick.operators.quality import (
 )
 from candlewick.operators.slices import loaded_after
 from candlewick.plans import flatten
+from candlewick.plans.declared import DeclaredTable
 from candlewick.plans.flatten import ORIGIN
 from candlewick.sources import feeds
 from candlewick.sources.cursors import instant_of
 from candlewick.sources.feeds import LOADED_AT, Feed
 from candlewick.sources.lake import Lake
-from candlewick.sources.merges import insert_unseen
+from candlewick.sources.merges import insert_batch
 from candlewick.sources.run_log import Run
 from candlewick.sources.table import Table
 
 
-@dataclass(frozen=True)
-class SilverTable:
+@dataclass(frozen=True, kw_only=True)
+class SilverTable(DeclaredTable):
     """How one feed is cleaned."""
 
-    layer: ClassVar[str] = "silver"
-
-    name: str
+    layer: str = "silver"
     feed: Feed
     flatten: Callable[[DataFrame], DataFrame]
     rules: tuple[Rule, ...]
-    key: tuple[str, ...]
-    cluster_by: tuple[str, ...]
     max_drop_fraction: float = MAX_DROP_FRACTION
 
-    def table(self, lake: Lake) -> Table:
-        return lake.table(self.layer, self.name, self.cluster_by)
-
     def kept(self, bronze: DataFrame) -> DataFrame:
         """The candidates that meet the rules, repeats included."""
         return self.flatten(bronze).where(passes(self.rules))
@@ -62,9 +55,6 @@ class SilverTable:
         """The table's rows for these envelopes, without the audit column."""
         return self.winners(bronze).drop(*ORIGIN)
 
-    def stamped(self, rows: DataFrame, run: Run) -> DataFrame:
-        return rows.withColumn("silver_processed_timestamp", F.lit(run.instant))
-
 
 _HAS_ID = Rule("no_id", "coin_id IS NOT NULL")
 
@@ -200,7 +190,7 @@ class SilverLoad:
 
         rows = target.stamped(winners.drop(*ORIGIN), self._run)
         if funnel.rows_after_quality_filter or not self.table.exists():
-            counts = insert_unseen(self.table, rows, target.key)
+            counts = insert_batch(self.table, rows, target.key)
             funnel.rows_after_dedup = counts.offered
             funnel.merge_rows_inserted = counts.inserted
             funnel.merge_rows_after = counts.after

@@ -23,6 +23,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated key is legal JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a frequent key's join partition even where that costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Events are merged into sessions before the shuffle, so a busy key sends few rows to its task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -54,6 +56,7 @@ def build_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Runs and micro-batches repeat the same few hundred stages; this keeps them compiled.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
     )

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators.merge import first_per_key
+from candlewick.session import literal_rows
 from candlewick.sources.table import Table
 
+COLUMNS = "source_table string, last_processed_ts timestamp, updated_at timestamp"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -26,24 +28,24 @@ def cursor_values(cursors: DataFrame, sources: Sequence[str]) -> dict[str, datet
 
 
 class Cursors:
-    """The control table `(source_table, last_processed_ts, updated_at)`, one row per source."""
+    """The control table, which has one row per source."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path)
         self._one_writer = threading.Lock()
 
+    def read(self) -> DataFrame:
+        """All cursors; none before the first run."""
+        return self.table.read() if self.table.exists() else literal_rows(self.table.spark, [], COLUMNS)
+
     def get(self, source: str) -> datetime | None:
         """The last load of `source` that was processed, if any."""
-        if not self.table.exists():
-            return None
-        return cursor_values(self.table.read(), [source])[source]
+        return cursor_values(self.read(), [source])[source]
 
     def advance(self, source: str, load: datetime | None, now: datetime) -> None:
         """Move one cursor to `load`. `None`, from a run that read nothing, leaves it alone."""
         if load is not None:
-            offer = self.table.spark.range(1).select(
-                F.lit(source).alias("source_table"), F.lit(load).alias("last_processed_ts")
-            )
+            offer = literal_rows(self.table.spark, [(source, load, now)], COLUMNS)
             self.advance_all(offer, now)
 
     def advance_all(self, offers: DataFrame, now: datetime) -> None:
@@ -52,8 +54,7 @@ class Cursors:
             {"updated_at": F.lit(now), "is_offer": F.lit(True)}
         )
         with self._one_writer:
-            if self.table.exists():
-                rows = rows.unionByName(self.table.read().withColumn("is_offer", F.lit(False)))
+            rows = rows.unionByName(self.read().withColumn("is_offer", F.lit(False)))
             order = [F.desc("last_processed_ts"), "is_offer"]
             furthest = first_per_key(rows.coalesce(1), ["source_table"], order)
             self.table.replace(furthest.drop("is_offer"))

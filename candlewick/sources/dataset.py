@@ -1,4 +1,4 @@
-"""Read an export: a folder that holds one `NAME.parquet` per table."""
+"""The raw tables that queries start from."""
 
 import math
 from datetime import datetime
@@ -9,6 +9,7 @@ from candlewick.session import configure, in_parallel
 from candlewick.sources.cursors import cursor_values
 from candlewick.sources.feeds import FEEDS, Feed
 from candlewick.sources.folders import Location
+from candlewick.sources.lake import Lake
 
 # Spark gives a scan task at least this much of a file, but JSON text compresses very well and is
 # slow to parse, so far less is enough to keep a core busy.
@@ -16,41 +17,45 @@ SCAN_TASK_BYTES = 4 * 2**20
 PARSE_TASK_BYTES = 2**18
 
 
-class Export:
-    """The bronze tables, cursors, landing files and API responses in `folder`."""
+class Dataset:
+    """The data in `folder`, which is only ever read.
+
+    The folder is either the root of a `lake` or an export: one `NAME.parquet` per raw table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder.rstrip("/")
-
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(name))
+        is_lake = Location(spark, f"{self.folder}/bronze").exists()
+        self.lake = Lake(spark, folder) if is_lake else None
 
     def bronze(self, feed: Feed) -> DataFrame:
-        return self.table(feed.table)
+        return self.lake.envelopes(feed) if self.lake else self._exported(feed.table)
 
     def all_bronze(self) -> dict[Feed, DataFrame]:
         return dict(zip(FEEDS, in_parallel(self.spark, self.bronze, FEEDS)))
 
     def landing_files(self) -> DataFrame:
-        return self._for_parsing("landing_files")
+        if self.lake:
+            return self.lake.landing.read_everything()
+        return self._exported_texts("landing_files")
 
     def api_responses(self) -> DataFrame:
-        return self._for_parsing("api_responses")
+        return self._exported_texts("api_responses")
 
     def cursor_table(self) -> DataFrame:
-        return self.table("bronze_watermarks")
+        return self.lake.cursors.read() if self.lake else self._exported("bronze_watermarks")
 
     def cursors(self) -> dict[Feed, datetime | None]:
         values = cursor_values(self.cursor_table(), [feed.table for feed in FEEDS])
         return {feed: values[feed.table] for feed in FEEDS}
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _exported(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
-    def _for_parsing(self, name: str) -> DataFrame:
+    def _exported_texts(self, name: str) -> DataFrame:
         """The table, spread out first if it is too small for its scan to use the cores."""
-        size = Location(self.spark, self._path(name)).usage().bytes
+        rows = self._exported(name)
+        size = Location(self.spark, f"{self.folder}/{name}.parquet").usage().bytes
         tasks = min(self.spark.sparkContext.defaultParallelism, size // PARSE_TASK_BYTES)
-        rows = self.table(name)
         return rows.repartition(tasks) if tasks >= 2 * math.ceil(size / SCAN_TASK_BYTES) else rows

@@ -63,9 +63,12 @@ def list_folders(root: str, recursive: bool, batches: Batches) -> Batches:
 
 
 def read_files(root: str, batches: Batches) -> Batches:
-    """Turn the files that `list_folders` found into `(file_path, content)` rows."""
+    """Turn the files that `list_folders` found into `(file_path, content, modified_at)` rows."""
     system, base = _open(root)
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with system.open_input_stream(base + path, compression=None) as stream:
             content = stream.read().decode(errors="replace")
-        yield pa.record_batch({"file_path": [unquote(path[1:])], "content": [content]})
+        modified_at = system.get_file_info(base + path).mtime
+        yield pa.RecordBatch.from_pylist(
+            [{"file_path": unquote(path[1:]), "content": content, "modified_at": modified_at}]
+        )

@@ -12,6 +12,8 @@ from candlewick.sources.folders import Location
 
 # Folders are handed to other tasks at the levels of feed and coin, and walked from there on.
 LISTING_LEVELS = 2
+# A large backlog is loaded in batches of this many files, so a failure repeats only one of them.
+BATCH_FILES = 500_000
 
 
 class LandingZone:
@@ -40,7 +42,7 @@ class LandingZone:
     def read_stream(self, folder: str) -> DataFrame:
         """The non-empty `.json` files at any depth of one top-level folder, as they appear."""
         # Spark would otherwise pass over a file that is a week older than the newest one.
-        reader = self._spark.readStream.option("maxFileAge", "36500d")
+        reader = self._spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=BATCH_FILES)
         return self._json_files(reader, f"{self.root}/{folder}")
 
     def read_everything(self) -> DataFrame:
@@ -53,7 +55,8 @@ class LandingZone:
             entries = entries.mapInArrow(expand, "path string, is_folder boolean")
             entries = entries.repartition(tasks, "path")
         files = entries.where(~F.col("is_folder"))
-        return files.mapInArrow(partial(read_files, root), "file_path string, content string")
+        columns = "file_path string, content string, modified_at timestamp"
+        return files.mapInArrow(partial(read_files, root), columns)
 
     def _ensure(self, folder: str) -> str:
         location = Location(self._spark, folder)

@@ -25,11 +25,18 @@ class InsertCounts(NamedTuple):
         return self.before + self.inserted
 
 
-def insert_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> InsertCounts:
+def insert_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> int:
     """Add the `rows`, which are unique on `key`, whose key the table does not hold yet.
 
-    Stored rows never change. Of the table, only the key columns are read, and only within
-    the span of time that the new rows cover.
+    Stored rows never change. Returns the number of rows added.
+    """
+    return table.append(unseen_keys(rows, table.read(), key) if table.row_count() else rows)
+
+
+def insert_batch(table: Table, rows: DataFrame, key: Sequence[str]) -> InsertCounts:
+    """`insert_unseen` for a batch that is small beside the table.
+
+    The table's keys are read only within the span of time that the batch covers.
     """
     before = table.row_count()
     if not before:

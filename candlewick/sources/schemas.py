@@ -45,19 +45,26 @@ def pinned(found: DataType, declared: DataType) -> DataType:
     return declared
 
 
-def storable(kind: DataType) -> DataType:
-    """`kind` as Parquet can hold it.
+def storable(schema: StructType) -> StructType:
+    """`schema` as Parquet can hold it.
 
-    Void and field-less objects become text. Of names that differ only in case, the first stays.
+    A field that was only ever null is left out until a value decides its type. Of names that
+    differ only in case, the first stays.
     """
-    if isinstance(kind, StructType) and kind.fields:
-        unique = {}
-        for field in kind:
+    unique = {}
+    for field in schema:
+        if not isinstance(field.dataType, NullType):
             unique.setdefault(field.name.lower(), field)
-        return struct_of({field.name: storable(field.dataType) for field in unique.values()})
+    return struct_of({field.name: _stored_type(field.dataType) for field in unique.values()})
+
+
+def _stored_type(kind: DataType) -> DataType:
+    """Objects without fields, and the elements of lists without values, are kept as text."""
+    if isinstance(kind, StructType):
+        return storable(kind) or StringType()
     if isinstance(kind, ArrayType):
-        return ArrayType(storable(kind.elementType))
-    return StringType() if isinstance(kind, (NullType, StructType)) else kind
+        return ArrayType(_stored_type(kind.elementType))
+    return StringType() if isinstance(kind, NullType) else kind
 
 
 def leaves(kind: DataType, path: str | None = None) -> Iterator[tuple[str, str]]:
@@ -68,7 +75,7 @@ def leaves(kind: DataType, path: str | None = None) -> Iterator[tuple[str, str]]
     elif isinstance(kind, ArrayType):
         yield from leaves(kind.elementType, f"{path}[]")
     else:
-        yield path, storable(kind).simpleString()
+        yield path, _stored_type(kind).simpleString()
 
 
 class SchemaStore:

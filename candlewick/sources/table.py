@@ -23,6 +23,8 @@ from candlewick.sources.folders import Location, Versions
 
 TARGET_FILE_BYTES = 128 * 2**20
 SMALLEST_FILE_BYTES = 2**19
+# From here on, one write spans so many files that its second column should skip some too.
+MANY_FILES_ROWS = 50_000_000
 
 
 class Batch(NamedTuple):
@@ -128,13 +130,18 @@ class Table:
     def compact(self, full: bool = False, file_bytes: int = TARGET_FILE_BYTES) -> int:
         """Merge writes into few files, clustered by all `cluster_by` columns together.
 
-        Unless `full`, a write, which is sorted already, is left alone until the later ones
-        reach half its size. A daily load thus never rewrites years of history, and a row is
-        rewritten only a logarithmic number of times. Returns the number of rows rewritten.
+        Every write is sorted already. Unless `full`, it is therefore left alone until it is
+        large enough to gain from more than that, or later writes reach half its size. A daily
+        load thus never rewrites years of history, and a row is rewritten only a logarithmic
+        number of times. Returns the number of rows rewritten.
         """
         contents = self._contents()
         sizes = [part.rows for part in contents.parts]
-        due = [i for i, size in enumerate(sizes) if full or size <= 2 * sum(sizes[i + 1 :])]
+        due = [
+            index
+            for index, part in enumerate(contents.parts)
+            if full or self._only_sorted(part) or part.rows <= 2 * sum(sizes[index + 1 :])
+        ]
         if not due:
             return 0
         settled, merging = contents.parts[: due[0]], contents.parts[due[0] :]
@@ -144,11 +151,16 @@ class Table:
             self._compacted_file_count(merging, file_bytes),
             sum(sizes[due[0] :]),
         )
-        merged = self._write(rows, "rewritten")
+        merged = self._write(rows, "compacted")
         contents.parts = [*settled, merged]
         self._publish(contents)
         return merged.rows
 
+    def _only_sorted(self, part: _Part) -> bool:
+        """Whether a large write can be pruned by its first cluster column but not by the others."""
+        is_compacted = part.folder.startswith("compacted/")
+        return len(self.cluster_by) > 1 and part.rows >= MANY_FILES_ROWS and not is_compacted
+
     def _compacted_file_count(self, parts: list[_Part], file_bytes: int) -> int:
         """Files of the target size, or smaller ones where that would leave cores idle."""
         usages = [Location(self.spark, f"{self.path}/{part.folder}").usage() for part in parts]

@@ -15,16 +15,16 @@ from candlewick.plans.silver import (
     TRENDING_COINS,
     SilverTable,
 )
-from candlewick.sources.exports import Export
+from candlewick.sources.dataset import Dataset
 
 
 def _candidates(spark: SparkSession, data_dir: str, table: SilverTable, *columns: str) -> DataFrame:
-    rows = table.flatten(Export(spark, data_dir).bronze(table.feed))
+    rows = table.flatten(Dataset(spark, data_dir).bronze(table.feed))
     return rows.select(*ORIGIN, *columns) if columns else rows
 
 
 def _kept(spark: SparkSession, data_dir: str, table: SilverTable) -> DataFrame:
-    return table.kept(Export(spark, data_dir).bronze(table.feed))
+    return table.kept(Dataset(spark, data_dir).bronze(table.feed))
 
 
 def unpacked_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def unpacked_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpacked_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price, cap and volume point on its own, before the three lists are paired."""
-    return flatten_chart_points(Export(spark, data_dir).bronze(HOURLY_TIMESERIES.feed))
+    return flatten_chart_points(Dataset(spark, data_dir).bronze(HOURLY_TIMESERIES.feed))
 
 
 def paired_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def valid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winning_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which load, file and list position supplied each coin's quote of each day."""
-    winners = MARKET_SNAPSHOT.winners(Export(spark, data_dir).bronze(MARKET_SNAPSHOT.feed))
+    winners = MARKET_SNAPSHOT.winners(Dataset(spark, data_dir).bronze(MARKET_SNAPSHOT.feed))
     return winners.select(*MARKET_SNAPSHOT.key, *ORIGIN)
 
 

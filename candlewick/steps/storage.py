@@ -14,7 +14,7 @@ from candlewick.plans.computed import computed
 from candlewick.plans.landing import wrap_responses
 from candlewick.plans.replays import split_at_cursor
 from candlewick.plans.silver import MARKET_SNAPSHOT, OHLC_HISTORY, TRENDING_COINS
-from candlewick.sources.exports import Export
+from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import CHARTS, ENVELOPE_FIELDS, LOADED_AT, MARKETS
 from candlewick.sources.lake import Lake
 from candlewick.sources.merges import insert_unseen
@@ -23,20 +23,20 @@ from candlewick.sources.run_log import Run
 
 def wrapped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope that each landing file would hold, before anything is written."""
-    wrapped = wrap_responses(Export(spark, data_dir).api_responses())
+    wrapped = wrap_responses(Dataset(spark, data_dir).api_responses())
     return wrapped.dropna().select("file_path", F.col("content").alias("envelope"))
 
 
 def landing_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit columns that each loadable landing file would get."""
-    files = loadable_files(Export(spark, data_dir).landing_files())
+    files = loadable_files(Dataset(spark, data_dir).landing_files())
     return files.select(*audit_columns("file_path", Run().instant))
 
 
 def ingested_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart feed's files after one drain of its stream, without validation or compaction."""
     lake = Lake.scratch(spark)
-    files = Export(spark, data_dir).landing_files()
+    files = Dataset(spark, data_dir).landing_files()
     lake.landing.save(files.where(F.col("file_path").startswith(f"{CHARTS.name}/")))
     ingest_feed(lake, CHARTS, Run().instant)
     return lake.envelopes(CHARTS).select(
@@ -51,22 +51,22 @@ def stored_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     return TRENDING_COINS.table(Lake(spark, lake.root)).read()
 
 
-def _candles_around_cursor(export: Export) -> tuple[DataFrame, DataFrame]:
-    bronze, cursor = export.bronze(OHLC_HISTORY.feed), export.cursors()[OHLC_HISTORY.feed]
+def _candles_around_cursor(dataset: Dataset) -> tuple[DataFrame, DataFrame]:
+    bronze, cursor = dataset.bronze(OHLC_HISTORY.feed), dataset.cursors()[OHLC_HISTORY.feed]
     earlier, later = loaded_through(bronze, cursor), loaded_after(bronze, cursor)
     return OHLC_HISTORY.rows(earlier), OHLC_HISTORY.rows(later)
 
 
 def unseen_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles after the cursor that the loads before it did not bring already."""
-    earlier, later = _candles_around_cursor(Export(spark, data_dir))
+    earlier, later = _candles_around_cursor(Dataset(spark, data_dir))
     return unseen_keys(later, earlier, OHLC_HISTORY.key)
 
 
 def merged_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table after insert-only merges of the loads before and after the cursor."""
     table = OHLC_HISTORY.table(Lake.scratch(spark))
-    for rows in _candles_around_cursor(Export(spark, data_dir)):
+    for rows in _candles_around_cursor(Dataset(spark, data_dir)):
         insert_unseen(table, rows, OHLC_HISTORY.key)
     return table.read()
 
@@ -74,7 +74,7 @@ def merged_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def replaced_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the latest day's quotes, published at the cursor and then replaced by today's."""
     table = Lake.scratch(spark).table("kpi", "latest_quotes")
-    earlier, later = split_at_cursor(Export(spark, data_dir), MARKET_SNAPSHOT)
+    earlier, later = split_at_cursor(Dataset(spark, data_dir), MARKET_SNAPSHOT)
     for quotes in (earlier, earlier.union(later)):
         table.replace(at_latest(quotes, "snapshot_date"))
     return table.read()
@@ -88,18 +88,18 @@ def stamped_trending(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes of all feeds in one shape: the same columns in the same order."""
     shape = StructType.fromDDL(f"source_file_path string, {ENVELOPE_FIELDS}")
-    return stack(conform(rows, shape) for rows in Export(spark, data_dir).all_bronze().values())
+    return stack(conform(rows, shape) for rows in Dataset(spark, data_dir).all_bronze().values())
 
 
 def source_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that each landing file goes by in bronze."""
-    files = Export(spark, data_dir).table("landing_files")
+    files = Dataset(spark, data_dir).landing_files()
     return files.select("file_path", file_name("file_path").alias("source_file_name"))
 
 
 def reparsed_market_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each market list comes back the same after being written as JSON and parsed."""
-    bronze = Export(spark, data_dir).bronze(MARKETS)
+    bronze = Dataset(spark, data_dir).bronze(MARKETS)
     texts = bronze.withColumns({"text": F.to_json(F.struct("payload")), "original": F.col("payload")})
     parsed = parse_documents(
         texts, "text", bronze.select("payload").schema, keep=["source_file_path", "original"]
@@ -115,19 +115,19 @@ def latest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze table's greatest load time, to which a successful run would move its cursor."""
     return stack(
         rows.agg(F.lit(feed.table).alias("source_table"), F.max(LOADED_AT).alias("latest_load"))
-        for feed, rows in Export(spark, data_dir).all_bronze().items()
+        for feed, rows in Dataset(spark, data_dir).all_bronze().items()
     )
 
 
 def cursor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze table's cursor, null if it has none, and the rows that wait after it."""
-    export = Export(spark, data_dir)
-    cursors = export.cursors()
+    dataset = Dataset(spark, data_dir)
+    cursors = dataset.cursors()
     return stack(
         loaded_after(rows, cursors[feed]).agg(
             F.lit(feed.table).alias("source_table"),
             F.lit(cursors[feed]).cast("timestamp").alias("last_processed_ts"),
             F.count("*").alias("rows_waiting"),
         )
-        for feed, rows in export.all_bronze().items()
+        for feed, rows in dataset.all_bronze().items()
     )

@@ -83,6 +83,10 @@ def update_fetch_sessions(lake: Lake) -> Table:
     A late fetch can join two sessions into one, so every batch publishes all of them.
     """
     table = lake.table(LAYER, "fetch_sessions")
-    sessions = fetch_sessions(lake.bronze_stream(CHARTS))
-    drain(sessions, lake.progress_folder("fetch_sessions"), table.replace, "complete")
+    drain(
+        fetch_sessions(lake.bronze_stream(CHARTS)),
+        lake.progress_folder("fetch_sessions"),
+        lambda sessions, _: table.replace(sessions),
+        output_mode="complete",
+    )
     return table

@@ -12,7 +12,7 @@ from candlewick.plans.flatten import ORIGIN
 from candlewick.plans.silver import HOURLY_TIMESERIES, MARKET_SNAPSHOT, OHLC_HISTORY
 from candlewick.sources.feeds import CANDLES, CHARTS, MARKETS
 from candlewick.sources.lake import Lake
-from candlewick.sources.merges import insert_unseen
+from candlewick.sources.merges import insert_batch
 from candlewick.sources.table import Batch, Table
 from candlewick.streaming.drain import LAYER, drain, drain_updates
 
@@ -34,7 +34,7 @@ def update_candles(lake: Lake) -> Table:
     table = lake.table(LAYER, OHLC_HISTORY.name, OHLC_HISTORY.cluster_by)
 
     def insert(envelopes: DataFrame, _: Batch) -> None:
-        insert_unseen(table, OHLC_HISTORY.rows(envelopes), OHLC_HISTORY.key)
+        insert_batch(table, OHLC_HISTORY.rows(envelopes), OHLC_HISTORY.key)
 
     drain(lake.bronze_stream(CANDLES), lake.progress_folder(OHLC_HISTORY.name), insert)
     return table

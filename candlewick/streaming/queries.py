@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.merge import stack
 from candlewick.operators.slices import loaded_after, loaded_through
 from candlewick.sources.cursors import instant_of
-from candlewick.sources.exports import Export
+from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import CANDLES, CHARTS, LOADED_AT, MARKETS, TRENDING, Feed
 from candlewick.sources.lake import Lake
 from candlewick.sources.table import Table
@@ -19,7 +19,7 @@ BACKFILL_BATCHES = 3
 
 
 def backfill(
-    export: Export,
+    dataset: Dataset,
     feeds: Sequence[Feed],
     job: Callable[[Lake], Table],
     batches: int = BACKFILL_BATCHES,
@@ -28,10 +28,10 @@ def backfill(
 
     The job is started anew after each, and goes on from its stored progress.
     """
-    lake = Lake.scratch(export.spark)
-    bronze = {feed: export.bronze(feed) for feed in feeds}
+    lake = Lake.scratch(dataset.spark)
+    bronze = {feed: dataset.bronze(feed) for feed in feeds}
     shares = [(number + 1) / batches for number in range(batches)]
-    loads = stack(export.table(feed.table).select(LOADED_AT) for feed in feeds)
+    loads = stack(rows.select(LOADED_AT) for rows in bronze.values())
     cuts = loads.agg(F.percentile_approx(F.unix_micros(LOADED_AT), shares)).first()[0]
     for start, end in pairwise([None, *map(instant_of, sorted(set(cuts or [0])))]):
         for feed, rows in bronze.items():
@@ -42,34 +42,34 @@ def backfill(
 
 def stream_silver_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean candle history, kept by a stream instead of a cursor."""
-    return backfill(Export(spark, data_dir), [CANDLES], prices.update_candles)
+    return backfill(Dataset(spark, data_dir), [CANDLES], prices.update_candles)
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price bars per coin from overlapping, late chart files."""
-    return backfill(Export(spark, data_dir), [CHARTS], prices.update_daily_bars)
+    return backfill(Dataset(spark, data_dir), [CHARTS], prices.update_daily_bars)
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's newest valid quote."""
-    return backfill(Export(spark, data_dir), [MARKETS], prices.update_latest_quotes)
+    return backfill(Dataset(spark, data_dir), [MARKETS], prices.update_latest_quotes)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume spikes as they would have been reported at the time."""
-    return backfill(Export(spark, data_dir), [CHARTS], alerts.update_spike_alerts)
+    return backfill(Dataset(spark, data_dir), [CHARTS], alerts.update_spike_alerts)
 
 
 def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each coin's chart was fetched regularly."""
-    return backfill(Export(spark, data_dir), [CHARTS], alerts.update_fetch_sessions)
+    return backfill(Dataset(spark, data_dir), [CHARTS], alerts.update_fetch_sessions)
 
 
 def stream_trending_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's trending appearances over sliding seven-day periods."""
-    return backfill(Export(spark, data_dir), [TRENDING], trending.update_trending_counts)
+    return backfill(Dataset(spark, data_dir), [TRENDING], trending.update_trending_counts)
 
 
 def stream_trending_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending sightings beside the market quote of the hour before."""
-    return backfill(Export(spark, data_dir), [TRENDING, MARKETS], trending.update_trending_matches)
+    return backfill(Dataset(spark, data_dir), [TRENDING, MARKETS], trending.update_trending_matches)

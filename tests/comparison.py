@@ -33,6 +33,13 @@ def sql_frame(data_dir, name):
     return database(data_dir).sql(plain_sql(name)).df()
 
 
+def change_matrix(data_dir):
+    """Coins by the last 31 dates: the clipped daily changes, 0 where unknown."""
+    quotes = sql_frame(data_dir, "recent_quotes")
+    changes = quotes.pivot(index="coin_id", columns="snapshot_date", values="price_change_pct_24h")
+    return changes.fillna(0).clip(-50, 50)
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.6g}") + 1 for value in row if isinstance(value, float)]

@@ -1,14 +1,19 @@
 import os
+import time
 from pathlib import Path
 
 import pytest
 
 from candlewick.session import build_session
 from candlewick.sources.lake import Lake
+from tests.builders import OddMarket
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Spark hands instants back in local time, and the plain SQL gives them in UTC.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
@@ -28,6 +33,16 @@ def small_data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(spark, tmp_path_factory):
+    return OddMarket(1).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["data_dir", "odd_data_dir"])
+def any_export(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

@@ -1,8 +1,37 @@
+"""Every query that SQL can state returns what its statement returns."""
+
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from candlewick.catalog import QUERIES
+from tests.comparison import assert_rows
 from tests.statements import WITH_SQL, assert_query_matches_its_sql
 
+WHOLE_JOBS = [name for name in WITH_SQL if ".steps." not in QUERIES[name].__module__]
+CASES = [("regular", name) for name in WITH_SQL] + [("odd", name) for name in WHOLE_JOBS]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data_dir, odd_data_dir):
+    """The selected comparisons, started ahead because each alone leaves most cores idle."""
+    exports = {"regular": small_data_dir, "odd": odd_data_dir}
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["export"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (export, name): pool.submit(assert_query_matches_its_sql, spark, exports[export], name)
+        for export, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("export", "name"), CASES)
+def test_query_returns_what_its_sql_states(comparisons, export, name):
+    comparisons[export, name].result()
+
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    assert_query_matches_its_sql(spark, data_dir, name)
+@pytest.mark.parametrize("other", [[("a", 1.0)] * 2, [("a", 1.001)], [("a", None)], [("b", 1.0)]])
+def test_the_comparison_notices_a_difference(other):
+    with pytest.raises(AssertionError):
+        assert_rows([("a", 1.0)], other)
