@@ -1,11 +1,11 @@
 """Indicators and risk measures from the candle history."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.measures import annualised, percent_change, percent_of
 from candlewick.operators.ranking import ordered_values
-from candlewick.operators.series import with_previous
+from candlewick.operators.series import over_series, with_previous
 from candlewick.operators.smoothing import Smoothing, numbered, with_exponential_averages
 from candlewick.plans.gold import MOVING_AVERAGE_DAYS
 from candlewick.session import materialize
@@ -16,6 +16,8 @@ VOLATILITY_DAYS = 30
 LEVEL_LOW, LEVEL_HIGH = 0.9999, 1.0001
 # The tail of a 95% value at risk holds one observation in this many.
 TAIL_ONE_IN = 20
+BAND_CANDLES = 20
+BAND_DEVIATIONS = 2
 EMA_SPANS = (12, 26)
 RSI_PERIOD = 14
 
@@ -70,9 +72,8 @@ def crossovers(enriched: DataFrame) -> DataFrame:
     """The candles at which the 7-day average has moved to the other side of the 30-day one."""
     short, long = map(F.col, MOVING_AVERAGE_DAYS)
     side = F.when(short > long * LEVEL_HIGH, "up").when(short < long * LEVEL_LOW, "down")
-    decided = materialize(
-        enriched.select("coin_id", TIME, side.alias("direction"), "close_price", short, long).dropna()
-    )
+    sides = enriched.select("coin_id", TIME, side.alias("direction"), "close_price", short, long)
+    decided = materialize(sides.where(F.col("direction").isNotNull()))
     return (
         with_previous(decided, "coin_id", TIME, "direction", "before")
         .where(F.col("direction") != F.col("before"))
@@ -80,6 +81,26 @@ def crossovers(enriched: DataFrame) -> DataFrame:
     )
 
 
+def price_bands(candles: DataFrame, frame_rows: int = BAND_CANDLES) -> DataFrame:
+    """Bands two standard deviations around the mean of the last closes, once a frame is full."""
+
+    def add_bands(chunk: DataFrame, window: WindowSpec) -> DataFrame:
+        frame = window.rowsBetween(1 - frame_rows, 0)
+        middle = F.when(F.count("*").over(frame) == frame_rows, F.avg("close_price").over(frame))
+        deviation = F.stddev_pop("close_price").over(frame)
+        return chunk.withColumns({"middle_band": middle, "reach": deviation * BAND_DEVIATIONS})
+
+    closes = candles.select("coin_id", TIME, "close_price")
+    middle, reach = F.col("middle_band"), F.col("reach")
+    return over_series(closes, "coin_id", TIME, add_bands, frame_rows - 1).select(
+        *closes.columns,
+        (middle - reach).alias("lower_band"),
+        middle,
+        (middle + reach).alias("upper_band"),
+        percent_of(2 * reach, middle).alias("band_width_pct"),
+    )
+
+
 def tail_risk(returns: DataFrame) -> DataFrame:
     """Each coin's historical 95% value at risk and expected shortfall, from all its returns."""
     outcome = F.col("daily_return_pct")
@@ -101,7 +122,7 @@ def tail_risk(returns: DataFrame) -> DataFrame:
 
 
 def momentum(candles: DataFrame) -> DataFrame:
-    """Exponential moving averages and the relative strength index over each coin's whole history."""
+    """Exponential moving averages and the relative strength index, over each coin's history."""
     close, move = F.col("close_price"), F.col("close_price") - F.col("previous_close")
     emas = {f"ema_{span}": Smoothing(close, 2 / (span + 1)) for span in EMA_SPANS}
     strengths = {

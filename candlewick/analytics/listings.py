@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.analytics.market import DATE, trading_days
 from candlewick.operators.components import smallest_connected
-from candlewick.operators.slices import per_date
+from candlewick.operators.slices import broadcast_if_small, per_date
 from candlewick.plans.derived import DerivedTable
 from candlewick.plans.silver import MARKET_SNAPSHOT
 from candlewick.session import materialize
@@ -67,9 +67,9 @@ def alias_groups(snapshot: DataFrame) -> DataFrame:
     """
     plain_name = F.nullif(F.lower(F.trim("name")), F.lit(""))
     names = materialize(snapshot.select("coin_id", plain_name.alias("name")).distinct())
-    namesakes = names.groupBy("name").agg(F.min("coin_id").alias("namesake"))
+    namesakes = broadcast_if_small(names.groupBy("name").agg(F.min("coin_id").alias("namesake")))
     roots = smallest_connected(names.join(namesakes, "name").select("coin_id", "namesake"))
-    followers = roots.groupBy(F.col("root").alias("group_id")).count()
+    followers = broadcast_if_small(roots.groupBy(F.col("root").alias("group_id")).count())
     return (
         names.select("coin_id")
         .distinct()

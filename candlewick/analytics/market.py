@@ -28,7 +28,9 @@ CAPPED_COINS = 10
 
 def largest_coins(snapshot: DataFrame, n: int = TOP_N_COINS) -> DataFrame:
     """Each date's `n` quotes with the greatest market cap, numbered in `universe_rank`."""
-    return top_per_group(snapshot, [DATE], [F.desc("market_cap_usd"), "coin_id"], n, "universe_rank")
+    return top_per_group(
+        snapshot, [DATE], [F.desc("market_cap_usd"), "coin_id"], n, "universe_rank"
+    )
 
 
 def trading_days(snapshot: DataFrame) -> DataFrame:
@@ -59,12 +61,34 @@ def universe_coverage(universe: DataFrame, candles: DataFrame, readings: DataFra
         instants.join(per_date(universe.select(*key)), key, "left_semi")
         .distinct()
         .groupBy(*key)
-        .agg(F.count("ohlc_timestamp").alias("candles"), F.count("hour_timestamp").alias("hourly_points"))
+        .agg(
+            F.count("ohlc_timestamp").alias("candles"),
+            F.count("hour_timestamp").alias("hourly_points"),
+        )
     )
     ranked = universe.select(*key, "universe_rank", "market_cap_usd")
     return ranked.join(counts, key, "left").fillna(0, ["candles", "hourly_points"])
 
 
+def universe_moves(snapshot: DataFrame, n: int = TOP_N_COINS) -> DataFrame:
+    """The coins that "entered" or "left" the `n` largest from one trading day to the next.
+
+    An entry is the moment to fetch a coin's history; after an exit its per-coin feeds go quiet.
+    """
+    days = trading_days(snapshot)
+    universe = largest_coins(snapshot, n).join(per_date(days), DATE)
+    now = universe.where(F.col("day_number") > 1).select(DATE, "coin_id", "universe_rank")
+    before = universe.where(F.col("next_date").isNotNull()).select(
+        F.col("next_date").alias(DATE), "coin_id", F.col("universe_rank").alias("previous_rank")
+    )
+    entered, left = F.col("previous_rank").isNull(), F.col("universe_rank").isNull()
+    return (
+        now.join(before, [DATE, "coin_id"], "full")
+        .where(entered | left)
+        .withColumn("move", F.when(entered, "entered").otherwise("left"))
+    )
+
+
 def breadth(snapshot: DataFrame, market: DataFrame) -> DataFrame:
     """Each day's rising and falling coins, their running balance and the market's sentiment."""
     change = F.col("price_change_pct_24h")

@@ -1,4 +1,4 @@
-"""The market reports, run on an export."""
+"""The market reports, run on a lake or an export."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +45,16 @@ def top_n_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def universe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's entries into and exits from the 50 largest coins."""
+    return market.universe_moves(reusable(spark, data_dir, MARKET_SNAPSHOT, CAP))
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising and falling coins per day, with the advance-decline line."""
-    return market.breadth(computed(spark, data_dir, MARKET_SNAPSHOT), computed(spark, data_dir, gold.GLOBAL_DAILY))
+    return market.breadth(
+        computed(spark, data_dir, MARKET_SNAPSHOT), computed(spark, data_dir, gold.GLOBAL_DAILY)
+    )
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +94,11 @@ def approx_twin_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.twins(reusable(spark, data_dir, MARKET_SNAPSHOT, CHANGE))
 
 
+def pegged_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coins that are pegged to a price, and how well they have held it."""
+    return returns.pegs(computed(spark, data_dir, MARKET_SNAPSHOT))
+
+
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each coin entered and left the tracked list."""
     return listings.spells(reusable(spark, data_dir, MARKET_SNAPSHOT, PRICE, "market_cap_rank"))
@@ -129,6 +141,11 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.crossovers(gold.with_moving_averages(_closes(spark, data_dir)))
 
 
+def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range within which each close would be ordinary, going by the last 20 candles."""
+    return candles.price_bands(_closes(spark, data_dir))
+
+
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's 95% value at risk and expected shortfall per candle."""
     return candles.tail_risk(gold.candle_returns(_closes(spark, data_dir)))
@@ -164,7 +181,8 @@ def volume_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def spike_sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume spikes by coin, month and sentiment, with all subtotals."""
     return readings.spike_cube(
-        reusable(spark, data_dir, HOURLY_TIMESERIES, "volume_usd"), computed(spark, data_dir, gold.GLOBAL_DAILY)
+        reusable(spark, data_dir, HOURLY_TIMESERIES, "volume_usd"),
+        computed(spark, data_dir, gold.GLOBAL_DAILY),
     )
 
 

@@ -44,7 +44,8 @@ def hourly_grid(readings: DataFrame, carry_seconds: int = CARRY_SECONDS) -> Data
     the calendar bounds what a task sorts. Each one then fills the hours until the next.
     """
     hour, taken = F.col("hour"), F.col("taken")
-    hours = readings.groupBy("coin_id", F.ceil(F.unix_seconds(TIME) / HOUR_SECONDS).alias("hour")).agg(
+    next_full_hour = F.ceil(F.unix_seconds(TIME) / HOUR_SECONDS)
+    hours = readings.groupBy("coin_id", next_full_hour.alias("hour")).agg(
         F.unix_seconds(F.max(TIME)).alias("taken"),
         *[F.max_by(name, TIME).alias(name) for name in MEASURES],
     )
@@ -71,13 +72,11 @@ def drawdowns(readings: DataFrame) -> DataFrame:
     price, time = F.col("price_usd"), F.col(TIME)
     prices = readings.select("coin_id", time, price)
     fall = percent_change(price, F.col("peak"))
+    trough = F.struct(fall.alias("max_drawdown_pct"), time.alias("trough"), "peak")
     worst = (
         with_running_max(prices, "coin_id", TIME, price, "peak")
         .groupBy("coin_id")
-        .agg(
-            F.min(F.struct(fall.alias("max_drawdown_pct"), time.alias("trough"), "peak")).alias("worst"),
-            F.max_by(fall, time).alias("current_drawdown_pct"),
-        )
+        .agg(F.min(trough).alias("worst"), F.max_by(fall, time).alias("current_drawdown_pct"))
         .select("coin_id", "worst.*", "current_drawdown_pct")
     )
     fell = F.col("max_drawdown_pct") < 0

@@ -24,6 +24,10 @@ CLIP_PCT = 50.0
 TWIN_SIMILARITY = 0.95
 FEWEST_TWIN_MOVES = 7
 
+# A pegged coin is further than this from its median price on at most one day in so many.
+PEG_TOLERANCE_PCT = 0.5
+DAYS_PER_PEG_BREAK = 10
+
 
 def price_in(days: int) -> Column:
     """The same coin's price exactly `days` calendar days later, or earlier if negative."""
@@ -45,7 +49,9 @@ def trailing_returns(snapshot: DataFrame) -> DataFrame:
         *[percent_change(price, price_in(-n)).alias(f"return_{n}d_pct") for n in RETURN_DAYS],
     )
     ranked = with_rank(materialize(returns), [DATE], "return_7d_pct", "rank_7d")
-    return ranked.withColumn("rank_7d", F.when(F.col("return_7d_pct").isNotNull(), F.col("rank_7d")))
+    return ranked.withColumn(
+        "rank_7d", F.when(F.col("return_7d_pct").isNotNull(), F.col("rank_7d"))
+    )
 
 
 def _varies(*values: Column) -> Column:
@@ -111,7 +117,10 @@ def change_vectors(snapshot: DataFrame) -> DataFrame:
     return (
         entries.groupBy("coin_id")
         .agg(F.map_from_entries(F.collect_list("entry")).alias("changes"))
-        .select("coin_id", F.transform(days, lambda day: F.zeroifnull(F.col("changes")[day])).alias("vector"))
+        .select(
+            "coin_id",
+            F.transform(days, lambda day: F.zeroifnull(F.col("changes")[day])).alias("vector"),
+        )
     )
 
 
@@ -119,4 +128,24 @@ def twins(snapshot: DataFrame) -> DataFrame:
     """The pairs of coins that have recently moved almost identically, such as wrapped copies."""
     moves = F.size(F.array_remove("vector", 0.0))
     vectors = change_vectors(snapshot).where(moves >= FEWEST_TWIN_MOVES).toDF("id", "vector")
-    return cosine_pairs(vectors, VECTOR_DAYS, TWIN_SIMILARITY).toDF("coin_a", "coin_b", "similarity")
+    pairs = cosine_pairs(vectors, VECTOR_DAYS, TWIN_SIMILARITY)
+    return pairs.toDF("coin_a", "coin_b", "similarity")
+
+
+def pegs(snapshot: DataFrame) -> DataFrame:
+    """The coins that stay at one price on nearly all days, and how far they have strayed."""
+    price = F.col("current_price_usd")
+    deviation = F.abs(percent_change(price, F.col("peg_usd")))
+    is_off = deviation > PEG_TOLERANCE_PCT
+    return (
+        snapshot.withColumn("peg_usd", F.median(price).over(Window.partitionBy("coin_id")))
+        .groupBy("coin_id")
+        .agg(
+            F.max("peg_usd").alias("peg_usd"),
+            F.count("*").alias("days"),
+            F.count_if(is_off).alias("days_off_peg"),
+            F.max(deviation).alias("worst_deviation_pct"),
+            F.max(F.when(is_off, F.col(DATE))).alias("last_off_peg"),
+        )
+        .where(F.col("days") >= F.greatest("days_off_peg", F.lit(1)) * DAYS_PER_PEG_BREAK)
+    )

@@ -53,9 +53,30 @@ def collector_runs(responses: DataFrame) -> DataFrame:
     )
 
 
+def call_outcomes(responses: DataFrame) -> DataFrame:
+    """Per feed and day: the calls that worked at once, that a retry saved, and that were lost."""
+    first_success = F.col("first_success")
+    calls = responses.groupBy("pipeline_run_id", "source_endpoint", "coin_id").agg(
+        utc_date(F.min("run_started_at")).alias("run_date"),
+        F.min(F.when(is_usable(), F.col("attempt"))).alias("first_success"),
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("http_status").isNull()).alias("timeouts"),
+    )
+    return calls.groupBy("source_endpoint", "run_date").agg(
+        F.count("*").alias("calls"),
+        F.count_if(first_success <= 1).alias("first_try"),
+        F.count_if(first_success > 1).alias("recovered"),
+        F.count_if(first_success.isNull()).alias("lost"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("timeouts").alias("timeouts"),
+    )
+
+
 def file_statuses(files: DataFrame) -> DataFrame:
     """Whether each landing file is readable, and for those that are, whose they are."""
-    header = StructType.fromDDL("pipeline_run_id string, coin_id string, ingestion_timestamp string")
+    header = StructType.fromDDL(
+        "pipeline_run_id string, coin_id string, ingestion_timestamp string"
+    )
     sized = classify_files(files).withColumn("size_bytes", F.octet_length("content").cast("bigint"))
     return (
         parse_documents(sized, "document", header, ["file_path", "feed", "status", "size_bytes"])
@@ -135,7 +156,9 @@ def totals_by_currency(files: DataFrame) -> DataFrame:
     readings = (
         readable_files(files)
         .where(F.col("feed") == feeds.GLOBAL.name)
-        .withColumn("data", F.try_variant_get(F.try_parse_json("document"), "$.payload.data", "variant"))
+        .withColumn(
+            "data", F.try_variant_get(F.try_parse_json("document"), "$.payload.data", "variant")
+        )
         .select("file_path", updated_at.alias("updated_at"), *map(by_currency, totals))
         .where(F.col("updated_at").isNotNull())
         .withColumn("stats_date", utc_date("updated_at"))

@@ -76,7 +76,10 @@ def load_delays(bronze: Bronze) -> DataFrame:
     waits = (
         ordered_values(files, day, "delay")
         .groupBy(*day)
-        .agg(median_of("delay").alias("median_delay_seconds"), F.max(delay).alias("max_delay_seconds"))
+        .agg(
+            median_of("delay").alias("median_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
     )
     return counts.join(waits, day)
 

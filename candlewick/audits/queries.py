@@ -1,4 +1,4 @@
-"""The audits, run on an export."""
+"""The audits, run on a lake or an export."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from candlewick.plans.computed import computed
 from candlewick.plans.replays import gold_second_run
 from candlewick.plans.silver import HOURLY_TIMESERIES, MARKET_SNAPSHOT, OHLC_HISTORY, SILVER_TABLES
 from candlewick.sources.dataset import Dataset
-from candlewick.sources.feeds import CANDLES, CHARTS
+from candlewick.sources.feeds import CANDLES, CHARTS, MARKETS
 from candlewick.sources.lake import Lake
 from candlewick.sources.run_log import Run
 
@@ -18,6 +18,11 @@ def ingestion_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.collector_runs(Dataset(spark, data_dir).api_responses())
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls retries saved and how many were lost anyway, per feed and day."""
+    return files.call_outcomes(Dataset(spark, data_dir).api_responses())
+
+
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the landing folder, scan it, and say which files are readable, broken or ignored."""
     landing = Lake.scratch(spark).landing
@@ -94,6 +99,11 @@ def series_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.misaligned_charts(Dataset(spark, data_dir).bronze(CHARTS))
 
 
+def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coins for which the provider served quotes more than an hour old."""
+    return series.quote_ages(Dataset(spark, data_dir).bronze(MARKETS))
+
+
 def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours that a backfill would have to fetch."""
     return series.missing_hours(computed(spark, data_dir, HOURLY_TIMESERIES))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.conversions import HOUR_SECONDS, as_double, epoch_hour
+from candlewick.functions.conversions import HOUR_SECONDS, as_double, epoch_hour, instant_from_text
 from candlewick.functions.measures import percent_change
 from candlewick.operators.asof import asof_join
 from candlewick.plans.flatten import CHART_LISTS, ORIGIN
@@ -13,6 +13,7 @@ from candlewick.sources.feeds import LOADED_AT
 
 WIDEST_CANDLE_SECONDS = 4 * HOUR_SECONDS
 OLDEST_PRICE_SECONDS = 2 * HOUR_SECONDS
+STALE_AFTER_SECONDS = HOUR_SECONDS
 # A chart price may lie this far below a candle's low and above its high.
 LOW_MARGIN, HIGH_MARGIN = 0.99, 1.01
 
@@ -23,7 +24,11 @@ def restatements(bronze: DataFrame) -> DataFrame:
     versions = (
         OHLC_HISTORY.kept(bronze)
         .groupBy(*OHLC_HISTORY.key, *CANDLE_PRICES)
-        .agg(F.count("*").alias("deliveries"), F.min(delivery).alias("first"), F.max(delivery).alias("last"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min(delivery).alias("first"),
+            F.max(delivery).alias("last"),
+        )
     )
     first, last = F.min("first"), F.max("last")
     return (
@@ -61,6 +66,33 @@ def misaligned_charts(bronze: DataFrame) -> DataFrame:
     )
 
 
+def quote_ages(bronze: DataFrame) -> DataFrame:
+    """The coins whose quotes were already old when they were fetched.
+
+    A quote is filed under its own date, so a stale one leaves the day of the fetch without a row.
+    """
+    fetched_at = instant_from_text(F.col("ingestion_timestamp")).alias("fetched_at")
+    quoted_at = instant_from_text(F.col("quote.last_updated"))
+    is_stale = F.col("age") > STALE_AFTER_SECONDS
+    return (
+        bronze.select(fetched_at, F.explode("payload").alias("quote"))
+        .select(
+            F.col("quote.id").alias("coin_id"),
+            "fetched_at",
+            (F.unix_seconds("fetched_at") - F.unix_seconds(quoted_at)).alias("age"),
+        )
+        .dropna()
+        .groupBy("coin_id")
+        .agg(
+            F.count("*").alias("quotes"),
+            F.count_if(is_stale).alias("stale_quotes"),
+            F.max("age").alias("oldest_seconds"),
+            F.max(F.when(is_stale, F.col("fetched_at"))).alias("last_stale_at"),
+        )
+        .where(F.col("stale_quotes") > 0)
+    )
+
+
 def missing_hours(readings: DataFrame) -> DataFrame:
     """The runs of clock hours without a reading inside each coin's history.
 
@@ -99,7 +131,9 @@ def with_covering_candle(readings: DataFrame, candles: DataFrame) -> DataFrame:
 def prices_against_candles(readings: DataFrame, candles: DataFrame) -> DataFrame:
     """Per candle, the chart prices that it covers and how many of them fall outside its range."""
     price = F.col("price_usd")
-    outside = (price < F.col("low_price") * LOW_MARGIN) | (price > F.col("high_price") * HIGH_MARGIN)
+    outside = (
+        (price < F.col("low_price") * LOW_MARGIN) | (price > F.col("high_price") * HIGH_MARGIN)
+    )
     return (
         with_covering_candle(readings.select("coin_id", "hour_timestamp", price), candles)
         .where(F.col("ohlc_timestamp").isNotNull())

@@ -1,4 +1,4 @@
-"""Every query that can be run on an export, by name."""
+"""Every query by name: the public functions of `(spark, data_dir)` in the query modules."""
 
 import inspect
 from collections.abc import Callable
@@ -15,9 +15,11 @@ from candlewick.streaming import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (layers, replays, audits, analytics, streams, learning, storage, cleaning, measures)
+
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (layers, replays, audits, analytics, streams, learning, storage, cleaning, measures)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")

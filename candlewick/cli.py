@@ -1,9 +1,8 @@
-"""Run the jobs on a lake, or any query on an export."""
+"""Run the jobs on a lake, or any query on a lake or an export."""
 
 import argparse
-import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -57,8 +56,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one query on an export, and show its first rows or write all of them."""
-    rows = QUERIES[options.name](spark, options.export)
+    """Run one query, and show its first rows or write all of them."""
+    rows = QUERIES[options.name](spark, options.folder)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -70,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    def command(action, *arguments: str) -> argparse.ArgumentParser:
+    def command(action: Callable, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         added.set_defaults(action=action)
         for argument in arguments:
@@ -82,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "root").add_argument("--run-id")
     command(_rebuild, "root").add_argument("table", choices=HISTORIES)
     command(_stream, "root").add_argument("table", choices=STREAMS)
-    query = command(_query, "export")
+    query = command(_query, "folder")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
@@ -92,7 +91,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name:28} {' '.join(query.__doc__.split())}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("candlewick").setLevel(logging.INFO)

@@ -60,9 +60,13 @@ def departures(readings: DataFrame) -> DataFrame:
         middle = [
             F.get(f"{name}_sorted", F.shiftright(F.col(f"{name}_known") + up, 1)) for up in (1, 0)
         ]
-        results += [F.abs(own - near[1]).alias(f"{name}_step"), _beyond(own, *middle).alias(f"{name}_off")]
+        results += [
+            F.abs(own - near[1]).alias(f"{name}_step"), _beyond(own, *middle).alias(f"{name}_off")
+        ]
 
-    rows = over_series(readings.select(*READING), "coin_id", TIME, look_around, NEIGHBOURS, NEIGHBOURS)
+    rows = over_series(
+        readings.select(*READING), "coin_id", TIME, look_around, NEIGHBOURS, NEIGHBOURS
+    )
     return rows.withColumns(gathered).select(*READING, *results)
 
 

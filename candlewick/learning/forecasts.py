@@ -66,7 +66,9 @@ def forecast_volatility(returns: DataFrame, latest_date: Column) -> Backtest:
     size, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
     model = LinearModel(0.0, {"level_7d": 1.0})
     if size >= FEWEST_EXAMPLES and varies:
-        model = fit_linear(LinearRegression(solver="normal", regParam=RIDGE), training, list(features))
+        model = fit_linear(
+            LinearRegression(solver="normal", regParam=RIDGE), training, list(features)
+        )
 
     forecasts = examples.where("is_test").select(
         "coin_id",
@@ -75,11 +77,13 @@ def forecast_volatility(returns: DataFrame, latest_date: Column) -> Backtest:
         "actual_volatility",
         F.greatest(as_double(F.expm1(model.score())), F.lit(0.0)).alias("predicted_volatility"),
     )
-    errors = forecasts.agg(
-        F.avg(F.abs(F.col("predicted_volatility") - F.col("actual_volatility"))).alias("model_error"),
-        F.avg(F.abs(F.col("previous_volatility") - F.col("actual_volatility"))).alias("repeat_error"),
+    model_error, repeat_error = (
+        F.avg(F.abs(F.col(guess) - F.col("actual_volatility")))
+        for guess in ("predicted_volatility", "previous_volatility")
     )
-    return Backtest(forecasts, {"training_rows": size, **model._asdict(), **errors.first().asDict()})
+    errors = forecasts.agg(model_error.alias("model_error"), repeat_error.alias("repeat_error"))
+    report = {"training_rows": size, **model._asdict(), **errors.first().asDict()}
+    return Backtest(forecasts, report)
 
 
 def _trending_examples(snapshot: DataFrame, trending: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -90,7 +94,10 @@ def _trending_examples(snapshot: DataFrame, trending: DataFrame) -> tuple[DataFr
     move = F.log1p(F.abs(F.zeroifnull("price_change_pct_24h")))
     turnover = F.greatest(F.col("total_volume_24h_usd") / F.col("market_cap_usd"), F.lit(0.0))
     features = {
-        **{f"listed_{n}d": F.avg(F.zeroifnull("listed")).over(_days(1 - n)) for n in TRENDING_MEMORY_DAYS},
+        **{
+            f"listed_{n}d": F.avg(F.zeroifnull("listed")).over(_days(1 - n))
+            for n in TRENDING_MEMORY_DAYS
+        },
         "move": move,
         "move_7d": F.avg(move).over(_days(-6)),
         "size": F.log("market_cap_usd"),
@@ -101,7 +108,9 @@ def _trending_examples(snapshot: DataFrame, trending: DataFrame) -> tuple[DataFr
         .withColumn("day", F.unix_date("snapshot_date"))
         .withColumns({**features, "trended": F.count("listed").over(_days(1, 1)) > 0})
         .where(F.col("market_cap_usd").isNotNull())
-        .select("coin_id", F.date_add("snapshot_date", 1).alias("target_date"), "trended", *features)
+        .select(
+            "coin_id", F.date_add("snapshot_date", 1).alias("target_date"), "trended", *features
+        )
     )
     return examples, list(features)
 

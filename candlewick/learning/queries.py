@@ -1,4 +1,4 @@
-"""The models, learned from an export."""
+"""The models, learned from a lake or an export."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +40,7 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tracked coin's chance of trending on each of the last five days, beside what happened."""
+    """Each tracked coin's chance of trending on the last five days, beside what happened."""
     backtest = predict_trending(
         computed(spark, data_dir, MARKET_SNAPSHOT), reusable(spark, data_dir, TRENDING_COINS)
     )

@@ -59,7 +59,11 @@ def regime_levels(measured: DataFrame) -> DataFrame:
     histogram = (
         measured.where(volatility.isNotNull())
         .groupBy("coin_id", slot.alias("slot"))
-        .agg(F.count("*").alias("candles"), F.sum(volatility).alias("total"), F.max(volatility).alias("top"))
+        .agg(
+            F.count("*").alias("candles"),
+            F.sum(volatility).alias("total"),
+            F.max(volatility).alias("top"),
+        )
         .withColumn("logs", F.log(F.col("total") / candles + cushion) * candles)
     )
     below = {name: F.sum(name).over(lower) for name in ("candles", "total", "logs")}

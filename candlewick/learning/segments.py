@@ -37,7 +37,8 @@ def segment_coins(snapshot: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Cluster the standardised features with k-means. Segment 0 has the largest coins."""
     coins = materialize(coin_features(snapshot))
     summaries = [
-        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in FEATURES
+        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+        for name in FEATURES
     ]
     count, *moments = coins.agg(F.count("*"), *summaries).first()
     if not count:

@@ -8,6 +8,7 @@ neighbours are only ever aggregated or joined, so a node with very many of them
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.slices import broadcast_if_small
 from candlewick.session import materialize
 
 
@@ -19,7 +20,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = _links(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
     while not _is_stars(links):
-        links = _links(_small_star(materialize(_large_star(links))))
+        links = _links(_small_star(_large_star(links)))
     return links
 
 
@@ -35,7 +36,7 @@ def _is_stars(links: DataFrame) -> bool:
 
 
 def _smallest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+    return broadcast_if_small(links.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

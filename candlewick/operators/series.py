@@ -209,7 +209,9 @@ def with_trailing_means(
         "_just_before": F.lag(value).over(in_order),
     }
     daily = rows.groupBy(key, epoch_day(time).alias("_day")).agg(
-        F.sum(value).alias("_sum"), F.count("*").alias("_count"), F.max_by(value, time).alias("_last")
+        F.sum(value).alias("_sum"),
+        F.count("*").alias("_count"),
+        F.max_by(value, time).alias("_last"),
     )
 
     def in_frame(total: str, days: int) -> Column:

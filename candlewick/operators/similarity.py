@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.slices import broadcast_if_small
 from candlewick.session import materialize, spread
 
 # The chance of missing a pair that lies exactly at the threshold. Closer pairs are safer still.
@@ -79,7 +80,9 @@ def _search_size(distinct: DataFrame, threshold: float) -> tuple[int, int]:
         return (1 - math.acos(min(cosine, 0.9999)) / math.pi) ** hyperplanes
 
     def tables(hyperplanes: int) -> int:
-        return math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-collision(threshold, hyperplanes)))
+        return math.ceil(
+            math.log(MISS_PROBABILITY) / math.log1p(-collision(threshold, hyperplanes))
+        )
 
     def work(hyperplanes: int) -> float:
         strangers = (count or 0) * collision(typical_cosine or 0.0, hyperplanes)
@@ -116,9 +119,10 @@ def _all_tiles(size: Column) -> Column:
 
 
 def _sharing_a_bucket(buckets: DataFrame) -> DataFrame:
-    """The candidates. A crowded bucket is cut into a grid of tiles, which meet in different tasks."""
+    """The candidates. A crowded bucket is cut into tiles, which meet in different tasks."""
     size = F.col("count")
-    shared = buckets.join(buckets.groupBy("bucket").count().where(size > 1), "bucket")
+    sizes = broadcast_if_small(buckets.groupBy("bucket").count().where(size > 1))
+    shared = buckets.join(sizes, "bucket")
     cell = ["bucket", "tile_a", "tile_b"]
 
     def side(own: str, other: str) -> DataFrame:
@@ -148,5 +152,7 @@ def _for_all_copies(leaders: DataFrame, members: DataFrame) -> DataFrame:
         )
         pairs = pairs.join(copies, [name, f"tile_{name}"])
     return pairs.where((F.col("a") != F.col("b")) | (F.col("id_a") < F.col("id_b"))).select(
-        F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "similarity"
+        F.least("id_a", "id_b").alias("id_a"),
+        F.greatest("id_a", "id_b").alias("id_b"),
+        "similarity",
     )

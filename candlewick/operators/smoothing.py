@@ -22,7 +22,7 @@ _START = Window.unboundedPreceding
 
 
 class Smoothing(NamedTuple):
-    """An average that starts as the value at row `start` and then moves `rate` of the way to each."""
+    """An average that starts as the value at row `start`, then moves `rate` of the way to each."""
 
     value: Column
     rate: float
@@ -92,5 +92,7 @@ def with_exponential_averages(
 def _decayed_lags(total: str, by_block: WindowSpec, block_decay: float) -> Column:
     """The sum of all earlier blocks' totals, back to where a double can hold no smaller weight."""
     reach = math.ceil(math.log(sys.float_info.min, block_decay)) + 1
-    terms = [F.lag(total, back + 1, 0.0).over(by_block) * block_decay**back for back in range(reach)]
+    terms = [
+        F.lag(total, back + 1, 0.0).over(by_block) * block_decay**back for back in range(reach)
+    ]
     return sum(terms[1:], terms[0])

@@ -16,7 +16,8 @@ from candlewick.functions.conversions import (
     instant_from_text,
     utc_date,
 )
-from candlewick.sources.feeds import LOADED_AT
+from candlewick.functions.nested import fields_of
+from candlewick.sources.feeds import LOADED_AT, MARKETS
 
 ORIGIN = (LOADED_AT, "source_file_path", "position")
 CHART_LISTS = ("prices", "market_caps", "total_volumes")
@@ -29,10 +30,18 @@ def _elements(bronze: DataFrame, items: Column | str, *envelope: Column | str) -
 
 
 def flatten_markets(bronze: DataFrame) -> DataFrame:
-    """One quote per element of a market list, dated by the quote's own time."""
-    quote = F.col("element")
+    """One quote per element of a market list, dated by the quote's own time.
+
+    Spark reads every field of a struct that is exploded. So the list is split into one list per
+    field, which are then indexed, and a query reads only the fields that it uses. Indexing
+    copies nothing as long as whole-stage code generation is left on.
+    """
+    fields = fields_of(MARKETS.declared_schema()["payload"].dataType.elementType)
+    lists = [F.col("payload")[name].alias(f"{name}_list") for name in fields]
+    quote = {name: F.get(f"{name}_list", "position") for name in fields}
+    split = bronze.select("*", *lists).drop("payload")
     return (
-        _elements(bronze, "payload", "pipeline_run_id")
+        split.select("*", F.posexplode("id_list").alias("position", "element"))
         .withColumn("snapshot_timestamp", instant_from_text(quote["last_updated"]))
         .select(
             quote["id"].alias("coin_id"),

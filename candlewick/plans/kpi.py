@@ -173,7 +173,8 @@ def trending_widget(trending: DataFrame) -> DataFrame:
 
 def price_trends(readings: DataFrame, market: DataFrame, snapshot: DataFrame) -> DataFrame:
     """All hourly history with volume spikes, names and each day's market context."""
-    return with_coin_name(with_daily_context(with_volume_spikes(readings), market), snapshot).select(
+    in_context = with_daily_context(with_volume_spikes(readings), market)
+    return with_coin_name(in_context, snapshot).select(
         "coin_id",
         "coin_name",
         "hour_timestamp",

@@ -73,7 +73,9 @@ def wrap_responses(responses: DataFrame) -> DataFrame:
     content = F.when(F.col("file_path").isNotNull(), envelope_text())
     return (
         placed.withColumn("content", content)
-        .groupBy(F.when(feed.isin(FEED_NAMES), feed).otherwise(UNKNOWN_FEED).alias("feed"), "file_path")
+        .groupBy(
+            F.when(feed.isin(FEED_NAMES), feed).otherwise(UNKNOWN_FEED).alias("feed"), "file_path"
+        )
         .agg(F.max_by("content", "response_id").alias("content"), F.count("*").alias("calls"))
     )
 

@@ -1,4 +1,4 @@
-"""Run one job on an export, in a lake of its own, and return what the job stored."""
+"""Run one job on a data folder, in a scratch lake, and return what the job stored."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,7 +164,7 @@ def kpi_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the export's landing files through every layer, and count what each table holds."""
+    """Take the landing files through every layer, and count what each table holds."""
     lake, run = Lake.scratch(spark), Run()
     restore(lake, Dataset(spark, data_dir))
     return inventory(refresh(spark, lake.root, run.id, run.instant))

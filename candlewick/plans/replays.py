@@ -1,6 +1,6 @@
-"""Replay an export's history as several runs, to show what incremental operation does to it.
+"""Replay a data folder's history as several runs, to show what incremental operation does.
 
-An export's cursors split its loads into those processed earlier and those still to come.
+The folder's cursors split its loads into those processed earlier and those still to come.
 """
 
 from contextlib import suppress
@@ -15,7 +15,13 @@ from candlewick.functions.conversions import as_double, utc_date
 from candlewick.functions.nested import conform
 from candlewick.operators.merge import first_per_key, stack
 from candlewick.operators.quality import DropRateError
-from candlewick.operators.slices import flag_members, least, loaded_after, loaded_through
+from candlewick.operators.slices import (
+    broadcast_if_small,
+    flag_members,
+    least,
+    loaded_after,
+    loaded_through,
+)
 from candlewick.plans.bronze import append_documents, ingest_feed, loadable_files, readable_files
 from candlewick.plans.flatten import ORIGIN
 from candlewick.plans.gold import CANDLE_PRICES, DAILY_MARKET_SUMMARY, OHLC_ENRICHED
@@ -84,7 +90,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the five silver jobs on the loads after the cursors, and read their funnels from the log."""
+    """Run the five silver jobs on the loads after the cursors, and read back their log."""
     dataset, lake, run = Dataset(spark, data_dir), Lake.scratch(spark), Run()
     cursors = dataset.cursors()
     lake.cursors.table.replace(dataset.cursor_table())
@@ -97,8 +103,9 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
             SilverLoad(lake, target, run).run(bronze)
 
     in_parallel(spark, catch_up, SILVER_TABLES)
-    counts = ", ".join(f"{count.name} bigint" for count in fields(Funnel))
-    schema = f"bronze_source string, run_id string, run_timestamp_utc timestamp, {counts}, status string"
+    counts = [f"{count.name} bigint" for count in fields(Funnel)]
+    identity = ["bronze_source string", "run_id string", "run_timestamp_utc timestamp"]
+    schema = ", ".join([*identity, *counts, "status string"])
     return lake.log.read(SilverTable.layer, schema).drop("envelopes_read")
 
 
@@ -182,8 +189,12 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
     old, new = rebuilt_after(earlier, "old"), rebuilt_after(later, "new")
     gained = later.groupBy("coin_id").agg(F.min("ohlc_timestamp").alias("first_gained"))
-    affected = old.join(gained, "coin_id").where(F.col("ohlc_timestamp") > F.col("first_gained"))
-    compared = [f"{age}_{name}" for name in ("avg_7d", "avg_30d", "return_pct") for age in ("old", "new")]
+    affected = old.join(broadcast_if_small(gained), "coin_id").where(
+        F.col("ohlc_timestamp") > F.col("first_gained")
+    )
+    compared = [
+        f"{age}_{name}" for name in ("avg_7d", "avg_30d", "return_pct") for age in ("old", "new")
+    ]
     return affected.join(new, list(OHLC_ENRICHED.key)).select(*OHLC_ENRICHED.key, *compared)
 
 

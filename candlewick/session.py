@@ -34,11 +34,15 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _shared_folder_lock = threading.Lock()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to a session that was built elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    if spark.conf.get(_LISTING_TASKS, None) is None:
+    if is_single_machine(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
         # By default Spark starts a task for every landing file just to look up its size.
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark
@@ -81,7 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_single_machine(spark):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = _local_folder().name
         if not in_use:

@@ -36,7 +36,9 @@ class Cursors:
 
     def read(self) -> DataFrame:
         """All cursors; none before the first run."""
-        return self.table.read() if self.table.exists() else literal_rows(self.table.spark, [], COLUMNS)
+        if self.table.exists():
+            return self.table.read()
+        return literal_rows(self.table.spark, [], COLUMNS)
 
     def get(self, source: str) -> datetime | None:
         """The last load of `source` that was processed, if any."""

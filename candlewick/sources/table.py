@@ -166,7 +166,9 @@ class Table:
         usages = [Location(self.spark, f"{self.path}/{part.folder}").usage() for part in parts]
         size, files = sum(usage.bytes for usage in usages), sum(usage.files for usage in usages)
         cores = self.spark.sparkContext.defaultParallelism
-        return max(math.ceil(size / file_bytes), min(cores, size // SMALLEST_FILE_BYTES, files // 4))
+        return max(
+            math.ceil(size / file_bytes), min(cores, size // SMALLEST_FILE_BYTES, files // 4)
+        )
 
     def _contents(self) -> _Contents:
         version, stored = self._versions.latest()

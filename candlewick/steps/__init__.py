@@ -1,4 +1,4 @@
-"""The single steps of the layer jobs, each run on an export by itself.
+"""The single steps of the layer jobs, each run by itself.
 
 They show a step's inputs beside its result, which is how a surprising figure in a finished
 table is traced back. All of them call the same code as the jobs.

@@ -127,7 +127,9 @@ def quotes_beside_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's market split between the two largest coins and all others."""
-    shares = ("btc_dominance_pct", "eth_dominance_pct", "altcoin_dominance_pct", "btc_eth_combined_pct")
+    shares = (
+        "btc_dominance_pct", "eth_dominance_pct", "altcoin_dominance_pct", "btc_eth_combined_pct"
+    )
     return computed(spark, data_dir, gold.GLOBAL_DAILY).select("stats_date", *shares)
 
 

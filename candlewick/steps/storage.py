@@ -100,7 +100,9 @@ def source_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def reparsed_market_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each market list comes back the same after being written as JSON and parsed."""
     bronze = Dataset(spark, data_dir).bronze(MARKETS)
-    texts = bronze.withColumns({"text": F.to_json(F.struct("payload")), "original": F.col("payload")})
+    texts = bronze.withColumns(
+        {"text": F.to_json(F.struct("payload")), "original": F.col("payload")}
+    )
     parsed = parse_documents(
         texts, "text", bronze.select("payload").schema, keep=["source_file_path", "original"]
     )

@@ -49,7 +49,8 @@ def update_spike_alerts(lake: Lake) -> Table:
             F.col("is_volume_spike") & F.col(LOADED_AT).isNotNull()
         )
         alerts.append(
-            spikes.select("coin_id", "hour_timestamp", LOADED_AT, "volume_usd", "avg_volume_7d"), batch
+            spikes.select("coin_id", "hour_timestamp", LOADED_AT, "volume_usd", "avg_volume_7d"),
+            batch,
         )
         newest_first = [F.desc("hour_timestamp")]
         last = top_per_group(readings, ["coin_id"], newest_first, SPIKE_HISTORY_ROWS, "age")

@@ -1,4 +1,4 @@
-"""Backfill a live table from an export, by playing its loads through the streaming job."""
+"""Backfill a live table by playing a data folder's loads through the streaming job."""
 
 from collections.abc import Callable, Sequence
 from itertools import pairwise
@@ -24,7 +24,7 @@ def backfill(
     job: Callable[[Lake], Table],
     batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
-    """Append the export's loads to a new lake in `batches` of similar size, in load order.
+    """Append the loads to a new lake in `batches` of similar size, in load order.
 
     The job is started anew after each, and goes on from its stored progress.
     """

@@ -1,8 +1,8 @@
 """Live views of the trending lists.
 
 Nothing is too late, so no event may ever be forgotten. Instead of piling up in stream state,
-events are appended to a table, and a batch recomputes only the coins and the span of time that
-it touches. Repeated rows, arrival order and batch cuts therefore make no difference.
+events are appended to a table, and a batch recomputes only the span of time that it touches.
+Repeated rows, arrival order and batch cuts therefore make no difference.
 """
 
 from datetime import timedelta
@@ -34,7 +34,9 @@ def period_counts(appearances: DataFrame) -> DataFrame:
     """
     date = F.col("trend_run_date")
     same_file = Window.partitionBy("coin_id", "source_file_path").orderBy(date)
-    is_first_in_period = F.col("date_before").isNull() | (F.col("date_before") < F.col("period_start"))
+    is_first_in_period = (
+        F.col("date_before").isNull() | (F.col("date_before") < F.col("period_start"))
+    )
     return (
         appearances.withColumn("date_before", F.lag(date).over(same_file))
         .groupBy("coin_id", date, "date_before")
@@ -59,7 +61,7 @@ def update_trending_counts(lake: Lake) -> Table:
         fresh = spanned(by_file.agg(F.min("trend_position").alias("trend_position")), date)
         seen.append(fresh.rows, batch)
         nearby = seen.read().where(F.col(date).between(fresh.first - reach, fresh.last + reach))
-        revised = period_counts(_of_same_coins(nearby, fresh.rows)).where(
+        revised = period_counts(nearby).where(
             F.col("period_start").between(fresh.first - reach, fresh.last)
         )
         upsert(counts, revised, ["period_start", "coin_id"])
@@ -73,7 +75,7 @@ def update_trending_counts(lake: Lake) -> Table:
 
 
 def quoted_sightings(sightings: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Match `(coin_id, at)` sightings to the latest `(coin_id, at, price_usd)` quote still alive."""
+    """Match `(coin_id, at)` sightings to their latest live `(coin_id, at, price_usd)` quote."""
     seen = sightings.select("coin_id", F.col("at").alias("trended_at")).distinct()
     best = quotes.groupBy("coin_id", F.col("at").alias("quoted_at")).agg(
         F.max("price_usd").alias("price_usd")
@@ -83,7 +85,7 @@ def quoted_sightings(sightings: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def update_trending_matches(lake: Lake) -> Table:
-    """Keep each trending sighting beside its latest quote of the hour before, whichever came first."""
+    """Keep each sighting beside its latest quote of the hour before, whichever arrives first."""
     seen = lake.table(LAYER, "sightings_and_quotes", ["at"])
     matches = lake.table(LAYER, "trending_matches", ["trended_at"])
     is_quote = F.col("price_usd").isNotNull()
@@ -92,7 +94,7 @@ def update_trending_matches(lake: Lake) -> Table:
         fresh = spanned(events.distinct(), "at")
         seen.append(fresh.rows, batch)
         in_reach = F.col("at").between(fresh.first - QUOTE_LIFETIME, fresh.last + QUOTE_LIFETIME)
-        nearby = _of_same_coins(seen.read().where(in_reach), fresh.rows)
+        nearby = seen.read().where(in_reach)
         affected = nearby.where(~is_quote & (F.col("at") >= fresh.first))
         revised = quoted_sightings(affected, nearby.where(is_quote))
         upsert(matches, revised, ["coin_id", "trended_at"])
@@ -110,7 +112,3 @@ def update_trending_matches(lake: Lake) -> Table:
     drain(stack([sightings, quotes]), lake.progress_folder("trending_matches"), rematch)
     seen.compact()
     return matches
-
-
-def _of_same_coins(rows: DataFrame, fresh: DataFrame) -> DataFrame:
-    return rows.join(fresh.select("coin_id").distinct(), "coin_id", "left_semi")

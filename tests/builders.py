@@ -18,7 +18,7 @@ START = datetime(2025, 4, 1, tzinfo=UTC)
 FILES = "file_path string, content string, modified_at timestamp"
 RESPONSES = (
     "response_id bigint, pipeline_run_id string, run_started_at timestamp, "
-    "source_endpoint string, coin_id string, http_status int, body string"
+    "source_endpoint string, coin_id string, http_status int, body string, attempt int"
 )
 CURSORS = "source_table string, last_processed_ts timestamp, updated_at timestamp"
 
@@ -114,7 +114,9 @@ def landing_files(spark, contents):
 
 def document(payload, **fields):
     """The content of a landing file."""
-    header = {"ingestion_timestamp": START.isoformat(), "pipeline_run_id": "r", "source_endpoint": "e"}
+    header = {
+        "ingestion_timestamp": START.isoformat(), "pipeline_run_id": "r", "source_endpoint": "e"
+    }
     return {**header, **fields, "payload": payload}
 
 
@@ -129,7 +131,9 @@ def write_export(folder, envelopes=None, files=(), responses=(), cursors=()):
         schema = StructType.fromDDL(columns)
         tables[name] = schema, [dict(zip(schema.names, row)) for row in rows]
     for name, (schema, rows) in tables.items():
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -153,7 +157,11 @@ class OddMarket:
         envelopes = {feed: self.envelopes(payload) for feed, payload in payloads.items()}
         cursors = [(feed.table, at(days=20), START) for feed in FEEDS if feed != TRENDING]
         return write_export(
-            folder, envelopes, self.files(envelopes), self.responses(), [*cursors, ("gone", START, START)]
+            folder,
+            envelopes,
+            self.files(envelopes),
+            self.responses(),
+            [*cursors, ("gone", START, START)],
         )
 
     def mostly(self, usual, *odd):
@@ -204,7 +212,10 @@ class OddMarket:
                 market_cap_rank=self.mostly(self.random.randrange(9), None, 2**40),
                 total_volume=self.number(5, 7.9),
                 price_change_percentage_24h=self.mostly(self.number(-3, 0, 1, 2.5), 1e4, 10000.01),
-                **{name: self.number(1, 3) for name in ("high_24h", "low_24h", "ath", "total_supply")},
+                **{
+                    name: self.number(1, 3)
+                    for name in ("high_24h", "low_24h", "ath", "total_supply")
+                },
                 circulating_supply=self.number(2),
                 ath_date=self.time_text(0),
             )
@@ -225,7 +236,9 @@ class OddMarket:
             rows = [self.mostly([epoch, self.number(*usual)], None, [epoch]) for epoch in epochs]
             return self.mostly(rows, None, rows[1:])
 
-        return {"prices": points(1, 2, 4), "market_caps": points(9), "total_volumes": points(1, 2, 50)}
+        return {
+            "prices": points(1, 2, 4), "market_caps": points(9), "total_volumes": points(1, 2, 50)
+        }
 
     def trending(self, _days):
         def make():
@@ -253,7 +266,9 @@ class OddMarket:
         for feed, loaded in envelopes.items():
             for number, row in enumerate(loaded[:12]):
                 payload = json.loads(json.dumps(row["payload"]), parse_constant=lambda _: None)
-                fields = document(payload, coin_id="a", schema_version=self.random.choice(["1.0", "2"]))
+                fields = document(
+                    payload, coin_id="a", schema_version=self.random.choice(["1.0", "2"])
+                )
                 text = json.dumps({k: v for k, v in fields.items() if self.mostly(True)}, indent=1)
                 rows.append((f"{feed.name}/x/{number}.json", text, at(days=number % 3)))
         odd_names = ["_a b/.c%20+d:e=f*[1].json", "../up.json", "é//x.json", "a.JSON", "b.json.tmp"]
@@ -274,6 +289,7 @@ class OddMarket:
                 self.random.choice(["a", "B-2", "../x", "a\n", "", None]),
                 self.random.choice([200, 200, 200, 429, None]),
                 self.random.choice(bodies),
+                self.random.randint(1, 3),
             )
             for number in range(300)
         ]

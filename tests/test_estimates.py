@@ -23,7 +23,9 @@ def indicators(closes):
         fast += (close - fast) * 2 / 13
         slow += (close - slow) * 2 / 27
         up, down = max(close - previous, 0), max(previous - close, 0)
-        gain, loss = (up, down) if gain is None else ((13 * gain + up) / 14, (13 * loss + down) / 14)
+        gain, loss = (
+            (up, down) if gain is None else ((13 * gain + up) / 14, (13 * loss + down) / 14)
+        )
         previous = close
         yield fast, slow, 100 * gain / (gain + loss) if gain + loss else None
 
@@ -37,13 +39,17 @@ def test_momentum_follows_the_recurrence_across_many_blocks(spark):
         "pegged": [1.0] * 5,
         "lone": [0.0],
     }
-    rows = [(coin, at(hours=n), close) for coin, row in closes.items() for n, close in enumerate(row)]
+    rows = [
+        (coin, at(hours=n), close) for coin, row in closes.items() for n, close in enumerate(row)
+    ]
     expected = [
         (coin, collected(at(hours=n)), *values)
         for coin, row in closes.items()
         for n, values in enumerate(indicators(row))
     ]
-    candles = literal_rows(spark, rows, "coin_id string, ohlc_timestamp timestamp, close_price double")
+    candles = literal_rows(
+        spark, rows, "coin_id string, ohlc_timestamp timestamp, close_price double"
+    )
     assert_rows(momentum(candles), expected)
 
 
@@ -77,9 +83,13 @@ def test_distinct_points_are_close(spark, any_export):
 
 def test_quantiles_are_values_at_nearly_the_right_rank(spark, any_export):
     candles = sql_frame(any_export, "gold_ohlc_enriched").dropna(subset="daily_return_pct")
-    days = {date.date(): np.sort(rows) for date, rows in candles.groupby("ohlc_date").daily_return_pct}
+    days = {
+        date.date(): np.sort(rows) for date, rows in candles.groupby("ohlc_date").daily_return_pct
+    }
     estimates = queries.approx_return_quantiles(spark, any_export).collect()
-    assert {row.ohlc_date: row.observations for row in estimates} == {d: len(v) for d, v in days.items()}
+    assert {
+        row.ohlc_date: row.observations for row in estimates
+    } == {d: len(v) for d, v in days.items()}
     for row in estimates:
         for name, share in QUANTILES.items():
             places = 1 + np.flatnonzero(days[row.ohlc_date] == row[name])
@@ -90,7 +100,9 @@ def test_trending_reach_is_close(spark, any_export):
     listed = sql_frame(any_export, "silver_trending_coins")
 
     def reach(date, days):
-        return listed[listed.trend_run_date.between(date - timedelta(days - 1), date)].coin_id.nunique()
+        return listed[
+            listed.trend_run_date.between(date - timedelta(days - 1), date)
+        ].coin_id.nunique()
 
     estimates = queries.approx_trending_reach(spark, any_export).collect()
     assert {pd.Timestamp(row[0]): row[1:] for row in estimates} == {

@@ -90,7 +90,11 @@ def test_a_value_that_does_not_fit_spoils_nothing_around_it(spark):
         ("a bigint", "a double, b string", "a double, b string"),
         ("a void", "a array<bigint>", "a array<bigint>"),
         ("a array<bigint>", "a boolean", "a string"),
-        ("a array<struct<x: bigint>>", "a array<struct<y: string>>", "a array<struct<x: bigint, y: string>>"),
+        (
+            "a array<struct<x: bigint>>",
+            "a array<struct<y: string>>",
+            "a array<struct<x: bigint, y: string>>",
+        ),
     ],
 )
 @pytest.mark.usefixtures("spark")

@@ -46,7 +46,9 @@ def test_published_rows_stay_until_a_rebuild(spark, lake):
         MARKET_SNAPSHOT.table(lake).append(snapshot_of(spark, quotes))
         table = target.update(lake, Run())
     assert flagged(table.read(), "is_top5_gainer") == "abcdez"
-    counts = lake.log.read("gold").select("merge_rows_before", "merge_rows_inserted", "merge_rows_after")
+    counts = lake.log.read("gold").select(
+        "merge_rows_before", "merge_rows_inserted", "merge_rows_after"
+    )
     assert_rows(counts, [(0, 10, 10), (10, 1, 11), (11, 0, 11)])
     assert flagged(target.rebuild(lake, Run()).read(), "is_top5_gainer") == "abcdz"
 

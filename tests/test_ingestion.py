@@ -32,7 +32,9 @@ def responses(spark):
         ("global", None, 429, "{}"),
         ("venues", None, 200, "{}"),
     ]
-    return literal_rows(spark, [(n, "r", started, *call) for n, call in enumerate(calls)], RESPONSES)
+    return literal_rows(
+        spark, [(n, "r", started, *call, 1) for n, call in enumerate(calls)], RESPONSES
+    )
 
 
 def test_the_last_usable_response_lands_unchanged_and_a_rerun_adds_no_file(lake, responses):
@@ -45,7 +47,9 @@ def test_the_last_usable_response_lands_unchanged_and_a_rerun_adds_no_file(lake,
     root = Path(lake.landing.root)
     files = {str(f.relative_to(root)): f.read_text() for f in root.rglob("*") if f.is_file()}
     assert len(files) == 2
-    assert "0.12345678901234567890123" in files["ohlc/coin-1/2025/04/01/ohlc_coin-1_20250401_090001.json"]
+    assert "0.12345678901234567890123" in files[
+        "ohlc/coin-1/2025/04/01/ohlc_coin-1_20250401_090001.json"
+    ]
     assert json.loads(files["global/2025/04/01/global_20250401_090001.json"]) == {
         "ingestion_timestamp": "2025-04-01T09:00:01.500000+00:00",
         "pipeline_run_id": "r",
@@ -83,7 +87,8 @@ def test_later_files_bring_new_fields_and_odd_ones_change_no_type(spark, lake):
         lake.landing.save(landing_files(spark, {f"coins_markets/{n}": c for n, c in wave.items()}))
         bronze.ingest_feed(lake, MARKETS, at())
     rows = lake.bronze(MARKETS).read().orderBy("source_file_name")
-    assert rows.select("source_file_name", "region", "payload.max_supply", "payload.fee").collect() == [
+    drifted = rows.select("source_file_name", "region", "payload.max_supply", "payload.fee")
+    assert drifted.collect() == [
         ("0.json", None, None, None),
         ("1.json", None, [5.0], [None]),
         ("2.json", "eu", [5.5], [2]),
@@ -126,7 +131,9 @@ def test_a_load_is_later_than_all_before_it_and_a_rerun_adds_nothing(spark, lake
 
 
 def test_the_file_checks_can_act_as_gates(spark):
-    good = landing_files(spark, {f"{feed}/1.json": document([], coin_id=None) for feed in FEED_NAMES})
+    good = landing_files(
+        spark, {f"{feed}/1.json": document([], coin_id=None) for feed in FEED_NAMES}
+    )
     raise_on_failures(missing_required_columns(good), "feed")
     raise_on_failures(validate_arrivals(good), "source_table")
 
@@ -194,7 +201,9 @@ def test_inference_copes_with_odd_values_and_names(spark, tmp_path):
 
 
 def test_a_later_run_extends_the_stored_schema(spark, lake):
-    bronze.record_schemas(lake, landing_files(spark, {"global/1.json": {"a": 1, "b": None, "c": 1}}))
+    bronze.record_schemas(
+        lake, landing_files(spark, {"global/1.json": {"a": 1, "b": None, "c": 1}})
+    )
     later = landing_files(spark, {"global/2.json": {"a": 1.5, "b": 2, "d": [True]}})
     assert dict(leaves(bronze.record_schemas(lake, later)["global"])) == {
         "a": "double",

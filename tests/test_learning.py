@@ -76,7 +76,9 @@ def test_factors_equal_a_singular_value_decomposition(spark, any_export):
 def test_identical_coins_have_one_factor_and_one_segment(spark, tmp_path):
     quotes = [quote(coin, n, price_change_percentage_24h=n / 3) for coin in "abc" for n in range(6)]
     folder = write_export(tmp_path, {MARKETS: [envelope(quotes)]})
-    assert_rows(queries.return_factors(spark, folder).select("factor", "explained_fraction"), [(1, 1.0)] * 3)
+    assert_rows(
+        queries.return_factors(spark, folder).select("factor", "explained_fraction"), [(1, 1.0)] * 3
+    )
     assert_rows(queries.coin_segments(spark, folder).select("segment"), [(0,)] * 3)
 
 
@@ -103,7 +105,9 @@ def test_a_volatility_forecast_does_not_see_its_own_day(spark):
 
     def forecasts(last_move):
         rows = [("a", day(n), move) for n, move in enumerate([*moves, last_move])]
-        returns = literal_rows(spark, rows, "coin_id string, ohlc_date date, daily_return_pct double")
+        returns = literal_rows(
+            spark, rows, "coin_id string, ohlc_date date, daily_return_pct double"
+        )
         return forecast_volatility(returns, F.lit(day(40))).forecasts.drop("actual_volatility")
 
     assert_rows(forecasts(0.0), forecasts(90.0))
@@ -120,7 +124,9 @@ def test_trending_predictions_rank_held_out_days_well_without_seeing_them(spark,
     backtest = predict_trending(snapshot, trending)
     assert_rows(backtest.forecasts.drop("probability"), expected)
     rows = backtest.forecasts.toPandas()
-    gaps = np.subtract.outer(*[rows.probability[rows.trended == hit].to_numpy() for hit in (True, False)])
+    gaps = np.subtract.outer(
+        *[rows.probability[rows.trended == hit].to_numpy() for hit in (True, False)]
+    )
     assert backtest.report["area_under_roc"] == pytest.approx((np.sign(gaps).mean() + 1) / 2)
     assert backtest.report["area_under_roc"] >= 0.6
 
@@ -138,9 +144,17 @@ def test_planted_regimes_are_recovered_and_steady_coins_stay_calm(spark):
         "always wild": noise(1200) * 0.05,
         "pegged": np.zeros(1200),
     }
-    closes = {coin: np.exp(np.cumsum(row)).tolist() for coin, row in moves.items()} | {"dead": [0.0] * 2}
-    rows = [(coin, at(hours=4 * n), close) for coin, row in closes.items() for n, close in enumerate(row)]
-    candles = literal_rows(spark, rows, "coin_id string, ohlc_timestamp timestamp, close_price double")
+    closes = (
+        {coin: np.exp(np.cumsum(row)).tolist() for coin, row in moves.items()} | {"dead": [0.0] * 2}
+    )
+    rows = [
+        (coin, at(hours=4 * n), close)
+        for coin, row in closes.items()
+        for n, close in enumerate(row)
+    ]
+    candles = literal_rows(
+        spark, rows, "coin_id string, ohlc_timestamp timestamp, close_price double"
+    )
 
     labels = label_regimes(candles).orderBy("ohlc_timestamp").toPandas()
     assert len(labels) == len(rows)
@@ -157,7 +171,13 @@ def test_planted_errors_are_suspect_and_real_moves_are_not(spark):
     volumes[400:420] *= 8
     errors = {50: 10, 120: 0.1, 200: 1.25, 201: 1.25, 500: 0.75}
     readings = [
-        ("a", at(hours=n), price * errors.get(n, 1), None if n == 50 else int(price * 1e9), int(volume))
+        (
+            "a",
+            at(hours=n),
+            price * errors.get(n, 1),
+            None if n == 50 else int(price * 1e9),
+            int(volume),
+        )
         for n, (price, volume) in enumerate(zip(prices.tolist(), volumes))
     ] + [("a", at(days=-365), 99.0, 0, None), ("lone", at(), 1.0, None, 0)]
     scores = score_ticks(
@@ -177,4 +197,6 @@ def test_planted_errors_are_suspect_and_real_moves_are_not(spark):
     hour = F.timestamp_diff("HOUR", F.lit(at()), "hour_timestamp")
     suspects = dict(scores.where("is_suspect").select(hour, "reason").collect())
     assert set(suspects) == {0, *errors}
-    assert (suspects[0], suspects[50], suspects[500]) == ("outside_candle", "price_jump", "cap_mismatch")
+    assert (suspects[0], suspects[50], suspects[500]) == (
+        "outside_candle", "price_jump", "cap_mismatch"
+    )

@@ -14,7 +14,12 @@ from candlewick.operators import series, similarity
 from candlewick.operators.asof import asof_join
 from candlewick.operators.components import smallest_connected
 from candlewick.operators.merge import unseen_keys, upserted
-from candlewick.operators.quality import DropRateError, QualityError, check_drop_rate, require_columns
+from candlewick.operators.quality import (
+    DropRateError,
+    QualityError,
+    check_drop_rate,
+    require_columns,
+)
 from candlewick.operators.ranking import median_of, ordered_values, with_rank
 from candlewick.operators.slices import trailing_days
 from candlewick.session import literal_rows
@@ -44,7 +49,9 @@ def points(spark):
     return literal_rows(spark, rows, "key string, time timestamp, price double, volume bigint")
 
 
-@pytest.mark.parametrize(("chunk_rows", "behind", "ahead"), [(200, 1, 0), (50, 168, 0), (100, 3, 10)])
+@pytest.mark.parametrize(
+    ("chunk_rows", "behind", "ahead"), [(200, 1, 0), (50, 168, 0), (100, 3, 10)]
+)
 def test_chunked_windows_equal_whole_ones(points, monkeypatch, chunk_rows, behind, ahead):
     monkeypatch.setattr(series, "CHUNK_ROWS", chunk_rows)
 
@@ -62,7 +69,9 @@ def test_no_window_sees_a_whole_long_series(points, monkeypatch, exceeded_limit)
         monkeypatch.setattr(series, exceeded_limit, 2)
 
     def measure(rows, window):
-        return rows.withColumns({"seen": F.row_number().over(window), "lag": F.lag("price").over(window)})
+        return rows.withColumns(
+            {"seen": F.row_number().over(window), "lag": F.lag("price").over(window)}
+        )
 
     chunked = series.over_series(points, "key", "time", measure, behind=1)
     assert chunked.agg(F.max("seen")).first()[0] < 300
@@ -146,7 +155,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(1).sample(range(200), 200)
     hub = [(1999, spoke) for spoke in range(1000, 1500)]
     cycle = [(3001, 3002), (3002, 3003), (3003, 3001), (3001, 3002), (4000, 4000)]
-    roots = smallest_connected(literal_rows(spark, [*pairwise(chain), *hub, *cycle], "a int, b int"))
+    roots = smallest_connected(
+        literal_rows(spark, [*pairwise(chain), *hub, *cycle], "a int, b int")
+    )
     expected = [(node, 0) for node in range(1, 200)] + [(3002, 3001), (3003, 3001)]
     assert_rows(roots, expected + [(node, 1000) for node in [*range(1001, 1500), 1999]])
 

@@ -1,10 +1,11 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.analytics import queries as analytics
 from candlewick.audits import queries as audits
-from candlewick.operators.slices import loaded_after
+from candlewick.operators.slices import broadcast_if_small, loaded_after
 from candlewick.plans.silver import HOURLY_TIMESERIES
 from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import CHARTS
@@ -39,6 +40,24 @@ def test_the_cursor_reaches_the_scan(charts, plan_of):
     assert "GreaterThan(bronze_loaded_at" in plan_of(loaded_after(charts, at()))
 
 
+def test_a_report_reads_only_the_quote_fields_that_it_needs(spark, small_data_dir, capsys):
+    analytics.pegged_coins(spark, small_data_dir).explain("formatted")
+    (read,) = (line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line)
+    assert "current_price" in read and "total_supply" not in read
+
+
+@pytest.mark.parametrize(("max_bytes", "strategy"), [(2**20, "Broadcast"), (10, "skew=true")])
+def test_a_lookup_is_broadcast_or_else_its_hot_key_is_split(spark, plan_of, max_bytes, strategy):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 1000)
+    rows = session.range(0, 60_000, numPartitions=8).withColumn("key", key)
+    lookup = broadcast_if_small(rows.groupBy("key").count(), max_bytes)
+    assert strategy in plan_of(rows.join(lookup, "key"))
+
+
 def test_envelope_audits_leave_the_payloads_unread(spark, small_data_dir, plan_of):
     assert "payload" not in plan_of(audits.latest_batch(spark, small_data_dir))
 

@@ -25,12 +25,16 @@ from tests.comparison import assert_rows, database, sql_frame
 
 def with_landing_files_loaded(data_dir, folder):
     """A copy of an export whose bronze tables also hold its landing files, as the latest load."""
-    envelopes = {feed: pq.read_table(f"{data_dir}/{feed.table}.parquet").to_pylist() for feed in FEEDS}
+    envelopes = {
+        feed: pq.read_table(f"{data_dir}/{feed.table}.parquet").to_pylist() for feed in FEEDS
+    }
     files = sql_frame(data_dir, "classified_files").query("status in ('ok', 'broken')")
     for feed, rows in envelopes.items():
         for file in files[files.feed == feed.name].itertuples():
             fields = json.loads(file.content) if file.status == "ok" else {}
-            rows.append({**fields, "source_file_path": file.file_path, "bronze_loaded_at": at(9000)})
+            rows.append(
+                {**fields, "source_file_path": file.file_path, "bronze_loaded_at": at(9000)}
+            )
     return write_export(folder, envelopes)
 
 
@@ -42,7 +46,9 @@ def test_a_refresh_builds_all_tables_from_bronze_and_landing(spark, data_dir, tm
             rows = database(loaded).sql(f"SELECT * EXCLUDE (payload) FROM {name}").df()
         else:
             rows = sql_frame(loaded, name if layer == "kpi" else f"{layer}_{name}")
-        expected.append((layer, name, len(rows), rows.coin_id.nunique() if "coin_id" in rows else None))
+        expected.append(
+            (layer, name, len(rows), rows.coin_id.nunique() if "coin_id" in rows else None)
+        )
     assert_rows(refresh_all_layers(spark, data_dir), expected)
 
 

@@ -8,7 +8,17 @@ from candlewick.plans.replays import silver_restart
 from candlewick.plans.silver import MARKET_SNAPSHOT, OHLC_HISTORY, Funnel, SilverLoad
 from candlewick.sources.feeds import CANDLES, CHARTS, GLOBAL, MARKETS
 from candlewick.sources.run_log import Run
-from tests.builders import at, bronze, candle, chart, collected, envelope, quote, totals, write_export
+from tests.builders import (
+    at,
+    bronze,
+    candle,
+    chart,
+    collected,
+    envelope,
+    quote,
+    totals,
+    write_export,
+)
 from tests.comparison import assert_rows, database
 
 
@@ -21,7 +31,9 @@ def load_candles(spark, lake, envelopes):
 def test_a_quote_is_renamed_converted_and_stamped(spark, lake):
     rows = bronze(spark, MARKETS, [envelope([quote("x", symbol="abç", market_cap=2.7)], load=1)])
     (row,) = SilverLoad(lake, MARKET_SNAPSHOT, Run("own", at(9))).run(rows).read().collect()
-    assert (row.coin_id, row.symbol, row.market_cap_usd, row.total_volume_24h_usd) == ("x", "ABÇ", 2, 0)
+    assert (
+        row.coin_id, row.symbol, row.market_cap_usd, row.total_volume_24h_usd
+    ) == ("x", "ABÇ", 2, 0)
     assert (row.pipeline_run_id, row.silver_processed_timestamp) == ("run-1", collected(at(9)))
 
 
@@ -45,7 +57,9 @@ def test_candles_at_the_limits_of_the_rules(spark):
 
 def test_chart_lists_are_paired_within_their_file_and_as_far_as_all_reach(spark):
     first, second = (chart([(at(hours=n), value, value) for n in range(3)]) for value in (1, 2))
-    payloads = [first, {**second, "market_caps": second["market_caps"][:2]}, {**first, "prices": None}]
+    payloads = [
+        first, {**second, "market_caps": second["market_caps"][:2]}, {**first, "prices": None}
+    ]
     paired = flatten_chart(bronze(spark, CHARTS, [envelope(p, coin="a") for p in payloads]))
     assert_rows(paired.select("price_usd", "volume_usd"), [(1.0, 1)] * 3 + [(2.0, 2)] * 2)
 
@@ -59,7 +73,9 @@ def test_currency_objects_may_be_maps(spark):
 def test_runs_in_turn_store_what_one_run_would(spark, lake):
     envelopes = [
         envelope([candle(0, 2), candle(4, 2)], load=1, coin="a", source_file_path="b"),
-        envelope([candle(0, -1), candle(0, 3), candle(0, 4)], load=1, coin="a", source_file_path="a"),
+        envelope(
+            [candle(0, -1), candle(0, 3), candle(0, 4)], load=1, coin="a", source_file_path="a"
+        ),
         envelope([candle(4, 5), candle(-9000, 6)], load=2, coin="a"),
     ]
     assert load_candles(spark, lake, envelopes[:2]) == Funnel(2, 5, 4, 2, 0, 2, 2)
@@ -103,7 +119,9 @@ def test_a_restart_reads_the_batch_again_and_inserts_nothing(spark, small_data_d
         FROM envelopes JOIN cursors USING (source_table)
         WHERE source_table = 'ohlc_raw'
         GROUP BY processed_until"""
-    ((early, late, first, total, cursor, last),) = database(small_data_dir).sql(expand(statement)).fetchall()
+    (
+        (early, late, first, total, cursor, last),
+    ) = database(small_data_dir).sql(expand(statement)).fetchall()
     assert silver_restart(spark, small_data_dir).collect() == [
         (1, early, first, first, cursor),
         (2, late, total - first, total, cursor),

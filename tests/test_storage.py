@@ -18,7 +18,9 @@ from tests.comparison import assert_rows
 
 
 def file_ranges(table, column):
-    columns = (pq.read_table(urlparse(file).path)[column].to_pylist() for file in table.read().inputFiles())
+    columns = (
+        pq.read_table(urlparse(file).path)[column].to_pylist() for file in table.read().inputFiles()
+    )
     return [(min(values), max(values)) for values in columns]
 
 
@@ -38,7 +40,9 @@ def test_an_empty_table_keeps_its_columns(spark, lake):
 def test_appends_add_fields_and_widen_numbers(spark, lake):
     table = lake.table("bronze", "drifting")
     table.append(spark.sql("SELECT array(named_struct('cap', 1L)) AS items"))
-    table.append(spark.sql("SELECT 'eu' AS region, array(named_struct('max', 2L, 'cap', 1.5D)) AS items"))
+    table.append(
+        spark.sql("SELECT 'eu' AS region, array(named_struct('max', 2L, 'cap', 1.5D)) AS items")
+    )
     expected = [([(1.0, None)], None), ([(1.5, 2)], "eu")]
     assert table.read().orderBy("region").collect() == expected
     assert table.compact() == 2
@@ -81,7 +85,9 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 def test_compaction_lets_either_column_skip_most_files(spark, lake):
     number = F.col("id")
     rows = spark.range(200_000).select(
-        F.when(number % 3 == 0, "hot").otherwise(F.format_string("c%03d", number % 499)).alias("coin"),
+        F.when(number % 3 == 0, "hot")
+        .otherwise(F.format_string("c%03d", number % 499))
+        .alias("coin"),
         F.timestamp_seconds(number).alias("time"),
     )
     lake.table("silver", "points").append(rows.repartition(100))
@@ -165,7 +171,9 @@ def test_odd_file_names_come_back_and_stay_below_the_root(spark, tmp_path):
     assert zone.save(landing_files(spark, contents | {"a/b/c/d/empty.gz": ""})) == 6
 
     assert_rows(zone.read(), list(contents.items()))
-    assert_rows(zone.read_everything().drop("modified_at"), [*contents.items(), ("a/b/c/d/empty.gz", "")])
+    assert_rows(
+        zone.read_everything().drop("modified_at"), [*contents.items(), ("a/b/c/d/empty.gz", "")]
+    )
     assert all(file.is_relative_to(zone.root) for file in tmp_path.rglob("*") if file.is_file())
 
 

@@ -1,5 +1,8 @@
 """Arrival order, batch cuts and stops must not show in a live table."""
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -56,7 +59,9 @@ NEWEST_FIRST = "bronze_loaded_at > '2025-04-15'"
         ),
     ],
 )
-def test_a_stream_recovers_from_a_stop_mid_batch(export, lake, stop_once, job, statement, first_batch):
+def test_a_stream_recovers_from_a_stop_mid_batch(
+    export, lake, stop_once, job, statement, first_batch
+):
     for feed, condition in first_batch.items():
         lake.bronze(feed).append(export.bronze(feed).where(condition))
     job(lake)
@@ -77,10 +82,21 @@ def test_a_late_fetch_joins_two_sessions_across_gaps_of_exactly_36_hours(spark,
     assert_rows(fetch(at(hours=36), end), [(collected(end), 3), (collected(just_too_late), 1)])
 
 
+def test_a_stream_with_a_new_checkpoint_is_told_from_the_old_one(spark, lake):
+    lake.bronze(CHARTS).append(bronze(spark, CHARTS, [envelope(None)]))
+    batches, folder = [], lake.progress_folder("x")
+    drain(lake.bronze_stream(CHARTS), folder, lambda _, batch: batches.append(batch))
+    assert batches == [(json.loads(Path(folder, "metadata").read_text())["id"], 0)]
+
+
 def test_compaction_does_not_replay_rows_into_a_stream(spark, lake):
     table, seen = lake.bronze(CHARTS), []
     for _ in range(2):
         table.append(bronze(spark, CHARTS, [envelope(None, coin="a")]))
         table.compact(full=True)
-        drain(lake.bronze_stream(CHARTS), lake.progress_folder("x"), lambda rows, _: seen.append(rows.count()))
+        drain(
+            lake.bronze_stream(CHARTS),
+            lake.progress_folder("x"),
+            lambda rows, _: seen.append(rows.count()),
+        )
     assert seen == [1, 1]
