@@ -19,7 +19,9 @@ from candlewick.operators.slices import greatest
 from candlewick.session import materialize
 
 VOLATILITY_TEST_DAYS = 7
-VOLATILITY_MEMORY_DAYS = (1, 3, 7, 30)
+VOLATILITY_MEMORY_DAYS = (3, 7, 30)
+# A day of this many candles is measured well enough to need only half the correction.
+RELIABLE_CANDLES = 100
 TRENDING_TEST_DAYS = 5
 TRENDING_MEMORY_DAYS = (1, 7, 90)
 # Keeps a fit well defined when features are constant or the examples are few.
@@ -39,15 +41,18 @@ def _days(first: int, last: int = 0) -> WindowSpec:
 
 
 def forecast_volatility(returns: DataFrame, latest_date: Column) -> Backtest:
-    """Forecast each coin's realised volatility from its level over several recent periods.
+    """Forecast each coin's realised volatility as today's, corrected towards its recent levels.
 
-    The regression runs on logarithms. That tames outlying days and makes the forecast a
-    typical value instead of a mean, which is what keeps the absolute error small.
+    The regression runs on differences of logarithms. So one model fits quiet and wild coins, and
+    it forecasts a typical value instead of a mean, which is what keeps the absolute error small.
     """
-    volatility, level = F.col("volatility"), F.log1p("volatility")
-    features = {f"level_{n}d": F.avg(level).over(_days(1 - n)) for n in VOLATILITY_MEMORY_DAYS}
+    volatility, level, candles = F.col("volatility"), F.log1p("volatility"), F.col("candles")
+    signals = {
+        f"gap_{n}d": F.avg(level).over(_days(1 - n)) - level for n in VOLATILITY_MEMORY_DAYS
+    }
     # A day with unusually few candles understates the coin's volatility.
-    features["coverage"] = F.log(F.col("candles") / F.avg("candles").over(_days(-6)))
+    signals["coverage"] = F.log(candles / F.avg(candles).over(_days(-6)))
+    features = {name: value / (1 + candles / RELIABLE_CANDLES) for name, value in signals.items()}
     examples = materialize(
         returns.where(F.col("daily_return_pct").isNotNull())
         .groupBy("coin_id", F.unix_date("ohlc_date").alias("day"))
@@ -59,23 +64,25 @@ def forecast_volatility(returns: DataFrame, latest_date: Column) -> Backtest:
         .where(F.col("actual_volatility").isNotNull())
         .withColumn("ohlc_date", F.date_from_unix_date(F.col("day") + 1))
         .withColumn("is_test", F.datediff(latest_date, "ohlc_date") < VOLATILITY_TEST_DAYS)
-        .withColumn("label", F.log1p("actual_volatility"))
+        .withColumn("label", F.log1p("actual_volatility") - level)
     )
 
-    training = examples.where(~F.col("is_test") & (F.greatest("label", *features) < math.inf))
+    is_finite = F.greatest(*map(F.abs, ["label", *features])) < math.inf
+    training = examples.where(~F.col("is_test") & is_finite)
     size, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    model = LinearModel(0.0, {"level_7d": 1.0})
+    model = LinearModel(0.0, {"gap_7d": 1.0})
     if size >= FEWEST_EXAMPLES and varies:
         model = fit_linear(
             LinearRegression(solver="normal", regParam=RIDGE), training, list(features)
         )
 
+    predicted = as_double(F.expm1(level + model.score()))
     forecasts = examples.where("is_test").select(
         "coin_id",
         "ohlc_date",
         volatility.alias("previous_volatility"),
         "actual_volatility",
-        F.greatest(as_double(F.expm1(model.score())), F.lit(0.0)).alias("predicted_volatility"),
+        F.greatest(predicted, F.lit(0.0)).alias("predicted_volatility"),
     )
     model_error, repeat_error = (
         F.avg(F.abs(F.col(guess) - F.col("actual_volatility")))

@@ -18,12 +18,16 @@ class DerivedTable(DeclaredTable):
     """A table that `derive` computes from all rows of its `inputs`.
 
     With a `key` it is a history: a run adds unseen keys and published rows never change.
-    Without one it is a snapshot, which every run replaces. `rereads_inputs` is false where
-    `derive` goes through its inputs only once, so that they need not be stored for it.
+    Without one it is a snapshot, which every run replaces.
+
+    - `backlog` takes the published rows and the inputs, and returns only as much of each input
+      as the unpublished rows depend on. A daily run then does not recompute all history.
+    - `rereads_inputs` is false where `derive` goes through its inputs only once.
     """
 
     inputs: tuple[DeclaredTable, ...]
     derive: Callable[..., DataFrame]
+    backlog: Callable[..., list[DataFrame]] | None = None
     rereads_inputs: bool = True
 
     def update(self, lake: Lake, run: Run) -> Table:
@@ -32,23 +36,32 @@ class DerivedTable(DeclaredTable):
             return self.rebuild(lake, run)
         table = self.table(lake)
         with lake.log.record(self.layer, self.name, run) as summary:
-            rows = self._rows(lake, run, summary)
-            summary["merge_rows_before"] = table.row_count()
-            summary["merge_rows_inserted"] = insert_unseen(table, rows, self.key)
-            summary["merge_rows_after"] = table.row_count()
-            summary["rows_compacted"] = table.compact()
+            inputs, size = self._read_inputs(lake, summary)
+            before = table.row_count()
+            if before and self.backlog:
+                inputs = self.backlog(table.read(), *inputs)
+            rows = self.stamped(self.derive(*inputs), run)
+            counts = insert_unseen(table.expecting(size - before), rows, self.key)
+            summary.update(
+                merge_rows_before=counts.before,
+                merge_rows_inserted=counts.inserted,
+                merge_rows_after=counts.after,
+                rows_compacted=table.compact(),
+            )
         return table
 
     def rebuild(self, lake: Lake, run: Run) -> Table:
         """Replace the whole table. For a history, this lets late data revise published rows."""
         table = self.table(lake)
         with lake.log.record(self.layer, self.name, run) as summary:
-            summary["rows_written"] = table.replace(self._rows(lake, run, summary))
-            summary["rows_compacted"] = table.compact()
+            inputs, size = self._read_inputs(lake, summary)
+            rows = self.derive(*inputs)
+            written = table.expecting(size).replace(self.stamped(rows, run) if self.key else rows)
+            summary.update(rows_written=written, rows_compacted=table.compact())
         return table
 
-    def _rows(self, lake: Lake, run: Run, summary: dict[str, Any]) -> DataFrame:
+    def _read_inputs(self, lake: Lake, summary: dict[str, Any]) -> tuple[list[DataFrame], int]:
+        """The stored inputs, and the size of the first, which the result does not exceed."""
         tables = {source.name: source.table(lake) for source in self.inputs}
-        summary["rows_read"] = {name: table.row_count() for name, table in tables.items()}
-        rows = self.derive(*[table.read() for table in tables.values()])
-        return self.stamped(rows, run) if self.key else rows
+        sizes = summary["rows_read"] = {name: table.row_count() for name, table in tables.items()}
+        return [table.read() for table in tables.values()], sizes[self.inputs[0].name]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import measures
 from candlewick.functions.measures import percent_change, percent_of
+from candlewick.operators.backlog import on_dates, open_dates, open_stretches
 from candlewick.operators.ranking import daily_totals, flag_daily_top, with_share
 from candlewick.operators.series import with_previous, with_trailing_means
 from candlewick.operators.slices import flag_members
@@ -124,11 +125,30 @@ def global_daily(stats: DataFrame) -> DataFrame:
     )
 
 
+def _summary_backlog(published: DataFrame, snapshot: DataFrame) -> list[DataFrame]:
+    date = "snapshot_date"
+    dates = open_dates(snapshot, published.withColumnRenamed("summary_date", date), date)
+    return [on_dates(snapshot, date, dates)]
+
+
+def _candle_backlog(published: DataFrame, candles: DataFrame) -> list[DataFrame]:
+    days_back = max(MOVING_AVERAGE_DAYS.values())
+    return [open_stretches(candles, published, "coin_id", "ohlc_date", days_back)]
+
+
+def _trending_backlog(
+    published: DataFrame, trending: DataFrame, snapshot: DataFrame
+) -> list[DataFrame]:
+    dates = open_dates(trending, published, "trend_run_date")
+    return [on_dates(trending, "trend_run_date", dates), on_dates(snapshot, "snapshot_date", dates)]
+
+
 DAILY_MARKET_SUMMARY = DerivedTable(
     layer="gold",
     name="daily_market_summary",
     inputs=(MARKET_SNAPSHOT,),
     derive=daily_market_summary,
+    backlog=_summary_backlog,
     key=("coin_id", "summary_date"),
     cluster_by=("coin_id", "summary_date"),
 )
@@ -137,6 +157,7 @@ OHLC_ENRICHED = DerivedTable(
     name="ohlc_enriched",
     inputs=(OHLC_HISTORY,),
     derive=enrich_candles,
+    backlog=_candle_backlog,
     key=("coin_id", "ohlc_timestamp"),
     cluster_by=("coin_id", "ohlc_date"),
 )
@@ -145,6 +166,7 @@ TRENDING_ENRICHED = DerivedTable(
     name="trending_enriched",
     inputs=(TRENDING_COINS, MARKET_SNAPSHOT),
     derive=enrich_trending,
+    backlog=_trending_backlog,
     rereads_inputs=False,
     key=("trend_run_date", "coin_id"),
     cluster_by=("trend_run_date",),

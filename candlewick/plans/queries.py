@@ -112,7 +112,7 @@ def _publish(spark: SparkSession, data_dir: str, target: DerivedTable) -> DataFr
     lake = Lake.scratch(spark)
 
     def store(source: SilverTable | DerivedTable) -> None:
-        lake.table(source.layer, source.name).append(computed(spark, data_dir, source))
+        source.table(lake).unsorted().append(computed(spark, data_dir, source))
 
     in_parallel(spark, store, target.inputs)
     return target.update(lake, Run()).read()

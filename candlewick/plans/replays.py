@@ -153,7 +153,7 @@ def gold_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary after two runs. Published rows stay as they were, so a date that gained
     late coins can hold more than five gainers and shares above 100."""
     lake, runs = Lake.scratch(spark), _consecutive_runs(2)
-    snapshot = lake.table(MARKET_SNAPSHOT.layer, MARKET_SNAPSHOT.name)
+    snapshot = MARKET_SNAPSHOT.table(lake).unsorted()
     for run, arrivals in zip(runs, split_at_cursor(Dataset(spark, data_dir), MARKET_SNAPSHOT)):
         snapshot.append(arrivals)
         DAILY_MARKET_SUMMARY.update(lake, run)
@@ -174,7 +174,7 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the enriched candles after late data, and compare the published candles that
     have since gained an earlier one."""
     lake = Lake.scratch(spark)
-    history = lake.table(OHLC_HISTORY.layer, OHLC_HISTORY.name)
+    history = OHLC_HISTORY.table(lake).unsorted()
     earlier, later = split_at_cursor(Dataset(spark, data_dir), OHLC_HISTORY)
 
     def rebuilt_after(arrivals: DataFrame, age: str) -> DataFrame:
@@ -205,9 +205,9 @@ def compact_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = target.winners(Dataset(spark, data_dir).bronze(target.feed))
     files = SMALL_FILES_PER_CORE * spark.sparkContext.defaultParallelism
     as_loaded = winners.repartition(files, LOADED_AT, "source_file_path").drop(*ORIGIN)
-    lake.table(target.layer, target.name).append(as_loaded)
     table = target.table(lake)
-    table.compact(full=True)
+    table.unsorted().append(as_loaded)
+    table.compact()
     return table.read()
 
 

@@ -24,7 +24,7 @@ from candlewick.sources import feeds
 from candlewick.sources.cursors import instant_of
 from candlewick.sources.feeds import LOADED_AT, Feed
 from candlewick.sources.lake import Lake
-from candlewick.sources.merges import insert_batch
+from candlewick.sources.merges import insert_unseen
 from candlewick.sources.run_log import Run
 from candlewick.sources.table import Table
 
@@ -190,7 +190,8 @@ class SilverLoad:
 
         rows = target.stamped(winners.drop(*ORIGIN), self._run)
         if funnel.rows_after_quality_filter or not self.table.exists():
-            counts = insert_batch(self.table, rows, target.key)
+            table = self.table.expecting(funnel.rows_after_quality_filter)
+            counts = insert_unseen(table, rows, target.key)
             funnel.rows_after_dedup = counts.offered
             funnel.merge_rows_inserted = counts.inserted
             funnel.merge_rows_after = counts.after

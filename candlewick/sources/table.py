@@ -23,8 +23,8 @@ from candlewick.sources.folders import Location, Versions
 
 TARGET_FILE_BYTES = 128 * 2**20
 SMALLEST_FILE_BYTES = 2**19
-# From here on, one write spans so many files that its second column should skip some too.
-MANY_FILES_ROWS = 50_000_000
+# From here on, a write spans so many files that every cluster column should let scans skip some.
+BULK_ROWS = 50_000_000
 
 
 class Batch(NamedTuple):
@@ -41,6 +41,7 @@ class _Part:
     folder: str
     schema: dict
     rows: int
+    is_sorted: bool
     retired_files: list[str] = field(default_factory=list)
 
 
@@ -61,6 +62,17 @@ class Table:
         self.cluster_by = tuple(cluster_by)
         self._versions = Versions(spark, f"{self.path}/versions")
 
+    def unsorted(self) -> "Table":
+        """The same table, for writes that leave the sorting to the next compaction."""
+        return Table(self.spark, self.path)
+
+    def expecting(self, rows: int) -> "Table":
+        """The same table, for a write of up to `rows` rows that a compaction will follow.
+
+        A small write sorts itself and so needs none. A bulk write would be sorted in vain.
+        """
+        return self.unsorted() if rows >= BULK_ROWS else self
+
     def exists(self) -> bool:
         return self._contents().version > 0
 
@@ -130,17 +142,18 @@ class Table:
     def compact(self, full: bool = False, file_bytes: int = TARGET_FILE_BYTES) -> int:
         """Merge writes into few files, clustered by all `cluster_by` columns together.
 
-        Every write is sorted already. Unless `full`, it is therefore left alone until it is
-        large enough to gain from more than that, or later writes reach half its size. A daily
-        load thus never rewrites years of history, and a row is rewritten only a logarithmic
-        number of times. Returns the number of rows rewritten.
+        Unless `full`, a write that is sorted already is left alone until later ones reach half
+        its size. A daily load thus never rewrites years of history, and a row is rewritten only
+        a logarithmic number of times. Returns the number of rows rewritten.
         """
         contents = self._contents()
         sizes = [part.rows for part in contents.parts]
         due = [
             index
             for index, part in enumerate(contents.parts)
-            if full or self._only_sorted(part) or part.rows <= 2 * sum(sizes[index + 1 :])
+            if full
+            or (self.cluster_by and not part.is_sorted)
+            or part.rows <= 2 * sum(sizes[index + 1 :])
         ]
         if not due:
             return 0
@@ -151,16 +164,11 @@ class Table:
             self._compacted_file_count(merging, file_bytes),
             sum(sizes[due[0] :]),
         )
-        merged = self._write(rows, "compacted")
+        merged = self._write(rows, "rewritten")
         contents.parts = [*settled, merged]
         self._publish(contents)
         return merged.rows
 
-    def _only_sorted(self, part: _Part) -> bool:
-        """Whether a large write can be pruned by its first cluster column but not by the others."""
-        is_compacted = part.folder.startswith("compacted/")
-        return len(self.cluster_by) > 1 and part.rows >= MANY_FILES_ROWS and not is_compacted
-
     def _compacted_file_count(self, parts: list[_Part], file_bytes: int) -> int:
         """Files of the target size, or smaller ones where that would leave cores idle."""
         usages = [Location(self.spark, f"{self.path}/{part.folder}").usage() for part in parts]
@@ -188,7 +196,7 @@ class Table:
         folder = f"{kind}/{uuid.uuid4().hex}"
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}")
-        return _Part(folder, rows.schema.jsonValue(), written.get["rows"])
+        return _Part(folder, rows.schema.jsonValue(), written.get["rows"], bool(self.cluster_by))
 
     def _scan(self, parts: list[_Part], schema: dict, file_column: str | None = None) -> DataFrame:
         wanted = StructType.fromJson(schema)

@@ -35,7 +35,7 @@ def backfill(
     cuts = loads.agg(F.percentile_approx(F.unix_micros(LOADED_AT), shares)).first()[0]
     for start, end in pairwise([None, *map(instant_of, sorted(set(cuts or [0])))]):
         for feed, rows in bronze.items():
-            lake.table("bronze", feed.table).append(loaded_through(loaded_after(rows, start), end))
+            lake.bronze(feed).unsorted().append(loaded_through(loaded_after(rows, start), end))
         table = job(lake)
     return table.read()
 

@@ -1,5 +1,6 @@
 import pytest
 
+from candlewick.operators.merge import unseen_keys
 from candlewick.plans import gold, kpi
 from candlewick.plans.silver import GLOBAL_STATS, MARKET_SNAPSHOT, OHLC_HISTORY, TRENDING_COINS
 from candlewick.session import literal_rows
@@ -53,6 +54,37 @@ def test_published_rows_stay_until_a_rebuild(spark, lake):
     assert flagged(target.rebuild(lake, Run()).read(), "is_top5_gainer") == "abcdz"
 
 
+def test_a_later_run_computes_new_candles_as_a_rebuild_would(spark, lake):
+    def arrive(**days_by_coin):
+        envelopes = [
+            envelope([candle(24 * n, close=n + 1.0) for n in days], coin=coin)
+            for coin, days in days_by_coin.items()
+        ]
+        OHLC_HISTORY.table(lake).append(OHLC_HISTORY.rows(bronze(spark, CANDLES, envelopes)))
+
+    target = gold.OHLC_ENRICHED
+    arrive(steady=range(100), dormant=[0, 1], patched=[10, 12], idle=range(50))
+    published = target.update(lake, Run()).read()
+    arrive(steady=[100], dormant=[400], patched=[11], new=[5])
+
+    history = OHLC_HISTORY.table(lake).read()
+    (backlog,) = target.backlog(published, history)
+    sizes = [("steady", 31), ("dormant", 2), ("patched", 3), ("new", 1)]
+    assert_rows(backlog.groupBy("coin_id").count(), sizes)
+    added = unseen_keys(target.update(lake, Run()).read(), published, target.key)
+    expected = unseen_keys(gold.enrich_candles(history), published, target.key)
+    assert_rows(added.drop(target.audit_column), expected)
+
+
+def test_a_later_run_flags_new_trending_coins_and_leaves_published_ones(spark, lake):
+    for listed, quoted in [("a", "b"), ("b", "a")]:
+        entries = bronze(spark, TRENDING, [envelope(trending_list(listed))])
+        TRENDING_COINS.table(lake).append(TRENDING_COINS.rows(entries))
+        MARKET_SNAPSHOT.table(lake).append(snapshot_of(spark, [quote(quoted)]))
+        table = gold.TRENDING_ENRICHED.update(lake, Run())
+    assert_rows(table.read().select("coin_id", "is_also_top50"), [("a", False), ("b", True)])
+
+
 def test_a_trending_coin_is_tracked_only_on_a_day_with_its_quote(spark):
     trending = TRENDING_COINS.rows(bronze(spark, TRENDING, [envelope(trending_list("a", "b"))]))
     enriched = gold.enrich_trending(trending, snapshot_of(spark, [quote("a"), quote("b", days=1)]))

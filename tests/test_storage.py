@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from candlewick.session import literal_rows, scratch_folder, shared_folder
 from candlewick.sources.folders import Versions
 from candlewick.sources.landing_zone import LandingZone
-from candlewick.sources.merges import insert_batch, upsert
+from candlewick.sources.merges import insert_unseen, upsert
 from candlewick.sources.run_log import Run, RunLog
-from candlewick.sources.table import Batch
+from candlewick.sources.table import BULK_ROWS, Batch
 from tests.builders import at, collected, day, landing_files
 from tests.comparison import assert_rows
 
@@ -90,9 +90,9 @@ def test_compaction_lets_either_column_skip_most_files(spark, lake):
         .alias("coin"),
         F.timestamp_seconds(number).alias("time"),
     )
-    lake.table("silver", "points").append(rows.repartition(100))
     table = lake.table("silver", "points", ["coin", "time"])
-    table.compact(full=True, file_bytes=50_000)
+    table.expecting(BULK_ROWS).append(rows.repartition(100))
+    table.compact(file_bytes=50_000)
 
     assert table.read().exceptAll(rows).isEmpty() and table.row_count() == 200_000
     for column in ("coin", "time"):
@@ -117,11 +117,11 @@ def test_small_loads_are_merged_without_rewriting_history(spark, lake):
 def test_known_keys_stay_and_old_unseen_ones_are_inserted(spark, lake):
     table, key = lake.table("silver", "quotes"), ["coin", "date"]
     columns = "coin string, date date, price double"
-    insert_batch(table, literal_rows(spark, [("a", day(0), 1.0)], columns), key)
+    insert_unseen(table, literal_rows(spark, [("a", day(0), 1.0)], columns), key)
     later = literal_rows(spark, [("a", day(0), 2.0), ("a", day(-365), 3.0)], columns)
-    assert insert_batch(table, later, key) == (2, 1, 1)
-    assert insert_batch(table, later, key) == (2, 2, 0)
-    assert insert_batch(table, later.limit(0), key) == (0, 2, 0)
+    assert insert_unseen(table, later, key) == (2, 1, 1)
+    assert insert_unseen(table, later, key) == (2, 2, 0)
+    assert insert_unseen(table, later.limit(0), key) == (0, 2, 0)
     assert_rows(table.read(), [("a", day(0), 1.0), ("a", day(-365), 3.0)])
 
 
