@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.analytics.market import DATE, trading_days
 from candlewick.operators.components import smallest_connected
-from candlewick.operators.slices import broadcast_if_small, per_date
+from candlewick.operators.lookups import broadcast_if_small, per_date
 from candlewick.plans.derived import DerivedTable
 from candlewick.plans.silver import MARKET_SNAPSHOT
 from candlewick.session import materialize

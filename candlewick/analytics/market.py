@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.conversions import summable, utc_date
 from candlewick.functions.measures import percent_of
+from candlewick.operators.lookups import per_date
 from candlewick.operators.merge import stack
 from candlewick.operators.ranking import (
     daily_totals,
@@ -17,7 +18,6 @@ from candlewick.operators.ranking import (
     rows_where,
     top_per_group,
 )
-from candlewick.operators.slices import per_date
 from candlewick.plans.landing import TOP_N_COINS
 
 DATE = "snapshot_date"

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.conversions import DAY_SECONDS, HOUR_SECONDS, utc_date
 from candlewick.functions.measures import is_spike, percent_change
+from candlewick.operators.lookups import broadcast_if_small
 from candlewick.operators.ranking import top_per_group
 from candlewick.operators.series import over_series, with_row_mean, with_running_max
-from candlewick.operators.slices import broadcast_if_small, greatest
+from candlewick.operators.slices import greatest
 from candlewick.plans.kpi import SPIKE_HISTORY_ROWS, with_daily_context, with_volume_spikes
 from candlewick.session import materialize
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from candlewick.analytics.market import DATE, largest_coins
 from candlewick.functions.measures import percent_change
+from candlewick.operators.lookups import per_date
 from candlewick.operators.ranking import with_rank
 from candlewick.operators.similarity import cosine_pairs
-from candlewick.operators.slices import at_latest, greatest, per_date
+from candlewick.operators.slices import at_latest, greatest
 from candlewick.plans.landing import TOP_N_COINS
 from candlewick.session import materialize, spread
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from candlewick.analytics.market import DATE
 from candlewick.analytics.returns import price_in, with_day
 from candlewick.functions.measures import percent_change
+from candlewick.operators.lookups import flag_members, shuffled
 from candlewick.operators.ranking import median_of, ordered_values, rows_where
-from candlewick.operators.slices import flag_members
 
 HORIZON_DAYS = (1, 3, 7)
 
@@ -49,7 +49,7 @@ def forward_returns(
         *[part for n in horizons for part in (F.lit(n), percent_change(price_in(n), price))]
     )
     quotes = with_day(snapshot).select("coin_id", DATE, by_horizon.alias("returns"))
-    listed = trending.withColumnRenamed("trend_run_date", DATE)
+    listed = shuffled(trending.withColumnRenamed("trend_run_date", DATE))
     observations = (
         flag_members(quotes, listed, ["coin_id", DATE], "was_trending")
         .select("was_trending", F.explode("returns").alias("horizon_days", "return_pct"))

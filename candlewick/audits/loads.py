@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.conversions import DAY_SECONDS, instant_from_text, utc_date
+from candlewick.functions.conversions import DAY_SECONDS, utc_date
 from candlewick.operators.merge import stack
 from candlewick.operators.ranking import median_of, ordered_values
 from candlewick.operators.slices import at_latest, greatest, loaded_after, reached_before_load
+from candlewick.plans.flatten import fetch_instant
 from candlewick.plans.silver import HOURLY_TIMESERIES
 from candlewick.session import materialize
 from candlewick.sources import feeds
@@ -54,11 +55,10 @@ def pending_files(bronze: Bronze, cursors: Mapping[Feed, datetime | None]) -> Da
 
 def load_delays(bronze: Bronze) -> DataFrame:
     """Per feed and day: how long files waited for their first load, and how many came again."""
-    fetched_at = instant_from_text(F.col("ingestion_timestamp"))
     delay, day = F.col("delay"), ["source_table", "load_date"]
     files = materialize(
         _labelled(bronze, "source_file_path", LOADED_AT, "ingestion_timestamp")
-        .withColumn("delay", F.unix_seconds(LOADED_AT) - F.unix_seconds(fetched_at))
+        .withColumn("delay", F.unix_seconds(LOADED_AT) - F.unix_seconds(fetch_instant()))
         .groupBy("source_table", "source_file_path")
         .agg(
             utc_date(F.min(LOADED_AT)).alias("load_date"),

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.conversions import HOUR_SECONDS, as_double, epoch_hour, instant_from_text
 from candlewick.functions.measures import percent_change
 from candlewick.operators.asof import asof_join
-from candlewick.plans.flatten import CHART_LISTS, ORIGIN
-from candlewick.plans.gold import CANDLE_PRICES
+from candlewick.plans.flatten import CANDLE_PRICES, CHART_LISTS, ORIGIN, fetch_instant
 from candlewick.plans.silver import OHLC_HISTORY
 from candlewick.sources.feeds import LOADED_AT
 
@@ -71,7 +70,7 @@ def quote_ages(bronze: DataFrame) -> DataFrame:
 
     A quote is filed under its own date, so a stale one leaves the day of the fetch without a row.
     """
-    fetched_at = instant_from_text(F.col("ingestion_timestamp")).alias("fetched_at")
+    fetched_at = fetch_instant().alias("fetched_at")
     quoted_at = instant_from_text(F.col("quote.last_updated"))
     is_stale = F.col("age") > STALE_AFTER_SECONDS
     return (

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 SECOND_MICROS = 1_000_000
-DAY_MICROS = DAY_SECONDS * SECOND_MICROS
 
 # The first and last second of the years 1 to 9999.
 FIRST_EPOCH_SECOND = -62_135_596_800
 LAST_EPOCH_SECOND = 253_402_300_799
 
 # Spark's own cast would also accept text such as "2025" or "12:30".
-ISO_8601 = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?)?$"
+ISO_8601 = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?)?$"
 
 
 def as_double(value: Column) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from candlewick.audits.series import with_covering_candle
 from candlewick.functions.conversions import HOUR_SECONDS
+from candlewick.operators.lookups import broadcast_if_small
 from candlewick.operators.series import over_series
-from candlewick.operators.slices import broadcast_if_small
 from candlewick.session import materialize
 
 TIME = "hour_timestamp"

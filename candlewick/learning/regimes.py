@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.conversions import DAY_SECONDS
 from candlewick.functions.measures import percent_change
+from candlewick.operators.lookups import broadcast_if_small
 from candlewick.operators.merge import first_per_key
 from candlewick.operators.series import over_series
-from candlewick.operators.slices import broadcast_if_small
 from candlewick.session import materialize
 
 TIME = "ohlc_timestamp"

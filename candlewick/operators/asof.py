@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.conversions import DAY_MICROS, SECOND_MICROS
+from candlewick.functions.conversions import SECOND_MICROS
 from candlewick.operators.merge import stack
 
+# A block is this many tolerances long, so one right row in this many is repeated.
+BLOCK_TOLERANCES = 6
+
 
 def asof_join(
     left: DataFrame,
@@ -27,7 +30,7 @@ def asof_join(
     """
     direction = -1 if forward else 1
     tolerance = tolerance_seconds * SECOND_MICROS
-    width = max(DAY_MICROS, tolerance)
+    width = max(tolerance, SECOND_MICROS) * BLOCK_TOLERANCES
     at = F.col("_at")
     right_values = [name for name in right.columns if name != key]
 

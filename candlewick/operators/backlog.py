@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.slices import Span, broadcast_if_small, per_date, spanned
+from candlewick.operators.lookups import broadcast_if_small, per_date
+from candlewick.operators.slices import Span, spanned
 
 
 def _unpublished_counts(rows: DataFrame, published: DataFrame, group: Sequence[str]) -> DataFrame:

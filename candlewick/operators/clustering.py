@@ -11,6 +11,8 @@ from candlewick.functions.nested import quoted
 MAX_SPLIT_LEVELS = 12
 SAMPLES_PER_TILE = 32
 
+_EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp")
+
 
 def sorted_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each partition its own sorted range of those `columns` that the rows have."""
@@ -25,7 +27,8 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int, row_count: in
 
     The columns take turns to halve the data, and the path through those halvings is the sort
     key. Every cut is the median of its own half in a sample of fixed size, so frequent values
-    and correlated columns still give even tiles.
+    and correlated columns still give even tiles. Equal rows are told apart by their place in
+    the scan, so `rows` have to come straight from files.
     """
     columns = [name for name in columns if name in rows.columns]
     if not columns:
@@ -43,13 +46,18 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int, row_count: in
         upper = F.when(axes[axis] >= F.lit(cuts)[F.col("_tile")], 1).otherwise(0)
         tiled = tiled.withColumn("_tile", F.col("_tile") * 2 + upper)
     order = ["_tile", *columns]
-    ranged = tiled.repartitionByRange(files, *order, _tie_breaker(rows))
+    ranged = tiled.repartitionByRange(files, *order, F.monotonically_increasing_id())
     return ranged.sortWithinPartitions(*order).drop("_tile")
 
 
 def _tie_breaker(rows: DataFrame) -> Column:
-    """A hash of the flat columns, which lets a very frequent value span several ranges."""
-    return F.xxhash64(*[quoted(name) for name, kind in rows.dtypes if "<" not in kind])
+    """A hash of the row, which lets a very frequent value span several ranges.
+
+    Doubles are left out: a sum that is recomputed after a lost executor may differ in its last
+    digit, and the row must not move to another range for that.
+    """
+    exact = [quoted(name) for name, kind in rows.dtypes if kind in _EXACT_TYPES]
+    return F.xxhash64(F.struct(*exact))
 
 
 def _comparable(name: str, kind: str) -> Column:

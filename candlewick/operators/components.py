@@ -8,7 +8,7 @@ neighbours are only ever aggregated or joined, so a node with very many of them
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.slices import broadcast_if_small
+from candlewick.operators.lookups import broadcast_if_small
 from candlewick.session import materialize
 
 

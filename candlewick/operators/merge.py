@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.lookups import shuffled
 from candlewick.operators.ranking import top_per_group
 
 
@@ -21,7 +22,8 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 def unseen_keys(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `source` rows whose key is not in `target`. A key with a null matches nothing."""
-    return source.join(target.select(*key), list(key), "left_anti").select(*source.columns)
+    known = shuffled(target.select(*key))
+    return source.join(known, list(key), "left_anti").select(*source.columns)
 
 
 def upserted(

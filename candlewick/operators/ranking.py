@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.conversions import summable
 from candlewick.functions.measures import percent_of
-from candlewick.operators.slices import flag_members, per_date
+from candlewick.operators.lookups import flag_members, per_date
 
 # A band holds the values within about 2% of each other. Doubles span 2**-1074 to 2**1024.
 BANDS_PER_DOUBLING = 32

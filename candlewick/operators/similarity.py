@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.slices import broadcast_if_small
+from candlewick.operators.lookups import broadcast_if_small
 from candlewick.session import materialize, spread
 
 # The chance of missing a pair that lies exactly at the threshold. Closer pairs are safer still.

@@ -2,8 +2,13 @@
 
 Every list element becomes a candidate, however broken it is, so that the quality rules can
 count it. Candidates carry their `ORIGIN`, which is also their order of precedence.
+
+The column lists are cached: each takes hundreds of calls into the JVM to build, and every job
+and micro-batch needs them.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +21,10 @@ from candlewick.functions.conversions import (
     instant_from_text,
     utc_date,
 )
-from candlewick.functions.nested import fields_of
 from candlewick.sources.feeds import LOADED_AT, MARKETS
 
 ORIGIN = (LOADED_AT, "source_file_path", "position")
+CANDLE_PRICES = ("open_price", "high_price", "low_price", "close_price")
 CHART_LISTS = ("prices", "market_caps", "total_volumes")
 
 
@@ -29,6 +34,44 @@ def _elements(bronze: DataFrame, items: Column | str, *envelope: Column | str) -
     )
 
 
+def fetch_instant() -> Column:
+    """When the collector fetched an envelope; null if that cannot be read."""
+    return instant_from_text(F.col("ingestion_timestamp"))
+
+
+@cache
+def _quote_field_lists() -> dict[str, Column]:
+    names = MARKETS.declared_schema()["payload"].dataType.elementType.names
+    return {f"{name}_list": F.col("payload")[name] for name in names}
+
+
+@cache
+def _quote_columns() -> tuple[Column, ...]:
+    def field(name: str) -> Column:
+        return F.get(f"{name}_list", "position")
+
+    quoted_at = instant_from_text(field("last_updated"))
+    return (
+        field("id").alias("coin_id"),
+        F.upper(field("symbol")).alias("symbol"),
+        field("name").alias("name"),
+        utc_date(quoted_at).alias("snapshot_date"),
+        quoted_at.alias("snapshot_timestamp"),
+        as_double(field("current_price")).alias("current_price_usd"),
+        as_bigint(field("market_cap")).alias("market_cap_usd"),
+        as_int(field("market_cap_rank")).alias("market_cap_rank"),
+        F.zeroifnull(as_bigint(field("total_volume"))).alias("total_volume_24h_usd"),
+        as_double(field("high_24h")).alias("high_24h_usd"),
+        as_double(field("low_24h")).alias("low_24h_usd"),
+        as_double(field("price_change_24h")).alias("price_change_24h_usd"),
+        as_double(field("price_change_percentage_24h")).alias("price_change_pct_24h"),
+        as_double(field("circulating_supply")).alias("circulating_supply"),
+        as_double(field("total_supply")).alias("total_supply"),
+        as_double(field("ath")).alias("ath_usd"),
+        utc_date(instant_from_text(field("ath_date"))).alias("ath_date"),
+    )
+
+
 def flatten_markets(bronze: DataFrame) -> DataFrame:
     """One quote per element of a market list, dated by the quote's own time.
 
@@ -36,51 +79,32 @@ def flatten_markets(bronze: DataFrame) -> DataFrame:
     field, which are then indexed, and a query reads only the fields that it uses. Indexing
     copies nothing as long as whole-stage code generation is left on.
     """
-    fields = fields_of(MARKETS.declared_schema()["payload"].dataType.elementType)
-    lists = [F.col("payload")[name].alias(f"{name}_list") for name in fields]
-    quote = {name: F.get(f"{name}_list", "position") for name in fields}
-    split = bronze.select("*", *lists).drop("payload")
-    return (
-        split.select("*", F.posexplode("id_list").alias("position", "element"))
-        .withColumn("snapshot_timestamp", instant_from_text(quote["last_updated"]))
-        .select(
-            quote["id"].alias("coin_id"),
-            F.upper(quote["symbol"]).alias("symbol"),
-            quote["name"].alias("name"),
-            utc_date("snapshot_timestamp").alias("snapshot_date"),
-            "snapshot_timestamp",
-            as_double(quote["current_price"]).alias("current_price_usd"),
-            as_bigint(quote["market_cap"]).alias("market_cap_usd"),
-            as_int(quote["market_cap_rank"]).alias("market_cap_rank"),
-            F.zeroifnull(as_bigint(quote["total_volume"])).alias("total_volume_24h_usd"),
-            as_double(quote["high_24h"]).alias("high_24h_usd"),
-            as_double(quote["low_24h"]).alias("low_24h_usd"),
-            as_double(quote["price_change_24h"]).alias("price_change_24h_usd"),
-            as_double(quote["price_change_percentage_24h"]).alias("price_change_pct_24h"),
-            as_double(quote["circulating_supply"]).alias("circulating_supply"),
-            as_double(quote["total_supply"]).alias("total_supply"),
-            as_double(quote["ath"]).alias("ath_usd"),
-            utc_date(instant_from_text(quote["ath_date"])).alias("ath_date"),
-            "pipeline_run_id",
-            *ORIGIN,
-        )
-    )
+    lists = _quote_field_lists()
+    quotes = _elements(bronze.withColumns(lists), "id_list", "pipeline_run_id", *lists)
+    return quotes.select(*_quote_columns(), "pipeline_run_id", *ORIGIN)
+
+
+@cache
+def _candle_columns() -> tuple[Column, ...]:
+    end = instant_from_millis(F.get("element", 0))
+    prices = [as_double(F.get("element", i)).alias(name) for i, name in enumerate(CANDLE_PRICES, 1)]
+    return (end.alias("ohlc_timestamp"), utc_date(end).alias("ohlc_date"), *prices)
 
 
 def flatten_candles(bronze: DataFrame) -> DataFrame:
     """One candle per `[epoch_ms, open, high, low, close]` element."""
-    prices = ("open_price", "high_price", "low_price", "close_price")
+    candles = _elements(bronze, "payload", "coin_id", "pipeline_run_id")
+    return candles.select("coin_id", *_candle_columns(), "pipeline_run_id", *ORIGIN)
+
+
+@cache
+def _reading_columns() -> tuple[Column, ...]:
+    price, cap, volume = (F.col("element")[name] for name in CHART_LISTS)
     return (
-        _elements(bronze, "payload", "coin_id", "pipeline_run_id")
-        .withColumn("ohlc_timestamp", instant_from_millis(F.get("element", 0)))
-        .select(
-            "coin_id",
-            "ohlc_timestamp",
-            utc_date("ohlc_timestamp").alias("ohlc_date"),
-            *[as_double(F.get("element", i)).alias(name) for i, name in enumerate(prices, 1)],
-            "pipeline_run_id",
-            *ORIGIN,
-        )
+        instant_from_millis(F.get(price, 0)).alias("hour_timestamp"),
+        as_double(F.get(price, 1)).alias("price_usd"),
+        as_bigint(F.get(cap, 1)).alias("market_cap_usd"),
+        as_bigint(F.get(volume, 1)).alias("volume_usd"),
     )
 
 
@@ -90,21 +114,12 @@ def flatten_chart(bronze: DataFrame) -> DataFrame:
     The lists are paired inside their own envelope, which needs no shuffle and cannot mix the
     price of one file with the volume of another. The time is that of the price.
     """
-    lists = {name: F.col("payload")[name] for name in CHART_LISTS}
-    shortest = F.least(*map(F.array_size, lists.values()))
-    zipped = F.arrays_zip(*[points.alias(name) for name, points in lists.items()])
-    price, cap, volume = (F.col("element")[name] for name in CHART_LISTS)
+    lists = [f"payload.{name}" for name in CHART_LISTS]
+    measured = bronze.withColumn("shortest", F.least(*map(F.array_size, lists)))
     return (
-        _elements(bronze.withColumn("shortest", shortest), zipped, "coin_id", "shortest")
+        _elements(measured, F.arrays_zip(*lists), "coin_id", "shortest")
         .where(F.col("position") < F.col("shortest"))
-        .select(
-            "coin_id",
-            instant_from_millis(F.get(price, 0)).alias("hour_timestamp"),
-            as_double(F.get(price, 1)).alias("price_usd"),
-            as_bigint(F.get(cap, 1)).alias("market_cap_usd"),
-            as_bigint(F.get(volume, 1)).alias("volume_usd"),
-            *ORIGIN,
-        )
+        .select("coin_id", *_reading_columns(), *ORIGIN)
     )
 
 
@@ -123,12 +138,11 @@ def flatten_chart_points(bronze: DataFrame) -> DataFrame:
     )
 
 
-def flatten_sightings(bronze: DataFrame) -> DataFrame:
-    """One row per entry of a trending list, with the instant at which the list was fetched."""
+@cache
+def _entry_columns() -> tuple[Column, ...]:
     item = F.col("element.item")
-    fetched = bronze.withColumn("trended_at", instant_from_text(F.col("ingestion_timestamp")))
-    return _elements(fetched, "payload.coins", "pipeline_run_id", "trended_at").select(
-        "trended_at",
+    change = item["data"]["price_change_percentage_24h"]["usd"]
+    return (
         utc_date("trended_at").alias("trend_run_date"),
         F.try_add(as_int(item["score"]), F.lit(1)).alias("trend_position"),
         item["id"].alias("coin_id"),
@@ -136,34 +150,39 @@ def flatten_sightings(bronze: DataFrame) -> DataFrame:
         F.upper(item["symbol"]).alias("coin_symbol"),
         as_int(item["market_cap_rank"]).alias("market_cap_rank"),
         as_double(item["data"]["price"]).alias("coin_price"),
-        as_double(item["data"]["price_change_percentage_24h"]["usd"]).alias(
-            "price_change_24h_percent"
-        ),
-        "pipeline_run_id",
-        *ORIGIN,
+        as_double(change).alias("price_change_24h_percent"),
     )
 
 
+def flatten_sightings(bronze: DataFrame) -> DataFrame:
+    """One row per entry of a trending list, with the instant at which the list was fetched."""
+    fetched = bronze.withColumn("trended_at", fetch_instant())
+    entries = _elements(fetched, "payload.coins", "pipeline_run_id", "trended_at")
+    return entries.select("trended_at", *_entry_columns(), "pipeline_run_id", *ORIGIN)
+
+
 def flatten_trending(bronze: DataFrame) -> DataFrame:
     """One row per entry of a trending list. Its place is its score plus one, not its index."""
     return flatten_sightings(bronze).drop("trended_at")
 
 
-def flatten_global(bronze: DataFrame) -> DataFrame:
-    """One market-wide reading per envelope. Currency objects may be structs or maps."""
+@cache
+def _total_columns() -> tuple[Column, ...]:
     data = F.col("payload.data")
-    dated = bronze.withColumns(
-        {"stats_timestamp": instant_from_seconds(data["updated_at"]), "position": F.lit(0)}
-    )
-    return dated.select(
-        utc_date("stats_timestamp").alias("stats_date"),
-        "stats_timestamp",
+    updated_at = instant_from_seconds(data["updated_at"])
+    return (
+        utc_date(updated_at).alias("stats_date"),
+        updated_at.alias("stats_timestamp"),
         as_double(data["total_market_cap"]["usd"]).alias("total_market_cap_usd"),
         as_double(data["total_volume"]["usd"]).alias("total_volume_24h_usd"),
         as_double(data["market_cap_percentage"]["btc"]).alias("btc_dominance_pct"),
         as_double(data["market_cap_percentage"]["eth"]).alias("eth_dominance_pct"),
         as_int(data["active_cryptocurrencies"]).alias("active_cryptos"),
         as_double(data["market_cap_change_percentage_24h_usd"]).alias("market_cap_change_pct_24h"),
-        "pipeline_run_id",
-        *ORIGIN,
     )
+
+
+def flatten_global(bronze: DataFrame) -> DataFrame:
+    """One market-wide reading per envelope. Currency objects may be structs or maps."""
+    readings = bronze.withColumn("position", F.lit(0))
+    return readings.select(*_total_columns(), "pipeline_run_id", *ORIGIN)

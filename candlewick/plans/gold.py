@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from candlewick.functions import measures
 from candlewick.functions.measures import percent_change, percent_of
 from candlewick.operators.backlog import on_dates, open_dates, open_stretches
+from candlewick.operators.lookups import flag_members, shuffled
 from candlewick.operators.ranking import daily_totals, flag_daily_top, with_share
 from candlewick.operators.series import with_previous, with_trailing_means
-from candlewick.operators.slices import flag_members
 from candlewick.plans.derived import DerivedTable
+from candlewick.plans.flatten import CANDLE_PRICES
 from candlewick.plans.silver import GLOBAL_STATS, MARKET_SNAPSHOT, OHLC_HISTORY, TRENDING_COINS
 
 TOP_MOVERS = 5
 MOVING_AVERAGE_DAYS = {"rolling_7day_avg_close": 7, "rolling_30day_avg_close": 30}
-CANDLE_PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 
 def mover_orders(unknown_change_loses: bool = True) -> dict[str, Column]:
@@ -105,7 +105,7 @@ def enrich_trending(trending: DataFrame, snapshot: DataFrame) -> DataFrame:
         "coin_price",
         "price_change_24h_percent",
     )
-    tracked = snapshot.withColumnRenamed("snapshot_date", "trend_run_date")
+    tracked = shuffled(snapshot.withColumnRenamed("snapshot_date", "trend_run_date"))
     return flag_members(entries, tracked, ["trend_run_date", "coin_id"], "is_also_top50")
 
 

@@ -5,15 +5,10 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import measures
 from candlewick.functions.conversions import utc_date
+from candlewick.operators.lookups import broadcast_if_small, per_date, with_latest_row
 from candlewick.operators.ranking import with_rank
 from candlewick.operators.series import over_series, with_row_mean
-from candlewick.operators.slices import (
-    at_latest,
-    broadcast_if_small,
-    per_date,
-    trailing_days,
-    with_latest_row,
-)
+from candlewick.operators.slices import at_latest, trailing_days
 from candlewick.plans.derived import DerivedTable
 from candlewick.plans.gold import (
     DAILY_MARKET_SUMMARY,

@@ -13,18 +13,13 @@ from pyspark.sql.types import StructType
 
 from candlewick.functions.conversions import as_double, utc_date
 from candlewick.functions.nested import conform
+from candlewick.operators.lookups import broadcast_if_small, flag_members, shuffled
 from candlewick.operators.merge import first_per_key, stack
 from candlewick.operators.quality import DropRateError
-from candlewick.operators.slices import (
-    broadcast_if_small,
-    flag_members,
-    least,
-    loaded_after,
-    loaded_through,
-)
+from candlewick.operators.slices import least, loaded_after, loaded_through
 from candlewick.plans.bronze import append_documents, ingest_feed, loadable_files, readable_files
-from candlewick.plans.flatten import ORIGIN
-from candlewick.plans.gold import CANDLE_PRICES, DAILY_MARKET_SUMMARY, OHLC_ENRICHED
+from candlewick.plans.flatten import CANDLE_PRICES, ORIGIN
+from candlewick.plans.gold import DAILY_MARKET_SUMMARY, OHLC_ENRICHED
 from candlewick.plans.silver import (
     HOURLY_TIMESERIES,
     MARKET_SNAPSHOT,
@@ -137,7 +132,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     later = OHLC_HISTORY.kept(loaded_after(bronze, cursor))
     corrections = materialize(first_per_key(later, key, [*map(F.desc, ORIGIN)]).drop(*ORIGIN))
     table.append(OHLC_HISTORY.rows(loaded_through(bronze, cursor)))
-    touched = flag_members(corrections.select(*key), table.read(), key, "was_stored")
+    touched = flag_members(corrections.select(*key), shuffled(table.read()), key, "was_stored")
 
     with lake.log.record(OHLC_HISTORY.layer, OHLC_HISTORY.name, Run()) as summary:
         inserted = upsert(table, corrections, key, update=CANDLE_PRICES)
@@ -195,7 +190,9 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = [
         f"{age}_{name}" for name in ("avg_7d", "avg_30d", "return_pct") for age in ("old", "new")
     ]
-    return affected.join(new, list(OHLC_ENRICHED.key)).select(*OHLC_ENRICHED.key, *compared)
+    return affected.join(
+        shuffled(new), list(OHLC_ENRICHED.key)
+    ).select(*OHLC_ENRICHED.key, *compared)
 
 
 def compact_cluster(spark: SparkSession, data_dir: str) -> DataFrame:

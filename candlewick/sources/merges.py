@@ -65,6 +65,7 @@ def upsert(
         files = _files_with_keys(stored, rows, key)
         touched = stored.where(F.col("_file").isin(list(files))).drop("_file")
         table.rewrite(files, upserted(touched, rows, key, update))
+        table.compact()
     return table.row_count() - before
 
 

@@ -170,13 +170,14 @@ class Table:
         return merged.rows
 
     def _compacted_file_count(self, parts: list[_Part], file_bytes: int) -> int:
-        """Files of the target size, or smaller ones where that would leave cores idle."""
+        """Fewer files than now: of the target size, or smaller if that would leave cores idle."""
         usages = [Location(self.spark, f"{self.path}/{part.folder}").usage() for part in parts]
-        size, files = sum(usage.bytes for usage in usages), sum(usage.files for usage in usages)
+        size = sum(usage.bytes for usage in usages)
+        # Each folder also holds Spark's success marker.
+        data_files = sum(usage.files - 1 for usage in usages)
         cores = self.spark.sparkContext.defaultParallelism
-        return max(
-            math.ceil(size / file_bytes), min(cores, size // SMALLEST_FILE_BYTES, files // 4)
-        )
+        for_all_cores = min(cores, size // SMALLEST_FILE_BYTES, data_files - 1)
+        return max(math.ceil(size / file_bytes), for_all_cores)
 
     def _contents(self) -> _Contents:
         version, stored = self._versions.latest()

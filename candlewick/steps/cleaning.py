@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.merge import stack
 from candlewick.operators.quality import passes
-from candlewick.plans.flatten import ORIGIN, flatten_chart_points
+from candlewick.plans.flatten import CANDLE_PRICES, ORIGIN, flatten_chart_points
 from candlewick.plans.silver import (
     GLOBAL_STATS,
     HOURLY_TIMESERIES,
@@ -90,8 +90,7 @@ def quote_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four prices taken from each candle's list; null where the list is too short."""
-    prices = ("open_price", "high_price", "low_price", "close_price")
-    return _candidates(spark, data_dir, OHLC_HISTORY, *prices)
+    return _candidates(spark, data_dir, OHLC_HISTORY, *CANDLE_PRICES)
 
 
 def trending_prices(spark: SparkSession, data_dir: str) -> DataFrame:

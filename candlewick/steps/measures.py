@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions import measures
+from candlewick.operators.lookups import with_latest_row
 from candlewick.operators.ranking import daily_totals, flag_daily_top, with_rank, with_share
 from candlewick.operators.series import with_trailing_means
-from candlewick.operators.slices import at_latest, trailing_days, with_latest_row
+from candlewick.operators.slices import at_latest, trailing_days
 from candlewick.plans import gold, kpi
 from candlewick.plans.computed import computed, reusable
+from candlewick.plans.flatten import CANDLE_PRICES
 from candlewick.plans.silver import HOURLY_TIMESERIES, MARKET_SNAPSHOT, OHLC_HISTORY
 from candlewick.session import materialize
 
@@ -140,12 +142,12 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return computed(spark, data_dir, OHLC_HISTORY).select(*OHLC_HISTORY.key, *gold.CANDLE_PRICES)
+    return computed(spark, data_dir, OHLC_HISTORY).select(*OHLC_HISTORY.key, *CANDLE_PRICES)
 
 
 def candle_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle's body, range and direction."""
-    shape = measures.candle_shape(*map(F.col, gold.CANDLE_PRICES))
+    shape = measures.candle_shape(*map(F.col, CANDLE_PRICES))
     return _candles(spark, data_dir).withColumns(shape)
 
 

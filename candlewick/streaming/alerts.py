@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.conversions import instant_from_text
 from candlewick.operators.merge import first_per_key, stack
 from candlewick.operators.ranking import top_per_group
 from candlewick.operators.slices import reached_before_load
-from candlewick.plans.flatten import ORIGIN
+from candlewick.plans.flatten import ORIGIN, fetch_instant
 from candlewick.plans.kpi import SPIKE_HISTORY_ROWS, with_volume_spikes
 from candlewick.plans.silver import HOURLY_TIMESERIES
 from candlewick.session import materialize
 from candlewick.sources.feeds import CHARTS, LOADED_AT
 from candlewick.sources.lake import Lake
 from candlewick.sources.table import Batch, Table
-from candlewick.streaming.drain import LAYER, drain
+from candlewick.streaming.drain import LAYER, drain, tidy
 
 SESSION_GAP = "36 hours"
 READING = ("coin_id", "hour_timestamp", "volume_usd")
@@ -57,15 +56,13 @@ def update_spike_alerts(lake: Lake) -> Table:
         recent.replace(last.select(*READING), batch)
 
     drain(lake.bronze_stream(CHARTS), lake.progress_folder("spike_alerts"), alert)
-    alerts.compact()
-    return alerts
+    return tidy(alerts)
 
 
 def fetch_sessions(envelopes: DataFrame) -> DataFrame:
     """The stretches in which a coin's chart was fetched with no gap longer than `SESSION_GAP`."""
-    fetched_at = instant_from_text(F.col("ingestion_timestamp")).alias("fetched_at")
     return (
-        envelopes.select("coin_id", fetched_at)
+        envelopes.select("coin_id", fetch_instant().alias("fetched_at"))
         .dropna()
         .dropDuplicates()
         .groupBy("coin_id", F.session_window("fetched_at", SESSION_GAP))

@@ -14,7 +14,7 @@ from candlewick.sources.feeds import CANDLES, CHARTS, MARKETS
 from candlewick.sources.lake import Lake
 from candlewick.sources.merges import insert_unseen
 from candlewick.sources.table import Batch, Table
-from candlewick.streaming.drain import LAYER, drain, drain_updates
+from candlewick.streaming.drain import LAYER, drain, drain_updates, tidy
 
 QUOTE_COLUMNS = (
     "snapshot_timestamp",
@@ -37,7 +37,7 @@ def update_candles(lake: Lake) -> Table:
         insert_unseen(table, OHLC_HISTORY.rows(envelopes), OHLC_HISTORY.key)
 
     drain(lake.bronze_stream(CANDLES), lake.progress_folder(OHLC_HISTORY.name), insert)
-    return table
+    return tidy(table)
 
 
 def daily_bars(readings: DataFrame) -> DataFrame:

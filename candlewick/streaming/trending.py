@@ -20,7 +20,7 @@ from candlewick.sources.feeds import MARKETS, TRENDING
 from candlewick.sources.lake import Lake
 from candlewick.sources.merges import upsert
 from candlewick.sources.table import Batch, Table
-from candlewick.streaming.drain import LAYER, drain
+from candlewick.streaming.drain import LAYER, drain, tidy
 
 PERIOD_DAYS = 7
 QUOTE_LIFETIME = timedelta(hours=1)
@@ -70,7 +70,7 @@ def update_trending_counts(lake: Lake) -> Table:
         "coin_id", date, "source_file_path", "trend_position"
     )
     drain(entries, lake.progress_folder("trending_counts"), recount)
-    seen.compact()
+    tidy(seen)
     return counts
 
 
@@ -110,5 +110,5 @@ def update_trending_matches(lake: Lake) -> Table:
         F.col("current_price_usd").alias("price_usd"),
     )
     drain(stack([sightings, quotes]), lake.progress_folder("trending_matches"), rematch)
-    seen.compact()
+    tidy(seen)
     return matches

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from candlewick.analytics import queries as analytics
 from candlewick.audits import queries as audits
-from candlewick.operators.slices import broadcast_if_small, loaded_after
+from candlewick.operators.lookups import broadcast_if_small
+from candlewick.operators.slices import loaded_after
 from candlewick.plans.silver import HOURLY_TIMESERIES
 from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import CHARTS
