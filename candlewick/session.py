@@ -29,8 +29,6 @@ REQUIRED_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 _shared_folder_lock = threading.Lock()
 
 
@@ -42,12 +40,22 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to a session that was built elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    if is_single_machine(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
-        # By default Spark starts a task for every landing file just to look up its size.
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    if is_single_machine(spark):
+        for name, value in _local_disk_settings(spark).items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
     return spark
 
 
+def _local_disk_settings(spark: SparkSession) -> dict[str, int]:
+    """Spark's defaults assume that looking up or opening a file means a slow remote call."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": 2**18,
+    }
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -11,8 +11,8 @@ from candlewick.sources.feeds import FEEDS, Feed
 from candlewick.sources.folders import Location
 from candlewick.sources.lake import Lake
 
-# Spark gives a scan task at least this much of a file, but JSON text compresses very well and is
-# slow to parse, so far less is enough to keep a core busy.
+# By default a scan task gets at least this much of a file, but JSON text compresses very well and
+# is slow to parse, so far less is enough to keep a core busy.
 SCAN_TASK_BYTES = 4 * 2**20
 PARSE_TASK_BYTES = 2**18
 
