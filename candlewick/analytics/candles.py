@@ -107,8 +107,9 @@ def tail_risk(returns: DataFrame) -> DataFrame:
     tail_size = F.ceil(F.col("group_rows") / TAIL_ONE_IN)
     in_tail = F.least(F.col("ties"), tail_size - F.col("rows_before"))
     mean = F.sum(outcome * in_tail) / F.sum(in_tail)
+    known = returns.where(outcome.isNotNull())
     return (
-        ordered_values(returns.where(outcome.isNotNull()), ["coin_id"], "daily_return_pct")
+        ordered_values(known, ["coin_id"], "daily_return_pct", head_fraction=1 / TAIL_ONE_IN)
         .where(in_tail > 0)
         .groupBy("coin_id")
         .agg(

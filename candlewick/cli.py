@@ -41,7 +41,8 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take new landing files through all layers."""
     run = Run()
-    inventory(refresh(spark, options.root, options.run_id or run.id, run.instant)).show()
+    lake = refresh(spark, options.root, options.run_id or run.id, run.instant)
+    inventory(lake).orderBy("layer", "table_name").show()
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,8 +91,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:28} {' '.join(query.__doc__.split())}")
+        purposes = {name: " ".join(query.__doc__.split()) for name, query in QUERIES.items()}
+        print("\n".join(f"{name:28} {purpose}" for name, purpose in purposes.items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("candlewick").setLevel(logging.INFO)

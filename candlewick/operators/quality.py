@@ -56,8 +56,8 @@ def check_drop_rate(name: str, before: int, after: int, limit: float = MAX_DROP_
         log.warning("%s: the batch has no rows", name)
     elif (before - after) / before > limit:
         raise DropRateError(
-            f"{name}: the quality rules dropped {before - after} of {before} rows, "
-            f"more than the limit of {limit:.0%}"
+            f"Data quality check FAILED for {name}: the rules dropped {before - after} of "
+            f"{before} rows, more than the limit of {limit:.0%}"
         )
 
 

@@ -61,7 +61,11 @@ def _band(value: Column) -> Column:
 
 
 def ordered_values(
-    rows: DataFrame, group: Sequence[str], value: str, descending: bool = False
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    descending: bool = False,
+    head_fraction: float | None = None,
 ) -> DataFrame:
     """Each group's distinct values with their place in its sort order, nulls last.
 
@@ -72,6 +76,8 @@ def ordered_values(
     No task sorts a whole group. Equal values are counted first, the distinct ones are sorted
     within narrow bands of magnitude, and only the totals of the bands, of which there is a
     bounded number, are accumulated per group. Group columns must not be null.
+
+    With `head_fraction`, the bands that start beyond that share of a group are left out unsorted.
     """
     number = F.col(value).cast("double")
     distinct = (
@@ -94,6 +100,8 @@ def ordered_values(
         F.sum(known_rows).over(whole).alias("group_rows"),
         F.sum("_sum").over(whole).alias("group_sum"),
     )
+    if head_fraction is not None:
+        offsets = offsets.where(F.zeroifnull("_rows_before") <= F.col("group_rows") * head_fraction)
     earlier_values = (
         Window.partitionBy(*group, "_band")
         .orderBy(F.desc(value) if descending else F.asc(value))

@@ -1,6 +1,7 @@
 """Compare DataFrames with each other and with plain SQL, whatever the order of their rows."""
 
 import math
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -40,9 +41,12 @@ def change_matrix(data_dir):
     return changes.fillna(0).clip(-50, 50)
 
 
-def _order(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value:.6g}") + 1 for value in row if isinstance(value, float)]
+def _by_exact_values(rows):
+    """The rows grouped by everything but their doubles, which cannot serve as keys."""
+    groups = defaultdict(list)
+    for row in rows if isinstance(rows, list) else rows.collect():
+        groups[repr([... if isinstance(value, float) else value for value in row])].append(row)
+    return groups
 
 
 def _alike(left, right):
@@ -53,13 +57,15 @@ def _alike(left, right):
 
 def assert_rows(actual, expected):
     """Both hold the same rows equally often. Either may be a DataFrame or a list of tuples."""
-    actual, expected = (
-        sorted(map(tuple, rows if isinstance(rows, list) else rows.collect()), key=_order)
-        for rows in (actual, expected)
-    )
-    assert len(actual) == len(expected)
-    for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(map(_alike, found, wanted)), (found, wanted)
+    unmatched = _by_exact_values(expected)
+    for exact, rows in _by_exact_values(actual).items():
+        for row in rows:
+            candidates = unmatched[exact]
+            match = next((other for other in candidates if all(map(_alike, row, other))), None)
+            assert match is not None, f"unexpected row {row}; similar ones: {candidates[:3]}"
+            candidates.remove(match)
+    missing = [row for rows in unmatched.values() for row in rows]
+    assert not missing, f"{len(missing)} rows are missing, such as {missing[:3]}"
 
 
 def assert_matches_sql(rows, data_dir, statement):

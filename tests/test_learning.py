@@ -135,6 +135,23 @@ def test_trending_predictions_rank_held_out_days_well_without_seeing_them(spark,
     assert_rows(blind.forecasts.drop("trended"), backtest.forecasts.drop("trended"))
 
 
+@pytest.mark.parametrize(
+    ("query", "input_rows", "valid"),
+    [
+        (queries.volatility_forecast, None, "predicted_volatility BETWEEN 0 AND 1e300"),
+        (queries.trending_prediction, None, "probability BETWEEN 0 AND 1"),
+        (queries.volatility_regimes, "silver_ohlc_history", "regime IN ('calm', 'turbulent')"),
+        (queries.bad_tick_scores, "silver_hourly_timeseries", "score BETWEEN 0 AND 1e300"),
+    ],
+)
+def test_odd_rows_get_valid_answers(spark, odd_data_dir, query, input_rows, valid):
+    rows, valid_rows = (
+        query(spark, odd_data_dir).agg(F.count("*"), F.count_if(F.expr(valid))).first()
+    )
+    assert rows == valid_rows > 0
+    assert input_rows is None or rows == len(sql_frame(odd_data_dir, input_rows))
+
+
 def test_planted_regimes_are_recovered_and_steady_coins_stay_calm(spark):
     noise = np.random.default_rng(8).standard_normal
     turbulent = np.arange(1200) // 150 % 3 == 2

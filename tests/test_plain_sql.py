@@ -31,7 +31,9 @@ def test_query_returns_what_its_sql_states(comparisons, export, name):
     comparisons[export, name].result()
 
 
-@pytest.mark.parametrize("other", [[("a", 1.0)] * 2, [("a", 1.001)], [("a", None)], [("b", 1.0)]])
+@pytest.mark.parametrize(
+    "other", [[], [("a", 1.0)] * 2, [("a", 1.001)], [("a", None)], [("b", 1.0)]]
+)
 def test_the_comparison_notices_a_difference(other):
     with pytest.raises(AssertionError):
         assert_rows([("a", 1.0)], other)

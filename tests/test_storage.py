@@ -24,6 +24,11 @@ def file_ranges(table, column):
     return [(min(values), max(values)) for values in columns]
 
 
+def test_tables_lie_under_their_layer_and_runs_get_their_own_id(lake):
+    assert lake.table("silver", "market_snapshot").path == f"{lake.root}/silver/market_snapshot"
+    assert len(Run().id) == 36 and Run().id != Run().id
+
+
 def test_a_missing_table_cannot_be_read(lake):
     table = lake.table("gold", "nothing")
     assert not table.exists() and table.row_count() == 0
