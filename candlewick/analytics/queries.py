@@ -163,7 +163,7 @@ def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings on an exact hourly grid, carried across gaps of up to a day."""
-    return readings.hourly_grid(computed(spark, data_dir, HOURLY_TIMESERIES))
+    return readings.hourly_grid(reusable(spark, data_dir, HOURLY_TIMESERIES))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:

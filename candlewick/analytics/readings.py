@@ -41,24 +41,19 @@ def newest_readings(readings: DataFrame) -> DataFrame:
 def hourly_grid(readings: DataFrame, carry_seconds: int = CARRY_SECONDS) -> DataFrame:
     """Each coin's latest reading as of every full hour, unless it is older than `carry_seconds`.
 
-    Only the last reading up to each full hour can serve, so the others are dropped first and
-    the calendar bounds what a task sorts. Each one then fills the hours until the next.
+    Every reading fills the hours from its own instant until just before the next reading.
     """
-    hour, taken = F.col("hour"), F.col("taken")
-    next_full_hour = F.ceil(F.unix_seconds(TIME) / HOUR_SECONDS)
-    hours = readings.groupBy("coin_id", next_full_hour.alias("hour")).agg(
-        F.unix_seconds(F.max(TIME)).alias("taken"),
-        *[F.max_by(name, TIME).alias(name) for name in MEASURES],
-    )
-    next_hour = F.lead(hour).over(Window.partitionBy("coin_id").orderBy(hour))
-    last_hour = F.least(
-        F.coalesce(next_hour - 1, F.floor(taken / HOUR_SECONDS)),
-        F.floor((taken + carry_seconds) / HOUR_SECONDS),
-    )
+    taken = F.unix_seconds(TIME)
+
+    def look_ahead(chunk: DataFrame, window: WindowSpec) -> DataFrame:
+        return chunk.withColumn("current_until", F.coalesce(F.lead(taken).over(window) - 1, taken))
+
+    first_hour = F.ceil(taken / HOUR_SECONDS)
+    last_hour = F.floor(F.least("current_until", taken + carry_seconds) / HOUR_SECONDS)
     return (
-        hours.withColumn("last_hour", last_hour)
-        .where(hour <= F.col("last_hour"))
-        .withColumn("filled", F.explode(F.sequence(hour, "last_hour")))
+        over_series(readings, "coin_id", TIME, look_ahead, behind=0, ahead=1)
+        .where(first_hour <= last_hour)
+        .withColumn("filled", F.explode(F.sequence(first_hour, last_hour)))
         .select(
             "coin_id",
             F.timestamp_seconds(F.col("filled") * HOUR_SECONDS).alias("grid_hour"),

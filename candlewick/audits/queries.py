@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.audits import files, loads, rules, series
 from candlewick.operators.merge import stack
-from candlewick.plans.computed import computed
+from candlewick.plans.computed import computed, reusable
 from candlewick.plans.replays import gold_second_run
 from candlewick.plans.silver import HOURLY_TIMESERIES, MARKET_SNAPSHOT, OHLC_HISTORY, SILVER_TABLES
 from candlewick.sources.dataset import Dataset
@@ -106,7 +106,7 @@ def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours that a backfill would have to fetch."""
-    return series.missing_hours(computed(spark, data_dir, HOURLY_TIMESERIES))
+    return series.missing_hours(reusable(spark, data_dir, HOURLY_TIMESERIES, "price_usd"))
 
 
 def candle_price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Checks on candles and chart readings: restatements, gaps and disagreement between feeds."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.conversions import HOUR_SECONDS, as_double, epoch_hour, instant_from_text
 from candlewick.functions.measures import percent_change
 from candlewick.operators.asof import asof_join
+from candlewick.operators.series import over_series
 from candlewick.plans.flatten import CANDLE_PRICES, CHART_LISTS, ORIGIN, fetch_instant
 from candlewick.plans.silver import OHLC_HISTORY
 from candlewick.sources.feeds import LOADED_AT
@@ -93,24 +94,28 @@ def quote_ages(bronze: DataFrame) -> DataFrame:
 
 
 def missing_hours(readings: DataFrame) -> DataFrame:
-    """The runs of clock hours without a reading inside each coin's history.
+    """The runs of clock hours without a reading inside each coin's history."""
+    hour, first_missing = epoch_hour("hour_timestamp"), F.col("first_missing")
+
+    def look_back(chunk: DataFrame, window: WindowSpec) -> DataFrame:
+        return chunk.select(
+            "*",
+            (F.lag(hour).over(window) + 1).alias("first_missing"),
+            F.lag("price_usd").over(window).alias("price_before"),
+        )
 
-    Readings are reduced to one row per hour first, so the calendar bounds what a task sorts.
-    """
-    hours = readings.groupBy("coin_id", epoch_hour("hour_timestamp").alias("hour")).agg(
-        F.min_by("price_usd", "hour_timestamp").alias("first_price"),
-        F.max_by("price_usd", "hour_timestamp").alias("last_price"),
+    return (
+        over_series(readings, "coin_id", "hour_timestamp", look_back, behind=1)
+        .where(hour > first_missing)
+        .select(
+            "coin_id",
+            F.timestamp_seconds(first_missing * HOUR_SECONDS).alias("gap_start"),
+            F.timestamp_seconds(hour * HOUR_SECONDS).alias("gap_end"),
+            (hour - first_missing).alias("missing_hours"),
+            "price_before",
+            F.col("price_usd").alias("price_after"),
+        )
     )
-    in_order = Window.partitionBy("coin_id").orderBy("hour")
-    first_missing = F.lag("hour").over(in_order) + 1
-    return hours.select(
-        "coin_id",
-        F.timestamp_seconds(first_missing * HOUR_SECONDS).alias("gap_start"),
-        F.timestamp_seconds(F.col("hour") * HOUR_SECONDS).alias("gap_end"),
-        (F.col("hour") - first_missing).alias("missing_hours"),
-        F.lag("last_price").over(in_order).alias("price_before"),
-        F.col("first_price").alias("price_after"),
-    ).where(F.col("missing_hours") > 0)
 
 
 def with_covering_candle(readings: DataFrame, candles: DataFrame) -> DataFrame:

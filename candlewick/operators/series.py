@@ -77,6 +77,7 @@ def _chunk_map(rows: DataFrame, key: str, time: str, behind: int, ahead: int) ->
         return _chunks(rows, key, time, behind, ahead)
     named = rows.where(F.col(key).isin([series.name for series in long]))
     chunks = _chunks(named, key, time, behind, ahead)
+    # One row per day and per cut, each seen by its own chunk and the neighbours that borrow it.
     copies = 3 + (behind + ahead) // CHUNK_ROWS
     size = sum(series.days + series.length // CHUNK_ROWS for series in long) * copies
     return F.broadcast(chunks) if size <= MAX_BROADCAST_ROWS else chunks

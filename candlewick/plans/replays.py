@@ -140,7 +140,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     was_stored = F.col("was_stored")
     action = F.when(was_stored, "updated").when(~was_stored, "inserted").otherwise("unchanged")
-    labelled = table.read().join(touched, list(key), "left")
+    labelled = table.read().join(shuffled(touched), list(key), "left")
     return labelled.select(*key, *CANDLE_PRICES, "pipeline_run_id", action.alias("action"))
 
 
@@ -190,9 +190,8 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = [
         f"{age}_{name}" for name in ("avg_7d", "avg_30d", "return_pct") for age in ("old", "new")
     ]
-    return affected.join(
-        shuffled(new), list(OHLC_ENRICHED.key)
-    ).select(*OHLC_ENRICHED.key, *compared)
+    key = list(OHLC_ENRICHED.key)
+    return affected.join(shuffled(new), key).select(*key, *compared)
 
 
 def compact_cluster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def points(spark):
 
 
 @pytest.mark.parametrize(
-    ("chunk_rows", "behind", "ahead"), [(200, 1, 0), (50, 168, 0), (100, 3, 10)]
+    ("chunk_rows", "behind", "ahead"), [(200, 1, 0), (30, 0, 1), (50, 168, 0), (100, 3, 10)]
 )
 def test_chunked_windows_equal_whole_ones(points, monkeypatch, chunk_rows, behind, ahead):
     monkeypatch.setattr(series, "CHUNK_ROWS", chunk_rows)
