@@ -73,15 +73,14 @@ def late_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected candidate, and list where each came from and why it was dropped."""
-    dataset = Dataset(spark, data_dir)
-    bronze = {target: dataset.bronze(target.feed) for target in SILVER_TABLES}
+    bronze = Dataset(spark, data_dir).all_bronze()
     return rules.quarantine(Lake.scratch(spark), bronze, Run()).read().drop("candidate")
 
 
 def drop_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load of every feed, judged against the limit on dropped rows."""
-    dataset = Dataset(spark, data_dir)
-    return stack(rules.drop_rates(target, dataset.bronze(target.feed)) for target in SILVER_TABLES)
+    bronze = Dataset(spark, data_dir).all_bronze()
+    return stack(rules.drop_rates(target, bronze[target.feed]) for target in SILVER_TABLES)
 
 
 def share_total(spark: SparkSession, data_dir: str) -> DataFrame:
