@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.lookups import broadcast_if_small
+from candlewick.operators.lookups import broadcast_if_small, shuffled
 from candlewick.session import materialize, spread
 
 # The chance of missing a pair that lies exactly at the threshold. Closer pairs are safer still.
@@ -21,6 +21,7 @@ MAX_HYPERPLANES = 48
 # Checking a candidate is about this many times the work of placing a vector in one bucket.
 CHECK_COST = 20
 TILE_ROWS = 1_000
+EARLY_SETS = 8
 SEED = 7
 
 
@@ -42,9 +43,9 @@ def cosine_pairs(vectors: DataFrame, dimensions: int, threshold: float) -> DataF
         .withColumn("length", length)
     )
     hyperplanes, tables = _search_size(distinct, threshold)
-    buckets = distinct.select(
+    placed = distinct.select(
         F.col("leader").alias("id"),
-        F.explode(_bucket_function(dimensions, hyperplanes, tables)("vector")).alias("bucket"),
+        _bucket_function(dimensions, hyperplanes, tables)("vector").alias("buckets"),
     )
 
     def side(name: str) -> DataFrame:
@@ -52,7 +53,7 @@ def cosine_pairs(vectors: DataFrame, dimensions: int, threshold: float) -> DataF
 
     cosine = dot(F.col("a.vector"), F.col("b.vector")) / (F.col("a.length") * F.col("b.length"))
     similar = (
-        _sharing_a_bucket(materialize(buckets))
+        _sharing_a_bucket(materialize(placed))
         .join(side("a"), "id_a")
         .join(side("b"), "id_b")
         .select("a", "b", F.least(cosine, F.lit(1.0)).alias("similarity"))
@@ -118,22 +119,33 @@ def _all_tiles(size: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.ceil(size / TILE_ROWS) - 1))
 
 
-def _sharing_a_bucket(buckets: DataFrame) -> DataFrame:
-    """The candidates. A crowded bucket is cut into tiles, which meet in different tasks."""
+def _sharing_a_bucket(placed: DataFrame) -> DataFrame:
+    """The candidates. A crowded bucket is cut into tiles, which meet in different tasks.
+
+    Nearly equal vectors share a bucket in almost every set. So that they are not shuffled once
+    for each, a pair is passed over where it has already met in one of the first few sets.
+    """
     size = F.col("count")
-    sizes = broadcast_if_small(buckets.groupBy("bucket").count().where(size > 1))
-    shared = buckets.join(sizes, "bucket")
+    entries = placed.select(
+        "id", F.slice("buckets", 1, EARLY_SETS).alias("early"), F.explode("buckets").alias("bucket")
+    )
+    sizes = broadcast_if_small(entries.groupBy("bucket").count().where(size > 1))
+    shared = entries.join(sizes, "bucket")
     cell = ["bucket", "tile_a", "tile_b"]
 
     def side(own: str, other: str) -> DataFrame:
         return shared.select(
             "bucket",
             F.col("id").alias(f"id_{own}"),
+            F.col("early").alias(f"early_{own}"),
             _tile("id", size).alias(f"tile_{own}"),
             _all_tiles(size).alias(f"tile_{other}"),
         )
 
-    met = spread(side("a", "b"), *cell).join(side("b", "a"), cell)
+    met = spread(side("a", "b"), *cell).join(shuffled(side("b", "a")), cell)
+    for number in range(EARLY_SETS):
+        mine, theirs = F.get("early_a", number), F.get("early_b", number)
+        met = met.where(mine.isNull() | (mine != theirs) | (mine >= F.col("bucket")))
     return met.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
 
 
