@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.analytics.market import DATE, trading_days
 from candlewick.operators.components import smallest_connected
-from candlewick.operators.lookups import broadcast_if_small, per_date
+from candlewick.operators.lookups import broadcast_if_small, per_date, shuffled
 from candlewick.plans.derived import DerivedTable
 from candlewick.plans.silver import MARKET_SNAPSHOT
 from candlewick.session import materialize
@@ -73,7 +73,7 @@ def alias_groups(snapshot: DataFrame) -> DataFrame:
     return (
         names.select("coin_id")
         .distinct()
-        .join(roots.withColumnRenamed("node", "coin_id"), "coin_id", "left")
+        .join(shuffled(roots.withColumnRenamed("node", "coin_id")), "coin_id", "left")
         .withColumn("group_id", F.coalesce("root", "coin_id"))
         .join(followers, "group_id", "left")
         .select("coin_id", "group_id", (F.zeroifnull("count") + 1).alias("group_size"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.lookups import broadcast_if_small
-from candlewick.session import materialize
+from candlewick.session import written_out
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 
 
 def _links(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    return written_out(edges.where(F.col("node") != F.col("root")).distinct())
 
 
 def _is_stars(links: DataFrame) -> bool:

@@ -112,6 +112,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so after a dozen
+    passes Spark would spend minutes on that arithmetic. Files have their true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many tasks work is divided: as configured, but at least one for each core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -152,13 +152,13 @@ def test_asof_join_finds_the_nearest_row_within_the_tolerance(spark, hours, forw
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
-    chain = random.Random(1).sample(range(200), 200)
+    chain = [*random.Random(1).sample(range(200), 200), *range(10_000, 30_000)]
     hub = [(1999, spoke) for spoke in range(1000, 1500)]
     cycle = [(3001, 3002), (3002, 3003), (3003, 3001), (3001, 3002), (4000, 4000)]
     roots = smallest_connected(
         literal_rows(spark, [*pairwise(chain), *hub, *cycle], "a int, b int")
     )
-    expected = [(node, 0) for node in range(1, 200)] + [(3002, 3001), (3003, 3001)]
+    expected = [(node, 0) for node in chain if node] + [(3002, 3001), (3003, 3001)]
     assert_rows(roots, expected + [(node, 1000) for node in [*range(1001, 1500), 1999]])
 
 
