@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -112,18 +113,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for the state of a loop.
+def written_out(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Like `materialize`, for the state of a loop or for rows that are read column by column.
 
     A checkpoint inherits its plan's size estimate. Joins multiply estimates, so after a dozen
     passes Spark would spend minutes on that arithmetic. Files have their true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark frees each action's shuffle files as soon as the action ends.
+
+    Otherwise they fill the executors' disks until some later garbage collection.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many tasks work is divided: as configured, but at least one for each core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -21,38 +22,42 @@ Batches = Iterator[pa.RecordBatch]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def file_system(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an absolute Hadoop path, and the path within it."""
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", root), safe="/:@"))
 
 
+@contextmanager
+def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole under its name, so that a repeated task does no harm."""
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
+    with system.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+        yield stream
+    system.move(draft, path)
+
+
 def _encode(path: str) -> str:
     """Encode odd characters, and a dot, underscore or slash that would start a name."""
     return re.sub(r"(?<![^/])[._/]|/$", lambda found: f"%{ord(found[0]):02X}", quote(path))
 
 
 def save_files(root: str, batches: Batches) -> Batches:
-    """Save each row's `content` under its `file_path`, if it has one, and pass on the rest.
-
-    A file appears whole under its name, so a task that is lost and repeated does no harm.
-    """
-    system, base = _open(root)
+    """Save each row's `content` under its `file_path`, if it has one, and pass on the rest."""
+    system, base = file_system(root)
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
             if path is None:
                 continue
             target = f"{base}/{_encode(path)}"
-            folder = posixpath.dirname(target)
-            draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            system.create_dir(folder)
-            with system.open_output_stream(draft) as stream:
+            system.create_dir(posixpath.dirname(target))
+            with new_file(system, target) as stream:
                 stream.write(content.as_buffer())
-            system.move(draft, target)
         yield batch.drop_columns("content")
 
 
 def list_folders(root: str, recursive: bool, batches: Batches) -> Batches:
     """Among `(path, is_folder)` rows, replace each folder by its entries. The root's path is ""."""
-    system, base = _open(root)
+    system, base = file_system(root)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         entries = [entry]
         if entry["is_folder"]:
@@ -64,7 +69,7 @@ def list_folders(root: str, recursive: bool, batches: Batches) -> Batches:
 
 def read_files(root: str, batches: Batches) -> Batches:
     """Turn the files that `list_folders` found into `(file_path, content, modified_at)` rows."""
-    system, base = _open(root)
+    system, base = file_system(root)
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with system.open_input_stream(base + path, compression=None) as stream:
             content = stream.read().decode(errors="replace")

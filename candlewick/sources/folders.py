@@ -26,6 +26,12 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def make_new_folder(self) -> None:
+        """Make a folder for output that must not mix with earlier files."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self.make_folder()
+
     def absolute(self) -> str:
         """The path with its scheme, as executors have to name it."""
         return self._system.makeQualified(self._path).toString()
