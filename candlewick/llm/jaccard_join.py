@@ -226,7 +226,9 @@ def _blocks(sets: DataFrame) -> DataFrame:
     """
     leading = F.explode(F.slice("prefix", 1, F.col("slack") + 1)).alias("token")
     postings = sets.select("set_id", "size", leading)
-    tokens = postings.groupBy("token").agg(F.min("set_id").alias("block"), F.count("*").alias("sets"))
+    tokens = postings.groupBy("token").agg(
+        F.min("set_id").alias("block"), F.count("*").alias("sets")
+    )
     shared = postings.join(shuffled(tokens.where("sets > 1")), "token")
     return shared.select("block", "set_id", "size").distinct()
 

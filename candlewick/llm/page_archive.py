@@ -126,9 +126,9 @@ def _transaction(date: Column) -> Column:
         F.concat(F.lit("GET /"), F.regexp_extract(uri, parts, 2), F.lit(" HTTP/1.1")),
         {"Host": F.regexp_extract(uri, parts, 1)},
     )
+    html_type, html_length = F.lit("text/html; charset=utf-8"), F.octet_length("html")
     status = _head(
-        F.lit("HTTP/1.1 200 OK"),
-        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length("html")},
+        F.lit("HTTP/1.1 200 OK"), {"Content-Type": html_type, "Content-Length": html_length}
     )
     response = record(
         F.nvl2(original, F.lit("revisit"), F.lit("response")),

@@ -49,7 +49,8 @@ class QualityModel:
 
         def scores(texts: pa.Array) -> pa.Array:
             model = QualityModel(*shared.value)
-            return pa.array(np.concatenate([model._vote(each, neighbours) for each in _blocks(texts)]))
+            votes = [model._vote(block, neighbours) for block in _blocks(texts)]
+            return pa.array(np.concatenate(votes))
 
         return arrays.per_text(scores, text, "double")
 
@@ -143,8 +144,8 @@ def _term_weights(texts: pa.Array) -> np.ndarray:
     families = (hashes, arrays.scrambled(shape), with_previous(ending), recurrence)
 
     counts = [
-        np.bincount(owner * buckets + (terms % buckets).astype(np.int64), None, len(texts) * buckets)
-        for terms, buckets in zip(families, _BUCKETS, strict=True)
+        np.bincount(owner * size + (terms % size).astype(np.int64), minlength=len(texts) * size)
+        for terms, size in zip(families, _BUCKETS, strict=True)
     ]
     matrix = np.hstack([each.reshape(len(texts), -1) for each in counts])
     shares = matrix / np.maximum(np.diff(words.offsets), 1)[:, None]

@@ -65,7 +65,9 @@ def _ranges(sizes: DataFrame, count: int) -> DataFrame:
         sizes.repartitionByRange(count, "key")
         .withColumn("part", F.spark_partition_id())
         .groupBy("part")
-        .agg(F.min("key").alias("first_key"), F.count("*").alias("rows"), F.sum("size").alias("sum"))
+        .agg(
+            F.min("key").alias("first_key"), F.count("*").alias("rows"), F.sum("size").alias("sum")
+        )
     )
     in_order = Window.orderBy("first_key")
     return totals.select(

@@ -147,9 +147,8 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, key: int) -> tuple[Data
     schema = f"{ordered.drop('text').schema.toDDL()}, tokens binary, count long, place long"
     with shuffles_released(spark):
         encoded = written_out(ordered.mapInArrow(partial(_encode, tokenizer), schema), "zstd")
-    runs = materialize(
-        encoded.groupBy("lap", "run").agg(F.min("place").alias("first"), F.sum("count").alias("sum"))
-    )
+    totals = F.min("place").alias("first"), F.sum("count").alias("sum")
+    runs = materialize(encoded.groupBy("lap", "run").agg(*totals))
     shift = sum_before("sum", Window.orderBy("lap", "run")) - F.col("first")
     shifts = F.broadcast(runs.select("lap", "run", shift.alias("shift")))
     stream = encoded.join(shifts, ["lap", "run"]).select(

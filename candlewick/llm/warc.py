@@ -49,8 +49,9 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
         records.where(usable & F.col("record_id").isNotNull()).select(*RECORD.names[2:-1])
     )
     homes = written_out(_homes(records))
-    crowded = homes.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
-    placed = homes.join(broadcast_if_small(crowded.where("parts > 1")), "capture_id", "left").select(
+    sizes = homes.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
+    crowded = broadcast_if_small(sizes.where("parts > 1"))
+    placed = homes.join(crowded, "capture_id", "left").select(
         "record_id", "capture_id", F.pmod(F.xxhash64("record_id"), "parts").alias("part")
     )
     record = F.struct(*records.columns).alias("record")

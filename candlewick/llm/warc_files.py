@@ -74,7 +74,8 @@ def read_archives(bodies: bool, batches: Batches) -> Batches:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         system, name = file_system(path)
         with system.open_input_stream(name, compression=None) as file:
-            stream = gzip.GzipFile(fileobj=file) if name.endswith(".gz") else io.BufferedReader(file)
+            is_packed = name.endswith(".gz")
+            stream = gzip.GzipFile(fileobj=file) if is_packed else io.BufferedReader(file)
             for position, record in enumerate(_records(stream)):
                 if not bodies and record.get("record_type") not in ("request", "metadata"):
                     record["payload"] = None

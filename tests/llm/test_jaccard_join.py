@@ -60,7 +60,8 @@ def families(seed, sizes):
 def test_hashed_shingles_overlap_as_the_words_do(texts, size):
     hashed = [set(each.tolist()) for each in shingle_sets(pa.array(["x", *texts])[1:], size)]
     plain = [shingles(text, size) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(17, 20), Fraction(1)])
@@ -92,7 +93,8 @@ def test_a_crowd_of_near_copies_takes_one_comparison_each():
 def test_classes_equal_brute_force_with_whole_or_split_blocks(spark, similarity, chunk_shingles):
     texts = families(3, [150, 60, 20, *[5] * 20, *[1] * 40])
     found = similarity_classes(frame(spark, list(enumerate(texts))), similarity, chunk_shingles)
-    assert_rows(found.select("doc.doc_id", "n_shingles", "first.doc_id"), classes(texts, similarity))
+    expected = classes(texts, similarity)
+    assert_rows(found.select("doc.doc_id", "n_shingles", "first.doc_id"), expected)
 
 
 def test_pairs_equal_brute_force_and_the_threshold_itself_links(spark):

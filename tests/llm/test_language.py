@@ -75,7 +75,8 @@ def test_filtering_drops_what_has_no_leading_language_and_fills_in_the_rest(spar
     generator = random.Random(4)
     clean = prose(generator, 30, "bb")
     babel = " ".join(prose(generator, 200, lang) for lang in SYLLABLES)
-    rows = [(1, clean, None), (None, clean, "fr"), (2, babel, "aa"), (3, None, "aa"), (4, "1", "aa")]
+    rows = [(1, clean, None), (None, clean, "fr")]
+    rows += [(2, babel, "aa"), (3, None, "aa"), (4, "1", "aa")]
     docs = with_columns(frame(spark, rows, LABELLED), "found", "row")
     expected = [(1, clean, "bb", "mine", "mine"), (None, clean, "fr", "mine", "mine")]
     assert_rows(in_known_language(docs, model), expected)

@@ -8,7 +8,8 @@ from tests.llm.corpora import frame, with_columns
 
 def scan(spark, texts, notices=NOTICES):
     docs = with_columns(frame(spark, list(enumerate(texts))), "matches", "n_words")
-    return [row[1] for row in sorted(docs.select("doc_id", find_notices("text", notices)).collect())]
+    found = docs.select("doc_id", find_notices("text", notices))
+    return [row[1] for row in sorted(found.collect())]
 
 
 def distance(one, other):
@@ -24,7 +25,8 @@ def brute_force(text, notice):
     """The edit distance of every run of words, then the best runs that do not overlap."""
     words, taken = text.split(), set()
     runs = [(a, b) for a in range(len(words)) for b in range(a + 1, min(a + 8, len(words)) + 1)]
-    for edits, a, b in sorted((distance(" ".join(words[a:b]), notice.phrase), a, b) for a, b in runs):
+    measured = [(distance(" ".join(words[a:b]), notice.phrase), a, b) for a, b in runs]
+    for edits, a, b in sorted(measured):
         if edits == 0 or (edits <= notice.max_edits and taken.isdisjoint(range(a, b))):
             taken.update(range(a, b))
             yield a, notice.label, edits, " ".join(words[a:b])
@@ -47,7 +49,8 @@ def test_misspelt_notices_equal_brute_force(spark):
 
 
 def test_spans_point_into_the_original_text(spark):
-    text = "Été 😀: see the  MIT\n--License, not a permit license. GNU Lesser General Public Licence!"
+    text = "Été 😀: see the  MIT\n--License, not a permit license. "
+    text += "GNU Lesser General Public Licence!"
     (found,) = scan(spark, [text])
     assert found.n_words == 15
     assert [(m.label, m.edits, m.first_word, text[m.start : m.end]) for m in found.matches] == [

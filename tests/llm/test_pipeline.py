@@ -24,7 +24,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (None, prose(generator, 90), None, None, None),
         (60, prose(generator, 30_000), "aa", "src0", 0),
     ]
-    letterless = [(70, None, "aa", "src0", 0), (71, "", None, None, 0), (72, "1 2", "aa", "src0", 3)]
+    letterless = [(70, None, "aa", "src0", 0), (71, "", None, None, 0), (72, "12", "aa", "src0", 3)]
     copies = [clean[1], (80, *clean[2][1:]), (81, f"{clean[3][1]} ka", *clean[3][2:])]
     leaked = [(90, f"{prose(generator, 100)} {question}", "aa", "src0", 0)]
     rows = clean + odd + letterless + copies + leaked

@@ -32,7 +32,8 @@ def model(spark):
 
 def scores(spark, model, texts, partitions=3, **options):
     docs = frame(spark, list(enumerate(texts)), partitions=partitions)
-    return [row[1] for row in sorted(docs.select("doc_id", model.score("text", **options)).collect())]
+    scored = docs.select("doc_id", model.score("text", **options))
+    return [row[1] for row in sorted(scored.collect())]
 
 
 def test_unseen_texts_are_told_apart_whatever_their_partition(spark, model):

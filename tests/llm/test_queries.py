@@ -34,7 +34,8 @@ def test_shards_equal_their_plain_sql_and_hold_the_texts(spark, data_dir):
 
 def test_exact_license_notices_equal_their_plain_sql(spark, data_dir):
     notices = queries.license_notices(spark, data_dir)
-    assert_matches_sql(notices.drop("labels", "score"), data_dir, plain_sql("exact_license_notices"))
+    exact = notices.drop("labels", "score")
+    assert_matches_sql(exact, data_dir, plain_sql("exact_license_notices"))
     assert not notices.where("labels = 'cc-by-nc' AND score = 1").isEmpty()
 
 
