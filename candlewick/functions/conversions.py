@@ -14,7 +14,7 @@ FIRST_EPOCH_SECOND = -62_135_596_800
 LAST_EPOCH_SECOND = 253_402_300_799
 
 # Spark's own cast would also accept text such as "2025" or "12:30".
-ISO_8601 = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?)?$"
+ISO_8601 = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?$"
 
 
 def as_double(value: Column) -> Column:
@@ -42,7 +42,11 @@ def summable(value: Column | str) -> Column:
 
 def instant_from_text(text: Column) -> Column:
     """The instant that ISO-8601 text names, with its fraction of a second."""
-    return F.when(text.rlike(ISO_8601), text.try_cast("timestamp"))
+    # The cast needs seconds before a zone, and a point before their fraction.
+    pointed = F.replace(text, F.lit(","), F.lit("."))
+    spelt_out = F.regexp_replace(pointed, "^.{16}(?=[Z+-])", "$0:00")
+    instant = F.coalesce(text.try_cast("timestamp"), spelt_out.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_8601), instant)
 
 
 def instant_from_seconds(epoch: Column) -> Column:
