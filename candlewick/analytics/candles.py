@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.measures import annualised, percent_change, percent_of
 from candlewick.operators.ranking import ordered_values
-from candlewick.operators.series import over_series, with_previous
+from candlewick.operators.series import over_series, with_previous, with_running_max
 from candlewick.operators.smoothing import Smoothing, numbered, with_exponential_averages
 from candlewick.plans.gold import MOVING_AVERAGE_DAYS
 from candlewick.session import materialize
@@ -123,7 +123,11 @@ def tail_risk(returns: DataFrame) -> DataFrame:
 
 
 def momentum(candles: DataFrame) -> DataFrame:
-    """Exponential moving averages and the relative strength index, over each coin's history."""
+    """Exponential moving averages and the relative strength index, over each coin's history.
+
+    An unchanged close shrinks gains and losses alike, until doubles could no longer hold them. The
+    index stays the same meanwhile, so it is carried on from the last move.
+    """
     close, move = F.col("close_price"), F.col("close_price") - F.col("previous_close")
     emas = {f"ema_{span}": Smoothing(close, 2 / (span + 1)) for span in EMA_SPANS}
     strengths = {
@@ -133,6 +137,9 @@ def momentum(candles: DataFrame) -> DataFrame:
     closes = candles.select("coin_id", TIME, close)
     rows = materialize(numbered(closes, "coin_id", TIME, "close_price", "previous_close"))
     strength = percent_of(F.col("gain"), F.col("gain") + F.col("loss"))
-    return with_exponential_averages(rows, "coin_id", emas | strengths).select(
-        "coin_id", TIME, *emas, strength.alias(f"rsi_{RSI_PERIOD}")
+    at_move = F.when(move != 0, F.struct("row_index", strength.alias("rsi"))).alias("at_move")
+    averaged = with_exponential_averages(rows, "coin_id", emas | strengths)
+    measured = materialize(averaged.select("coin_id", TIME, *emas, at_move))
+    return with_running_max(measured, "coin_id", TIME, F.col("at_move"), "last_move").select(
+        "coin_id", TIME, *emas, F.col("last_move.rsi").alias(f"rsi_{RSI_PERIOD}")
     )

@@ -53,6 +53,15 @@ def test_momentum_follows_the_recurrence_across_many_blocks(spark):
     assert_rows(momentum(candles), expected)
 
 
+def test_the_strength_index_holds_through_15000_flat_candles(spark):
+    rows = [("a", at(seconds=60 * n), close) for n, close in enumerate([1.0, 2.0, *[1.0] * 15_001])]
+    candles = literal_rows(
+        spark, rows, "coin_id string, ohlc_timestamp timestamp, close_price double"
+    )
+    counts = momentum(candles).groupBy("rsi_14").count()
+    assert_rows(counts, [(None, 1), (100.0, 1), (100 * 13 / 14, 15_001)])
+
+
 def test_momentum_covers_every_candle(spark, any_export):
     candles = sql_frame(any_export, "silver_ohlc_history").sort_values("ohlc_timestamp")
     expected = [
