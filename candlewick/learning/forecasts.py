@@ -4,8 +4,10 @@ Features come from windows that end on the day before the one to be forecast. Th
 row per coin and date, so the calendar bounds them.
 """
 
+import json
 import math
-from typing import Any, NamedTuple
+from itertools import product
+from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.conversions import as_double
 from candlewick.learning.linear import LinearModel, fit_linear
 from candlewick.operators.slices import greatest
-from candlewick.session import materialize
+from candlewick.session import in_parallel, materialize
 
 VOLATILITY_TEST_DAYS = 7
 VOLATILITY_MEMORY_DAYS = (3, 7, 30)
@@ -26,25 +28,33 @@ TRENDING_TEST_DAYS = 5
 TRENDING_MEMORY_DAYS = (1, 7, 90)
 # Keeps a fit well defined when features are constant or the examples are few.
 RIDGE = 1e-3
-FEWEST_EXAMPLES = 20
+# The sets of features, and the shares of their correction, that the validation week chooses from.
+VOLATILITY_FORMS = (("gap_3d", "gap_7d", "gap_30d", "coverage"), ("gap_30d",), ("gap_7d",))
+CORRECTION_SHARES = (1.0, 0.75, 0.5, 0.25, 0.1)
+_REPORT = "backtest"
 
 
-class Backtest(NamedTuple):
-    """The forecasts for the test dates, and the model with its test scores."""
+def report_of(forecasts: DataFrame) -> dict[str, Any] | None:
+    """The model behind some forecasts and its test scores, which travel in their schema."""
+    texts = [field.metadata[_REPORT] for field in forecasts.schema if _REPORT in field.metadata]
+    return json.loads(texts[0]) if texts else None
 
-    forecasts: DataFrame
-    report: dict[str, Any]
+
+def _with_report(forecasts: DataFrame, **report: Any) -> DataFrame:
+    return forecasts.withMetadata(forecasts.columns[-1], {_REPORT: json.dumps(report)})
 
 
 def _days(first: int, last: int = 0) -> WindowSpec:
     return Window.partitionBy("coin_id").orderBy("day").rangeBetween(first, last)
 
 
-def forecast_volatility(returns: DataFrame, latest_date: Column) -> Backtest:
+def forecast_volatility(returns: DataFrame, latest_date: Column) -> DataFrame:
     """Forecast each coin's realised volatility as today's, corrected towards its recent levels.
 
     The regression runs on differences of logarithms. So one model fits quiet and wild coins, and
     it forecasts a typical value instead of a mean, which is what keeps the absolute error small.
+    Which features it has, and how much of its correction is applied, is decided on the week before
+    the test week. `report_of` the result has the test error beside that of repeating.
     """
     volatility, level, candles = F.col("volatility"), F.log1p("volatility"), F.col("candles")
     signals = {
@@ -63,34 +73,67 @@ def forecast_volatility(returns: DataFrame, latest_date: Column) -> Backtest:
         .withColumns({**features, "actual_volatility": F.first(volatility).over(_days(1, 1))})
         .where(F.col("actual_volatility").isNotNull())
         .withColumn("ohlc_date", F.date_from_unix_date(F.col("day") + 1))
-        .withColumn("is_test", F.datediff(latest_date, "ohlc_date") < VOLATILITY_TEST_DAYS)
+        .withColumn("age", F.datediff(latest_date, "ohlc_date"))
         .withColumn("label", F.log1p("actual_volatility") - level)
     )
 
     is_finite = F.greatest(*map(F.abs, ["label", *features])) < math.inf
-    training = examples.where(~F.col("is_test") & is_finite)
-    size, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    model = LinearModel(0.0, {"gap_7d": 1.0})
-    if size >= FEWEST_EXAMPLES and varies:
-        model = fit_linear(
-            LinearRegression(solver="normal", regParam=RIDGE), training, list(features)
-        )
-
-    predicted = as_double(F.expm1(level + model.score()))
-    forecasts = examples.where("is_test").select(
+    training = examples.where((F.col("age") >= VOLATILITY_TEST_DAYS) & is_finite)
+    form, share = _validated_choice(training)
+    model, size = _fit_correction(training, form)
+    forecasts = examples.where(F.col("age") < VOLATILITY_TEST_DAYS).select(
         "coin_id",
         "ohlc_date",
         volatility.alias("previous_volatility"),
         "actual_volatility",
-        F.greatest(predicted, F.lit(0.0)).alias("predicted_volatility"),
+        _corrected(model, share).alias("predicted_volatility"),
+    )
+    model_error, repeat_error = forecasts.agg(
+        _error(F.col("predicted_volatility")), _error(F.col("previous_volatility"))
+    ).first()
+    return _with_report(
+        forecasts,
+        training_rows=size,
+        **model._asdict(),
+        correction_share=share,
+        model_error=model_error,
+        repeat_error=repeat_error,
     )
-    model_error, repeat_error = (
-        F.avg(F.abs(F.col(guess) - F.col("actual_volatility")))
-        for guess in ("predicted_volatility", "previous_volatility")
+
+
+def _fit_correction(examples: DataFrame, form: tuple[str, ...]) -> tuple[LinearModel, int]:
+    """The regression and its number of examples. Without two different labels it is a constant."""
+    size, least, most = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if least == most:
+        return LinearModel(least or 0.0, {}), size
+    return fit_linear(LinearRegression(solver="normal", regParam=RIDGE), examples, form), size
+
+
+def _corrected(model: LinearModel, share: float) -> Column:
+    predicted = as_double(F.expm1(F.log1p("volatility") + share * model.score()))
+    return F.greatest(predicted, F.lit(0.0))
+
+
+def _error(guess: Column) -> Column:
+    return F.avg(F.abs(guess - F.col("actual_volatility")))
+
+
+def _validated_choice(training: DataFrame) -> tuple[tuple[str, ...], float]:
+    """The form and share that, fitted on the weeks before, err least in the last training week.
+
+    The first choice wins a tie, and so also where there is nothing to validate on.
+    """
+    is_recent = F.col("age") < 2 * VOLATILITY_TEST_DAYS
+    earlier = training.where(~is_recent)
+    models = in_parallel(
+        training.sparkSession, lambda form: _fit_correction(earlier, form)[0], VOLATILITY_FORMS
     )
-    errors = forecasts.agg(model_error.alias("model_error"), repeat_error.alias("repeat_error"))
-    report = {"training_rows": size, **model._asdict(), **errors.first().asDict()}
-    return Backtest(forecasts, report)
+    # In single precision, the order in which tasks finish cannot decide between equal choices.
+    errors = [
+        _error(_corrected(*choice)).cast("float") for choice in product(models, CORRECTION_SHARES)
+    ]
+    errors = [error or 0.0 for error in training.where(is_recent).agg(*errors).first()]
+    return list(product(VOLATILITY_FORMS, CORRECTION_SHARES))[errors.index(min(errors))]
 
 
 def _trending_examples(snapshot: DataFrame, trending: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -122,8 +165,12 @@ def _trending_examples(snapshot: DataFrame, trending: DataFrame) -> tuple[DataFr
     return examples, list(features)
 
 
-def predict_trending(snapshot: DataFrame, trending: DataFrame) -> Backtest:
-    """The chance that a tracked coin trends tomorrow, from its recent moves and trending record."""
+def predict_trending(snapshot: DataFrame, trending: DataFrame) -> DataFrame:
+    """The chance that a tracked coin trends tomorrow, from its recent moves and trending record.
+
+    Where training has only one outcome, the chance is a constant. `report_of` the result has the
+    area under the ROC curve on the test dates.
+    """
     examples, features = _trending_examples(snapshot, trending)
     age = F.datediff(greatest(trending, "trend_run_date"), "target_date")
     examples = materialize(
@@ -133,7 +180,7 @@ def predict_trending(snapshot: DataFrame, trending: DataFrame) -> Backtest:
     training = examples.where(F.col("age") >= TRENDING_TEST_DAYS)
     hits, misses = _outcome_counts(training)
     model = LinearModel(math.log((hits + 1) / (misses + 1)), {})
-    if hits and misses and hits + misses >= FEWEST_EXAMPLES:
+    if hits and misses:
         model = fit_linear(LogisticRegression(regParam=RIDGE), training, features)
 
     test = examples.where(F.col("age").between(0, TRENDING_TEST_DAYS - 1)).withColumn(
@@ -141,9 +188,11 @@ def predict_trending(snapshot: DataFrame, trending: DataFrame) -> Backtest:
     )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     area = evaluator.evaluate(test) if all(_outcome_counts(test)) else None
-    return Backtest(
+    return _with_report(
         test.select("coin_id", "target_date", "trended", "probability"),
-        {"training_rows": hits + misses, **model._asdict(), "area_under_roc": area},
+        training_rows=hits + misses,
+        **model._asdict(),
+        area_under_roc=area,
     )
 
 

@@ -4,22 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.learning.bad_ticks import score_ticks
 from candlewick.learning.factors import factor_exposures
-from candlewick.learning.forecasts import Backtest, forecast_volatility, predict_trending
+from candlewick.learning.forecasts import forecast_volatility, predict_trending
 from candlewick.learning.regimes import label_regimes
 from candlewick.learning.segments import segment_coins
 from candlewick.operators.slices import greatest
 from candlewick.plans.computed import computed, reusable
 from candlewick.plans.gold import candle_returns
 from candlewick.plans.silver import HOURLY_TIMESERIES, MARKET_SNAPSHOT, OHLC_HISTORY, TRENDING_COINS
-from candlewick.sources.lake import Lake
-from candlewick.sources.run_log import Run
-
-
-def _reported(spark: SparkSession, name: str, backtest: Backtest) -> DataFrame:
-    """Leave the model and its test scores in the run log, and pass the forecasts on."""
-    with Lake.scratch(spark).log.record("models", name, Run()) as summary:
-        summary.update(backtest.report)
-    return backtest.forecasts
 
 
 def coin_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +26,14 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day volatility forecasts for the last week, beside what happened."""
     closes = reusable(spark, data_dir, OHLC_HISTORY, "ohlc_date", "close_price")
-    backtest = forecast_volatility(candle_returns(closes), greatest(closes, "ohlc_date"))
-    return _reported(spark, "volatility_forecast", backtest)
+    return forecast_volatility(candle_returns(closes), greatest(closes, "ohlc_date"))
 
 
 def trending_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked coin's chance of trending on the last five days, beside what happened."""
-    backtest = predict_trending(
+    return predict_trending(
         computed(spark, data_dir, MARKET_SNAPSHOT), reusable(spark, data_dir, TRENDING_COINS)
     )
-    return _reported(spark, "trending_prediction", backtest)
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

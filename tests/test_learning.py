@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from candlewick.learning import queries
 from candlewick.learning.bad_ticks import score_ticks
-from candlewick.learning.forecasts import forecast_volatility, predict_trending
+from candlewick.learning.forecasts import forecast_volatility, predict_trending, report_of
 from candlewick.learning.regimes import label_regimes
 from candlewick.learning.segments import FEATURES, segment_coins
+from candlewick.operators.slices import greatest
 from candlewick.plans.computed import reusable
-from candlewick.plans.silver import MARKET_SNAPSHOT, TRENDING_COINS
-from candlewick.session import literal_rows
-from candlewick.sources.feeds import MARKETS
+from candlewick.plans.gold import candle_returns
+from candlewick.plans.silver import MARKET_SNAPSHOT, OHLC_HISTORY, TRENDING_COINS
+from candlewick.session import literal_rows, materialize
+from candlewick.sources.dataset import Dataset
+from candlewick.sources.feeds import CANDLES, MARKETS
 from tests.builders import at, day, envelope, quote, write_export
 from tests.comparison import assert_rows, change_matrix, sql_frame
 
@@ -98,6 +101,31 @@ def test_volatility_forecasts_cover_the_last_week_and_beat_repeating(spark, data
     rows = forecasts.toPandas()
     model_error = (rows.predicted_volatility - rows.actual_volatility).abs().mean()
     assert model_error < 0.9 * (rows.previous_volatility - rows.actual_volatility).abs().mean()
+    assert report_of(forecasts)["model_error"] == pytest.approx(model_error)
+
+
+def test_forecasts_beat_repeating_when_one_coin_has_a_third_of_the_files(spark, data_dir):
+    is_hot = F.crc32(F.col("source_file_path").cast("binary")) % 3 == 0
+    files = Dataset(spark, data_dir).bronze(CANDLES)
+    skewed = files.withColumn("coin_id", F.when(is_hot, "hot").otherwise(F.col("coin_id")))
+    closes = materialize(OHLC_HISTORY.rows(skewed))
+    report = report_of(forecast_volatility(candle_returns(closes), greatest(closes, "ohlc_date")))
+    assert report["model_error"] < report["repeat_error"]
+
+
+def test_ten_examples_are_enough_for_a_fit(spark):
+    moves = np.random.default_rng(2).normal(size=18).tolist()
+    rows = [("a", day(n), move, 5, 100) for n, move in enumerate(moves)]
+    columns = "coin_id string, date date, move double, volume bigint, cap bigint"
+    days = literal_rows(spark, rows, columns)
+    returns = days.selectExpr("coin_id", "date AS ohlc_date", "move AS daily_return_pct")
+    snapshot = days.where(F.col("date") > day(1)).toDF(
+        "coin_id", "snapshot_date", "price_change_pct_24h", "total_volume_24h_usd", "market_cap_usd"
+    )
+    trending = days.where("day(date) % 3 = 0").selectExpr("coin_id", "date AS trend_run_date")
+    volatility = forecast_volatility(returns, F.lit(day(17)))
+    for rows in (volatility, predict_trending(snapshot, trending)):
+        assert report_of(rows)["training_rows"] == 10 and any(report_of(rows)["weights"].values())
 
 
 def test_a_volatility_forecast_does_not_see_its_own_day(spark):
@@ -108,7 +136,7 @@ def test_a_volatility_forecast_does_not_see_its_own_day(spark):
         returns = literal_rows(
             spark, rows, "coin_id string, ohlc_date date, daily_return_pct double"
         )
-        return forecast_volatility(returns, F.lit(day(40))).forecasts.drop("actual_volatility")
+        return forecast_volatility(returns, F.lit(day(40))).drop("actual_volatility")
 
     assert_rows(forecasts(0.0), forecasts(90.0))
 
@@ -121,18 +149,18 @@ def test_trending_predictions_rank_held_out_days_well_without_seeing_them(spark,
     targets = [(row.coin_id, row.snapshot_date + timedelta(1)) for row in snapshot.collect()]
     expected = [(*key, key in listed) for key in targets if 0 <= (latest - key[1]).days < 5]
 
-    backtest = predict_trending(snapshot, trending)
-    assert_rows(backtest.forecasts.drop("probability"), expected)
-    rows = backtest.forecasts.toPandas()
+    forecasts = predict_trending(snapshot, trending)
+    assert_rows(forecasts.drop("probability"), expected)
+    rows = forecasts.toPandas()
     gaps = np.subtract.outer(
         *[rows.probability[rows.trended == hit].to_numpy() for hit in (True, False)]
     )
-    assert backtest.report["area_under_roc"] == pytest.approx((np.sign(gaps).mean() + 1) / 2)
-    assert backtest.report["area_under_roc"] >= 0.6
+    assert report_of(forecasts)["area_under_roc"] == pytest.approx((np.sign(gaps).mean() + 1) / 2)
+    assert report_of(forecasts)["area_under_roc"] >= 0.6
 
     renamed = F.when(F.col("trend_run_date") < latest, F.col("coin_id")).otherwise(F.md5("coin_id"))
     blind = predict_trending(snapshot, trending.withColumn("coin_id", renamed))
-    assert_rows(blind.forecasts.drop("trended"), backtest.forecasts.drop("trended"))
+    assert_rows(blind.drop("trended"), forecasts.drop("trended"))
 
 
 @pytest.mark.parametrize(
