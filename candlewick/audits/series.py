@@ -70,18 +70,23 @@ def quote_ages(bronze: DataFrame) -> DataFrame:
     """The coins whose quotes were already old when they were fetched.
 
     A quote is filed under its own date, so a stale one leaves the day of the fetch without a row.
+    A file that was loaded again counts once.
     """
     fetched_at = fetch_instant().alias("fetched_at")
     quoted_at = instant_from_text(F.col("quote.last_updated"))
     is_stale = F.col("age") > STALE_AFTER_SECONDS
+    quotes = F.posexplode("payload").alias("place", "quote")
     return (
-        bronze.select(fetched_at, F.explode("payload").alias("quote"))
+        bronze.select("source_file_path", fetched_at, quotes)
         .select(
+            "source_file_path",
+            "place",
             F.col("quote.id").alias("coin_id"),
             "fetched_at",
             (F.unix_seconds("fetched_at") - F.unix_seconds(quoted_at)).alias("age"),
         )
         .dropna()
+        .distinct()
         .groupBy("coin_id")
         .agg(
             F.count("*").alias("quotes"),
