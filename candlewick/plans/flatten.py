@@ -1,7 +1,8 @@
 """Unpack bronze envelopes into typed candidate rows.
 
 Every list element becomes a candidate, however broken it is, so that the quality rules can
-count it. Candidates carry their `ORIGIN`, which is also their order of precedence.
+count it. Candidates carry their `ORIGIN`, which is also their order of precedence. A caller may
+ask for `raw` columns as well, which see the envelope's `element` before any conversion.
 
 The column lists are cached: each takes hundreds of calls into the JVM to build, and every job
 and micro-batch needs them.
@@ -45,11 +46,14 @@ def _quote_field_lists() -> dict[str, Column]:
     return {f"{name}_list": F.col("payload")[name] for name in names}
 
 
+def quote_field(name: str) -> Column:
+    """A field of the market list's element, as it was delivered."""
+    return F.get(f"{name}_list", "position")
+
+
 @cache
 def _quote_columns() -> tuple[Column, ...]:
-    def field(name: str) -> Column:
-        return F.get(f"{name}_list", "position")
-
+    field = quote_field
     quoted_at = instant_from_text(field("last_updated"))
     return (
         field("id").alias("coin_id"),
@@ -72,7 +76,7 @@ def _quote_columns() -> tuple[Column, ...]:
     )
 
 
-def flatten_markets(bronze: DataFrame) -> DataFrame:
+def flatten_markets(bronze: DataFrame, *raw: Column) -> DataFrame:
     """One quote per element of a market list, dated by the quote's own time.
 
     Spark reads every field of a struct that is exploded. So the list is split into one list per
@@ -81,7 +85,7 @@ def flatten_markets(bronze: DataFrame) -> DataFrame:
     """
     lists = _quote_field_lists()
     quotes = _elements(bronze.withColumns(lists), "id_list", "pipeline_run_id", *lists)
-    return quotes.select(*_quote_columns(), "pipeline_run_id", *ORIGIN)
+    return quotes.select(*_quote_columns(), "pipeline_run_id", *ORIGIN, *raw)
 
 
 @cache
@@ -91,10 +95,10 @@ def _candle_columns() -> tuple[Column, ...]:
     return (end.alias("ohlc_timestamp"), utc_date(end).alias("ohlc_date"), *prices)
 
 
-def flatten_candles(bronze: DataFrame) -> DataFrame:
+def flatten_candles(bronze: DataFrame, *raw: Column) -> DataFrame:
     """One candle per `[epoch_ms, open, high, low, close]` element."""
     candles = _elements(bronze, "payload", "coin_id", "pipeline_run_id")
-    return candles.select("coin_id", *_candle_columns(), "pipeline_run_id", *ORIGIN)
+    return candles.select("coin_id", *_candle_columns(), "pipeline_run_id", *ORIGIN, *raw)
 
 
 @cache
@@ -154,16 +158,16 @@ def _entry_columns() -> tuple[Column, ...]:
     )
 
 
-def flatten_sightings(bronze: DataFrame) -> DataFrame:
+def flatten_sightings(bronze: DataFrame, *raw: Column) -> DataFrame:
     """One row per entry of a trending list, with the instant at which the list was fetched."""
     fetched = bronze.withColumn("trended_at", fetch_instant())
     entries = _elements(fetched, "payload.coins", "pipeline_run_id", "trended_at")
-    return entries.select("trended_at", *_entry_columns(), "pipeline_run_id", *ORIGIN)
+    return entries.select("trended_at", *_entry_columns(), "pipeline_run_id", *ORIGIN, *raw)
 
 
-def flatten_trending(bronze: DataFrame) -> DataFrame:
+def flatten_trending(bronze: DataFrame, *raw: Column) -> DataFrame:
     """One row per entry of a trending list. Its place is its score plus one, not its index."""
-    return flatten_sightings(bronze).drop("trended_at")
+    return flatten_sightings(bronze, *raw).drop("trended_at")
 
 
 @cache
@@ -182,7 +186,7 @@ def _total_columns() -> tuple[Column, ...]:
     )
 
 
-def flatten_global(bronze: DataFrame) -> DataFrame:
+def flatten_global(bronze: DataFrame, *raw: Column) -> DataFrame:
     """One market-wide reading per envelope. Currency objects may be structs or maps."""
     readings = bronze.withColumn("position", F.lit(0))
-    return readings.select(*_total_columns(), "pipeline_run_id", *ORIGIN)
+    return readings.select(*_total_columns(), "pipeline_run_id", *ORIGIN, *raw)

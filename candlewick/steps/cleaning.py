@@ -1,11 +1,11 @@
 """The steps from bronze envelopes to clean rows: unpacking, converting, checking, choosing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators.merge import stack
 from candlewick.operators.quality import passes
-from candlewick.plans.flatten import CANDLE_PRICES, ORIGIN, flatten_chart_points
+from candlewick.plans.flatten import CANDLE_PRICES, ORIGIN, flatten_chart_points, quote_field
 from candlewick.plans.silver import (
     GLOBAL_STATS,
     HOURLY_TIMESERIES,
@@ -18,9 +18,21 @@ from candlewick.plans.silver import (
 from candlewick.sources.dataset import Dataset
 
 
-def _candidates(spark: SparkSession, data_dir: str, table: SilverTable, *columns: str) -> DataFrame:
-    rows = table.flatten(Dataset(spark, data_dir).bronze(table.feed))
-    return rows.select(*ORIGIN, *columns) if columns else rows
+def _candidates(spark: SparkSession, data_dir: str, table: SilverTable) -> DataFrame:
+    return table.flatten(Dataset(spark, data_dir).bronze(table.feed))
+
+
+def _converted(
+    spark: SparkSession, data_dir: str, table: SilverTable, raw: dict[str, Column], *results: str
+) -> DataFrame:
+    """Each candidate's origin, some values as they were delivered, and what became of them."""
+    named = {f"raw_{name}": value.alias(f"raw_{name}") for name, value in raw.items()}
+    rows = table.flatten(Dataset(spark, data_dir).bronze(table.feed), *named.values())
+    return rows.select(*ORIGIN, *named, *results)
+
+
+def _quote_fields(*names: str) -> dict[str, Column]:
+    return {name: quote_field(name) for name in names}
 
 
 def _kept(spark: SparkSession, data_dir: str, table: SilverTable) -> DataFrame:
@@ -59,48 +71,60 @@ def unpacked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote's symbol in upper case."""
-    return _candidates(spark, data_dir, MARKET_SNAPSHOT, "coin_id", "symbol")
+    raw = _quote_fields("symbol")
+    return _converted(spark, data_dir, MARKET_SNAPSHOT, raw, "coin_id", "symbol")
 
 
 def quote_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each quote's time texts were read as; null where they name no instant."""
     times = ("snapshot_timestamp", "snapshot_date", "ath_date")
-    return _candidates(spark, data_dir, MARKET_SNAPSHOT, *times)
+    raw = _quote_fields("last_updated", "ath_date")
+    return _converted(spark, data_dir, MARKET_SNAPSHOT, raw, *times)
 
 
 def candle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each candle's epoch in milliseconds was read as."""
-    return _candidates(spark, data_dir, OHLC_HISTORY, "ohlc_timestamp", "ohlc_date")
+    raw = {"epoch_ms": F.get("element", 0)}
+    return _converted(spark, data_dir, OHLC_HISTORY, raw, "ohlc_timestamp", "ohlc_date")
 
 
 def totals_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each market-wide reading's epoch in seconds was read as."""
-    return _candidates(spark, data_dir, GLOBAL_STATS, "stats_timestamp", "stats_date")
+    raw = {"updated_at": F.col("payload.data.updated_at")}
+    return _converted(spark, data_dir, GLOBAL_STATS, raw, "stats_timestamp", "stats_date")
 
 
 def quote_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote's cap and rank as whole numbers; null where they do not fit."""
-    return _candidates(spark, data_dir, MARKET_SNAPSHOT, "market_cap_usd", "market_cap_rank")
+    raw = _quote_fields("market_cap", "market_cap_rank")
+    return _converted(spark, data_dir, MARKET_SNAPSHOT, raw, "market_cap_usd", "market_cap_rank")
 
 
 def quote_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote's volume, which is 0 where none can be read."""
-    return _candidates(spark, data_dir, MARKET_SNAPSHOT, "total_volume_24h_usd")
+    raw = _quote_fields("total_volume")
+    return _converted(spark, data_dir, MARKET_SNAPSHOT, raw, "total_volume_24h_usd")
 
 
 def candle_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four prices taken from each candle's list; null where the list is too short."""
-    return _candidates(spark, data_dir, OHLC_HISTORY, *CANDLE_PRICES)
+    raw = {name: F.get("element", place) for place, name in enumerate(CANDLE_PRICES, 1)}
+    raw["length"] = F.array_size("element")
+    return _converted(spark, data_dir, OHLC_HISTORY, raw, *CANDLE_PRICES)
 
 
 def trending_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dollar price and change that lie deep inside each trending entry."""
-    return _candidates(spark, data_dir, TRENDING_COINS, "coin_price", "price_change_24h_percent")
+    data = F.col("element.item.data")
+    raw = {"price": data["price"], "change": data["price_change_percentage_24h"]["usd"]}
+    results = ("coin_price", "price_change_24h_percent")
+    return _converted(spark, data_dir, TRENDING_COINS, raw, *results)
 
 
 def trending_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trending entry's place, which comes from its score and not from its list position."""
-    return _candidates(spark, data_dir, TRENDING_COINS, "coin_id", "trend_position")
+    raw = {"score": F.col("element.item.score")}
+    return _converted(spark, data_dir, TRENDING_COINS, raw, "coin_id", "trend_position")
 
 
 def valid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

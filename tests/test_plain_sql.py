@@ -4,12 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from candlewick.catalog import QUERIES
 from tests.comparison import assert_rows
 from tests.statements import WITH_SQL, assert_query_matches_its_sql
 
-WHOLE_JOBS = [name for name in WITH_SQL if ".steps." not in QUERIES[name].__module__]
-CASES = [("regular", name) for name in WITH_SQL] + [("odd", name) for name in WHOLE_JOBS]
+CASES = [(export, name) for export in ("regular", "odd") for name in WITH_SQL]
 
 
 @pytest.fixture(scope="module")
