@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.analytics.market import DATE, trading_days
 from candlewick.operators.components import smallest_connected
-from candlewick.operators.lookups import broadcast_if_small, per_date, shuffled
+from candlewick.operators.lookups import broadcast_if_small, shuffled
 from candlewick.plans.derived import DerivedTable
 from candlewick.plans.silver import MARKET_SNAPSHOT
 from candlewick.session import materialize
@@ -18,7 +18,7 @@ def spells(snapshot: DataFrame) -> DataFrame:
         Window.partitionBy("coin_id").orderBy(DATE)
     )
     return (
-        snapshot.join(per_date(trading_days(snapshot)), DATE)
+        snapshot.join(broadcast_if_small(trading_days(snapshot)), DATE)
         .withColumn("spell", days_missed)
         .groupBy("coin_id", "spell")
         .agg(

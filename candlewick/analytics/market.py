@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.conversions import summable, utc_date
 from candlewick.functions.measures import percent_of
-from candlewick.operators.lookups import per_date
+from candlewick.operators.lookups import broadcast_if_small
 from candlewick.operators.merge import stack
 from candlewick.operators.ranking import (
     daily_totals,
@@ -57,8 +57,9 @@ def universe_coverage(universe: DataFrame, candles: DataFrame, readings: DataFra
             readings.select("coin_id", "hour_timestamp", utc_date("hour_timestamp").alias(DATE)),
         ]
     )
+    ranked = broadcast_if_small(universe.select(*key, "universe_rank", "market_cap_usd"))
     counts = (
-        instants.join(per_date(universe.select(*key)), key, "left_semi")
+        instants.join(ranked, key, "left_semi")
         .distinct()
         .groupBy(*key)
         .agg(
@@ -66,7 +67,6 @@ def universe_coverage(universe: DataFrame, candles: DataFrame, readings: DataFra
             F.count("hour_timestamp").alias("hourly_points"),
         )
     )
-    ranked = universe.select(*key, "universe_rank", "market_cap_usd")
     return ranked.join(counts, key, "left").fillna(0, ["candles", "hourly_points"])
 
 
@@ -76,7 +76,7 @@ def universe_moves(snapshot: DataFrame, n: int = TOP_N_COINS) -> DataFrame:
     An entry is the moment to fetch a coin's history; after an exit its per-coin feeds go quiet.
     """
     days = trading_days(snapshot)
-    universe = largest_coins(snapshot, n).join(per_date(days), DATE)
+    universe = largest_coins(snapshot, n).join(days, DATE)
     now = universe.where(F.col("day_number") > 1).select(DATE, "coin_id", "universe_rank")
     before = universe.where(F.col("next_date").isNotNull()).select(
         F.col("next_date").alias(DATE), "coin_id", F.col("universe_rank").alias("previous_rank")
@@ -104,7 +104,7 @@ def breadth(snapshot: DataFrame, market: DataFrame) -> DataFrame:
     )
     balance = F.sum(F.col("gainers") - F.col("losers")).over(Window.orderBy(DATE))
     sentiment = market.select(F.col("stats_date").alias(DATE), "market_sentiment")
-    return days.withColumn("advance_decline_line", balance).join(per_date(sentiment), DATE, "left")
+    return days.withColumn("advance_decline_line", balance).join(sentiment, DATE, "left")
 
 
 def concentration(snapshot: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def concentration(snapshot: DataFrame) -> DataFrame:
         )
     )
     largest = largest_coins(snapshot, 1).select(DATE, F.col("coin_id").alias("largest_coin_id"))
-    return days.join(per_date(largest), DATE).select(
+    return days.join(largest, DATE).select(
         DATE,
         "coins",
         "tracked_cap_usd",
@@ -148,7 +148,7 @@ def chained_index(snapshot: DataFrame, n: int = TOP_N_COINS) -> DataFrame:
     days = trading_days(snapshot)
     holdings = (
         largest_coins(snapshot, n)
-        .join(per_date(days), DATE)
+        .join(days, DATE)
         .select(
             F.col("next_date").alias(DATE),
             "coin_id",
@@ -158,7 +158,7 @@ def chained_index(snapshot: DataFrame, n: int = TOP_N_COINS) -> DataFrame:
     )
     growth = F.col("current_price_usd") / F.col("bought_at")
     steps = (
-        snapshot.join(per_date(holdings), [DATE, "coin_id"], "left")
+        snapshot.join(broadcast_if_small(holdings), [DATE, "coin_id"], "left")
         .groupBy(DATE)
         .agg(
             F.count("weight").alias("members"),
@@ -184,12 +184,12 @@ def capped_weights(snapshot: DataFrame, capped_coins: int = CAPPED_COINS) -> Dat
     uncapped = (F.col("total") - through + cap).cast("double")
     days = (
         largest_coins(snapshot, capped_coins)
-        .join(per_date(daily_totals(snapshot, DATE, "market_cap_usd")), DATE)
+        .join(daily_totals(snapshot, DATE, "market_cap_usd"), DATE)
         .withColumn("scale", (100 - (F.col("universe_rank") - 1) * limit) / uncapped)
         .groupBy(DATE, limit.alias("limit"), F.col("total").cast("double").alias("total"))
         .agg(F.max("scale").alias("scale"))
     )
-    return snapshot.join(per_date(days), DATE).select(
+    return snapshot.join(broadcast_if_small(days), DATE).select(
         DATE,
         "coin_id",
         (cap * (100 / F.col("total"))).alias("raw_weight_pct"),

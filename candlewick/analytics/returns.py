@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewick.analytics.market import DATE, largest_coins
 from candlewick.functions.measures import percent_change
-from candlewick.operators.lookups import per_date
+from candlewick.operators.lookups import broadcast_if_small
 from candlewick.operators.ranking import with_rank
 from candlewick.operators.similarity import cosine_pairs
 from candlewick.operators.slices import at_latest, greatest
@@ -72,7 +72,7 @@ def leader_correlations(snapshot: DataFrame, n: int = TOP_N_COINS) -> DataFrame:
     """
     changes = snapshot.select("coin_id", DATE, CHANGE).dropna()
     leaders = largest_coins(at_latest(snapshot, DATE), n).select("coin_id")
-    leader_changes = changes.join(per_date(leaders), "coin_id").toDF("leader_id", DATE, "leader")
+    leader_changes = changes.join(F.broadcast(leaders), "coin_id").toDF("leader_id", DATE, "leader")
     # Ordering each pair by id gives two leaders the very same value in both directions.
     in_order = F.col("coin_id") < F.col("leader_id")
     x = F.when(in_order, F.col(CHANGE)).otherwise(F.col("leader"))
@@ -80,7 +80,7 @@ def leader_correlations(snapshot: DataFrame, n: int = TOP_N_COINS) -> DataFrame:
     return (
         spread(changes, "coin_id")
         .sortWithinPartitions("coin_id", DATE)
-        .join(per_date(leader_changes), DATE)
+        .join(broadcast_if_small(leader_changes), DATE)
         .where(F.col("coin_id") != F.col("leader_id"))
         .groupBy("coin_id", "leader_id")
         .agg(F.count("*").alias("shared_days"), _correlation(x, y).alias("correlation"))
@@ -94,7 +94,7 @@ def betas(snapshot: DataFrame, stats: DataFrame) -> DataFrame:
     market = stats.select(F.col("stats_date").alias(DATE), x)
     slope = F.when(_varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
     return (
-        snapshot.join(per_date(market), DATE)
+        snapshot.join(broadcast_if_small(market), DATE)
         .where(x.isNotNull() & y.isNotNull())
         .groupBy("coin_id")
         .agg(

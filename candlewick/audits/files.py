@@ -13,7 +13,6 @@ from candlewick.functions.conversions import (
 from candlewick.functions.documents import missing_keys, parse_documents
 from candlewick.functions.nested import convert
 from candlewick.operators.merge import first_per_key
-from candlewick.operators.quality import QualityError
 from candlewick.plans.bronze import classify_files, readable_files
 from candlewick.plans.landing import is_usable
 from candlewick.sources import feeds
@@ -128,19 +127,6 @@ def validate_arrivals(files: DataFrame) -> DataFrame:
     )
 
 
-def raise_on_failures(report: DataFrame, subject: str) -> None:
-    """Use either report above as a gate: one error names every feed or table that failed."""
-    missing = F.array_distinct(F.flatten(F.collect_set(F.split("missing_cols", ","))))
-    failures = (
-        report.where(F.col("status") == "FAIL")
-        .groupBy(subject)
-        .agg(F.array_join(F.sort_array(missing), ", "))
-    )
-    complaints = [f"{name} lacks {columns}" for name, columns in sorted(failures.collect())]
-    if complaints:
-        raise QualityError("; ".join(complaints))
-
-
 def totals_by_currency(files: DataFrame) -> DataFrame:
     """Each day's first market-wide totals as one row per currency, whichever currencies occur."""
 

@@ -1,15 +1,14 @@
-"""JSON documents held as text columns."""
+"""JSON documents, held as text or parsed into variants."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, NullType, NumericType, StructType, VariantType
 
-from candlewick.functions.nested import convert, fields_of, struct_of
+from candlewick.functions.nested import convert, fields_of, struct_of, unescaped
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MISFIT = "_misfit_document"
 
 
 def first_symbol(text: Column) -> Column:
@@ -34,42 +33,75 @@ def missing_keys(keys: Column, required: Column) -> Column:
     return F.array_join(F.sort_array(F.array_except(required, keys)), ",")
 
 
-def _typed(text: str, schema: StructType) -> Column:
-    flagged = struct_of({**fields_of(schema), _MISFIT: StringType()})
-    return F.from_json(text, flagged, {**STRICT_JSON, "columnNameOfCorruptRecord": _MISFIT})
-
-
-def fits_schema(text: str, schema: StructType) -> Column:
-    """Whether every value of a document that `schema` has a field for is of that field's type."""
-    return _typed(text, schema)[_MISFIT].isNull()
-
-
-def _with_untyped_leaves(kind: DataType) -> DataType:
-    if isinstance(kind, StructType):
-        return struct_of({name: _with_untyped_leaves(k) for name, k in fields_of(kind).items()})
+def _containers(kind: DataType) -> Iterator[tuple[str, DataType]]:
+    """The name and type of every field, at any depth, that is an object or a list."""
     if isinstance(kind, ArrayType):
-        return ArrayType(_with_untyped_leaves(kind.elementType))
-    return VariantType()
+        yield from _containers(kind.elementType)
+    for name, inner in fields_of(kind).items() if isinstance(kind, StructType) else ():
+        if isinstance(inner, (StructType, ArrayType)):
+            yield name, inner
+            yield from _containers(inner)
 
 
-def parse_documents(
-    rows: DataFrame, text: str, schema: StructType, keep: Sequence[str] = ()
+def _opening(kind: DataType) -> str:
+    """A pattern for how Spark's description of such a value, or of null, begins."""
+    if isinstance(kind, ArrayType):
+        return f"(VOID|ARRAY<{_opening(kind.elementType)})"
+    return "(VOID|OBJECT<)" if isinstance(kind, StructType) else ""
+
+
+def has_nesting_of(document: Column | str, schema: StructType) -> Column:
+    """Whether a variant has objects and lists, or nothing, wherever `schema` has them."""
+    departures = [f"{name}: (?!{_opening(kind)})" for name, kind in _containers(schema)]
+    return ~F.schema_of_variant(document).rlike(f"[< ]({'|'.join(departures) or '(?!)'})")
+
+
+def _shape(target: DataType, declared: DataType | None, found: list[DataType]) -> DataType:
+    """`target` with a variant for each declared value whose kind has to be checked one by one."""
+    found = [kind for kind in found if not isinstance(kind, NullType)]
+    if declared is None or not found:
+        return target
+    if isinstance(target, ArrayType):
+        inner = [k.elementType if isinstance(k, ArrayType) else VariantType() for k in found]
+        return ArrayType(_shape(target.elementType, declared.elementType, inner))
+    if isinstance(target, StructType):
+
+        def field(name: str, kind: DataType) -> DataType:
+            inner = [
+                fields_of(k).get(name, NullType()) if isinstance(k, StructType) else VariantType()
+                for k in found
+            ]
+            return _shape(kind, fields_of(declared).get(name), inner)
+
+        return struct_of({name: field(name, kind) for name, kind in fields_of(target).items()})
+    family = NumericType if isinstance(target, NumericType) else type(target)
+    return target if all(isinstance(kind, family) for kind in found) else VariantType()
+
+
+def typed_documents(
+    rows: DataFrame,
+    document: Column,
+    schema: StructType,
+    keep: Sequence[str] = (),
+    declared: StructType | None = None,
+    found: Sequence[DataType] = (VariantType(),),
 ) -> DataFrame:
-    """The `keep` columns followed by the fields of the JSON objects in column `text`.
+    """The `keep` columns followed by the fields of the variant `document`.
 
-    A value that does not fit its field reads as null and spoils nothing around it. Spark's
-    typed parser gives up on a whole list at such a value, so the few documents in which it
-    meets one are parsed again value by value.
+    In a `declared` field, by default any, a value of another kind reads as null and spoils nothing
+    around it. A plain cast would turn numbers into text and back, so such fields are checked value
+    by value, unless the types `found` in these very documents show that all values fit.
     """
     if not schema.fields:
         return rows.select(*keep)
-    fits = F.col("_typed")[_MISFIT].isNull()
-    shape = _with_untyped_leaves(schema)
-    document = F.when(fits, F.col("_typed").dropFields(_MISFIT)).otherwise(
-        convert(F.col("_untyped"), shape, schema)
-    )
-    return (
-        rows.withColumn("_typed", _typed(text, schema))
-        .withColumn("_untyped", F.when(~fits, F.try_parse_json(text).try_cast(shape)))
-        .select(*keep, F.inline(F.array(document)))
-    )
+    shape = _shape(schema, declared or schema, list(found))
+    # The first cast goes by JSON keys, and the second renames by position.
+    shaped = rows.withColumn("_shaped", document.try_cast(unescaped(shape)).cast(shape))
+    return shaped.select(*keep, F.inline(F.array(convert(F.col("_shaped"), shape, schema))))
+
+
+def parse_documents(
+    rows: DataFrame, text: str, schema: StructType, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like `typed_documents`, for the JSON objects in the column `text`."""
+    return typed_documents(rows, F.try_parse_json(text), schema, keep)

@@ -1,10 +1,11 @@
 """Nested types that change over time, and expressions that bring old values to the new type."""
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DoubleType,
     IntegralType,
@@ -33,6 +34,23 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def escaped(key: str) -> str:
+    """The field name for a JSON key that Spark, which ignores case, would take for another."""
+    return f"{key}~{zlib.crc32(key.encode()):08x}"
+
+
+def unescaped(kind: DataType) -> DataType:
+    """`kind` with every field named by its JSON key again."""
+
+    def key_of(name: str) -> str:
+        key = name.rpartition("~")[0]
+        return key if escaped(key) == name else name
+
+    if isinstance(kind, StructType):
+        return struct_of({key_of(name): unescaped(k) for name, k in fields_of(kind).items()})
+    return ArrayType(unescaped(kind.elementType)) if isinstance(kind, ArrayType) else kind
+
+
 def _both(kind: type, first: DataType, second: DataType) -> bool:
     return isinstance(first, kind) and isinstance(second, kind)
 
@@ -72,20 +90,23 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
         return F.transform(value, lambda x: convert(x, source.elementType, target.elementType))
     if isinstance(source, (StructType, ArrayType)) and isinstance(target, StringType):
         return F.to_json(value)
-    if isinstance(source, VariantType) and not isinstance(target, StringType):
-        kinds = "^BOOLEAN" if isinstance(target, BooleanType) else "^(BIGINT|DECIMAL|DOUBLE)"
+    if isinstance(source, VariantType):
+        is_number = isinstance(target, NumericType)
+        kinds = "^(BIGINT|DECIMAL|DOUBLE)" if is_number else f"^{target.simpleString().upper()}"
         value = F.when(F.schema_of_variant(value).rlike(kinds), value)
     return value.try_cast(target.simpleString())
 
 
 def _fields(field_named, source: StructType, target: StructType) -> list[Column]:
     present = fields_of(source)
-    return [
-        convert(field_named(name), present[name], kind).alias(name)
-        if name in present
-        else F.lit(None).cast(kind).alias(name)
-        for name, kind in fields_of(target).items()
-    ]
+
+    def converted(name: str, kind: DataType) -> Column:
+        for stored in (name, escaped(name)):
+            if stored in present:
+                return convert(field_named(stored), present[stored], kind)
+        return F.lit(None).cast(kind)
+
+    return [converted(name, kind).alias(name) for name, kind in fields_of(target).items()]
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

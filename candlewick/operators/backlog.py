@@ -1,4 +1,4 @@
-"""Narrow a history's input down to what its unpublished rows depend on.
+"""Find the days of a history that have unpublished rows, and the days that those depend on.
 
 A history has one row per input row, and neither side ever loses one. So a group of rows is
 complete exactly if both sides count the same, which is found without shuffling any keys.
@@ -9,42 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.lookups import broadcast_if_small, per_date
-from candlewick.operators.slices import Span, spanned
+from candlewick.operators.slices import Days
+from candlewick.session import materialize
 
 
-def _unpublished_counts(rows: DataFrame, published: DataFrame, group: Sequence[str]) -> DataFrame:
+def _with_openness(rows: DataFrame, published: DataFrame, group: Sequence[str]) -> DataFrame:
     signed = rows.select(*group, F.lit(1).alias("sign")).union(published.select(*group, F.lit(-1)))
-    return signed.groupBy(*group).agg(F.sum("sign").alias("unpublished"))
+    return signed.groupBy(*group).agg((F.sum("sign") != 0).alias("is_open"))
 
 
-def open_dates(rows: DataFrame, published: DataFrame, date: str) -> Span:
+def open_dates(rows: DataFrame, published: DataFrame, date: str) -> Days:
     """The dates that have unpublished rows."""
-    counts = _unpublished_counts(rows, published, [date])
-    return spanned(counts.where(F.col("unpublished") != 0).select(date), date)
+    return Days.of(_with_openness(rows, published, [date]).where("is_open"), None, date)
 
 
-def on_dates(rows: DataFrame, date: str, dates: Span) -> DataFrame:
-    """All rows of the `open_dates`."""
-    in_span = rows.where(F.col(date).between(dates.first, dates.last))
-    return in_span.join(per_date(dates.rows.toDF(date)), date, "left_semi")
-
-
-def open_stretches(
+def open_days_and_frames(
     rows: DataFrame, published: DataFrame, key: str, date: str, days_back: int
-) -> DataFrame:
-    """Of each series with unpublished rows, everything from `days_back` before the first of them.
+) -> tuple[Days, Days]:
+    """Each series' days with unpublished rows, and those together with the `days_back` before.
 
-    The stretch reaches back at least to the preceding row, however old that is.
+    The second also has the day of the preceding row, however old that is.
     """
-    first_open = F.min(F.when(F.col("unpublished") != 0, F.col(date))).over(Window.partitionBy(key))
-    day_before = F.max(F.when(F.col(date) < F.col("first_open"), F.col(date)))
-    starts = (
-        _unpublished_counts(rows, published, [key, date])
-        .withColumn("first_open", first_open)
-        .where(F.col("first_open").isNotNull())
-        .groupBy(key)
-        .agg(F.least(F.date_sub(F.min("first_open"), days_back), day_before).alias("_start"))
+    by_day = Window.partitionBy(key).orderBy(F.unix_date(date))
+    in_frame = F.max("is_open").over(by_day.rangeBetween(0, days_back))
+    needed = materialize(
+        _with_openness(rows, published, [key, date])
+        .withColumn("is_needed", in_frame | F.lead("is_open").over(by_day))
+        .where("is_needed")
     )
-    started = rows.join(broadcast_if_small(starts), key).where(F.col(date) >= F.col("_start"))
-    return started.drop("_start")
+    return Days.of(needed.where("is_open"), key, date), Days.of(needed, key, date)

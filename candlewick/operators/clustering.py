@@ -1,76 +1,126 @@
-"""Arrange rows so that Parquet statistics let filters skip most files."""
+"""Arrange rows in files so that a filter on a subject, or one on time, can skip most of them.
 
+This is sort-tile-recursive packing (Leutenegger, Lopez and Edgington, 1997). For n files, time is
+cut at its quantiles into about sqrt(n) slabs, and each slab at the quantiles of its own subjects.
+Either filter then opens about sqrt(n) files, however skewed or correlated the two columns are.
+"""
+
+import json
 import math
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.conversions import epoch_hour
 from candlewick.functions.nested import quoted
-
-MAX_SPLIT_LEVELS = 12
-SAMPLES_PER_TILE = 32
+from candlewick.operators.ranges import with_range_number
 
 _EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp")
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
-def sorted_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give each partition its own sorted range of those `columns` that the rows have."""
-    columns = [name for name in columns if name in rows.columns]
-    if not columns:
-        return rows
-    return rows.repartitionByRange(*columns, _tie_breaker(rows)).sortWithinPartitions(*columns)
+@dataclass(frozen=True)
+class Layout:
+    """How a table lies on disk: clustered by `subject` and `time`, which is never null.
 
+    With a `time`, each calendar `period` ("day", "week", "month" or "year") has folders of its own.
+    A file has about `file_rows` rows. Files are smaller, down to `smallest_file_rows`, where a
+    write would otherwise have fewer than `files_per_write`, by default one for each core.
+    """
 
-def z_ordered(rows: DataFrame, columns: Sequence[str], files: int, row_count: int) -> DataFrame:
-    """Cut `rows` into `files` partitions that are each narrow in all of `columns` at once.
+    subject: str | None = None
+    time: str | None = None
+    period: str | None = "month"
+    file_rows: int = 2_000_000
+    smallest_file_rows: int = 10_000
+    files_per_write: int | None = None
 
-    The columns take turns to halve the data, and the path through those halvings is the sort
-    key. Every cut is the median of its own half in a sample of fixed size, so frequent values
-    and correlated columns still give even tiles. Equal rows are told apart by their place in
-    the scan, so `rows` have to come straight from files.
-    """
-    columns = [name for name in columns if name in rows.columns]
-    if not columns:
-        return rows.repartition(files)
-    levels = min(math.ceil(math.log2(files)) + 2 * len(columns), MAX_SPLIT_LEVELS)
-    kinds = dict(rows.dtypes)
-    axes = [_comparable(name, kinds[name]) for name in columns]
-    fraction = min(1.0, SAMPLES_PER_TILE * 2**levels / max(row_count, 1))
-    tiles = [rows.select(*axes).sample(fraction, seed=0).dropna().collect()]
-
-    tiled = rows.withColumn("_tile", F.lit(0))
-    for level in range(levels if tiles[0] else 0):
-        axis = level % len(axes)
-        cuts, tiles = _halve(tiles, axis)
-        upper = F.when(axes[axis] >= F.lit(cuts)[F.col("_tile")], 1).otherwise(0)
-        tiled = tiled.withColumn("_tile", F.col("_tile") * 2 + upper)
-    order = ["_tile", *columns]
-    ranged = tiled.repartitionByRange(files, *order, F.monotonically_increasing_id())
-    return ranged.sortWithinPartitions(*order).drop("_tile")
-
-
-def _tie_breaker(rows: DataFrame) -> Column:
-    """A hash of the row, which lets a very frequent value span several ranges.
+    def instant(self) -> Column:
+        return (F.col(self.time) if self.time else F.lit(0)).cast("timestamp")
 
-    Doubles are left out: a sum that is recomputed after a lost executor may differ in its last
-    digit, and the row must not move to another range for that.
-    """
-    exact = [quoted(name) for name, kind in rows.dtypes if kind in _EXACT_TYPES]
-    return F.xxhash64(F.struct(*exact))
+    def period_start(self) -> Column:
+        """The first day of each row's period, in days since 1970; 0 without periods."""
+        if not (self.time and self.period):
+            return F.lit(0)
+        return F.unix_date(F.date_trunc(self.period, self.instant()).cast("date"))
 
 
-def _comparable(name: str, kind: str) -> Column:
-    """The column in a form that Python and Spark order alike."""
-    return {"timestamp": F.unix_micros, "date": F.unix_date}.get(kind, F.col)(name).alias(name)
+def clustered(rows: DataFrame, layout: Layout, guide: DataFrame) -> DataFrame:
+    """Deal `rows` into one partition per file, in a single shuffle and without sampling them.
 
+    The cuts come from `guide`: rows that are cheap to read and have about the same subjects and
+    times, such as a job's stored input. A poor guide gives uneven files, but loses no row.
+    """
+    slabs = _slabs(guide, layout)
+    if not slabs:
+        return rows
+    starts = _constant([slab.first_hour for slab in slabs], "array<bigint>")
+    subject = F.col(layout.subject) if layout.subject else F.lit(0)
+
+    def with_slab(some: DataFrame) -> DataFrame:
+        return with_range_number(some, "_slab", epoch_hour(layout.instant()), starts, len(slabs))
+
+    files = [math.ceil(slab.rows / slab.file_rows) for slab in slabs]
+    if sum(files) == len(slabs):
+        return with_slab(rows).repartitionById(len(slabs), "_slab").drop("_slab")
+    cuts = _cuts(with_slab(guide), subject, _constant(files, "array<int>"))
+    key = F.struct("_slab", subject.alias("subject"), _fraction(rows).alias("fraction"))
+    filed = with_range_number(with_slab(rows), "_file", key, cuts, sum(files))
+    return filed.repartitionById(sum(files), "_file").drop("_slab", "_file")
+
+
+def _constant(values: list, kind: str) -> Column:
+    """An array literal in one call, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
+def _slabs(guide: DataFrame, layout: Layout) -> list[Row]:
+    """Runs of whole hours within one period, in order: `first_hour`, `rows` and `file_rows`."""
+    hours = guide.groupBy(
+        layout.period_start().alias("period"), epoch_hour(layout.instant()).alias("hour")
+    ).count()
+    wanted = layout.files_per_write or guide.sparkSession.sparkContext.defaultParallelism
+    shared_out = F.greatest(F.ceil(F.col("total") / wanted), F.lit(layout.smallest_file_rows))
+    file_rows = F.least(shared_out, F.lit(layout.file_rows))
+    slab_rows = F.sqrt(file_rows.cast("double") * F.col("total")) if layout.subject else file_rows
+
+    period = Window.partitionBy("period")
+    in_period = F.sum("count").over(period)
+    earlier = F.zeroifnull(F.sum("count").over(period.orderBy("hour").rowsBetween(*_EARLIER)))
+    slabs = (
+        hours.withColumn("total", F.sum("count").over(Window.partitionBy()))
+        .withColumn("slab", F.floor(earlier / in_period * F.round(in_period / slab_rows)))
+        .groupBy("period", "slab", file_rows.alias("file_rows"))
+        .agg(F.min("hour").alias("first_hour"), F.sum("count").alias("rows"))
+    )
+    return sorted(slabs.collect(), key=lambda slab: slab.first_hour)
+
+
+def _cuts(guide: DataFrame, subject: Column, files: Column) -> Column:
+    """The sorted keys at which files start. A cut may fall a `fraction` into a subject's rows."""
+    slab = Window.partitionBy("_slab")
+    earlier = F.zeroifnull(F.sum("count").over(slab.orderBy("subject").rowsBetween(*_EARLIER)))
+    in_files = files[F.col("_slab")].cast("double")
+    subjects = (
+        guide.groupBy("_slab", subject.alias("subject"))
+        .count()
+        .withColumn("start", earlier * in_files / F.sum("count").over(slab))
+        .withColumn("end", (earlier + F.col("count")) * in_files / F.sum("count").over(slab))
+        .where(F.ceil("start") < F.ceil("end"))
+        .withColumn("cut", F.explode(F.sequence(F.ceil("start"), F.ceil("end") - 1)))
+    )
+    fraction = (F.col("cut") - F.col("start")) / (F.col("end") - F.col("start"))
+    key = F.struct("_slab", "subject", fraction.alias("fraction"))
+    cuts = subjects.agg(F.sort_array(F.collect_list(key)).alias("cuts"))
+    return F.from_json(F.lit(cuts.select(F.to_json("cuts")).first()[0]), cuts.schema[0].dataType)
+
+
+def _fraction(rows: DataFrame) -> Column:
+    """A hash of the row from 0 to 1, which lets a very frequent subject span several files.
 
-def _halve(tiles: list[list], axis: int) -> tuple[list, list[list]]:
-    """Each tile's median along `axis`, and the tiles' halves. An empty half keeps the median."""
-    cuts, halves = [], []
-    for points in tiles:
-        median = sorted(points, key=lambda point: point[axis])[len(points) // 2]
-        cuts.append(median[axis])
-        halves.append([point for point in points if point[axis] < median[axis]] or [median])
-        halves.append([point for point in points if point[axis] >= median[axis]])
-    return cuts, halves
+    Doubles are left out: a sum that is recomputed after a lost executor may differ in its last
+    digit, and the row must not move to another file for that.
+    """
+    exact = [quoted(name) for name, kind in rows.dtypes if kind in _EXACT_TYPES]
+    return F.hash(F.struct(*exact)) / 2.0**32 + 0.5

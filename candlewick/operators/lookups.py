@@ -18,15 +18,6 @@ def with_latest_row(
     return rows.withColumn("_latest", latest).select(*rows.columns, "_latest.*")
 
 
-def per_date(rows: DataFrame) -> DataFrame:
-    """Mark for broadcast a join side that has a fixed number of rows per calendar date.
-
-    The calendar bounds its size, however many coins and readings there are. Shuffling the
-    other side by date instead would leave most of a cluster idle.
-    """
-    return F.broadcast(rows)
-
-
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialize a join side that grows with the data, and mark it for broadcast if it is small.
 

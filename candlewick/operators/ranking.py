@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.conversions import summable
 from candlewick.functions.measures import percent_of
-from candlewick.operators.lookups import flag_members, per_date
+from candlewick.operators.lookups import broadcast_if_small, flag_members
+from candlewick.session import in_parallel
 
 # A band holds the values within about 2% of each other. Doubles span 2**-1074 to 2**1024.
 BANDS_PER_DOUBLING = 32
@@ -33,10 +34,14 @@ def flag_daily_top(
 
     Rows are unique on date and `member`; ties go to the smaller `member`.
     """
+
+    def top(order: Column) -> DataFrame:
+        first = top_per_group(rows, [date], [order, member], n, "_place")
+        return broadcast_if_small(first.select(date, member))
+
     flagged = rows
-    for flag, order in orders.items():
-        top = top_per_group(rows, [date], [order, member], n, "_place")
-        flagged = flag_members(flagged, per_date(top), [date, member], flag)
+    for flag, members in zip(orders, in_parallel(rows.sparkSession, top, orders.values())):
+        flagged = flag_members(flagged, members, [date, member], flag)
     return flagged
 
 
@@ -50,7 +55,8 @@ def daily_totals(rows: DataFrame, date: str, value: str) -> DataFrame:
 def with_share(rows: DataFrame, totals: DataFrame, date: str, value: str, share: str) -> DataFrame:
     """Add `share`: `value` as a percentage of its date's entry in `daily_totals`."""
     percent = percent_of(F.col(value), F.col("total").cast("double"))
-    return rows.join(per_date(totals), date, "left").select(*rows.columns, percent.alias(share))
+    joined = rows.join(broadcast_if_small(totals), date, "left")
+    return joined.select(*rows.columns, percent.alias(share))
 
 
 def _band(value: Column) -> Column:

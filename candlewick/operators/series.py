@@ -171,6 +171,7 @@ def with_trailing_means(
     value: str,
     spans: Mapping[str, int],
     previous: str | None = None,
+    only_days: DataFrame | None = None,
 ) -> DataFrame:
     """Add the mean of a non-null `value` over each span of days and, if named, the `previous` one.
 
@@ -179,6 +180,9 @@ def with_trailing_means(
     daily totals. For the first piece, each value is echoed into the day one span later. All
     pieces are running sums, so the cost does not depend on how many rows a frame holds, and
     nothing is subtracted, so an outlier leaves no trace once it has left the frame.
+
+    `only_days`, pairs of key and date, limits the result to those days. Rows and echoes that fall
+    on others are dropped before the shuffle.
     """
     others = [name for name in rows.columns if name not in (key, value)]
     lengths = sorted(set(spans.values()))
@@ -191,6 +195,9 @@ def with_trailing_means(
         F.pmod(F.unix_seconds(time), F.lit(DAY_SECONDS)).alias("_second"),
         F.when(is_own, F.struct(*others)).alias("_row"),
     )
+    if only_days is not None:
+        wanted = only_days.select(key, F.unix_date(only_days.columns[1]).alias("_day"))
+        echoed = echoed.join(wanted, [key, "_day"], "left_semi")
     one_day = Window.partitionBy(key, "_day")
     from_now = one_day.orderBy(F.desc("_second"), F.desc("_shift")).rowsBetween(_START, 0)
     in_order = one_day.orderBy("_second")

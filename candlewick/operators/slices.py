@@ -1,18 +1,25 @@
-"""Filters on time: by the latest date in the data, by a batch's span or by a load cursor.
+"""Filters on time: by the latest date in the data, by a batch's days or by a load cursor.
 
 Table-wide values stay inside the plan as scalar subqueries, which Spark pushes into Parquet
 scans once they are known.
 """
 
+from collections.abc import Collection
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.session import materialize
+from candlewick.operators.lookups import broadcast_if_small
 from candlewick.sources.feeds import LOADED_AT
 
+# A set of dates reaches a scan as at most this many ranges, which leave out the longest gaps.
+PUSHED_RANGES = 16
+
 
 def greatest(rows: DataFrame, column: str) -> Column:
     """The table-wide maximum of a column; null if there are no rows."""
@@ -34,26 +41,45 @@ def trailing_days(rows: DataFrame, date: str, days: int) -> DataFrame:
     return rows.where(F.col(date) >= rows.agg(F.date_sub(F.max(date), days)).scalar())
 
 
-class Span(NamedTuple):
-    """Materialized rows, their number, and the extremes of their time column as literals."""
+class Days(NamedTuple):
+    """The distinct subjects and UTC dates of a batch, by which a large table is cut down to it."""
 
     rows: DataFrame
-    size: int
-    first: Column
-    last: Column
-
-
-def spanned(rows: DataFrame, time: Column | str) -> Span:
-    """Materialize a batch and, in the same pass, find the span of time that it covers.
-
-    Filtering a large table by that span lets its scan skip everything the batch cannot touch.
-    """
-    kind = rows.select(time).schema[0].dataType
-    seen = Observation()
-    extremes = [F.min(time).cast("string").alias("first"), F.max(time).cast("string").alias("last")]
-    rows = materialize(rows.observe(seen, F.count("*").alias("size"), *extremes))
-    first, last = (F.lit(seen.get[end]).cast(kind) for end in ("first", "last"))
-    return Span(rows, seen.get["size"], first, last)
+    subject: str | None
+    time: str | None
+    # In days since 1970, from the first to just after the last.
+    ranges: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, batch: DataFrame, subject: str | None, time: str | None) -> "Days":
+        """Either column may be left out."""
+        columns = [subject] if subject else []
+        if not time:
+            return cls(broadcast_if_small(batch.select(columns).distinct()), subject, None, [])
+        days = broadcast_if_small(batch.select(*columns, F.to_date(time).alias(time)).distinct())
+        dates = sorted(row[0] for row in days.select(F.unix_date(time)).distinct().collect())
+        by_gap = sorted(range(1, len(dates)), key=lambda n: dates[n - 1] - dates[n])
+        cuts = sorted(n for n in by_gap[: PUSHED_RANGES - 1] if dates[n] > dates[n - 1] + 1)
+        runs = pairwise([0, *cuts, len(dates)] if dates else [])
+        return cls(days, subject, time, [(dates[start], dates[end - 1] + 1) for start, end in runs])
+
+    def select(self, rows: DataFrame, time: str | None) -> DataFrame:
+        """The `rows` of these subjects whose column `time` falls on one of their dates."""
+        names = [self.subject] if self.subject else []
+        if not self.time:
+            return rows.join(self.rows, names, "left_semi").select(rows.columns)
+
+        def start_of(day: int) -> Column:
+            return F.date_from_unix_date(F.lit(day)).cast(rows.schema[time].dataType)
+
+        within = [(rows[time] >= start_of(a)) & (rows[time] < start_of(b)) for a, b in self.ranges]
+        dated = rows.where(reduce(or_, within, F.lit(False))).withColumn("_date", F.to_date(time))
+        days = self.rows.withColumnRenamed(self.time, "_date")
+        return dated.join(days, [*names, "_date"], "left_semi").select(rows.columns)
+
+
+def without_loads(rows: DataFrame, loads: Collection[datetime]) -> DataFrame:
+    return rows.where(~F.col(LOADED_AT).isin(*loads)) if loads else rows
 
 
 def loaded_after(rows: DataFrame, cursor: datetime | None) -> DataFrame:

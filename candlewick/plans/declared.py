@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.clustering import Layout
 from candlewick.sources.lake import Lake
 from candlewick.sources.run_log import Run
 from candlewick.sources.table import Table
@@ -17,14 +18,14 @@ class DeclaredTable:
     layer: str
     name: str
     key: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
+    layout: Layout = Layout()
 
     @property
     def audit_column(self) -> str:
         return f"{self.layer}_processed_timestamp"
 
     def table(self, lake: Lake) -> Table:
-        return lake.table(self.layer, self.name, self.cluster_by)
+        return lake.table(self.layer, self.name, self.layout)
 
     def stamped(self, rows: DataFrame, run: Run) -> DataFrame:
         """Add the audit column, which tells what run inserted a row."""

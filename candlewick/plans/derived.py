@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlewick.plans.declared import DeclaredTable
 from candlewick.sources.lake import Lake
@@ -17,51 +18,93 @@ from candlewick.sources.table import Table
 class DerivedTable(DeclaredTable):
     """A table that `derive` computes from all rows of its `inputs`.
 
-    With a `key` it is a history: a run adds unseen keys and published rows never change.
-    Without one it is a snapshot, which every run replaces.
-
-    - `backlog` takes the published rows and the inputs, and returns only as much of each input
-      as the unpublished rows depend on. A daily run then does not recompute all history.
+    - `guide` turns the first input into rows with the result's subjects and times, from which the
+      files are planned. The result is then computed, shuffled and written only once.
     - `rereads_inputs` is false where `derive` goes through its inputs only once.
     """
 
     inputs: tuple[DeclaredTable, ...]
     derive: Callable[..., DataFrame]
-    backlog: Callable[..., list[DataFrame]] | None = None
+    guide: Callable[[DataFrame], DataFrame] = lambda rows: rows
     rereads_inputs: bool = True
 
+    def _read_inputs(self, lake: Lake, summary: dict[str, Any]) -> list[DataFrame]:
+        tables = {source.name: source.table(lake) for source in self.inputs}
+        summary.update(
+            sources={name: table.path for name, table in tables.items()},
+            target=self.table(lake).path,
+            rows_read={name: table.row_count() for name, table in tables.items()},
+        )
+        return [table.read() for table in tables.values()]
+
+
+@dataclass(frozen=True, kw_only=True)
+class History(DerivedTable):
+    """A gold table: a run adds unseen keys, and published rows never change.
+
+    `catch_up` takes the published rows and the inputs, and derives only the days that have
+    unpublished rows. A daily run then does not recompute all history.
+    """
+
+    layer: str = "gold"
+    catch_up: Callable[..., DataFrame]
+
     def update(self, lake: Lake, run: Run) -> Table:
         """Bring the table up to date with its inputs."""
-        if not self.key:
-            return self.rebuild(lake, run)
         table = self.table(lake)
         with lake.log.record(self.layer, self.name, run) as summary:
-            inputs, size = self._read_inputs(lake, summary)
-            before = table.row_count()
-            if before and self.backlog:
-                inputs = self.backlog(table.read(), *inputs)
-            rows = self.stamped(self.derive(*inputs), run)
-            counts = insert_unseen(table.expecting(size - before), rows, self.key)
+            inputs, before = self._read_inputs(lake, summary), table.row_count()
+            if before:
+                rows = self.stamped(self.catch_up(table.read(), *inputs), run)
+                inserted = insert_unseen(table, rows, self.key).inserted
+            else:
+                rows = self.stamped(self.derive(*inputs), run)
+                inserted = table.append(rows, guide=self.guide(inputs[0]))
             summary.update(
-                merge_rows_before=counts.before,
-                merge_rows_inserted=counts.inserted,
-                merge_rows_after=counts.after,
+                merge_rows_before=before,
+                merge_rows_inserted=inserted,
+                merge_rows_after=before + inserted,
                 rows_compacted=table.compact(),
             )
         return table
 
     def rebuild(self, lake: Lake, run: Run) -> Table:
-        """Replace the whole table. For a history, this lets late data revise published rows."""
+        """Replace the whole table, which lets late data revise published rows."""
         table = self.table(lake)
         with lake.log.record(self.layer, self.name, run) as summary:
-            inputs, size = self._read_inputs(lake, summary)
-            rows = self.derive(*inputs)
-            written = table.expecting(size).replace(self.stamped(rows, run) if self.key else rows)
-            summary.update(rows_written=written, rows_compacted=table.compact())
+            inputs = self._read_inputs(lake, summary)
+            rows = self.stamped(self.derive(*inputs), run)
+            summary["rows_written"] = table.replace(rows, guide=self.guide(inputs[0]))
         return table
 
-    def _read_inputs(self, lake: Lake, summary: dict[str, Any]) -> tuple[list[DataFrame], int]:
-        """The stored inputs, and the size of the first, which the result does not exceed."""
-        tables = {source.name: source.table(lake) for source in self.inputs}
-        sizes = summary["rows_read"] = {name: table.row_count() for name, table in tables.items()}
-        return [table.read() for table in tables.values()], sizes[self.inputs[0].name]
+
+@dataclass(frozen=True, kw_only=True)
+class Dashboard(DerivedTable):
+    """A table that every run replaces by one folder of plain Parquet, for other tools to open.
+
+    The log names that folder, and the first and last day of the column that the rows are
+    `dated_by`, so that a stale dashboard shows.
+    """
+
+    layer: str = "kpi"
+    dated_by: str
+
+    def update(self, lake: Lake, run: Run) -> Table:
+        """Publish the table anew from its inputs."""
+        table = self.table(lake)
+        with lake.log.record(self.layer, self.name, run) as summary:
+            inputs = self._read_inputs(lake, summary)
+            written = table.replace(self.derive(*inputs), guide=self.guide(inputs[0]))
+            ends = [F.to_date(end(self.dated_by)).cast("string") for end in (F.min, F.max)]
+            first_date, anchor_date = table.read().agg(*ends).first()
+            summary.update(
+                rows_written=written,
+                data_folder=self.data_folder(lake),
+                first_date=first_date,
+                anchor_date=anchor_date,
+            )
+        return table
+
+    def data_folder(self, lake: Lake) -> str | None:
+        """The folder that holds exactly the current rows; `None` before the first run."""
+        return next(iter(self.table(lake).folders_in_use()), None)

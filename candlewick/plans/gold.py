@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import measures
 from candlewick.functions.measures import percent_change, percent_of
-from candlewick.operators.backlog import on_dates, open_dates, open_stretches
+from candlewick.operators.backlog import open_dates, open_days_and_frames
+from candlewick.operators.clustering import Layout
 from candlewick.operators.lookups import flag_members, shuffled
 from candlewick.operators.ranking import daily_totals, flag_daily_top, with_share
 from candlewick.operators.series import with_previous, with_trailing_means
-from candlewick.plans.derived import DerivedTable
+from candlewick.plans.derived import History
 from candlewick.plans.flatten import CANDLE_PRICES
 from candlewick.plans.silver import GLOBAL_STATS, MARKET_SNAPSHOT, OHLC_HISTORY, TRENDING_COINS
 
@@ -72,19 +73,18 @@ def candle_returns(candles: DataFrame) -> DataFrame:
     )
 
 
-def with_moving_averages(candles: DataFrame) -> DataFrame:
+def with_moving_averages(candles: DataFrame, only_days: DataFrame | None = None) -> DataFrame:
     """Add the mean close of the last 7 and 30 days, and the `previous_close`."""
-    return with_trailing_means(
-        candles, "coin_id", "ohlc_timestamp", "close_price", MOVING_AVERAGE_DAYS, "previous_close"
-    )
+    series = ("coin_id", "ohlc_timestamp", "close_price")
+    return with_trailing_means(candles, *series, MOVING_AVERAGE_DAYS, "previous_close", only_days)
 
 
-def enrich_candles(candles: DataFrame) -> DataFrame:
-    """Every candle with its shape, moving averages and returns."""
+def enrich_candles(candles: DataFrame, only_days: DataFrame | None = None) -> DataFrame:
+    """Every candle, or those of `only_days` (coin, date), with shape, averages and returns."""
     carried = ["coin_id", "ohlc_timestamp", "ohlc_date", *CANDLE_PRICES]
     opening, high, low, close = map(F.col, CANDLE_PRICES)
     shape = measures.candle_shape(opening, high, low, close)
-    return with_moving_averages(candles.select(*carried)).select(
+    return with_moving_averages(candles.select(*carried), only_days).select(
         *carried,
         *[value.alias(name) for name, value in shape.items()],
         percent_change(close, opening).alias("pct_change_in_period"),
@@ -125,60 +125,58 @@ def global_daily(stats: DataFrame) -> DataFrame:
     )
 
 
-def _summary_backlog(published: DataFrame, snapshot: DataFrame) -> list[DataFrame]:
+def _open_summaries(published: DataFrame, snapshot: DataFrame) -> DataFrame:
     date = "snapshot_date"
     dates = open_dates(snapshot, published.withColumnRenamed("summary_date", date), date)
-    return [on_dates(snapshot, date, dates)]
+    return daily_market_summary(dates.select(snapshot, date))
 
 
-def _candle_backlog(published: DataFrame, candles: DataFrame) -> list[DataFrame]:
+def _open_candles(published: DataFrame, candles: DataFrame) -> DataFrame:
     days_back = max(MOVING_AVERAGE_DAYS.values())
-    return [open_stretches(candles, published, "coin_id", "ohlc_date", days_back)]
+    days, frames = open_days_and_frames(candles, published, "coin_id", "ohlc_date", days_back)
+    return enrich_candles(frames.select(candles, "ohlc_date"), days.rows)
 
 
-def _trending_backlog(
-    published: DataFrame, trending: DataFrame, snapshot: DataFrame
-) -> list[DataFrame]:
-    dates = open_dates(trending, published, "trend_run_date")
-    return [on_dates(trending, "trend_run_date", dates), on_dates(snapshot, "snapshot_date", dates)]
+def _open_trending(published: DataFrame, trending: DataFrame, snapshot: DataFrame) -> DataFrame:
+    date = "trend_run_date"
+    dates = open_dates(trending, published, date)
+    return enrich_trending(dates.select(trending, date), dates.select(snapshot, "snapshot_date"))
 
 
-DAILY_MARKET_SUMMARY = DerivedTable(
-    layer="gold",
+DAILY_MARKET_SUMMARY = History(
     name="daily_market_summary",
     inputs=(MARKET_SNAPSHOT,),
     derive=daily_market_summary,
-    backlog=_summary_backlog,
+    catch_up=_open_summaries,
+    guide=lambda snapshot: snapshot.withColumnRenamed("snapshot_date", "summary_date"),
     key=("coin_id", "summary_date"),
-    cluster_by=("coin_id", "summary_date"),
+    layout=Layout("coin_id", "summary_date"),
 )
-OHLC_ENRICHED = DerivedTable(
-    layer="gold",
+OHLC_ENRICHED = History(
     name="ohlc_enriched",
     inputs=(OHLC_HISTORY,),
     derive=enrich_candles,
-    backlog=_candle_backlog,
+    catch_up=_open_candles,
     key=("coin_id", "ohlc_timestamp"),
-    cluster_by=("coin_id", "ohlc_date"),
+    layout=Layout("coin_id", "ohlc_date"),
 )
-TRENDING_ENRICHED = DerivedTable(
-    layer="gold",
+TRENDING_ENRICHED = History(
     name="trending_enriched",
     inputs=(TRENDING_COINS, MARKET_SNAPSHOT),
     derive=enrich_trending,
-    backlog=_trending_backlog,
+    catch_up=_open_trending,
     rereads_inputs=False,
     key=("trend_run_date", "coin_id"),
-    cluster_by=("trend_run_date",),
+    layout=Layout(time="trend_run_date"),
 )
-GLOBAL_DAILY = DerivedTable(
-    layer="gold",
+GLOBAL_DAILY = History(
     name="global_daily",
     inputs=(GLOBAL_STATS,),
     derive=global_daily,
+    catch_up=lambda published, stats: global_daily(stats),
     rereads_inputs=False,
     key=("stats_date",),
-    cluster_by=("stats_date",),
+    layout=Layout(time="stats_date"),
 )
 
 GOLD_TABLES = (DAILY_MARKET_SUMMARY, OHLC_ENRICHED, TRENDING_ENRICHED, GLOBAL_DAILY)

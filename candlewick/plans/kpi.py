@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import measures
 from candlewick.functions.conversions import utc_date
-from candlewick.operators.lookups import broadcast_if_small, per_date, with_latest_row
+from candlewick.operators.clustering import Layout
+from candlewick.operators.lookups import broadcast_if_small, with_latest_row
 from candlewick.operators.ranking import with_rank
 from candlewick.operators.series import over_series, with_row_mean
 from candlewick.operators.slices import at_latest, trailing_days
-from candlewick.plans.derived import DerivedTable
+from candlewick.plans.derived import Dashboard
 from candlewick.plans.gold import (
     DAILY_MARKET_SUMMARY,
     GLOBAL_DAILY,
@@ -57,7 +58,7 @@ def with_daily_context(readings: DataFrame, market: DataFrame) -> DataFrame:
         "market_sentiment",
     )
     same_day = utc_date("hour_timestamp") == F.col("stats_date")
-    return readings.join(per_date(context), same_day, "left").drop("stats_date")
+    return readings.join(broadcast_if_small(context), same_day, "left").drop("stats_date")
 
 
 def with_volume_spikes(
@@ -185,31 +186,38 @@ def price_trends(readings: DataFrame, market: DataFrame, snapshot: DataFrame) ->
     )
 
 
-MARKET_OVERVIEW = DerivedTable(
-    layer="kpi",
+MARKET_OVERVIEW = Dashboard(
     name="kpi_market_overview",
     inputs=(DAILY_MARKET_SUMMARY, GLOBAL_DAILY),
     derive=market_overview,
+    dated_by="snapshot_date",
 )
-GAINERS_LOSERS = DerivedTable(
-    layer="kpi", name="kpi_gainers_losers", inputs=(DAILY_MARKET_SUMMARY,), derive=gainers_losers
+GAINERS_LOSERS = Dashboard(
+    name="kpi_gainers_losers",
+    inputs=(DAILY_MARKET_SUMMARY,),
+    derive=gainers_losers,
+    dated_by="date",
 )
-VOLATILITY = DerivedTable(
-    layer="kpi",
+VOLATILITY = Dashboard(
     name="kpi_volatility",
     inputs=(OHLC_ENRICHED, MARKET_SNAPSHOT),
     derive=volatility,
-    cluster_by=("coin_id", "ohlc_date"),
+    dated_by="ohlc_date",
+    guide=lambda candles: trailing_days(candles, "ohlc_date", VOLATILITY_DAYS),
+    layout=Layout("coin_id", "ohlc_date", period=None),
 )
-TRENDING_WIDGET = DerivedTable(
-    layer="kpi", name="kpi_trending_widget", inputs=(TRENDING_ENRICHED,), derive=trending_widget
+TRENDING_WIDGET = Dashboard(
+    name="kpi_trending_widget",
+    inputs=(TRENDING_ENRICHED,),
+    derive=trending_widget,
+    dated_by="snapshot_date",
 )
-PRICE_TRENDS = DerivedTable(
-    layer="kpi",
+PRICE_TRENDS = Dashboard(
     name="kpi_price_trends",
     inputs=(HOURLY_TIMESERIES, GLOBAL_DAILY, MARKET_SNAPSHOT),
     derive=price_trends,
-    cluster_by=("coin_id", "hour_timestamp"),
+    dated_by="hour_timestamp",
+    layout=Layout("coin_id", "hour_timestamp", period=None),
 )
 
 KPI_TABLES = (MARKET_OVERVIEW, GAINERS_LOSERS, VOLATILITY, TRENDING_WIDGET, PRICE_TRENDS)

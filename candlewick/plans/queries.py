@@ -7,7 +7,7 @@ from candlewick.operators.merge import stack
 from candlewick.plans import gold, kpi, silver
 from candlewick.plans.bronze import load_all_feeds, record_schemas
 from candlewick.plans.computed import computed
-from candlewick.plans.derived import DerivedTable
+from candlewick.plans.derived import Dashboard, History
 from candlewick.plans.landing import land_responses, unwrap_envelopes
 from candlewick.plans.refresh import inventory, refresh, restore
 from candlewick.plans.silver import SilverLoad, SilverTable
@@ -108,11 +108,11 @@ def silver_global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_silver(spark, data_dir, silver.GLOBAL_STATS)
 
 
-def _publish(spark: SparkSession, data_dir: str, target: DerivedTable) -> DataFrame:
+def _publish(spark: SparkSession, data_dir: str, target: History | Dashboard) -> DataFrame:
     lake = Lake.scratch(spark)
 
-    def store(source: SilverTable | DerivedTable) -> None:
-        source.table(lake).unsorted().append(computed(spark, data_dir, source))
+    def store(source: SilverTable | History) -> None:
+        source.table(lake).append(computed(spark, data_dir, source), loose=True)
 
     in_parallel(spark, store, target.inputs)
     return target.update(lake, Run()).read()

@@ -148,9 +148,9 @@ def gold_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary after two runs. Published rows stay as they were, so a date that gained
     late coins can hold more than five gainers and shares above 100."""
     lake, runs = Lake.scratch(spark), _consecutive_runs(2)
-    snapshot = MARKET_SNAPSHOT.table(lake).unsorted()
+    snapshot = MARKET_SNAPSHOT.table(lake)
     for run, arrivals in zip(runs, split_at_cursor(Dataset(spark, data_dir), MARKET_SNAPSHOT)):
-        snapshot.append(arrivals)
+        snapshot.append(arrivals, loose=True)
         DAILY_MARKET_SUMMARY.update(lake, run)
     summary = DAILY_MARKET_SUMMARY.table(lake).read()
     return summary.select(
@@ -169,11 +169,11 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the enriched candles after late data, and compare the published candles that
     have since gained an earlier one."""
     lake = Lake.scratch(spark)
-    history = OHLC_HISTORY.table(lake).unsorted()
+    history = OHLC_HISTORY.table(lake)
     earlier, later = split_at_cursor(Dataset(spark, data_dir), OHLC_HISTORY)
 
     def rebuilt_after(arrivals: DataFrame, age: str) -> DataFrame:
-        history.append(arrivals)
+        history.append(arrivals, loose=True)
         enriched = OHLC_ENRICHED.rebuild(lake, Run()).read()
         return enriched.select(
             *OHLC_ENRICHED.key,
@@ -202,7 +202,7 @@ def compact_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     files = SMALL_FILES_PER_CORE * spark.sparkContext.defaultParallelism
     as_loaded = winners.repartition(files, LOADED_AT, "source_file_path").drop(*ORIGIN)
     table = target.table(lake)
-    table.unsorted().append(as_loaded)
+    table.append(as_loaded, loose=True)
     table.compact()
     return table.read()
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.clustering import Layout
 from candlewick.operators.merge import first_per_key, stack
 from candlewick.operators.quality import (
     MAX_DROP_FRACTION,
@@ -16,7 +17,7 @@ from candlewick.operators.quality import (
     passes,
     require_columns,
 )
-from candlewick.operators.slices import loaded_after
+from candlewick.operators.slices import loaded_after, without_loads
 from candlewick.plans import flatten
 from candlewick.plans.declared import DeclaredTable
 from candlewick.plans.flatten import ORIGIN
@@ -35,7 +36,7 @@ class SilverTable(DeclaredTable):
 
     layer: str = "silver"
     feed: Feed
-    flatten: Callable[[DataFrame], DataFrame]
+    flatten: Callable[..., DataFrame]
     rules: tuple[Rule, ...]
     max_drop_fraction: float = MAX_DROP_FRACTION
 
@@ -70,7 +71,7 @@ MARKET_SNAPSHOT = SilverTable(
         Rule("bad_change", "price_change_pct_24h IS NULL OR abs(price_change_pct_24h) <= 10000"),
     ),
     key=("coin_id", "snapshot_date"),
-    cluster_by=("coin_id", "snapshot_date"),
+    layout=Layout("coin_id", "snapshot_date"),
 )
 OHLC_HISTORY = SilverTable(
     name="ohlc_history",
@@ -84,7 +85,7 @@ OHLC_HISTORY = SilverTable(
         Rule("high_below_low", "(high_price >= low_price) IS NOT FALSE"),
     ),
     key=("coin_id", "ohlc_timestamp"),
-    cluster_by=("coin_id", "ohlc_date"),
+    layout=Layout("coin_id", "ohlc_date"),
 )
 HOURLY_TIMESERIES = SilverTable(
     name="hourly_timeseries",
@@ -97,7 +98,7 @@ HOURLY_TIMESERIES = SilverTable(
         Rule("bad_volume", "volume_usd IS NULL OR volume_usd >= 0"),
     ),
     key=("coin_id", "hour_timestamp"),
-    cluster_by=("coin_id", "hour_timestamp"),
+    layout=Layout("coin_id", "hour_timestamp"),
 )
 TRENDING_COINS = SilverTable(
     name="trending_coins",
@@ -110,7 +111,7 @@ TRENDING_COINS = SilverTable(
         Rule("bad_position", "trend_position >= 1"),
     ),
     key=("trend_run_date", "coin_id"),
-    cluster_by=("trend_run_date",),
+    layout=Layout(time="trend_run_date"),
 )
 GLOBAL_STATS = SilverTable(
     name="global_stats",
@@ -123,7 +124,7 @@ GLOBAL_STATS = SilverTable(
         Rule("bad_count", "active_cryptos IS NULL OR active_cryptos >= 1"),
     ),
     key=("stats_date",),
-    cluster_by=("stats_date",),
+    layout=Layout(time="stats_date"),
 )
 
 SILVER_TABLES = (MARKET_SNAPSHOT, OHLC_HISTORY, HOURLY_TIMESERIES, TRENDING_COINS, GLOBAL_STATS)
@@ -173,7 +174,8 @@ class SilverLoad:
         target, funnel = self._target, self.funnel
         require_columns(target.feed.table, bronze, target.feed.required)
         batch = loaded_after(bronze, self._lake.cursors.get(target.feed.table))
-        candidates = target.flatten(batch)
+        withdrawn = self._lake.withdrawn.get(target.feed.table)
+        candidates = target.flatten(without_loads(batch, withdrawn))
         winners = first_per_key(candidates.where(passes(target.rules)), target.key, ORIGIN)
 
         last_load = self._count(batch, candidates)
@@ -190,8 +192,7 @@ class SilverLoad:
 
         rows = target.stamped(winners.drop(*ORIGIN), self._run)
         if funnel.rows_after_quality_filter or not self.table.exists():
-            table = self.table.expecting(funnel.rows_after_quality_filter)
-            counts = insert_unseen(table, rows, target.key)
+            counts = insert_unseen(self.table, rows, target.key)
             funnel.rows_after_dedup = counts.offered
             funnel.merge_rows_inserted = counts.inserted
             funnel.merge_rows_after = counts.after

@@ -1,7 +1,7 @@
-"""Load cursors: how far each bronze table has been processed."""
+"""Load cursors: how far each bronze table has been processed, and which loads no longer count."""
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.merge import first_per_key
 from candlewick.session import literal_rows
+from candlewick.sources.folders import Versions
 from candlewick.sources.table import Table
 
 COLUMNS = "source_table string, last_processed_ts timestamp, updated_at timestamp"
@@ -60,3 +61,20 @@ class Cursors:
             order = [F.desc("last_processed_ts"), "is_offer"]
             furthest = first_per_key(rows.coalesce(1), ["source_table"], order)
             self.table.replace(furthest.drop("is_offer"))
+
+
+class WithdrawnLoads:
+    """The loads of each source that stay in bronze, but that silver must not use."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+
+    def get(self, source: str) -> set[datetime]:
+        _, stored = Versions(self._spark, f"{self._root}/{source}").latest()
+        return set(map(datetime.fromisoformat, stored or ()))
+
+    def add(self, source: str, loads: Iterable[datetime]) -> None:
+        versions = Versions(self._spark, f"{self._root}/{source}")
+        texts = [load.isoformat() for load in sorted(self.get(source).union(loads))]
+        versions.publish(versions.latest()[0] + 1, texts)

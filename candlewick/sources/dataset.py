@@ -56,6 +56,6 @@ class Dataset:
     def _exported_texts(self, name: str) -> DataFrame:
         """The table, spread out first if it is too small for its scan to use the cores."""
         rows = self._exported(name)
-        size = Location(self.spark, f"{self.folder}/{name}.parquet").usage().bytes
+        size = Location(self.spark, f"{self.folder}/{name}.parquet").size()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // PARSE_TASK_BYTES)
         return rows.repartition(tasks) if tasks >= 2 * math.ceil(size / SCAN_TASK_BYTES) else rows

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
 
+from candlewick.operators.clustering import Layout
+
 LOADED_AT = "bronze_loaded_at"
 AUDIT_COLUMNS = ("source_file_path", "source_file_name", LOADED_AT)
 # A bronze table without one of these envelope columns fails validation.
@@ -28,8 +30,10 @@ class Feed:
         return f"{self.name}_raw"
 
     @property
-    def cluster_by(self) -> tuple[str, ...]:
-        return ("coin_id",) if self.per_coin else ("pipeline_run_id",)
+    def layout(self) -> Layout:
+        """How its bronze table lies on disk. A row is a whole file, so few make a full one."""
+        subject = "coin_id" if self.per_coin else "pipeline_run_id"
+        return Layout(subject, LOADED_AT, file_rows=25_000, smallest_file_rows=1_000)
 
     def declared_schema(self) -> StructType:
         """The envelope fields whose types are fixed. Files may bring any others."""

@@ -1,7 +1,8 @@
 """What tasks do with individually named files, through Arrow's file systems.
 
-Characters that Spark's readers would misread, or take as the sign of a hidden file, are
-percent-encoded on disk. That also keeps every file below the root, whatever its path says.
+Characters that Spark's readers could misread, depending on the locale, or take as the sign of a
+hidden file, are percent-encoded on disk. That also keeps every file below the root, whatever its
+path says. A name that is then too long for a file system is continued in a subfolder.
 """
 
 import posixpath
@@ -9,8 +10,9 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +20,11 @@ from pyspark import cloudpickle
 
 Batches = Iterator[pa.RecordBatch]
 
+# Stands between the parts of a long name. An encoded name has no plus sign of its own.
+NAME_JOINT = "+/+"
+NAME_PART_CHARACTERS = 240
+CONCURRENT_WRITES = 8
+
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,42 +45,45 @@ def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
 
 def _encode(path: str) -> str:
     """Encode odd characters, and a dot, underscore or slash that would start a name."""
-    return re.sub(r"(?<![^/])[._/]|/$", lambda found: f"%{ord(found[0]):02X}", quote(path))
+    plain = re.sub(r"(?<![^/])[._/]|/$", lambda found: f"%{ord(found[0]):02X}", quote(path))
+    # Parts are counted from a name's end, so that the file keeps its extension.
+    return re.sub(rf"(?<=[^/])(?=([^/]{{{NAME_PART_CHARACTERS}}})+(/|$))", NAME_JOINT, plain)
 
 
 def save_files(root: str, batches: Batches) -> Batches:
     """Save each row's `content` under its `file_path`, if it has one, and pass on the rest."""
     system, base = file_system(root)
-    for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
-            if path is None:
-                continue
-            target = f"{base}/{_encode(path)}"
-            system.create_dir(posixpath.dirname(target))
-            with new_file(system, target) as stream:
-                stream.write(content.as_buffer())
-        yield batch.drop_columns("content")
-
-
-def list_folders(root: str, recursive: bool, batches: Batches) -> Batches:
-    """Among `(path, is_folder)` rows, replace each folder by its entries. The root's path is ""."""
-    system, base = file_system(root)
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        entries = [entry]
-        if entry["is_folder"]:
-            found = system.get_file_info(fs.FileSelector(base + entry["path"], recursive=recursive))
-            entries = [{"path": i.path[len(base) :], "is_folder": not i.is_file} for i in found]
-        if entries:
-            yield pa.RecordBatch.from_pylist(entries)
 
+    def save(target: str, content: pa.Scalar) -> None:
+        with new_file(system, target) as stream:
+            stream.write(content.as_buffer())
+
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        for batch in batches:
+            rows = zip(batch["file_path"].to_pylist(), batch["content"], strict=True)
+            files = {f"{base}/{_encode(path)}": text for path, text in rows if path is not None}
+            list(pool.map(system.create_dir, set(map(posixpath.dirname, files))))
+            list(pool.map(save, files, files.values()))
+            yield batch.drop_columns("content")
 
-def read_files(root: str, batches: Batches) -> Batches:
-    """Turn the files that `list_folders` found into `(file_path, content, modified_at)` rows."""
+
+def list_overlooked(root: str, recursive: bool, batches: Batches) -> Batches:
+    """Replace each folder among `(path, size, modified_at)` rows by its entries, without the files
+    that Spark's sources find: those that are neither empty nor hidden.
+
+    A folder has no size, and the root's path is "". Only one folder's entries are held at a time.
+    """
     system, base = file_system(root)
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with system.open_input_stream(base + path, compression=None) as stream:
-            content = stream.read().decode(errors="replace")
-        modified_at = system.get_file_info(base + path).mtime
-        yield pa.RecordBatch.from_pylist(
-            [{"file_path": unquote(path[1:]), "content": content, "modified_at": modified_at}]
-        )
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid())
+        folders = batch["path"].filter(batch["size"].is_null()).to_pylist()
+        while folders:
+            entries = []
+            for info in system.get_file_info(fs.FileSelector(base + folders.pop())):
+                path = info.path[len(base) :]
+                if recursive and not info.is_file:
+                    folders.append(path)
+                elif not info.size or re.search(r"/(\.|_[^/=]*(/|$))", path):
+                    entries.append({"path": path, "size": info.size, "modified_at": info.mtime})
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries, batch.schema)

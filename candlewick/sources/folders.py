@@ -2,14 +2,9 @@
 
 import json
 import uuid
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import SparkSession
-
-
-class Usage(NamedTuple):
-    files: int
-    bytes: int
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -40,9 +35,14 @@ class Location:
         """The number of segments in the absolute path."""
         return self._system.makeQualified(self._path).depth()
 
-    def usage(self) -> Usage:
-        summary = self._system.getContentSummary(self._path)
-        return Usage(summary.getFileCount(), summary.getLength())
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern."""
+        matches = self._system.globStatus(self._to_path(self._path, pattern))
+        return [match.getPath().getName() for match in matches or ()]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
@@ -83,6 +83,12 @@ class Versions:
         text = Location(self._spark, f"{self._folder}/{name}").read_text()
         return int(name.removesuffix(".json")), json.loads(text)
 
+    def stream(self, schema: str) -> DataFrame:
+        """Every version as a row of a stream, as soon as it is published."""
+        Location(self._spark, self._folder).make_folder()
+        # Spark would otherwise pass over a file that is a week older than the newest one.
+        return self._spark.readStream.option("maxFileAge", "36500d").json(self._folder, schema)
+
     def publish(self, number: int, content: Any) -> None:
         """Add version `number`; raises `FileExistsError` if another writer was faster."""
         Location(self._spark, f"{self._folder}/{number:010d}.json").create_text(json.dumps(content))

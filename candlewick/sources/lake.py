@@ -1,12 +1,13 @@
 """Where everything lives below one root folder."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.functions.nested import conform
+from candlewick.operators.clustering import Layout
 from candlewick.session import scratch_folder
-from candlewick.sources.cursors import Cursors
+from candlewick.sources.cursors import Cursors, WithdrawnLoads
 from candlewick.sources.feeds import Feed
 from candlewick.sources.landing_zone import LandingZone
 from candlewick.sources.run_log import RunLog
@@ -15,36 +16,39 @@ from candlewick.sources.table import Table
 
 
 class Lake:
-    """The landing zone, tables (`ROOT/LAYER/NAME`) and bookkeeping of one deployment."""
+    """The landing zone, tables (`ROOT/LAYER/NAME`) and bookkeeping of one deployment.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `period` and the `file_sizes` override those fields of its tables' `Layout`. A table keeps the
+    period that it was created with until it is replaced.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: str = "month", **file_sizes: int):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._period, self._file_sizes = period, file_sizes
         self.landing = LandingZone(spark, f"{self.root}/landing")
         self.cursors = Cursors(spark, f"{self.root}/control/bronze_watermarks")
+        self.withdrawn = WithdrawnLoads(spark, f"{self.root}/control/withdrawn_loads")
         self.schemas = SchemaStore(spark, f"{self.root}/control/schemas")
         self.log = RunLog(spark, f"{self.root}/logs")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, **file_sizes: int) -> "Lake":
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark), **file_sizes)
 
-    def table(self, layer: str, name: str, cluster_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}", cluster_by)
+    def table(self, layer: str, name: str, layout: Layout = Layout()) -> Table:
+        layout = replace(layout, period=layout.period and self._period, **self._file_sizes)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", layout)
 
     def bronze(self, feed: Feed) -> Table:
-        return self.table("bronze", feed.table, feed.cluster_by)
+        return self.table("bronze", feed.table, feed.layout)
 
     def envelopes(self, feed: Feed) -> DataFrame:
         """A feed's bronze rows with exactly its declared fields; none before its first load."""
         table, schema = self.bronze(feed), feed.bronze_schema()
         return conform(table.read() if table.exists() else self.spark.range(0), schema)
 
-    def bronze_stream(self, feed: Feed) -> DataFrame:
-        """The envelopes of a feed as they are appended, with the fields whose types are fixed."""
-        return self.bronze(feed).read_appends(feed.bronze_schema())
-
     def progress_folder(self, stream: str) -> str:
         """Where the stream of this name keeps its checkpoint."""
         return f"{self.root}/control/streams/{stream}"

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from candlewick.session import configure
-from candlewick.sources.file_tasks import list_folders, read_files, save_files
+from candlewick.session import configure, literal_rows
+from candlewick.sources.file_tasks import NAME_JOINT, list_overlooked, save_files
 from candlewick.sources.folders import Location
 
-# Folders are handed to other tasks at the levels of feed and coin, and walked from there on.
-LISTING_LEVELS = 2
+# Folders are dealt out anew at the levels of feed, coin, year, month and day, so that a coin with
+# very many files fills no task. Anything deeper is walked.
+LISTING_LEVELS = 5
 # A large backlog is loaded in batches of this many files, so a failure repeats only one of them.
 BATCH_FILES = 500_000
 
@@ -46,17 +47,27 @@ class LandingZone:
         return self._json_files(reader, f"{self.root}/{folder}")
 
     def read_everything(self) -> DataFrame:
-        """All files, also the empty and hidden ones that Spark's file sources leave out."""
+        """All files, with their `modified_at`.
+
+        Spark's sources leave out empty and hidden files, so a listing of names adds those. A hidden
+        file is never loaded, and its content is null.
+        """
         root = self._ensure(self.root)
+        visible = self._spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
         tasks = self._spark.sparkContext.defaultParallelism
-        entries = self._spark.sql("SELECT '' AS path, true AS is_folder")
+        columns = "path string, size bigint, modified_at timestamp"
+        entries = literal_rows(self._spark, [("", None, None)], columns)
         for level in range(LISTING_LEVELS + 1):
-            expand = partial(list_folders, root, level == LISTING_LEVELS)
-            entries = entries.mapInArrow(expand, "path string, is_folder boolean")
-            entries = entries.repartition(tasks, "path")
-        files = entries.where(~F.col("is_folder"))
-        columns = "file_path string, content string, modified_at timestamp"
-        return files.mapInArrow(partial(read_files, root), columns)
+            expand = partial(list_overlooked, root, level == LISTING_LEVELS)
+            entries = entries.repartition(tasks, "path").mapInArrow(expand, columns)
+        overlooked = entries.select(
+            _original(F.substr("path", F.lit(2))), F.when(F.col("size") == 0, ""), "modified_at"
+        )
+        return visible.select(
+            self._relative_path(),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+            F.col("modificationTime").alias("modified_at"),
+        ).union(overlooked)
 
     def _ensure(self, folder: str) -> str:
         location = Location(self._spark, folder)
@@ -67,9 +78,16 @@ class LandingZone:
         files = reader.text(
             self._ensure(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
         )
+        return files.select(self._relative_path(), F.col("value").alias("content"))
+
+    def _relative_path(self) -> Column:
         up_to_root = rf"^[^:]+:(//[^/]*)?(/[^/]+){{{Location(self._spark, self.root).depth()}}}/"
         on_disk = _decode(F.regexp_replace("_metadata.file_path", up_to_root, ""))
-        return files.select(_decode(on_disk).alias("file_path"), F.col("value").alias("content"))
+        return _original(on_disk).alias("file_path")
+
+
+def _original(on_disk: Column) -> Column:
+    return _decode(F.replace(on_disk, F.lit(NAME_JOINT)))
 
 
 def _decode(path: Column) -> Column:

@@ -1,19 +1,19 @@
-"""Merges into stored tables. Repeating one changes nothing, so jobs are safe to rerun."""
+"""Merges into stored tables. Repeating one changes nothing, so jobs are safe to rerun.
+
+A table's key has to decide the subject and time of its layout, so that rows with equal keys lie
+together.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlewick.operators.merge import unseen_keys, upserted
-from candlewick.operators.slices import spanned
+from candlewick.operators.slices import Days
 from candlewick.session import materialize
 from candlewick.sources.table import Table
 
-# Up to this size, rewriting a table is cheaper than finding the files that an upsert touches.
-WHOLE_REWRITE_ROWS = 5_000_000
-
 
 class InsertCounts(NamedTuple):
     offered: int
@@ -25,55 +25,44 @@ class InsertCounts(NamedTuple):
         return self.before + self.inserted
 
 
+def stored_beside(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that have the subject and the date of one of `rows`, by the table's layout.
+
+    Only the periods of those dates are opened, and within them the files of those dates. So one
+    very old row adds its own day to the work, and not the time since.
+    """
+    subject, time = table.layout.subject, table.layout.time
+    if not (subject or time):
+        return table.read()
+    days = Days.of(rows, subject, time)
+    return days.select(table.read(days.rows), time)
+
+
 def insert_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> InsertCounts:
     """Add the `rows`, which are unique on `key`, whose key the table does not hold yet.
 
-    Stored rows never change. Of the table, only the key columns are read, and only within
-    the span of time that the new rows cover.
+    Stored rows never change. Of the table, only the key columns `stored_beside` them are read.
     """
     before = table.row_count()
     if not before:
         inserted = table.append(rows)
         return InsertCounts(inserted, 0, inserted)
-    times = [name for name, kind in rows.select(*key).dtypes if kind in ("date", "timestamp")]
-    time = times[0] if times else key[0]
-    batch = spanned(rows, time)
-    stored = table.read().where(F.col(time).between(batch.first, batch.last))
-    inserted = table.append(unseen_keys(batch.rows, stored, key)) if batch.size else 0
-    return InsertCounts(batch.size, before, inserted)
+    rows = materialize(rows)
+    offered = rows.count()
+    inserted = table.append(unseen_keys(rows, stored_beside(table, rows), key)) if offered else 0
+    return InsertCounts(offered, before, inserted)
 
 
 def upsert(
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    update: Sequence[str] | None = None,
-    whole_rewrite_rows: int = WHOLE_REWRITE_ROWS,
+    table: Table, rows: DataFrame, key: Sequence[str], update: Sequence[str] | None = None
 ) -> int:
     """Update matching keys, insert the others and return the number inserted.
 
-    Of a large table, only the files that hold a matching key are rewritten.
+    Only the periods that `rows` fall into are rewritten.
     """
     before = table.row_count()
     if not before:
-        table.replace(rows)
-    elif before <= whole_rewrite_rows:
-        table.replace(upserted(table.read(), rows, key, update))
-    else:
-        rows = materialize(rows)
-        stored = table.read(file_column="_file")
-        files = _files_with_keys(stored, rows, key)
-        touched = stored.where(F.col("_file").isin(list(files))).drop("_file")
-        table.rewrite(files, upserted(touched, rows, key, update))
-        table.compact()
+        return table.replace(rows)
+    rows = materialize(rows)
+    table.rewrite(rows, lambda stored: upserted(stored, rows, key, update))
     return table.row_count() - before
-
-
-def _files_with_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
-    """The row count of each file that holds one of the keys of `rows`."""
-    per_file = (
-        stored.join(rows.select(*key, F.lit(True).alias("_hit")), list(key), "left")
-        .groupBy("_file")
-        .agg(F.count("*").alias("rows"), F.count("_hit").alias("hits"))
-    )
-    return dict(per_file.where(F.col("hits") > 0).select("_file", "rows").collect())

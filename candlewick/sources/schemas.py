@@ -1,31 +1,23 @@
 """Infer the nested schema of JSON documents, and remember it as the feeds drift."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructType
+from pyspark.sql import SparkSession
+from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructType, VariantType
 
-from candlewick.functions.nested import fields_of, struct_of, widen
+from candlewick.functions.nested import escaped, fields_of, struct_of, widen
 from candlewick.sources.folders import Versions
 
 # Spark describes JSON in variant terms; each group is named after the type that stands for its
 # term in a table. Quoted field names are matched only to be passed over.
-_VARIANT_TERMS = re.compile(
-    r"`[^`]*`|\b(?:(?P<struct>OBJECT(?=<))|(?P<string>VARIANT(?=[,>]))|(?P<double>DECIMAL\(.*?\)))"
-)
-
-
-def describe_documents(text: Column | str) -> Column:
-    """An aggregate that describes all the JSON objects of a group, for `described_schema`."""
-    return F.schema_of_variant_agg(F.try_parse_json(text))
+_VARIANT_TERMS = re.compile(r"`[^`]*`|\b(?:(?P<struct>OBJECT(?=<))|(?P<double>DECIMAL\(.*?\)))")
 
 
 def described_schema(description: str | None) -> StructType:
-    """The schema behind a description.
+    """The schema behind a description by `schema_of_variant_agg`.
 
-    Whole numbers that fit are bigint, other numbers double and mixed kinds string. A field
+    Whole numbers that fit are bigint, other numbers double and mixed kinds variant. A field
     that was only ever null stays void, so that later files can still decide its type.
     """
     if not description or not description.startswith("OBJECT"):
@@ -45,26 +37,27 @@ def pinned(found: DataType, declared: DataType) -> DataType:
     return declared
 
 
-def storable(schema: StructType) -> StructType:
+def storable(schema: StructType, taken: Iterable[str] = ()) -> StructType:
     """`schema` as Parquet can hold it.
 
-    A field that was only ever null is left out until a value decides its type. Of names that
-    differ only in case, the first stays.
+    A field that was only ever null is left out until a value decides its type. A name is `escaped`
+    if, but for case, it equals an earlier one or one of those `taken`.
     """
-    unique = {}
-    for field in schema:
-        if not isinstance(field.dataType, NullType):
-            unique.setdefault(field.name.lower(), field)
-    return struct_of({field.name: _stored_type(field.dataType) for field in unique.values()})
+    used, fields = {name.lower() for name in taken}, {}
+    for name, kind in fields_of(schema).items():
+        if not isinstance(kind, NullType):
+            fields[escaped(name) if name.lower() in used else name] = _stored_type(kind)
+            used.add(name.lower())
+    return struct_of(fields)
 
 
 def _stored_type(kind: DataType) -> DataType:
-    """Objects without fields, and the elements of lists without values, are kept as text."""
+    """Mixed kinds, objects without fields and the elements of empty lists are kept as text."""
     if isinstance(kind, StructType):
         return storable(kind) or StringType()
     if isinstance(kind, ArrayType):
         return ArrayType(_stored_type(kind.elementType))
-    return StringType() if isinstance(kind, NullType) else kind
+    return StringType() if isinstance(kind, (NullType, VariantType)) else kind
 
 
 def leaves(kind: DataType, path: str | None = None) -> Iterator[tuple[str, str]]:

@@ -1,30 +1,30 @@
 """Parquet tables that a failed job cannot damage.
 
-Every write goes to a new folder, and only then does a small JSON file name the folders that
-now make up the table. Nothing is overwritten or deleted, so readers keep a consistent view
-while a job runs. A table has one writer at a time.
+Every write goes to a new folder, with one subfolder per calendar period, and only then does a small
+JSON file name the folders that now make up the table. Nothing is overwritten or deleted, so readers
+keep a consistent view while a job runs. A table has one writer at a time.
 """
 
-import math
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from candlewick.functions.nested import conform, widen
-from candlewick.operators.clustering import sorted_ranges, z_ordered
-from candlewick.session import configure
+from candlewick.operators.clustering import Layout, clustered
+from candlewick.session import configure, materialize
 from candlewick.sources.folders import Location, Versions
 
-TARGET_FILE_BYTES = 128 * 2**20
-SMALLEST_FILE_BYTES = 2**19
-# From here on, a write spans so many files that every cluster column should let scans skip some.
-BULK_ROWS = 50_000_000
+# Compaction merges a period once this many writes have added to it.
+CROWDED_WRITES = 8
+
+_PERIOD = "period_start_day"
 
 
 class Batch(NamedTuple):
@@ -35,44 +35,54 @@ class Batch(NamedTuple):
 
 
 @dataclass
-class _Part:
-    """The folder of one write, less the files that an upsert has since rewritten."""
+class _Write:
+    """The folder of one write, and the periods for which it still counts.
+
+    A `loose` write is not clustered or split yet, and may hold rows of any period.
+    """
 
     folder: str
     schema: dict
-    rows: int
-    is_sorted: bool
-    retired_files: list[str] = field(default_factory=list)
+    periods: list[int | None]
+    loose: bool
+
+    def parts(self) -> list[str]:
+        return [self.folder + ("" if n is None else f"/{_PERIOD}={n}") for n in self.periods]
 
 
 @dataclass
 class _Contents:
     version: int
+    period: str | None
     schema: dict | None = None
-    parts: list[_Part] = field(default_factory=list)
+    rows: int = 0
+    latest_micros: int | None = None
+    writes: list[_Write] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def take(self, periods: Collection[int | None] | None) -> list[_Write]:
+        """Remove and return all that may hold rows of `periods`; `None` stands for all of them."""
+        taken = []
+        for write in self.writes:
+            chosen = [n for n in write.periods if periods is None or write.loose or n in periods]
+            taken.append(replace(write, periods=chosen))
+            write.periods = [n for n in write.periods if n not in chosen]
+        return taken
+
 
 class Table:
-    """A table at `path` whose files are kept sorted by the `cluster_by` columns."""
+    """A table at `path`. Every write is clustered by the `layout`, whatever its size.
+
+    A write's optional `guide` is explained at `clustered`. Without one, the rows are materialized
+    and guide themselves.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, cluster_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = configure(spark)
         self.path = path.rstrip("/")
-        self.cluster_by = tuple(cluster_by)
+        self.layout = layout
         self._versions = Versions(spark, f"{self.path}/versions")
 
-    def unsorted(self) -> "Table":
-        """The same table, for writes that leave the sorting to the next compaction."""
-        return Table(self.spark, self.path)
-
-    def expecting(self, rows: int) -> "Table":
-        """The same table, for a write of up to `rows` rows that a compaction will follow.
-
-        A small write sorts itself and so needs none. A bulk write would be sorted in vain.
-        """
-        return self.unsorted() if rows >= BULK_ROWS else self
-
     def exists(self) -> bool:
         return self._contents().version > 0
 
@@ -83,134 +93,162 @@ class Table:
 
     def row_count(self) -> int:
         """The number of rows, known without reading them; 0 before the first write."""
-        return sum(part.rows for part in self._contents().parts)
+        return self._contents().rows
+
+    def latest_micros(self) -> int | None:
+        """The latest `layout.time` ever written, in microseconds since 1970."""
+        return self._contents().latest_micros
 
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self._contents().batches.get(batch.stream, -1) >= batch.number
 
     def folders_in_use(self) -> list[str]:
-        """The folders that hold the current rows. A retention policy may expire the others."""
-        return [f"{self.path}/{part.folder}" for part in self._contents().parts]
+        """The plain Parquet folders that hold the current rows. The others may be expired.
 
-    def read(self, file_column: str | None = None) -> DataFrame:
+        A table without periods that was last written by `replace` has exactly one.
+        """
+        return [f"{self.path}/{part}" for each in self._contents().writes for part in each.parts()]
+
+    def read(self, times: DataFrame | None = None) -> DataFrame:
         """The rows as they are now; later writes do not change the result.
 
-        With `file_column`, that column names each row's file in the form that `rewrite` takes.
+        With `times`, rows that have the layout's time column, only their periods are opened.
         """
         contents = self._contents()
         if not contents.version:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._scan(contents.parts, contents.schema, file_column)
-
-    def read_appends(self, schema: StructType) -> DataFrame:
-        """A stream of the appended rows. Compaction does not make them appear again."""
-        return self.spark.readStream.schema(schema).parquet(f"{self.path}/appended/*")
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add `rows` and return their number. Older rows read new fields as null."""
+        return self._scan(contents.take(self._periods(contents, times)), contents.schema)
+
+    def append_log(self) -> DataFrame:
+        """A stream that names each `appended` folder, once it has become part of the table."""
+        return self._versions.stream("appended string").dropna()
+
+    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some folders from `append_log`, also after they have been compacted."""
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths) if paths else conform(self.spark.range(0), schema)
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        guide: DataFrame | None = None,
+        loose: bool = False,
+    ) -> int:
+        """Add `rows` and return their number. Older rows read new fields as null.
+
+        `loose` rows are stored as they come, and clustered by the next compaction.
+        """
         if self.has_applied(batch):
             return 0
         contents = self._contents()
-        part = self._write(sorted_ranges(rows, self.cluster_by), "appended")
-        known = StructType.fromJson(contents.schema or part.schema)
+        known = StructType.fromJson(contents.schema) if contents.schema else rows.schema
         contents.schema = widen(known, rows.schema).jsonValue()
-        contents.parts.append(part)
-        self._publish(contents, batch)
-        return part.rows
+        return self._commit(contents, rows, "appended", batch, guide, loose)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, guide: DataFrame | None = None
+    ) -> int:
         """Make `rows` the whole table, schema included. They may derive from the table itself."""
         if self.has_applied(batch):
             return 0
+        old, schema = self._contents(), rows.schema.jsonValue()
+        new = _Contents(old.version, self.layout.period, schema, batches=old.batches)
+        return self._commit(new, rows, "rewritten", batch, guide)
+
+    def rewrite(
+        self, times: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+    ) -> None:
+        """Put `change(self.read(times))` in the place of those rows. Other periods stay."""
+        if self.has_applied(batch):
+            return
         contents = self._contents()
-        part = self._write(sorted_ranges(rows, self.cluster_by), "rewritten")
-        contents.schema, contents.parts = part.schema, [part]
-        self._publish(contents, batch)
-        return part.rows
+        stored = self._scan(contents.take(self._periods(contents, times)), contents.schema)
+        contents.rows -= stored.count()
+        self._commit(contents, change(stored), "rewritten", batch)
 
-    def rewrite(self, files: Mapping[str, int], rows: DataFrame) -> None:
-        """Put `rows` in the place of some `files`, which are given with their row counts."""
-        contents = self._contents()
-        parts = {part.folder: part for part in contents.parts}
-        for file, row_count in files.items():
-            folder, _, name = file.rpartition("/")
-            parts[folder].retired_files.append(name)
-            parts[folder].rows -= row_count
-        contents.parts.append(self._write(sorted_ranges(rows, self.cluster_by), "rewritten"))
-        self._publish(contents)
-
-    def compact(self, full: bool = False, file_bytes: int = TARGET_FILE_BYTES) -> int:
-        """Merge writes into few files, clustered by all `cluster_by` columns together.
-
-        Unless `full`, a write that is sorted already is left alone until later ones reach half
-        its size. A daily load thus never rewrites years of history, and a row is rewritten only
-        a logarithmic number of times. Returns the number of rows rewritten.
+    def compact(self, crowded_writes: int = CROWDED_WRITES) -> int:
+        """Cluster loose rows, and merge the periods that many writes have added to.
+
+        Returns the number of rows rewritten.
         """
         contents = self._contents()
-        sizes = [part.rows for part in contents.parts]
-        due = [
-            index
-            for index, part in enumerate(contents.parts)
-            if full
-            or (self.cluster_by and not part.is_sorted)
-            or part.rows <= 2 * sum(sizes[index + 1 :])
-        ]
-        if not due:
+        writes = Counter(n for write in contents.writes if not write.loose for n in write.periods)
+        due = contents.take({n for n, count in writes.items() if count >= crowded_writes})
+        if not any(write.periods for write in due):
             return 0
-        settled, merging = contents.parts[: due[0]], contents.parts[due[0] :]
-        rows = z_ordered(
-            self._scan(merging, contents.schema),
-            self.cluster_by,
-            self._compacted_file_count(merging, file_bytes),
-            sum(sizes[due[0] :]),
-        )
-        merged = self._write(rows, "rewritten")
-        contents.parts = [*settled, merged]
-        self._publish(contents)
-        return merged.rows
-
-    def _compacted_file_count(self, parts: list[_Part], file_bytes: int) -> int:
-        """Fewer files than now: of the target size, or smaller if that would leave cores idle."""
-        usages = [Location(self.spark, f"{self.path}/{part.folder}").usage() for part in parts]
-        size = sum(usage.bytes for usage in usages)
-        # Each folder also holds Spark's success marker.
-        data_files = sum(usage.files - 1 for usage in usages)
-        cores = self.spark.sparkContext.defaultParallelism
-        for_all_cores = min(cores, size // SMALLEST_FILE_BYTES, data_files - 1)
-        return max(math.ceil(size / file_bytes), for_all_cores)
+        stored = self._scan(due, contents.schema)
+        contents.rows -= stored.count()
+        return self._commit(contents, stored, "rewritten", guide=stored)
 
     def _contents(self) -> _Contents:
         version, stored = self._versions.latest()
         if stored is None:
-            return _Contents(version)
-        parts = [_Part(**part) for part in stored["parts"]]
-        return _Contents(version, stored["schema"], parts, stored["batches"])
-
-    def _publish(self, contents: _Contents, batch: Batch | None = None) -> None:
+            return _Contents(version, self.layout.period)
+        contents = _Contents(**stored["table"])
+        return replace(contents, writes=[_Write(**write) for write in contents.writes])
+
+    def _periods(self, contents: _Contents, times: DataFrame | None) -> set[int] | None:
+        if times is None or not (self.layout.time and contents.period):
+            return None
+        start = replace(self.layout, period=contents.period).period_start()
+        return {row[0] for row in times.select(start).distinct().collect()}
+
+    def _commit(
+        self,
+        contents: _Contents,
+        rows: DataFrame,
+        kind: str,
+        batch: Batch | None = None,
+        guide: DataFrame | None = None,
+        loose: bool = False,
+    ) -> int:
+        """Write `rows`, add them to `contents` and publish those as the next version."""
+        # A drifting table may not have gained its subject column yet.
+        subject = self.layout.subject if self.layout.subject in rows.columns else None
+        layout = replace(self.layout, subject=subject, period=contents.period)
+        write = _Write(f"{kind}/{uuid.uuid4().hex}", rows.schema.jsonValue(), [None], loose)
+        count, latest = self._save(rows, write, layout, guide)
         contents.version += 1
-        contents.parts = [part for part in contents.parts if part.rows]
+        contents.rows += count
+        contents.latest_micros = max({latest, contents.latest_micros} - {None}, default=None)
+        contents.writes = [each for each in contents.writes if each.periods]
+        if count or not contents.writes:
+            contents.writes.append(write)
         if batch is not None:
             contents.batches[batch.stream] = batch.number
-        self._versions.publish(contents.version, asdict(contents))
-
-    def _write(self, rows: DataFrame, kind: str) -> _Part:
-        folder = f"{kind}/{uuid.uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}")
-        return _Part(folder, rows.schema.jsonValue(), written.get["rows"], bool(self.cluster_by))
-
-    def _scan(self, parts: list[_Part], schema: dict, file_column: str | None = None) -> DataFrame:
-        wanted = StructType.fromJson(schema)
-        if file_column:
-            wanted.add(file_column, StringType())
-        scans = []
-        for part in parts:
-            reader = self.spark.read.schema(StructType.fromJson(part.schema))
-            rows = reader.parquet(f"{self.path}/{part.folder}")
-            name = rows.metadataColumn("_metadata")["file_name"]
-            if part.retired_files:
-                rows = rows.where(~name.isin(part.retired_files))
-            if file_column:
-                rows = rows.withColumn(file_column, F.concat(F.lit(f"{part.folder}/"), name))
-            scans.append(conform(rows, wanted))
+        appended = write.folder if kind == "appended" else None
+        self._versions.publish(contents.version, {"appended": appended, "table": asdict(contents)})
+        return count
+
+    def _save(
+        self, rows: DataFrame, write: _Write, layout: Layout, guide: DataFrame | None
+    ) -> tuple[int, int | None]:
+        """Store the files of a write and note its periods. Returns its rows and latest time."""
+        order = [name for name in (layout.subject, layout.time) if name and not write.loose]
+        folders = [_PERIOD] if order and layout.time and layout.period else []
+        if order:
+            rows = materialize(rows) if guide is None else rows
+            rows = clustered(rows, layout, rows if guide is None else guide)
+            rows = rows.withColumns({name: layout.period_start() for name in folders})
+        seen, path = Observation(), f"{self.path}/{write.folder}"
+        latest = F.max(F.unix_micros(layout.instant())).alias("latest")
+        rows = rows.observe(seen, F.count("*").alias("rows"), latest)
+        rows = rows.sortWithinPartitions(*folders, *order) if order else rows
+        rows.write.parquet(path, partitionBy=folders)
+        if folders:
+            names = Location(self.spark, path).names(f"{_PERIOD}=*")
+            write.periods = [int(name.partition("=")[2]) for name in names]
+        return seen.get["rows"], seen.get["latest"]
+
+    def _scan(self, writes: list[_Write], schema: dict) -> DataFrame:
+        wanted, by_schema = StructType.fromJson(schema), defaultdict(list)
+        for write in writes:
+            by_schema[StructType.fromJson(write.schema).toNullable()] += write.parts()
+        scans = [
+            conform(self.read_folders(parts, stored), wanted)
+            for stored, parts in by_schema.items()
+            if parts
+        ]
         return reduce(DataFrame.union, scans) if scans else conform(self.spark.range(0), wanted)

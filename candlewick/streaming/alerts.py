@@ -1,9 +1,13 @@
 """Volume-spike alerts and fetch outages, raised as chart files arrive."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.merge import first_per_key, stack
+from candlewick.functions.conversions import utc_date
+from candlewick.operators.clustering import Layout
+from candlewick.operators.merge import first_per_key, stack, unseen_keys
 from candlewick.operators.ranking import top_per_group
 from candlewick.operators.slices import reached_before_load
 from candlewick.plans.flatten import ORIGIN, fetch_instant
@@ -12,10 +16,11 @@ from candlewick.plans.silver import HOURLY_TIMESERIES
 from candlewick.session import materialize
 from candlewick.sources.feeds import CHARTS, LOADED_AT
 from candlewick.sources.lake import Lake
-from candlewick.sources.table import Batch, Table
-from candlewick.streaming.drain import LAYER, drain, tidy
+from candlewick.sources.merges import stored_beside
+from candlewick.sources.table import CROWDED_WRITES, Batch, Table
+from candlewick.streaming.drain import LAYER, drain_bronze
 
-SESSION_GAP = "36 hours"
+SESSION_GAP = timedelta(hours=36)
 READING = ("coin_id", "hour_timestamp", "volume_usd")
 
 
@@ -29,62 +34,97 @@ def in_order_readings(envelopes: DataFrame, history: list[DataFrame]) -> DataFra
     return first_per_key(advancing, HOURLY_TIMESERIES.key, ORIGIN).select(*READING, LOADED_AT)
 
 
+def _last_readings(readings: DataFrame) -> DataFrame:
+    newest_first = [F.desc("hour_timestamp")]
+    last = top_per_group(readings, ["coin_id"], newest_first, SPIKE_HISTORY_ROWS, "age")
+    return last.select(*READING)
+
+
 def update_spike_alerts(lake: Lake) -> Table:
     """Append an alert for every new spike; loads have to arrive whole and in order.
 
     Late readings are ignored, so no alert is ever taken back. The only memory is a table of
-    each coin's last readings. Unlike keyed stream state, it lets one busy coin's batch be
-    spread over many tasks. It is saved after the alerts, so a repeated batch sees it unchanged.
+    each coin's last readings, of which a batch reads and extends those of its own coins. Unlike
+    keyed stream state, it lets one busy coin's batch be spread over many tasks. It is saved after
+    the alerts, so a repeated batch sees it unchanged.
     """
-    alerts = lake.table(LAYER, "spike_alerts")
-    recent = lake.table(LAYER, "spike_history")
+    alerts = lake.table(LAYER, "spike_alerts", Layout("coin_id", "hour_timestamp"))
+    recent = lake.table(LAYER, "spike_history", Layout("coin_id"))
+    is_new = F.col(LOADED_AT).isNotNull()
 
     def alert(envelopes: DataFrame, batch: Batch) -> None:
         if recent.has_applied(batch):
             return
-        history = [recent.read()] if recent.exists() else []
+        history = [_last_readings(stored_beside(recent, envelopes))] if recent.exists() else []
         readings = materialize(stack([in_order_readings(envelopes, history), *history]))
-        spikes = with_volume_spikes(readings).where(
-            F.col("is_volume_spike") & F.col(LOADED_AT).isNotNull()
-        )
+        spikes = with_volume_spikes(readings).where(F.col("is_volume_spike") & is_new)
         alerts.append(
             spikes.select("coin_id", "hour_timestamp", LOADED_AT, "volume_usd", "avg_volume_7d"),
             batch,
         )
-        newest_first = [F.desc("hour_timestamp")]
-        last = top_per_group(readings, ["coin_id"], newest_first, SPIKE_HISTORY_ROWS, "age")
-        recent.replace(last.select(*READING), batch)
+        recent.append(_last_readings(readings.where(is_new)), batch)
 
-    drain(lake.bronze_stream(CHARTS), lake.progress_folder("spike_alerts"), alert)
-    return tidy(alerts)
+    drain_bronze(lake, "spike_alerts", [CHARTS], alert)
+    if len(recent.folders_in_use()) >= CROWDED_WRITES:
+        recent.replace(_last_readings(recent.read()))
+    alerts.compact()
+    return alerts
 
 
-def fetch_sessions(envelopes: DataFrame) -> DataFrame:
-    """The stretches in which a coin's chart was fetched with no gap longer than `SESSION_GAP`."""
+def daily_stretches(fetches: DataFrame) -> DataFrame:
+    """Each coin's fetches of one day, which are closer than `SESSION_GAP`, as one stretch."""
     return (
-        envelopes.select("coin_id", fetch_instant().alias("fetched_at"))
-        .dropna()
-        .dropDuplicates()
-        .groupBy("coin_id", F.session_window("fetched_at", SESSION_GAP))
+        fetches.groupBy("coin_id", utc_date("fetched_at").alias("date"))
         .agg(
             F.min("fetched_at").alias("first_fetch_at"),
             F.max("fetched_at").alias("last_fetch_at"),
             F.count("*").alias("fetches"),
         )
-        .drop("session_window")
+        .drop("date")
+    )
+
+
+def joined_stretches(stretches: DataFrame) -> DataFrame:
+    """Join a coin's stretches, a few per day, where no gap longer than `SESSION_GAP` parts them."""
+    in_order = Window.partitionBy("coin_id").orderBy("first_fetch_at")
+    reached = F.max("last_fetch_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("opens", F.col("first_fetch_at") - reached > SESSION_GAP)
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .groupBy("coin_id", "session")
+        .agg(
+            F.min("first_fetch_at").alias("first_fetch_at"),
+            F.max("last_fetch_at").alias("last_fetch_at"),
+            F.sum("fetches").alias("fetches"),
+        )
+        .drop("session")
     )
 
 
 def update_fetch_sessions(lake: Lake) -> Table:
-    """Keep each coin's fetch sessions, so that outages show between them.
+    """Keep the stretches in which each coin's chart was fetched regularly, so that outages show.
 
-    A late fetch can join two sessions into one, so every batch publishes all of them.
+    A batch's unseen fetches are joined with the stored sessions of their coins; a late one can
+    make one session of two. They are noted as seen last, so a repeated batch finds them again.
     """
-    table = lake.table(LAYER, "fetch_sessions")
-    drain(
-        fetch_sessions(lake.bronze_stream(CHARTS)),
-        lake.progress_folder("fetch_sessions"),
-        lambda sessions, _: table.replace(sessions),
-        output_mode="complete",
-    )
-    return table
+    seen = lake.table(LAYER, "fetches", Layout("coin_id", "fetched_at"))
+    sessions = lake.table(LAYER, "fetch_sessions", Layout("coin_id"))
+
+    def extend(envelopes: DataFrame, batch: Batch) -> None:
+        fetches = envelopes.select("coin_id", fetch_instant().alias("fetched_at"))
+        fetches = fetches.dropna().distinct()
+        if seen.exists():
+            fetches = unseen_keys(fetches, stored_beside(seen, fetches), fetches.columns)
+        fetches = materialize(fetches)
+        if sessions.exists():
+            touched = stored_beside(sessions, fetches)
+            revised = joined_stretches(stack([touched, daily_stretches(fetches)]))
+            others = unseen_keys(sessions.read(), fetches.select("coin_id").distinct(), ["coin_id"])
+            sessions.replace(stack([others, revised]), batch)
+        else:
+            sessions.replace(joined_stretches(daily_stretches(fetches)), batch)
+        seen.append(fetches, batch, guide=fetches)
+
+    drain_bronze(lake, "fetch_sessions", [CHARTS], extend)
+    seen.compact()
+    return sessions

@@ -1,20 +1,26 @@
 """Live candles, bars and quotes.
 
 Every job reads what has been appended to the lake's bronze tables since its last call, and
-returns once it has caught up. No data is too late, so there are no watermarks.
+returns once it has caught up. No data is too late, so stream state could never be evicted. The
+tables serve as the memory instead, and a batch reads only what lies beside its own rows.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.conversions import utc_date
-from candlewick.plans.flatten import ORIGIN
+from candlewick.operators.clustering import Layout
+from candlewick.operators.merge import first_per_key, stack
+from candlewick.plans.flatten import CANDLE_PRICES, ORIGIN
 from candlewick.plans.silver import HOURLY_TIMESERIES, MARKET_SNAPSHOT, OHLC_HISTORY
+from candlewick.session import materialize
 from candlewick.sources.feeds import CANDLES, CHARTS, MARKETS
 from candlewick.sources.lake import Lake
-from candlewick.sources.merges import insert_unseen
+from candlewick.sources.merges import insert_unseen, stored_beside, upsert
 from candlewick.sources.table import Batch, Table
-from candlewick.streaming.drain import LAYER, drain, drain_updates, tidy
+from candlewick.streaming.drain import LAYER, drain_bronze
 
 QUOTE_COLUMNS = (
     "snapshot_timestamp",
@@ -27,54 +33,74 @@ QUOTE_COLUMNS = (
 
 
 def update_candles(lake: Lake) -> Table:
-    """Keep the clean candle history without a cursor; loads have to arrive whole and in order.
-
-    The table itself remembers which candles are known, so the stream holds no state.
-    """
-    table = lake.table(LAYER, OHLC_HISTORY.name, OHLC_HISTORY.cluster_by)
+    """Keep the clean candle history without a cursor; loads have to arrive whole and in order."""
+    table = lake.table(LAYER, OHLC_HISTORY.name, OHLC_HISTORY.layout)
 
     def insert(envelopes: DataFrame, _: Batch) -> None:
         insert_unseen(table, OHLC_HISTORY.rows(envelopes), OHLC_HISTORY.key)
 
-    drain(lake.bronze_stream(CANDLES), lake.progress_folder(OHLC_HISTORY.name), insert)
-    return tidy(table)
+    drain_bronze(lake, OHLC_HISTORY.name, [CANDLES], insert)
+    table.compact()
+    return table
+
+
+def _fold_into(
+    table: Table, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Upsert what `combine`, to which repeats make no difference, makes of new and stored rows."""
+    rows = combine(rows)
+    if table.exists():
+        rows = materialize(rows)
+        rows = combine(stack([rows, stored_beside(table, rows)]))
+    upsert(table, rows, key)
 
 
-def daily_bars(readings: DataFrame) -> DataFrame:
-    """One price bar per coin and day. Repeated readings change nothing.
+def merged_bars(bars: DataFrame) -> DataFrame:
+    """One bar per coin and day from partial ones.
 
     Where readings of one instant differ, the bar opens at the lowest and closes at the highest.
     """
-    point = F.struct("hour_timestamp", "price_usd")
-    first, last = F.min(point), F.max(point)
-    return readings.groupBy("coin_id", utc_date("hour_timestamp").alias("bar_date")).agg(
-        first["hour_timestamp"].alias("first_at"),
-        last["hour_timestamp"].alias("last_at"),
-        first["price_usd"].alias("open_price"),
-        F.max("price_usd").alias("high_price"),
-        F.min("price_usd").alias("low_price"),
-        last["price_usd"].alias("close_price"),
+    first = F.min(F.struct("first_at", "open_price"))
+    last = F.max(F.struct("last_at", "close_price"))
+    return bars.groupBy("coin_id", "bar_date").agg(
+        first["first_at"].alias("first_at"),
+        last["last_at"].alias("last_at"),
+        first["open_price"].alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        last["close_price"].alias("close_price"),
     )
 
 
 def update_daily_bars(lake: Lake) -> Table:
     """Keep daily bars from chart files in any order. A late point revises its day's bar."""
-    table = lake.table(LAYER, "daily_bars", ["bar_date", "coin_id"])
-    bars = daily_bars(HOURLY_TIMESERIES.kept(lake.bronze_stream(CHARTS)))
-    drain_updates(bars, lake.progress_folder("daily_bars"), table, ["coin_id", "bar_date"])
+    table = lake.table(LAYER, "daily_bars", Layout("coin_id", "bar_date"))
+
+    def fold(envelopes: DataFrame, _: Batch) -> None:
+        points = HOURLY_TIMESERIES.kept(envelopes).select(
+            "coin_id",
+            utc_date("hour_timestamp").alias("bar_date"),
+            *(F.col("hour_timestamp").alias(name) for name in ("first_at", "last_at")),
+            *(F.col("price_usd").alias(name) for name in CANDLE_PRICES),
+        )
+        _fold_into(table, points, ["coin_id", "bar_date"], merged_bars)
+
+    drain_bronze(lake, "daily_bars", [CHARTS], fold)
     return table
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:
     """Each coin's quote with the latest time of its own; of equals, the one delivered first."""
-    precedence = F.struct(-F.unix_micros("snapshot_timestamp"), *ORIGIN)
-    newest = F.min_by(F.struct(*QUOTE_COLUMNS), precedence).alias("quote")
-    return quotes.groupBy("coin_id").agg(newest).select("coin_id", "quote.*")
+    return first_per_key(quotes, ["coin_id"], [F.desc("snapshot_timestamp"), *ORIGIN])
 
 
 def update_latest_quotes(lake: Lake) -> Table:
-    """Keep each coin's newest valid quote. A stale or late one never replaces it."""
-    table = lake.table(LAYER, "latest_quotes", ["coin_id"])
-    quotes = latest_quotes(MARKET_SNAPSHOT.kept(lake.bronze_stream(MARKETS)))
-    drain_updates(quotes, lake.progress_folder("latest_quotes"), table, ["coin_id"])
+    """Keep each coin's newest valid quote and its origin. A stale or late one never replaces it."""
+    table = lake.table(LAYER, "latest_quotes", Layout("coin_id"))
+
+    def fold(envelopes: DataFrame, _: Batch) -> None:
+        quotes = MARKET_SNAPSHOT.kept(envelopes).select("coin_id", *QUOTE_COLUMNS, *ORIGIN)
+        _fold_into(table, quotes, ["coin_id"], latest_quotes)
+
+    drain_bronze(lake, "latest_quotes", [MARKETS], fold)
     return table

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.merge import stack
 from candlewick.operators.slices import loaded_after, loaded_through
+from candlewick.plans.flatten import ORIGIN
 from candlewick.sources.cursors import instant_of
 from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import CANDLES, CHARTS, LOADED_AT, MARKETS, TRENDING, Feed
@@ -35,7 +36,7 @@ def backfill(
     cuts = loads.agg(F.percentile_approx(F.unix_micros(LOADED_AT), shares)).first()[0]
     for start, end in pairwise([None, *map(instant_of, sorted(set(cuts or [0])))]):
         for feed, rows in bronze.items():
-            lake.bronze(feed).unsorted().append(loaded_through(loaded_after(rows, start), end))
+            lake.bronze(feed).append(loaded_through(loaded_after(rows, start), end), loose=True)
         table = job(lake)
     return table.read()
 
@@ -52,7 +53,7 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's newest valid quote."""
-    return backfill(Dataset(spark, data_dir), [MARKETS], prices.update_latest_quotes)
+    return backfill(Dataset(spark, data_dir), [MARKETS], prices.update_latest_quotes).drop(*ORIGIN)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

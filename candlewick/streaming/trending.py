@@ -1,7 +1,7 @@
 """Live views of the trending lists.
 
 Nothing is too late, so no event may ever be forgotten. Instead of piling up in stream state,
-events are appended to a table, and a batch recomputes only the span of time that it touches.
+events are appended to a table, and a batch recomputes only the coins and days that it touches.
 Repeated rows, arrival order and batch cuts therefore make no difference.
 """
 
@@ -11,21 +11,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.asof import asof_join
+from candlewick.operators.clustering import Layout
 from candlewick.operators.merge import stack
 from candlewick.operators.quality import passes
-from candlewick.operators.slices import spanned
+from candlewick.operators.slices import Days
 from candlewick.plans.flatten import flatten_sightings
 from candlewick.plans.silver import MARKET_SNAPSHOT, TRENDING_COINS
+from candlewick.session import materialize
 from candlewick.sources.feeds import MARKETS, TRENDING
 from candlewick.sources.lake import Lake
-from candlewick.sources.merges import upsert
+from candlewick.sources.merges import stored_beside, upsert
 from candlewick.sources.table import Batch, Table
-from candlewick.streaming.drain import LAYER, drain, tidy
+from candlewick.streaming.drain import LAYER, drain_bronze
 
 PERIOD_DAYS = 7
 QUOTE_LIFETIME = timedelta(hours=1)
 
 
+def _days_around(events: DataFrame, time: str, before: int, after: int) -> DataFrame:
+    """Each event's coin with the dates from `before` days before its own to `after` days after."""
+    days = events.select("coin_id", F.to_date(time).alias(time)).distinct()
+    return days.withColumn(time, F.explode(F.sequence(days[time] - before, days[time] + after)))
+
+
 def period_counts(appearances: DataFrame) -> DataFrame:
     """Per coin and sliding period of dates: the distinct files that list it, and its best place.
 
@@ -53,24 +61,20 @@ def period_counts(appearances: DataFrame) -> DataFrame:
 def update_trending_counts(lake: Lake) -> Table:
     """Keep each coin's trending appearances per seven-day period. Late files revise periods."""
     date, reach = "trend_run_date", PERIOD_DAYS - 1
-    seen = lake.table(LAYER, "trending_appearances", [date])
-    counts = lake.table(LAYER, "trending_counts", ["period_start"])
-
-    def recount(entries: DataFrame, batch: Batch) -> None:
-        by_file = entries.groupBy("coin_id", date, "source_file_path")
-        fresh = spanned(by_file.agg(F.min("trend_position").alias("trend_position")), date)
-        seen.append(fresh.rows, batch)
-        nearby = seen.read().where(F.col(date).between(fresh.first - reach, fresh.last + reach))
-        revised = period_counts(nearby).where(
-            F.col("period_start").between(fresh.first - reach, fresh.last)
-        )
+    seen = lake.table(LAYER, "trending_appearances", Layout("coin_id", date))
+    counts = lake.table(LAYER, "trending_counts", Layout("coin_id", "period_start"))
+
+    def recount(envelopes: DataFrame, batch: Batch) -> None:
+        by_file = TRENDING_COINS.kept(envelopes).groupBy("coin_id", date, "source_file_path")
+        fresh = materialize(by_file.agg(F.min("trend_position").alias("trend_position")))
+        seen.append(fresh, batch, guide=fresh)
+        nearby = stored_beside(seen, _days_around(fresh, date, reach, reach))
+        touched = Days.of(_days_around(fresh, date, reach, 0), "coin_id", date)
+        revised = touched.select(period_counts(nearby), "period_start")
         upsert(counts, revised, ["period_start", "coin_id"])
 
-    entries = TRENDING_COINS.kept(lake.bronze_stream(TRENDING)).select(
-        "coin_id", date, "source_file_path", "trend_position"
-    )
-    drain(entries, lake.progress_folder("trending_counts"), recount)
-    tidy(seen)
+    drain_bronze(lake, "trending_counts", [TRENDING], recount)
+    seen.compact()
     return counts
 
 
@@ -86,29 +90,30 @@ def quoted_sightings(sightings: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def update_trending_matches(lake: Lake) -> Table:
     """Keep each sighting beside its latest quote of the hour before, whichever arrives first."""
-    seen = lake.table(LAYER, "sightings_and_quotes", ["at"])
-    matches = lake.table(LAYER, "trending_matches", ["trended_at"])
+    seen = lake.table(LAYER, "sightings_and_quotes", Layout("coin_id", "at"))
+    matches = lake.table(LAYER, "trending_matches", Layout("coin_id", "trended_at"))
     is_quote = F.col("price_usd").isNotNull()
 
-    def rematch(events: DataFrame, batch: Batch) -> None:
-        fresh = spanned(events.distinct(), "at")
-        seen.append(fresh.rows, batch)
-        in_reach = F.col("at").between(fresh.first - QUOTE_LIFETIME, fresh.last + QUOTE_LIFETIME)
-        nearby = seen.read().where(in_reach)
-        affected = nearby.where(~is_quote & (F.col("at") >= fresh.first))
+    def rematch(lists: DataFrame, markets: DataFrame, batch: Batch) -> None:
+        sightings = (
+            flatten_sightings(lists)
+            .where(passes(TRENDING_COINS.rules))
+            .select("coin_id", F.col("trended_at").alias("at"))
+        )
+        quotes = MARKET_SNAPSHOT.kept(markets).select(
+            "coin_id",
+            F.col("snapshot_timestamp").alias("at"),
+            F.col("current_price_usd").alias("price_usd"),
+        )
+        fresh = materialize(stack([sightings, quotes]).distinct())
+        seen.append(fresh, batch, guide=fresh)
+        # A quote lives for less than a day, so it reaches no further than the next date.
+        nearby = stored_beside(seen, _days_around(fresh, "at", 1, 1))
+        touched = Days.of(_days_around(fresh, "at", 0, 1), "coin_id", "at")
+        affected = touched.select(nearby.where(~is_quote), "at")
         revised = quoted_sightings(affected, nearby.where(is_quote))
         upsert(matches, revised, ["coin_id", "trended_at"])
 
-    sightings = (
-        flatten_sightings(lake.bronze_stream(TRENDING))
-        .where(passes(TRENDING_COINS.rules))
-        .select("coin_id", F.col("trended_at").alias("at"))
-    )
-    quotes = MARKET_SNAPSHOT.kept(lake.bronze_stream(MARKETS)).select(
-        "coin_id",
-        F.col("snapshot_timestamp").alias("at"),
-        F.col("current_price_usd").alias("price_usd"),
-    )
-    drain(stack([sightings, quotes]), lake.progress_folder("trending_matches"), rematch)
-    tidy(seen)
+    drain_bronze(lake, "trending_matches", [TRENDING, MARKETS], rematch)
+    seen.compact()
     return matches

@@ -42,6 +42,9 @@ def test_only_iso_text_is_an_instant(spark):
     cases = [
         ("2025-12-20T09:23:05.917Z", utc(2025, 12, 20, 9, 23, 5, 917000)),
         ("2025-12-20T01:00:00.000001+02:00", utc(2025, 12, 19, 23, 0, 0, 1)),
+        ("2025-12-20T09:23Z", utc(2025, 12, 20, 9, 23)),
+        ("2025-12-20T09:23+01:00", utc(2025, 12, 20, 8, 23)),
+        ("2025-12-20T09:23:05,917Z", utc(2025, 12, 20, 9, 23, 5, 917000)),
         *[(text, None) for text in ["", "n/a", "2025", "12:30", "2025-02-30T00:00:00Z", None]],
     ]
     assert_maps(spark, conversions.instant_from_text, "string", cases)
@@ -72,15 +75,17 @@ def test_a_value_that_does_not_fit_spoils_nothing_around_it(spark):
         '{"points": [[1, 2.5]], "n": 3, "s": "x"}',
         '{"points": [[1, "2", true], 7, [3]], "n": 3.9, "s": {"a": 1}}',
         '{"points": {"error": 1}, "n": 1e30, "s": "x"}',
+        '{"n": "3", "s": 7}',
+        '{"s": [1]}',
         None,
     ]
     rows = literal_rows(spark, [(text,) for text in texts], "text string")
     schema = StructType.fromDDL("points array<array<double>>, n bigint, s string")
     assert parse_documents(rows, "text", schema).collect() == [
         ([[1.0, 2.5]], 3, "x"),
-        ([[1.0, None, None], None, [3.0]], 3, '{"a":1}'),
+        ([[1.0, None, None], None, [3.0]], 3, None),
         (None, None, "x"),
-        (None, None, None),
+        *[(None, None, None)] * 3,
     ]
 
 

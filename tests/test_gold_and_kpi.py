@@ -1,5 +1,6 @@
 import pytest
 
+from candlewick.operators.backlog import open_days_and_frames
 from candlewick.operators.merge import unseen_keys
 from candlewick.plans import gold, kpi
 from candlewick.plans.silver import GLOBAL_STATS, MARKET_SNAPSHOT, OHLC_HISTORY, TRENDING_COINS
@@ -57,7 +58,7 @@ def test_published_rows_stay_until_a_rebuild(spark, lake):
 def test_a_later_run_computes_new_candles_as_a_rebuild_would(spark, lake):
     def arrive(**days_by_coin):
         envelopes = [
-            envelope([candle(24 * n, close=n + 1.0) for n in days], coin=coin)
+            envelope([candle(24 * n, close=abs(n) + 1.0) for n in days], coin=coin)
             for coin, days in days_by_coin.items()
         ]
         OHLC_HISTORY.table(lake).append(OHLC_HISTORY.rows(bronze(spark, CANDLES, envelopes)))
@@ -65,12 +66,12 @@ def test_a_later_run_computes_new_candles_as_a_rebuild_would(spark, lake):
     target = gold.OHLC_ENRICHED
     arrive(steady=range(100), dormant=[0, 1], patched=[10, 12], idle=range(50))
     published = target.update(lake, Run()).read()
-    arrive(steady=[100], dormant=[400], patched=[11], new=[5])
+    arrive(steady=[100, -300], dormant=[400], patched=[11], new=[5])
 
     history = OHLC_HISTORY.table(lake).read()
-    (backlog,) = target.backlog(published, history)
-    sizes = [("steady", 31), ("dormant", 2), ("patched", 3), ("new", 1)]
-    assert_rows(backlog.groupBy("coin_id").count(), sizes)
+    _, frames = open_days_and_frames(history, published, "coin_id", "ohlc_date", 30)
+    sizes = [("steady", 32), ("dormant", 2), ("patched", 2), ("new", 1)]
+    assert_rows(frames.select(history, "ohlc_date").groupBy("coin_id").count(), sizes)
     added = unseen_keys(target.update(lake, Run()).read(), published, target.key)
     expected = unseen_keys(gold.enrich_candles(history), published, target.key)
     assert_rows(added.drop(target.audit_column), expected)

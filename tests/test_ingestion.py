@@ -6,18 +6,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from candlewick.audits.files import missing_required_columns, raise_on_failures, validate_arrivals
+from candlewick.audits.files import missing_required_columns, validate_arrivals
+from candlewick.functions.nested import conform, escaped
 from candlewick.operators.quality import QualityError
 from candlewick.plans import bronze
 from candlewick.plans.landing import envelope_text, land_responses
 from candlewick.plans.queries import schema_infer
+from candlewick.plans.silver import MARKET_SNAPSHOT
 from candlewick.session import literal_rows
 from candlewick.sources.feeds import CANDLES, FEED_NAMES, FEEDS, MARKETS
 from candlewick.sources.run_log import Run
 from candlewick.sources.schemas import leaves
 from candlewick.steps.storage import wrapped_responses
-from tests.builders import RESPONSES, START, at, document, landing_files, write_export
+from tests.builders import RESPONSES, START, at, document, landing_files, quote, write_export
 from tests.comparison import assert_rows, sql_frame
 
 
@@ -130,18 +133,47 @@ def test_a_load_is_later_than_all_before_it_and_a_rerun_adds_nothing(spark, lake
     assert bronze.next_load_instant(lake, Run("r", at(1))) == at(5, seconds=1e-6)
 
 
-def test_the_file_checks_can_act_as_gates(spark):
-    good = landing_files(
-        spark, {f"{feed}/1.json": document([], coin_id=None) for feed in FEED_NAMES}
+def test_keys_that_differ_only_in_case_all_keep_their_values(spark, lake):
+    waves = [
+        {"1.json": document([{"ID": "upper", "id": "a"}], Region="first", Coin_ID="x")},
+        {"2.json": document([{"Id": 7}], region="second", Region="third", source_file_name="y")},
+    ]
+    for wave in waves:
+        lake.landing.save(landing_files(spark, {f"coins_markets/{n}": c for n, c in wave.items()}))
+        bronze.ingest_feed(lake, MARKETS, at())
+    rows = lake.bronze(MARKETS).read().orderBy("source_file_name")
+
+    def values(column):
+        return [row[0] for row in conform(rows, StructType.fromDDL(column)).collect()]
+
+    assert values("Region string") == ["first", "third"]
+    assert values("region string") == [None, "second"]
+    assert (values("Coin_ID string"), values("coin_id string")) == (["x", None], [None, None])
+    assert values(f"`{escaped('source_file_name')}` string") == [None, "y"]
+    assert values("payload array<struct<id: string, ID: string, Id: bigint>>") == [
+        [("a", "upper", None)],
+        [(None, None, 7)],
+    ]
+
+
+def test_an_id_that_is_no_text_names_no_coin(spark, lake):
+    quotes = [quote(coin) for coin in ({"a": 1}, [1], 7, "7")] + [quote("b", current_price="1")]
+    lake.landing.save(landing_files(spark, {f"coins_markets/{'币' * 80}/1.json": document(quotes)}))
+    bronze.ingest_feed(lake, MARKETS, at())
+    assert_rows(MARKET_SNAPSHOT.rows(lake.envelopes(MARKETS)).select("coin_id"), [("7",)])
+
+
+def test_the_file_checks_name_exactly_the_missing_columns(spark):
+    files = {f"{feed}/1.json": document([], coin_id=None) for feed in FEED_NAMES[2:]}
+    files = landing_files(spark, files | {"ohlc/1.json": {"pipeline_run_id": None, "Payload": 1}})
+    assert_rows(
+        missing_required_columns(files).where("status = 'FAIL'").select("feed", "missing_cols"),
+        [("ohlc", "coin_id,payload")],
+    )
+    assert_rows(
+        validate_arrivals(files).where("status = 'FAIL'").select("source_table", "row_count"),
+        [("coins_markets_raw", 0), ("ohlc_raw", 1)],
     )
-    raise_on_failures(missing_required_columns(good), "feed")
-    raise_on_failures(validate_arrivals(good), "source_table")
-
-    bad = landing_files(spark, {"ohlc/1.json": {"pipeline_run_id": None}})
-    with pytest.raises(QualityError, match="^ohlc lacks coin_id, payload$"):
-        raise_on_failures(missing_required_columns(bad), "feed")
-    with pytest.raises(QualityError, match=".*".join(sorted(feed.table for feed in FEEDS))):
-        raise_on_failures(validate_arrivals(bad), "source_table")
 
 
 def leaves_of(values, path=None):

@@ -7,15 +7,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from candlewick.operators.clustering import Layout
 from candlewick.session import literal_rows, scratch_folder, shared_folder
 from candlewick.sources.folders import Versions
 from candlewick.sources.landing_zone import LandingZone
-from candlewick.sources.merges import insert_unseen, upsert
+from candlewick.sources.merges import insert_unseen, stored_beside, upsert
 from candlewick.sources.run_log import Run, RunLog
-from candlewick.sources.table import BULK_ROWS, Batch
+from candlewick.sources.table import CROWDED_WRITES, Batch
 from tests.builders import at, collected, day, landing_files
 from tests.comparison import assert_rows
 
+PRICES = "coin string, date date, price double"
+
 
 def file_ranges(table, column):
     columns = (
@@ -37,9 +40,9 @@ def test_a_missing_table_cannot_be_read(lake):
 
 
 def test_an_empty_table_keeps_its_columns(spark, lake):
-    table = lake.table("gold", "empty", ["id"])
+    table = lake.table("gold", "empty", Layout("id"))
     table.append(spark.range(0))
-    assert table.read().dtypes == [("id", "bigint")] and table.compact(full=True) == 0
+    assert table.read().dtypes == [("id", "bigint")] and table.compact(crowded_writes=1) == 0
 
 
 def test_appends_add_fields_and_widen_numbers(spark, lake):
@@ -50,7 +53,7 @@ def test_appends_add_fields_and_widen_numbers(spark, lake):
     )
     expected = [([(1.0, None)], None), ([(1.5, 2)], "eu")]
     assert table.read().orderBy("region").collect() == expected
-    assert table.compact() == 2
+    assert table.compact(crowded_writes=2) == 2
     assert table.read().orderBy("region").collect() == expected
 
 
@@ -87,7 +90,8 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert versions.latest() == (1, "first")
 
 
-def test_compaction_lets_either_column_skip_most_files(spark, lake):
+@pytest.mark.parametrize("loose", [False, True])
+def test_a_write_or_its_compaction_lets_either_column_skip_most_files(spark, lake, loose):
     number = F.col("id")
     rows = spark.range(200_000).select(
         F.when(number % 3 == 0, "hot")
@@ -95,9 +99,11 @@ def test_compaction_lets_either_column_skip_most_files(spark, lake):
         .alias("coin"),
         F.timestamp_seconds(number).alias("time"),
     )
-    table = lake.table("silver", "points", ["coin", "time"])
-    table.expecting(BULK_ROWS).append(rows.repartition(100))
-    table.compact(file_bytes=50_000)
+    table = lake.table("silver", "points", Layout("coin", "time", file_rows=5_000))
+    table.append(rows.repartition(100), loose=loose)
+    assert table.compact() == (200_000 if loose else 0)
+    sizes = [pq.read_metadata(urlparse(file).path).num_rows for file in table.read().inputFiles()]
+    assert max(sizes) < 5_500
 
     assert table.read().exceptAll(rows).isEmpty() and table.row_count() == 200_000
     for column in ("coin", "time"):
@@ -107,40 +113,59 @@ def test_compaction_lets_either_column_skip_most_files(spark, lake):
         assert sum(low <= wanted <= high for low, high in ranges) < len(ranges) / 2
 
 
-def test_small_loads_are_merged_without_rewriting_history(spark, lake):
-    table = lake.table("silver", "numbers", ["id"])
-    table.append(spark.range(1000))
+def daily_prices(spark, lake):
+    """Ten coins on the 400 days before the start."""
+    table = lake.table("silver", "prices", Layout("coin", "date"))
+    date = F.lit(day(-1)) - (F.col("id") / 10).cast("int")
+    coin = (F.col("id") % 10).cast("string")
+    table.append(spark.range(4000).select(coin, date, F.lit(1.0)).toDF("coin", "date", "price"))
+    return table
+
+
+def test_small_loads_are_merged_without_rewriting_other_periods(spark, lake):
+    table = daily_prices(spark, lake)
     history = table.folders_in_use()
-    table.append(spark.range(1000, 1010))
-    assert table.compact() == 0
-    table.append(spark.range(1010, 1020))
-    assert table.compact() == 20
+    for number in range(CROWDED_WRITES):
+        assert table.compact() == 0
+        table.append(literal_rows(spark, [("1", day(number), 2.0)], PRICES))
+    assert table.compact() == CROWDED_WRITES
     assert table.folders_in_use()[:-1] == history
-    assert_rows(table.read(), spark.range(1020))
+    assert table.read().count() == table.row_count() == 4000 + CROWDED_WRITES
+
+
+def test_a_merge_reads_only_the_days_of_its_batch(spark, lake):
+    table = daily_prices(spark, lake)
+    batch = [("1", day(0), 2.0), ("1", day(-1), 2.0), ("2", day(-365), 2.0)]
+    stored = stored_beside(table, literal_rows(spark, batch, PRICES))
+    assert_rows(stored, [("1", day(-1), 1.0), ("2", day(-365), 1.0)])
+    assert (len(stored.inputFiles()), len(table.read().inputFiles())) == (2, 14)
+
+
+def test_a_batch_on_many_scattered_days_still_finds_its_keys(spark, lake):
+    batch = literal_rows(spark, [("3", day(-7 * n), 2.0) for n in range(50)], PRICES)
+    assert insert_unseen(daily_prices(spark, lake), batch, ["coin", "date"]) == (50, 4000, 1)
 
 
 def test_known_keys_stay_and_old_unseen_ones_are_inserted(spark, lake):
     table, key = lake.table("silver", "quotes"), ["coin", "date"]
-    columns = "coin string, date date, price double"
-    insert_unseen(table, literal_rows(spark, [("a", day(0), 1.0)], columns), key)
-    later = literal_rows(spark, [("a", day(0), 2.0), ("a", day(-365), 3.0)], columns)
+    insert_unseen(table, literal_rows(spark, [("a", day(0), 1.0)], PRICES), key)
+    later = literal_rows(spark, [("a", day(0), 2.0), ("a", day(-365), 3.0)], PRICES)
     assert insert_unseen(table, later, key) == (2, 1, 1)
     assert insert_unseen(table, later, key) == (2, 2, 0)
     assert insert_unseen(table, later.limit(0), key) == (0, 2, 0)
     assert_rows(table.read(), [("a", day(0), 1.0), ("a", day(-365), 3.0)])
 
 
-def test_an_upsert_into_a_large_table_rewrites_only_touched_files(spark, lake):
-    table = lake.table("live", "numbers")
-    table.append(spark.range(0, 100, numPartitions=10).withColumn("value", F.lit("old")))
-    original = {row.file for row in table.read("file").collect()}
-    changes = literal_rows(spark, [(5, "new"), (200, "new")], "id bigint, value string")
-    assert [upsert(table, changes, ["id"], whole_rewrite_rows=0) for _ in range(2)] == [1, 0]
+def test_an_upsert_rewrites_only_the_periods_that_it_touches(spark, lake):
+    table = daily_prices(spark, lake)
+    original = set(table.read().inputFiles())
+    changes = [("5", day(-100), 2.0), ("5", day(3), 2.0)]
+    rows = literal_rows(spark, changes, PRICES)
+    assert [upsert(table, rows, ["coin", "date"]) for _ in range(2)] == [1, 0]
 
-    assert len(original & {row.file for row in table.read("file").collect()}) == 9
-    expected = [(n, "new" if n in (5, 200) else "old") for n in [*range(100), 200]]
-    assert_rows(table.read(), expected)
-    assert table.compact(full=True) == table.row_count() == 101
+    assert len(original - set(table.read().inputFiles())) == 1
+    assert_rows(table.read().where("price = 2"), changes)
+    assert table.read().count() == table.row_count() == 4001
 
 
 def test_cursors_only_move_forward(lake):
@@ -171,14 +196,15 @@ def test_an_unwritable_log_only_warns(spark, tmp_path, caplog):
 
 def test_odd_file_names_come_back_and_stay_below_the_root(spark, tmp_path):
     names = ["a/_b.json", "a/.c/d e+f%41.json", "../../x.json", "/y.json", "é:[1]=*.json"]
+    names += [f"{'币' * 30}/{'._é' * 60}.json", "x" * 475 + ".json"]
     contents = {name: f"text of {name}" for name in names}
     zone = LandingZone(spark, str(tmp_path / "one two" / "zone"))
-    assert zone.save(landing_files(spark, contents | {"a/b/c/d/empty.gz": ""})) == 6
+    assert zone.save(landing_files(spark, contents | {"a/b/c/d/empty.gz": ""})) == 8
+    Path(zone.root, "a/b/_put here by hand.json").write_text("{}")
 
     assert_rows(zone.read(), list(contents.items()))
-    assert_rows(
-        zone.read_everything().drop("modified_at"), [*contents.items(), ("a/b/c/d/empty.gz", "")]
-    )
+    overlooked = [("a/b/c/d/empty.gz", ""), ("a/b/_put here by hand.json", None)]
+    assert_rows(zone.read_everything().drop("modified_at"), [*contents.items(), *overlooked])
     assert all(file.is_relative_to(zone.root) for file in tmp_path.rglob("*") if file.is_file())
 
 

@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlewick.plain_sql import plain_sql
+from candlewick.plans.flatten import ORIGIN
 from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import CANDLES, CHARTS, MARKETS, TRENDING
 from candlewick.sources.folders import Versions
 from candlewick.streaming import alerts, prices, trending
-from candlewick.streaming.drain import drain
-from tests.builders import OddMarket, at, bronze, collected, envelope
+from candlewick.streaming.drain import drain_bronze
+from tests.builders import OddMarket, at, bronze, chart, collected, envelope
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -59,16 +60,22 @@ NEWEST_FIRST = "bronze_loaded_at > '2025-04-15'"
         ),
     ],
 )
-def test_a_stream_recovers_from_a_stop_mid_batch(
-    export, lake, stop_once, job, statement, first_batch
+def test_a_stream_ignores_a_failed_append_and_recovers_from_a_stop_mid_batch(
+    export, lake, stop_once, monkeypatch, job, statement, first_batch
 ):
     for feed, condition in first_batch.items():
         lake.bronze(feed).append(export.bronze(feed).where(condition))
-    job(lake)
+    before = job(lake).read().collect()
+    for feed in first_batch:
+        with monkeypatch.context() as patch, pytest.raises(AttributeError, match="publish"):
+            patch.delattr(Versions, "publish")
+            lake.bronze(feed).append(export.bronze(feed), loose=True)
+    assert_rows(job(lake).read(), before)
     for feed, condition in first_batch.items():
         lake.bronze(feed).append(export.bronze(feed).where(f"NOT ({condition})"))
     stop_once(job, lake)
-    assert_matches_sql(job(lake).read(), export.folder, plain_sql(statement))
+    origin = ORIGIN if job is prices.update_latest_quotes else ()
+    assert_matches_sql(job(lake).read().drop(*origin), export.folder, plain_sql(statement))
 
 
 def test_a_late_fetch_joins_two_sessions_across_gaps_of_exactly_36_hours(spark, lake):
@@ -82,10 +89,36 @@ def test_a_late_fetch_joins_two_sessions_across_gaps_of_exactly_36_hours(spark,
     assert_rows(fetch(at(hours=36), end), [(collected(end), 3), (collected(just_too_late), 1)])
 
 
+@pytest.mark.parametrize(
+    ("job", "module", "step"),
+    [
+        (prices.update_daily_bars, prices, "merged_bars"),
+        (alerts.update_spike_alerts, alerts, "with_volume_spikes"),
+        (alerts.update_fetch_sessions, alerts, "joined_stretches"),
+    ],
+)
+def test_a_batch_of_one_coin_recomputes_no_other(spark, lake, monkeypatch, job, module, step):
+    def arrive(load, coins):
+        rows = [envelope(chart([(at(hours=load), 1.0, 5)]), load, coin) for coin in coins]
+        lake.bronze(CHARTS).append(bronze(spark, CHARTS, rows), loose=True)
+        job(lake)
+
+    arrive(0, "abc")
+    compute, seen = getattr(module, step), set()
+
+    def watched(rows):
+        seen.update(row.coin_id for row in rows.collect())
+        return compute(rows)
+
+    monkeypatch.setattr(module, step, watched)
+    arrive(1, "a")
+    assert seen == {"a"}
+
+
 def test_a_stream_with_a_new_checkpoint_is_told_from_the_old_one(spark, lake):
     lake.bronze(CHARTS).append(bronze(spark, CHARTS, [envelope(None)]))
     batches, folder = [], lake.progress_folder("x")
-    drain(lake.bronze_stream(CHARTS), folder, lambda _, batch: batches.append(batch))
+    drain_bronze(lake, "x", [CHARTS], lambda _, batch: batches.append(batch))
     assert batches == [(json.loads(Path(folder, "metadata").read_text())["id"], 0)]
 
 
@@ -93,10 +126,6 @@ def test_compaction_does_not_replay_rows_into_a_stream(spark, lake):
     table, seen = lake.bronze(CHARTS), []
     for _ in range(2):
         table.append(bronze(spark, CHARTS, [envelope(None, coin="a")]))
-        table.compact(full=True)
-        drain(
-            lake.bronze_stream(CHARTS),
-            lake.progress_folder("x"),
-            lambda rows, _: seen.append(rows.count()),
-        )
+        table.compact(crowded_writes=1)
+        drain_bronze(lake, "x", [CHARTS], lambda rows, _: seen.append(rows.count()))
     assert seen == [1, 1]
