@@ -1,2 +1,2 @@
 -- uses: all_candidates
-SELECT * EXCLUDE (merge_key) FROM all_candidates WHERE reason IS NOT NULL
+SELECT * EXCLUDE (coin_id, key_time, merge_key) FROM all_candidates WHERE reason IS NOT NULL

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.analytics import queries as analytics
 from candlewick.audits import queries as audits
 from candlewick.learning import queries as learning
+from candlewick.plans import operations, replays
 from candlewick.plans import queries as layers
-from candlewick.plans import replays
 from candlewick.steps import cleaning, measures, storage
 from candlewick.streaming import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (layers, replays, audits, analytics, streams, learning, storage, cleaning, measures)
+_MODULES = (
+    layers, replays, operations, audits, analytics, streams, learning, storage, cleaning, measures
+)
 
 QUERIES: dict[str, Query] = {
     name: function

@@ -3,13 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from candlewick.catalog import QUERIES
+from candlewick.learning.forecasts import report_of
 from candlewick.plans.gold import GOLD_TABLES
+from candlewick.plans.kpi import KPI_TABLES
 from candlewick.plans.landing import land_responses
 from candlewick.plans.refresh import inventory, refresh, restore
+from candlewick.plans.rollback import withdraw_loads
 from candlewick.session import build_session
 from candlewick.sources.dataset import Dataset
 from candlewick.sources.lake import Lake
@@ -50,6 +54,18 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     HISTORIES[options.table].rebuild(Lake(spark, options.root), Run())
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take loads of one bronze table back out of all later tables."""
+    changes = withdraw_loads(spark, options.root, {options.table: options.loads}, Run())
+    changes.groupBy("table_name", "action").count().show()
+
+
+def _dashboards(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Name the folder of plain Parquet that holds each dashboard's current rows."""
+    for dashboard in KPI_TABLES:
+        print(dashboard.name, dashboard.data_folder(Lake(spark, options.root)) or "unpublished")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Let a live table catch up with the bronze tables."""
     table = STREAMS[options.table](Lake(spark, options.root))
@@ -63,6 +79,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         rows.write.parquet(options.output)
     else:
         rows.show()
+    if report := report_of(rows):
+        print(report)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,6 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_restore, "root", "export")
     command(_refresh, "root").add_argument("--run-id")
     command(_rebuild, "root").add_argument("table", choices=HISTORIES)
+    command(_withdraw, "root", "table").add_argument(
+        "loads", nargs="+", type=datetime.fromisoformat, help="load times with their time zone"
+    )
+    command(_dashboards, "root")
     command(_stream, "root").add_argument("table", choices=STREAMS)
     query = command(_query, "folder")
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -29,11 +29,13 @@ WITHOUT_SQL = {
     "approx_twin_coins",
     "bad_tick_scores",
     "coin_segments",
+    "dashboard_publish",
     "momentum_indicators",
     "refresh_all_layers",
     "return_factors",
     "schema_infer",
     "silver_restart",
+    "table_layout_report",
     "trending_prediction",
     "volatility_forecast",
     "volatility_regimes",
