@@ -2,11 +2,29 @@
 
 import pytest
 
-from candlewick.analytics import candles, listings, market, readings
+from candlewick.analytics import candles, listings, market, readings, returns, trending
 from candlewick.session import literal_rows
 from tests.builders import at, collected, day
 from tests.comparison import assert_rows
 
+QUOTES = "coin_id string, snapshot_date date"
+CANDLES = "coin_id string, ohlc_timestamp timestamp"
+READINGS = (
+    "coin_id string, hour_timestamp timestamp, price_usd double, market_cap_usd bigint, "
+    "volume_usd bigint"
+)
+
+
+def daily(spark, column, **values_by_coin):
+    """Quotes on consecutive days with one further column; `...` stands for a day without one."""
+    rows = [
+        (coin, day(number), value)
+        for coin, values in values_by_coin.items()
+        for number, value in enumerate(values)
+        if value is not ...
+    ]
+    return literal_rows(spark, rows, f"{QUOTES}, {column}")
+
 
 def quotes_with_caps(spark, caps):
     rows = [(f"coin-{number:02d}", day(0), cap) for number, cap in enumerate(caps)]
@@ -80,3 +98,179 @@ def test_a_drawdown_runs_from_the_first_peak_to_the_first_worst_trough(spark):
     series = literal_rows(spark, rows, "coin_id string, hour_timestamp timestamp, price_usd double")
     fall = ("falls", -50.0, *[collected(at(n)) for n in (0, 2, 3)], -25.0)
     assert_rows(readings.drawdowns(series), [fall, ("rises", 0.0, None, None, None, 0.0)])
+
+
+def test_the_universe_changes_from_one_trading_day_to_the_next(spark):
+    caps = daily(spark, "market_cap_usd bigint", a=[9, ..., 9], b=[5, ..., 1], c=[5, ..., 2])
+    assert_rows(
+        market.universe_moves(caps, n=2),
+        [(day(2), "b", None, 2, "left"), (day(2), "c", 2, None, "entered")],
+    )
+
+
+def test_a_peg_allows_one_bad_day_in_ten(spark):
+    prices = daily(
+        spark,
+        "current_price_usd double",
+        held=[200.0] * 8 + [201.0, 150.0],
+        broken=[200.0] * 17 + [150.0] * 2,
+        young=[200.0] * 9,
+    )
+    assert_rows(returns.pegs(prices), [("held", 200.0, 10, 1, 25.0, day(9))])
+
+
+def test_bands_need_a_full_frame(spark):
+    closes = [("a", at(n), close) for n, close in enumerate([9.0, 11.0, 11.0])]
+    bands = candles.price_bands(literal_rows(spark, closes, f"{CANDLES}, close_price double"), 2)
+    assert_rows(
+        bands.select("lower_band", "middle_band", "upper_band", "band_width_pct"),
+        [(None,) * 4, (8.0, 10.0, 12.0, 40.0), (11.0, 11.0, 11.0, 0.0)],
+    )
+
+
+def test_a_beta_needs_five_shared_days_and_a_flat_coin_has_no_fit(spark):
+    moves = [0.0, 1.0, -2.0, 3.0, 4.0]
+    stats = [(day(number), move) for number, move in enumerate(moves)]
+    changes = daily(
+        spark,
+        "price_change_pct_24h double",
+        double=[1 + 2 * move for move in moves],
+        flat=[0.5] * 5,
+        gappy=[None, *moves[1:]],
+    )
+    stats = literal_rows(spark, stats, "stats_date date, market_cap_change_pct_24h double")
+    expected = [("double", 5, 2.0, 1.0, 1.0), ("flat", 5, 0.0, 0.5, None)]
+    assert_rows(returns.betas(changes, stats), expected)
+
+
+def test_correlations_are_with_the_latest_leaders_only(spark):
+    moves = [0.0, 1.0, -2.0, 3.0, 4.0]
+    changes = daily(
+        spark,
+        "price_change_pct_24h double",
+        leader=moves,
+        mirror=[-move for move in moves],
+        flat=[0.1] * 5,
+        young=[..., *moves[1:]],
+    ).selectExpr("*", "if(coin_id = 'leader', 2, 1) AS market_cap_usd")
+    expected = [("mirror", "leader", 5, -1.0), ("flat", "leader", 5, None)]
+    assert_rows(returns.leader_correlations(changes, n=1), expected)
+
+
+def test_period_returns_need_a_quote_on_the_exact_day(spark):
+    prices = daily(
+        spark, "current_price_usd double", a=[2.0, *[...] * 6, 3.0], b=[..., *[1.0] * 6, 4.0]
+    )
+    last = returns.trailing_returns(prices).where(f"snapshot_date = '{day(7)}'")
+    expected = [("a", None, 50.0, 1), ("b", 300.0, None, None)]
+    assert_rows(last.select("coin_id", "return_1d_pct", "return_7d_pct", "rank_7d"), expected)
+
+
+def test_unknown_changes_are_flat_but_outside_the_median(spark):
+    changes = daily(spark, "price_change_pct_24h double", a=[1.0, -1.0], b=[4.0, 0.0], c=[None])
+    moods = literal_rows(spark, [(day(0), "Bullish")], "stats_date date, market_sentiment string")
+    expected = [(day(0), 2, 0, 1, 2.5, 2, "Bullish"), (day(1), 0, 1, 1, -0.5, 1, None)]
+    assert_rows(market.breadth(changes, moods), expected)
+
+
+def test_a_reading_fills_the_grid_for_a_day_at_most(spark):
+    rows = [("a", at(), 1.0, 1, 1), ("a", at(hours=30, seconds=-1), 2.0, 1, 1)]
+    rows += [("a", at(hours=30, seconds=1), 3.0, 1, 1)]
+    grid = readings.hourly_grid(literal_rows(spark, rows, READINGS))
+    expected = [(collected(at(hours=n)), 1.0, 3600 * n) for n in range(25)]
+    expected += [(collected(at(hours=30)), 2.0, 1)]
+    assert_rows(grid.select("grid_hour", "price_usd", "age_seconds"), expected)
+
+
+def spiking_readings(spark):
+    volumes = [10] * 9 + [110, 130, None, 150]
+    rows = [("a", at(hours=n), float(n), 1, volume) for n, volume in enumerate(volumes)]
+    return literal_rows(spark, rows, READINGS)
+
+
+def test_an_unknown_volume_ends_a_spike_episode(spark):
+    ninth, tenth, twelfth = (collected(at(hours=n)) for n in (9, 10, 12))
+    expected = [("a", ninth, tenth, 2, 130, 5.5, 25.0)]
+    expected += [("a", twelfth, twelfth, 1, 150, 3.75, 100 / 11)]
+    assert_rows(readings.spike_episodes(spiking_readings(spark)), expected)
+
+
+def test_every_subtotal_of_one_cell_is_that_cell(spark):
+    columns = "stats_date date, total_market_cap_usd double, btc_dominance_pct double"
+    no_days = literal_rows(spark, [], f"{columns}, market_sentiment string")
+    expected = [
+        (coin, month, mood, 13, 3, 1, 3 / 13, 40.0)
+        for coin in ("a", None)
+        for month in (day(0), None)
+        for mood in ("Unknown", None)
+    ]
+    assert_rows(readings.spike_cube(spiking_readings(spark), no_days), expected)
+
+
+def test_level_averages_neither_make_nor_hide_a_crossover(spark):
+    shorts = [101.0, 99.995, 101.0, 100.0, 99.0, 100.02]
+    rows = [("a", at(n), 1.0, short, 100.0) for n, short in enumerate(shorts)]
+    columns = "close_price double, rolling_7day_avg_close double, rolling_30day_avg_close double"
+    found = candles.crossovers(literal_rows(spark, rows, f"{CANDLES}, {columns}"))
+    expected = [(collected(at(4)), "down"), (collected(at(5)), "up")]
+    assert_rows(found.select("ohlc_timestamp", "direction"), expected)
+
+
+def flat_candles(spark, closes_by_day):
+    rows = [("a", at(n), day(n), *[close] * 4) for n, close in closes_by_day.items()]
+    prices = "open_price double, high_price double, low_price double, close_price double"
+    return literal_rows(spark, rows, f"{CANDLES}, ohlc_date date, {prices}")
+
+
+def test_a_week_starts_on_monday_whatever_the_month(spark):
+    longer = candles.rollup(flat_candles(spark, {-2: 1.0, -1: 5.0, 0: 3.0})).where("grain != 'day'")
+    assert_rows(
+        longer.drop("coin_id"),
+        [
+            ("week", day(-8), 1.0, 1.0, 1.0, 1.0, 1),
+            ("week", day(-1), 5.0, 5.0, 3.0, 3.0, 2),
+            ("month", day(-31), 1.0, 5.0, 1.0, 5.0, 2),
+            ("month", day(0), 3.0, 3.0, 3.0, 3.0, 1),
+        ],
+    )
+
+
+def test_a_missing_day_gives_no_daily_return(spark):
+    days = candles.daily_volatility(flat_candles(spark, {0: 100.0, 1: 110.0, 3: 50.0, 4: 45.0}))
+    assert_rows(
+        days.select("return_pct", "returns_30d", "annualised_volatility"),
+        [(None, 0, None), (10.0, 1, None), (None, 1, None), (-10.0, 2, (200 * 365) ** 0.5)],
+    )
+
+
+def test_only_a_day_on_which_others_were_quoted_breaks_a_spell(spark):
+    prices = daily(
+        spark, "current_price_usd double", a=[1.0, ..., 2.0, ..., 3.0], b=[..., ..., ..., 7.0]
+    )
+    found = listings.spells(prices.selectExpr("*", "1 AS market_cap_rank")).drop("best_rank")
+    assert_rows(
+        found.where("coin_id = 'a'"),
+        [("a", day(0), day(2), 2, 1.0, 2.0, False), ("a", day(4), day(4), 1, 3.0, 3.0, True)],
+    )
+
+
+def test_a_name_that_returns_is_a_new_version_and_a_missing_one_is_none(spark):
+    names = daily(spark, "name string", a=["x", None, "x", "y", "x"]).selectExpr("*", "'S' symbol")
+    assert_rows(
+        listings.name_versions(names).select("version", "name", "valid_from", "valid_to"),
+        [(1, "x", day(0), day(3)), (2, "y", day(3), day(4)), (3, "x", day(4), None)],
+    )
+
+
+def test_of_equal_trending_streaks_the_first_counts(spark):
+    places = daily(spark, "trend_position int", a=[5, ..., 4, 2, ..., 3, 3]).selectExpr(
+        "*", "snapshot_date AS trend_run_date", "trend_position < 4 AS is_also_top50"
+    )
+    assert_rows(trending.leaderboard(places), [("a", 5, 3, 2, day(0), day(6), 2, day(2))])
+
+
+def test_forward_returns_are_grouped_by_the_day_they_start_on(spark):
+    prices = daily(spark, "current_price_usd double", a=[1.0, 2.0, 1.0, 1.0])
+    listed = literal_rows(spark, [("a", day(0))], "coin_id string, trend_run_date date")
+    expected = [(1, True, 1, 100.0, 100.0, 1.0), (1, False, 2, -25.0, -25.0, 0.0)]
+    assert_rows(trending.forward_returns(prices, listed, [1]), expected)
