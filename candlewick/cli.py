@@ -45,7 +45,7 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take new landing files through all layers."""
     run = Run()
-    lake = refresh(spark, options.root, options.run_id or run.id, run.instant)
+    lake = refresh(spark, options.root, options.run_id or run.id, run.instant, options.period)
     inventory(lake).orderBy("layer", "table_name").show()
 
 
@@ -97,7 +97,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_land, "root", "responses")
     command(_restore, "root", "export")
-    command(_refresh, "root").add_argument("--run-id")
+    refreshing = command(_refresh, "root")
+    refreshing.add_argument("--run-id")
+    refreshing.add_argument("--period", choices=["day", "week", "month", "year"], default="month")
     command(_rebuild, "root").add_argument("table", choices=HISTORIES)
     command(_withdraw, "root", "table").add_argument(
         "loads", nargs="+", type=datetime.fromisoformat, help="load times with their time zone"
