@@ -30,6 +30,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# These apply only where the session has no value of its own.
+DEFAULT_SETTINGS = {
+    # A batch on its way to Python exists several times over, all of them outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 * 2**20,
+}
+
 _shared_folder_lock = threading.Lock()
 
 
@@ -41,10 +47,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to a session that was built elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    if is_single_machine(spark):
-        for name, value in _local_disk_settings(spark).items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
+    local = _local_disk_settings(spark) if is_single_machine(spark) else {}
+    for name, value in (DEFAULT_SETTINGS | local).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
