@@ -12,20 +12,18 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlewick.functions.nested import conform, widen
-from candlewick.operators.clustering import Layout, clustered
-from candlewick.session import configure, materialize
-from candlewick.sources.folders import Location, Versions
+from candlewick.operators.clustering import Layout
+from candlewick.session import configure
+from candlewick.sources.folders import Versions
+from candlewick.sources.parquet import period_folder, write_folder
 
 # Compaction merges a period once this many writes have added to it.
 CROWDED_WRITES = 8
 
-_PERIOD = "period_start_day"
-
 
 class Batch(NamedTuple):
     """One micro-batch of one stream. A table applies each at most once."""
@@ -47,7 +45,7 @@ class _Write:
     loose: bool
 
     def parts(self) -> list[str]:
-        return [self.folder + ("" if n is None else f"/{_PERIOD}={n}") for n in self.periods]
+        return [period_folder(self.folder, period) for period in self.periods]
 
 
 @dataclass
@@ -71,11 +69,7 @@ class _Contents:
 
 
 class Table:
-    """A table at `path`. Every write is clustered by the `layout`, whatever its size.
-
-    A write's optional `guide` is explained at `clustered`. Without one, the rows are materialized
-    and guide themselves.
-    """
+    """A table at `path`. Every write is clustered by the `layout`, whatever its size."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = configure(spark)
@@ -138,7 +132,7 @@ class Table:
     ) -> int:
         """Add `rows` and return their number. Older rows read new fields as null.
 
-        `loose` rows are stored as they come, and clustered by the next compaction.
+        `loose` rows are left to the next compaction to cluster. For `guide`, see `write_folder`.
         """
         if self.has_applied(batch):
             return 0
@@ -208,40 +202,20 @@ class Table:
         # A drifting table may not have gained its subject column yet.
         subject = self.layout.subject if self.layout.subject in rows.columns else None
         layout = replace(self.layout, subject=subject, period=contents.period)
-        write = _Write(f"{kind}/{uuid.uuid4().hex}", rows.schema.jsonValue(), [None], loose)
-        count, latest = self._save(rows, write, layout, guide)
+        folder = f"{kind}/{uuid.uuid4().hex}"
+        count, latest, periods = write_folder(rows, f"{self.path}/{folder}", layout, guide, loose)
         contents.version += 1
         contents.rows += count
         contents.latest_micros = max({latest, contents.latest_micros} - {None}, default=None)
-        contents.writes = [each for each in contents.writes if each.periods]
+        contents.writes = [write for write in contents.writes if write.periods]
         if count or not contents.writes:
-            contents.writes.append(write)
+            contents.writes.append(_Write(folder, rows.schema.jsonValue(), periods, loose))
         if batch is not None:
             contents.batches[batch.stream] = batch.number
-        appended = write.folder if kind == "appended" else None
+        appended = folder if kind == "appended" else None
         self._versions.publish(contents.version, {"appended": appended, "table": asdict(contents)})
         return count
 
-    def _save(
-        self, rows: DataFrame, write: _Write, layout: Layout, guide: DataFrame | None
-    ) -> tuple[int, int | None]:
-        """Store the files of a write and note its periods. Returns its rows and latest time."""
-        order = [name for name in (layout.subject, layout.time) if name and not write.loose]
-        folders = [_PERIOD] if order and layout.time and layout.period else []
-        if order:
-            rows = materialize(rows) if guide is None else rows
-            rows = clustered(rows, layout, rows if guide is None else guide)
-            rows = rows.withColumns({name: layout.period_start() for name in folders})
-        seen, path = Observation(), f"{self.path}/{write.folder}"
-        latest = F.max(F.unix_micros(layout.instant())).alias("latest")
-        rows = rows.observe(seen, F.count("*").alias("rows"), latest)
-        rows = rows.sortWithinPartitions(*folders, *order) if order else rows
-        rows.write.parquet(path, partitionBy=folders)
-        if folders:
-            names = Location(self.spark, path).names(f"{_PERIOD}=*")
-            write.periods = [int(name.partition("=")[2]) for name in names]
-        return seen.get["rows"], seen.get["latest"]
-
     def _scan(self, writes: list[_Write], schema: dict) -> DataFrame:
         wanted, by_schema = StructType.fromJson(schema), defaultdict(list)
         for write in writes:
