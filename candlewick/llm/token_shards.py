@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from candlewick.llm import arrays
-from candlewick.llm.corpus import sum_before
+from candlewick.llm.corpus import scaled, sum_before
 from candlewick.llm.feistel import Permutation
 from candlewick.llm.tokenizer import Tokenizer
 from candlewick.session import materialize, shuffle_tasks, shuffles_released, spread, written_out
@@ -168,7 +168,7 @@ def _encode(tokenizer: Tokenizer, batches: arrays.Batches) -> arrays.Batches:
 
 
 def _written_shards(stream: DataFrame, layout: Layout, folder: str, shards: range) -> DataFrame:
-    """The index rows of these shards. Computing them writes the shards, one per task."""
+    """The index rows of these shards. Computing them writes the shards, a range per task."""
     id_type = stream.schema["doc_id"].dataType
     pieces = stream.mapInArrow(
         partial(_cut, layout, shards),
@@ -186,9 +186,10 @@ def _written_shards(stream: DataFrame, layout: Layout, folder: str, shards: rang
             ("doc_starts", pa.list_(pa.int32())),
         ]
     )
-    partition = F.expr(f"slot div {layout.sequences_per_shard}") - shards.start
+    tasks = min(len(shards), shuffle_tasks(stream.sparkSession))
+    shard = F.expr(f"slot div {layout.sequences_per_shard}") - shards.start
     return (
-        pieces.repartitionById(len(shards), partition.cast("int"))
+        pieces.repartitionById(tasks, scaled(shard, F.lit(tasks), F.lit(len(shards))).cast("int"))
         .sortWithinPartitions("slot", "start")
         .mapInArrow(partial(_write, layout, folder, index), from_arrow_schema(index))
     )
