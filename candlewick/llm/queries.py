@@ -18,6 +18,7 @@ from candlewick.llm.shingles import Similarity
 from candlewick.llm.token_shards import read_index, read_sequences, write_token_shards
 from candlewick.llm.tokenizer import Tokenizer
 from candlewick.llm.top_k import quantised, top_inner_products
+from candlewick.operators.lookups import shuffled
 from candlewick.session import configure, scratch_folder, written_out
 
 SHARDS = 40
@@ -56,7 +57,8 @@ def verified_sequences(docs: DataFrame, folder: str) -> DataFrame:
     stored = read_sequences(spark, folder).select("slot", F.crc32("tokens").alias("stored"))
     index = read_index(spark, folder).withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))
     intact = F.col("stored").eqNullSafe(F.col("tokens_crc32"))
-    return index.join(stored, "slot", "left").withColumn("intact", intact).drop("stored")
+    compared = index.join(shuffled(stored), "slot", "left")
+    return compared.withColumn("intact", intact).drop("stored")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
