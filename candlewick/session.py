@@ -119,14 +119,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def written_out(
+    rows: DataFrame, compression: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Like `materialize`, for the state of a loop or for rows that are read column by column.
 
     A checkpoint inherits its plan's size estimate. Joins multiply estimates, so after a dozen
     passes Spark would spend minutes on that arithmetic. Files have their true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 

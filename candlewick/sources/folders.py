@@ -2,10 +2,14 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.session import scratch_folder
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -68,6 +72,18 @@ class Location:
             raise FileExistsError(self._path.toString())
 
 
+@contextmanager
+def work_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for large intermediate files, which is removed when the block ends."""
+    path = scratch_folder(spark)
+    folder = Location(spark, path)
+    folder.make_new_folder()
+    try:
+        yield path
+    finally:
+        folder._system.delete(folder._path, True)
+
+
 class Versions:
     """A JSON document that changes by gaining numbered versions; the highest one counts."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.clustering import Layout
 from candlewick.session import literal_rows, scratch_folder, shared_folder
-from candlewick.sources.folders import Versions
+from candlewick.sources.folders import Versions, work_folder
 from candlewick.sources.landing_zone import LandingZone
 from candlewick.sources.merges import insert_unseen, stored_beside, upsert
 from candlewick.sources.run_log import Run, RunLog
@@ -212,6 +212,13 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
 
+def test_a_work_folder_is_removed_even_after_a_failure(spark):
+    with pytest.raises(KeyError), work_folder(spark) as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+        raise KeyError
+    assert Path(folder).parent.exists() and not Path(folder).exists()
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
