@@ -147,7 +147,7 @@ class PositionalIndex:
         counts = _with_terms(self.postings, slots.select("term")).groupBy("term").count()
         slot = F.struct(F.zeroifnull("count").alias("frequency"), "offset", "term")
         plans = (
-            slots.join(counts, "term", "left")
+            slots.join(broadcast_if_small(counts), "term", "left")
             .groupBy("query_id")
             .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
         )
