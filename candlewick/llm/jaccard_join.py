@@ -126,9 +126,9 @@ class _Join:
     def components(self) -> DataFrame:
         """`(set_id, root)` for each set that is connected to one with a smaller id.
 
-        In a large block, each chunk first meets only one other. That connects a crowd of near
-        copies with work in proportion to their number. The sets that are then still outside the
-        block's largest component meet all others.
+        In a large block, each chunk first meets only the one with the block's most typical set.
+        That connects a crowd of near copies with work in proportion to their number. The sets that
+        are then still outside the block's largest component meet all others.
         """
         first_pass = self._chunked(self._blocks.withColumn("is_open", F.lit(True)))
         roots = smallest_connected(self._links(first_pass.withColumn("open_chunks", F.lit(1))))
@@ -173,7 +173,7 @@ class _Join:
             (chunks_for(is_open) + chunks_for(~is_open)).alias("chunks"),
         )
         unusual = broadcast_if_small(counts.where("open_chunks != 1 OR chunks != 1"))
-        draw = F.xxhash64("block", "set_id")
+        draw = F.when(F.col("set_id") == F.col("block"), 0).otherwise(F.xxhash64("block", "set_id"))
         later = open_chunks + F.pmod(draw, F.col("chunks") - open_chunks)
         return (
             members.join(unusual, "block", "left")
@@ -208,7 +208,7 @@ class _Join:
 
 
 def _with_possible_partner(sets: DataFrame) -> DataFrame:
-    """The `set_id` of the sets that share enough of their prefix with other sets."""
+    """The sets that share enough of their prefix with other sets, and how much is `unshared`."""
     holders = (
         sets.select("set_id", F.explode("prefix").alias("token"))
         .groupBy("token")
@@ -216,19 +216,20 @@ def _with_possible_partner(sets: DataFrame) -> DataFrame:
     )
     unshared = holders.where("sets = 1").groupBy("set_id").count()
     counted = sets.select("set_id", "allowance").join(unshared, "set_id", "left")
-    return counted.where(F.zeroifnull("count") <= F.col("allowance")).select("set_id")
+    counted = counted.withColumn("unshared", F.zeroifnull("count"))
+    return counted.where("unshared <= allowance").select("set_id", "unshared")
 
 
 def _blocks(sets: DataFrame) -> DataFrame:
-    """`(block, set_id, size)`. The sets that have a leading token join the lowest one's block.
+    """`(block, set_id, size)`. The sets with a leading token join the most typical one's block.
 
-    Near copies share many such tokens but few lowest sets, so each is in only a few blocks.
+    That is the one with the fewest shingles of its own, such as the original of many edited copies.
+    Near copies share many tokens but few such sets, so each is in only a few blocks.
     """
     leading = F.explode(F.slice("prefix", 1, F.col("slack") + 1)).alias("token")
-    postings = sets.select("set_id", "size", leading)
-    tokens = postings.groupBy("token").agg(
-        F.min("set_id").alias("block"), F.count("*").alias("sets")
-    )
+    postings = sets.select("set_id", "size", "unshared", leading)
+    typical = F.min(F.struct("unshared", "set_id"))["set_id"].alias("block")
+    tokens = postings.groupBy("token").agg(typical, F.count("*").alias("sets"))
     shared = postings.join(shuffled(tokens.where("sets > 1")), "token")
     return shared.select("block", "set_id", "size").distinct()
 

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from candlewick.llm import jaccard_join
 from candlewick.llm.jaccard_join import deduplicated, similar_pairs, similarity_classes
 from candlewick.llm.shingles import Similarity, shingle_sets
 from candlewick.llm.signature_tree import bitmap_of, candidate_pairs, linked_groups
@@ -97,6 +98,25 @@ def test_classes_equal_brute_force_with_whole_or_split_blocks(spark, similarity,
     assert_rows(found.select("doc.doc_id", "n_shingles", "first.doc_id"), expected)
 
 
+def test_edited_copies_that_link_only_to_their_original_need_one_pass(spark, monkeypatch):
+    generator, passes, links_in = random.Random(6), [], jaccard_join._Join._links
+    original = [f"w{number}" for number in range(150)]
+    texts = [" ".join(original)]
+    for number in range(300):
+        edited = {generator.randrange(5, 70), generator.randrange(80, 145)}
+        texts.append(" ".join(f"x{number}" if n in edited else w for n, w in enumerate(original)))
+
+    def counted(join, chunked):
+        passes.append(chunked.count())
+        return links_in(join, chunked)
+
+    monkeypatch.setattr(jaccard_join._Join, "_links", counted)
+    docs = frame(spark, list(enumerate(reversed(texts))))
+    found = similarity_classes(docs, Similarity(4, 0.85), chunk_shingles=10_000)
+    assert found.select("first.doc_id", "class_size").distinct().collect() == [(0, 301)]
+    assert passes[1] == 0
+
+
 def test_pairs_equal_brute_force_and_the_threshold_itself_links(spark):
     numbered = [f"w{number}" for number in range(20)]
     texts = [" ".join(numbered[:length]) for length in (20, 17, 14)] + families(4, [40, 10, 5, 1])
