@@ -111,9 +111,10 @@ def _cuts(guide: DataFrame, subject: Column, files: Column) -> Column:
         .withColumn("cut", F.explode(F.sequence(F.ceil("start"), F.ceil("end") - 1)))
     )
     fraction = (F.col("cut") - F.col("start")) / (F.col("end") - F.col("start"))
-    key = F.struct("_slab", "subject", fraction.alias("fraction"))
-    cuts = subjects.agg(F.sort_array(F.collect_list(key)).alias("cuts"))
-    return F.from_json(F.lit(cuts.select(F.to_json("cuts")).first()[0]), cuts.schema[0].dataType)
+    keys = subjects.select(F.struct("_slab", "subject", fraction.alias("fraction")).alias("key"))
+    texts = [text for (text,) in keys.select(F.to_json("key")).collect()]
+    kind = f"array<{keys.schema[0].dataType.simpleString()}>"
+    return F.sort_array(_constant([json.loads(text) for text in texts], kind))
 
 
 def _fraction(rows: DataFrame) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.plans.declared import DeclaredTable
+from candlewick.session import materialize
 from candlewick.sources.lake import Lake
 from candlewick.sources.merges import insert_unseen
 from candlewick.sources.run_log import Run
@@ -56,7 +57,7 @@ class History(DerivedTable):
             inputs, before = self._read_inputs(lake, summary), table.row_count()
             if before:
                 rows = self.stamped(self.catch_up(table.read(), *inputs), run)
-                inserted = insert_unseen(table, rows, self.key).inserted
+                inserted = insert_unseen(table, materialize(rows), self.key).inserted
             else:
                 rows = self.stamped(self.derive(*inputs), run)
                 inserted = table.append(rows, guide=self.guide(inputs[0]))

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from candlewick.operators.slices import loaded_after, without_loads
 from candlewick.plans import flatten
 from candlewick.plans.declared import DeclaredTable
 from candlewick.plans.flatten import ORIGIN
+from candlewick.session import in_parallel, materialize
 from candlewick.sources import feeds
 from candlewick.sources.cursors import instant_of
 from candlewick.sources.feeds import LOADED_AT, Feed
@@ -178,7 +180,8 @@ class SilverLoad:
         candidates = target.flatten(without_loads(batch, withdrawn))
         winners = first_per_key(candidates.where(passes(target.rules)), target.key, ORIGIN)
 
-        last_load = self._count(batch, candidates)
+        jobs = partial(self._count, batch, candidates), partial(materialize, winners.drop(*ORIGIN))
+        last_load, winners = in_parallel(bronze.sparkSession, lambda job: job(), jobs)
         try:
             check_drop_rate(
                 target.name,
@@ -190,7 +193,7 @@ class SilverLoad:
             funnel.rows_after_dedup = winners.count()
             raise
 
-        rows = target.stamped(winners.drop(*ORIGIN), self._run)
+        rows = target.stamped(winners, self._run)
         if funnel.rows_after_quality_filter or not self.table.exists():
             counts = insert_unseen(self.table, rows, target.key)
             funnel.rows_after_dedup = counts.offered

@@ -42,12 +42,12 @@ def insert_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> InsertCo
     """Add the `rows`, which are unique on `key`, whose key the table does not hold yet.
 
     Stored rows never change. Of the table, only the key columns `stored_beside` them are read.
+    The rows themselves are read several times, and should be materialized.
     """
     before = table.row_count()
     if not before:
-        inserted = table.append(rows)
+        inserted = table.append(rows, guide=rows)
         return InsertCounts(inserted, 0, inserted)
-    rows = materialize(rows)
     offered = rows.count()
     inserted = table.append(unseen_keys(rows, stored_beside(table, rows), key)) if offered else 0
     return InsertCounts(offered, before, inserted)

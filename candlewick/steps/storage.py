@@ -14,6 +14,7 @@ from candlewick.plans.computed import computed
 from candlewick.plans.landing import wrap_responses
 from candlewick.plans.replays import split_at_cursor
 from candlewick.plans.silver import MARKET_SNAPSHOT, OHLC_HISTORY, TRENDING_COINS
+from candlewick.session import materialize
 from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import CHARTS, ENVELOPE_FIELDS, LOADED_AT, MARKETS
 from candlewick.sources.lake import Lake
@@ -67,7 +68,7 @@ def merged_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table after insert-only merges of the loads before and after the cursor."""
     table = OHLC_HISTORY.table(Lake.scratch(spark))
     for rows in _candles_around_cursor(Dataset(spark, data_dir)):
-        insert_unseen(table, rows, OHLC_HISTORY.key)
+        insert_unseen(table, materialize(rows), OHLC_HISTORY.key)
     return table.read()
 
 

@@ -37,7 +37,7 @@ def update_candles(lake: Lake) -> Table:
     table = lake.table(LAYER, OHLC_HISTORY.name, OHLC_HISTORY.layout)
 
     def insert(envelopes: DataFrame, _: Batch) -> None:
-        insert_unseen(table, OHLC_HISTORY.rows(envelopes), OHLC_HISTORY.key)
+        insert_unseen(table, materialize(OHLC_HISTORY.rows(envelopes)), OHLC_HISTORY.key)
 
     drain_bronze(lake, OHLC_HISTORY.name, [CANDLES], insert)
     table.compact()
