@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import arrays, crf
 from candlewick.llm.corpus import packed, unpacked
-from candlewick.operators.ranking import top_per_group
+from candlewick.operators.lookups import broadcast_if_small
 
 UNDETERMINED = "und"
 MAX_DOCUMENTS = 4000
@@ -148,15 +148,20 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of a bounded sample of `docs`.
 
-    A hash of `doc_id` picks up to `per_language` documents of each language and `max_documents`
-    in all, and from each a passage of up to `passage_characters`. Rows with a null id, language or
-    text, or without letters, teach nothing; repeated rows count once; other columns are ignored.
+    A hash of `doc_id` picks about `per_language` documents of each language, or all of a rarer one,
+    but at most `max_documents`; and from each a passage of up to `passage_characters`. Rows with a
+    null id, language or text, or without letters, teach nothing. Repeated rows count once, and
+    other columns are ignored. The model takes half a megabyte per language.
     """
     labelled = docs.select("doc_id", "lang").dropna()
     draw = F.xxhash64("doc_id")
+    # Where a document can be expected to stand if those of its language were sorted by the hash.
     chosen = (
-        top_per_group(labelled.distinct(), ["lang"], [draw], per_language, "place")
-        .orderBy("place", draw, "lang")
+        labelled.join(broadcast_if_small(labelled.groupBy("lang").count()), "lang")
+        .withColumn("place", (draw / 2.0**64 + 0.5) * F.col("count"))
+        .where(F.col("place") <= per_language)
+        .distinct()
+        .orderBy("place", "lang")
         .limit(max_documents)
     )
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - passage_characters + 1, F.lit(1)))
