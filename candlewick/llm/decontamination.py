@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from candlewick.llm.corpus import document_key, without_documents
 from candlewick.llm.positional_index import PositionalIndex, terms_of
 from candlewick.operators.lookups import broadcast_if_small
-from candlewick.session import materialize, scratch_folder
+from candlewick.session import materialize
+from candlewick.sources.folders import work_folder
 
 WINDOW_WORDS = 13
 CONTAMINATED_SHARE = Fraction(1, 20)
@@ -36,8 +37,9 @@ def contamination(
     """
     windows = materialize(_windows(benchmark, window_words))
     phrases = windows.select("query_id", "terms").distinct()
-    index = index or PositionalIndex.build(docs, scratch_folder(docs.sparkSession), phrases)
-    matches = materialize(index.phrase_matches(phrases))
+    with work_folder(docs.sparkSession) as folder:
+        index = index or PositionalIndex.build(docs, f"{folder}/index", phrases)
+        matches, lengths = materialize(index.phrase_matches(phrases)), materialize(index.lengths())
     items = (
         matches.select("doc", "query_id")
         .distinct()
@@ -47,17 +49,13 @@ def contamination(
     )
     n_hit = F.zeroifnull("n_hit")
     enough = n_hit * share.denominator >= F.col("n_words") * share.numerator
-    return (
-        index.lengths()
-        .join(_merged_spans(matches).join(items, "doc"), "doc", "left")
-        .select(
-            "doc",
-            "n_words",
-            n_hit.alias("n_hit"),
-            F.coalesce("spans", F.array()).alias("spans"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-            ((n_hit > 0) & enough).alias("contaminated"),
-        )
+    return lengths.join(_merged_spans(matches).join(items, "doc"), "doc", "left").select(
+        "doc",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        ((n_hit > 0) & enough).alias("contaminated"),
     )
 
 

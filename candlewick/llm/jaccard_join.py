@@ -30,6 +30,7 @@ from candlewick.operators.components import smallest_connected
 from candlewick.operators.lookups import broadcast_if_small, shuffled
 from candlewick.operators.merge import first_per_key
 from candlewick.session import materialize, spread, written_out
+from candlewick.sources.folders import work_folder
 
 # A block is cut into chunks of about this many shingles, and a task holds two chunks at a time.
 CHUNK_SHINGLES = 2_000_000
@@ -46,13 +47,14 @@ def similarity_classes(
     A class is all that links connect. It is named by its `first` document, the one with the
     smallest id (null counts as the largest), and has `class_size` rows.
     """
-    join = _Join(docs, similarity, chunk_shingles)
-    roots = join.components().toDF("set_id", "root")
-    members = materialize(
-        join.rows.join(broadcast_if_small(roots), "set_id", "left").select(
-            "doc", "size", F.coalesce("root", "set_id").alias("root")
+    with work_folder(docs.sparkSession) as folder:
+        join = _Join(docs, similarity, chunk_shingles, folder)
+        roots = join.components().toDF("set_id", "root")
+        members = materialize(
+            join.rows.join(broadcast_if_small(roots), "set_id", "left").select(
+                "doc", "size", F.coalesce("root", "set_id").alias("root")
+            )
         )
-    )
     first = F.min(F.struct(F.isnull("doc.doc_id"), "doc"))["doc"]
     classes = members.groupBy("root").agg(first.alias("first"), F.count("*").alias("rows"))
     return members.join(broadcast_if_small(classes.where("rows > 1")), "root", "left").select(
@@ -88,28 +90,26 @@ def similar_pairs(
     paired with other sets. Many different near copies still have very many links; to group
     documents, `similarity_classes` needs only a few of them.
     """
-    join = _Join(docs, similarity, chunk_shingles)
-    members = join.rows.select("set_id", "doc.doc_id")
+    with work_folder(docs.sparkSession) as folder:
+        join = _Join(docs, similarity, chunk_shingles, folder)
+        members = materialize(join.rows.select("set_id", "doc.doc_id"))
+        links = materialize(join.all_links())
     names = materialize(members.groupBy("set_id").agg(F.min("doc_id").alias("left_id")))
     copies = members.join(names, "set_id").where(~F.col("doc_id").eqNullSafe(F.col("left_id")))
-    links = (
-        join.all_links()
-        .join(names.toDF("left", "one"), "left")
-        .join(names.toDF("right", "other"), "right")
-    )
-    ends = F.array_sort(F.array("one", "other"))
+    links = links.join(names.toDF("left", "one"), "left").join(names.toDF("right", "two"), "right")
+    ends = F.array_sort(F.array("one", "two"))
     return links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard").union(
         copies.select("left_id", "doc_id", F.lit(1.0)).distinct()
     )
 
 
 class _Join:
-    """The stored signatures of a corpus, and the blocks in which their links lie."""
+    """The signatures of a corpus, stored in `folder`, and the blocks in which their links lie."""
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, chunk_shingles: int):
+    def __init__(self, docs: DataFrame, similarity: Similarity, chunk_shingles: int, folder: str):
         self._docs = docs.select(document_key(), F.make_valid_utf8("text").alias("text"))
         self._similarity, self._chunk_shingles = similarity, chunk_shingles
-        signed = written_out(self._signed())
+        signed = written_out(self._signed(), folder=f"{folder}/signatures")
         equal = signed.where("size > 0").groupBy("content").agg(
             F.min("number").alias("lowest"), F.count("*").alias("rows")
         )
@@ -117,9 +117,11 @@ class _Join:
         self.rows = signed.join(
             broadcast_if_small(equal.where("rows > 1").drop("rows")), "content", "left"
         ).withColumn("set_id", F.coalesce("lowest", "number"))
-        hopeful = _with_possible_partner(self.rows.where("set_id = number AND size > 0"))
+        distinct = self.rows.where("set_id = number AND size > 0")
+        hopeful = broadcast_if_small(_with_possible_partner(distinct))
         self._sets = written_out(
-            signed.withColumnRenamed("number", "set_id").join(broadcast_if_small(hopeful), "set_id")
+            signed.withColumnRenamed("number", "set_id").join(hopeful, "set_id"),
+            folder=f"{folder}/hopeful",
         )
         self._blocks = materialize(_blocks(self._sets))
 

@@ -25,7 +25,7 @@ from candlewick.llm.feistel import Permutation
 from candlewick.llm.tokenizer import Tokenizer
 from candlewick.session import materialize, shuffle_tasks, shuffles_released, spread, written_out
 from candlewick.sources.file_tasks import file_system, new_file
-from candlewick.sources.folders import Location
+from candlewick.sources.folders import Location, work_folder
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_SHARD = 4096
@@ -89,21 +89,22 @@ def write_token_shards(
     spark = docs.sparkSession
     target = Location(spark, folder)
     target.make_new_folder()
-    stream, tokens = _token_stream(docs, tokenizer, key)
-    layout = Layout(
-        tokens,
-        sequence_length,
-        sequences_per_shard,
-        tokenizer.dtype,
-        tokenizer.end_of_text,
-        key,
-        hashlib.sha256(tokenizer.ranks).hexdigest(),
-    )
-    step = max(-(-layout.shards // waves), 1)
-    for first in range(0, max(layout.shards, 1), step):
-        index = _written_shards(stream, layout, target.absolute(), range(first, first + step))
-        with shuffles_released(spark):
-            index.write.mode("append").parquet(f"{folder}/index")
+    with work_folder(spark) as work:
+        stream, tokens = _token_stream(docs, tokenizer, key, f"{work}/tokens")
+        layout = Layout(
+            tokens,
+            sequence_length,
+            sequences_per_shard,
+            tokenizer.dtype,
+            tokenizer.end_of_text,
+            key,
+            hashlib.sha256(tokenizer.ranks).hexdigest(),
+        )
+        step = max(-(-layout.shards // waves), 1)
+        for first in range(0, max(layout.shards, 1), step):
+            index = _written_shards(stream, layout, target.absolute(), range(first, first + step))
+            with shuffles_released(spark):
+                index.write.mode("append").parquet(f"{folder}/index")
     Location(spark, f"{folder}/layout.json").create_text(json.dumps(asdict(layout)))
     return layout
 
@@ -125,7 +126,9 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
     return shards.mapInArrow(task, "slot long, tokens binary")
 
 
-def _token_stream(docs: DataFrame, tokenizer: Tokenizer, key: int) -> tuple[DataFrame, int]:
+def _token_stream(
+    docs: DataFrame, tokenizer: Tokenizer, key: int, folder: str
+) -> tuple[DataFrame, int]:
     """Each row's `doc_id`, `tokens` and `start` in the stream, and the length of the stream.
 
     Within a lap, rows follow a keyed hash. Its leading bits name a run that one task lays out by
@@ -146,7 +149,8 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, key: int) -> tuple[Data
     )
     schema = f"{ordered.drop('text').schema.toDDL()}, tokens binary, count long, place long"
     with shuffles_released(spark):
-        encoded = written_out(ordered.mapInArrow(partial(_encode, tokenizer), schema), "zstd")
+        encoded = ordered.mapInArrow(partial(_encode, tokenizer), schema)
+        encoded = written_out(encoded, "zstd", folder)
     totals = F.min("place").alias("first"), F.sum("count").alias("sum")
     runs = materialize(encoded.groupBy("lap", "run").agg(*totals))
     shift = sum_before("sum", Window.orderBy("lap", "run")) - F.col("first")
