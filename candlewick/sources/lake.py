@@ -19,7 +19,7 @@ class Lake:
     """The landing zone, tables (`ROOT/LAYER/NAME`) and bookkeeping of one deployment.
 
     `period` and the `file_sizes` override those fields of its tables' `Layout`. A table keeps the
-    period that it was created with until it is replaced.
+    period that it was created with.
     """
 
     def __init__(self, spark: SparkSession, root: str, period: str = "month", **file_sizes: int):

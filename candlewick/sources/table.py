@@ -147,8 +147,8 @@ class Table:
         """Make `rows` the whole table, schema included. They may derive from the table itself."""
         if self.has_applied(batch):
             return 0
-        old, schema = self._contents(), rows.schema.jsonValue()
-        new = _Contents(old.version, self.layout.period, schema, batches=old.batches)
+        old = self._contents()
+        new = _Contents(old.version, old.period, rows.schema.jsonValue(), batches=old.batches)
         return self._commit(new, rows, "rewritten", batch, guide)
 
     def rewrite(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.clustering import Layout
 from candlewick.session import literal_rows, scratch_folder, shared_folder
 from candlewick.sources.folders import Versions, work_folder
+from candlewick.sources.lake import Lake
 from candlewick.sources.landing_zone import LandingZone
 from candlewick.sources.merges import insert_unseen, stored_beside, upsert
 from candlewick.sources.run_log import Run, RunLog
@@ -133,6 +134,16 @@ def test_small_loads_are_merged_without_rewriting_other_periods(spark, lake):
     assert table.read().count() == table.row_count() == 4000 + CROWDED_WRITES
 
 
+def test_a_table_keeps_the_period_that_it_was_created_with(spark, lake):
+    layout = Layout("coin", "date")
+    rows = literal_rows(spark, [("a", day(number), 1.0) for number in range(3)], PRICES)
+    Lake(spark, lake.root, "day").table("gold", "prices", layout).append(rows)
+    table = lake.table("gold", "prices", layout)
+    table.replace(rows)
+    assert len(table.folders_in_use()) == 3
+    assert table.read(rows.limit(1)).count() == 1
+
+
 def test_a_merge_reads_only_the_days_of_its_batch(spark, lake):
     table = daily_prices(spark, lake)
     batch = [("1", day(0), 2.0), ("1", day(-1), 2.0), ("2", day(-365), 2.0)]
