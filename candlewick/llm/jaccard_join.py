@@ -103,6 +103,30 @@ def similar_pairs(
     )
 
 
+def link_counts(
+    docs: DataFrame, similarity: Similarity = Similarity(), chunk_shingles: int = CHUNK_SHINGLES
+) -> DataFrame:
+    """For every row: `doc`, and `n_links`, the number of other rows that it links with directly.
+
+    It tells the centre of a class from the far end of a chain. Equal sets are counted, not paired,
+    but every link between different sets is visited, as in `similar_pairs`.
+    """
+    with work_folder(docs.sparkSession) as folder:
+        join = _Join(docs, similarity, chunk_shingles, folder)
+        members = materialize(join.rows.select("set_id", "doc"))
+        links = materialize(join.all_links())
+    copies = materialize(members.groupBy("set_id").count())
+    ends = links.select("left", "right").union(links.select("right", "left"))
+    partners = ends.toDF("set_id", "other").join(shuffled(copies.toDF("other", "count")), "other")
+    totals = (
+        copies.unionByName(partners.drop("other"))
+        .groupBy("set_id")
+        .agg((F.sum("count") - 1).alias("n_links"))
+    )
+    counted = members.join(broadcast_if_small(totals.where("n_links > 0")), "set_id", "left")
+    return counted.select("doc", F.zeroifnull("n_links").alias("n_links"))
+
+
 class _Join:
     """The signatures of a corpus, stored in `folder`, and the blocks in which their links lie."""
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candlewick.llm import jaccard_join
-from candlewick.llm.jaccard_join import deduplicated, similar_pairs, similarity_classes
+from candlewick.llm.jaccard_join import deduplicated, link_counts, similar_pairs, similarity_classes
 from candlewick.llm.shingles import Similarity, shingle_sets
 from candlewick.llm.signature_tree import bitmap_of, candidate_pairs, linked_groups
 from tests.comparison import assert_rows
@@ -127,6 +128,17 @@ def test_pairs_equal_brute_force_and_the_threshold_itself_links(spark):
     assert_rows(similar_pairs(docs, Similarity(1, 0.85), 4000), [*expected, (0, 999, 1.0)])
 
 
+def test_link_counts_equal_brute_force_with_copies_and_odd_rows(spark):
+    texts = families(7, [30, 8, 2, 1])
+    rows = list(enumerate([*texts, *[texts[0]] * 25, None, None, "", " "]))
+    rows += [rows[1], (None, texts[2])]
+    found = links([shingles(text, 5) for _, text in rows], Fraction(4, 5))
+    counts = Counter(end for link in found for end in link[:2])
+    counted = link_counts(with_columns(frame(spark, rows), "count", "n_links"), chunk_shingles=4000)
+    expected = [(doc_id, counts[number]) for number, (doc_id, _) in enumerate(rows)]
+    assert_rows(counted.select("doc.doc_id", "n_links"), expected)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long = prose(random.Random(5), 100_000)
     staying = [(1, long), (3, None), (4, None), (5, ""), (6, " \n"), (7, "a b"), (7, "c d")]
@@ -140,3 +152,4 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
 
 def test_no_rows(spark):
     assert deduplicated(frame(spark, [])).isEmpty()
+    assert link_counts(frame(spark, [])).isEmpty()
