@@ -7,6 +7,8 @@ down, so a query's k-th best score so far becomes a cosine that the next bucket
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import arrays
 from candlewick.operators.ranking import top_per_group
-from candlewick.session import spread, written_out
+from candlewick.session import shuffle_tasks, written_out
 
-# A task holds about this many components of candidates, and a quarter as many of queries.
-TILE_COMPONENTS = 2**22
+# A task holds about this many components of candidates at a time.
+STRIPE_COMPONENTS = 2**22
 BUCKET_VECTORS = 1024
 # A bucket ends where vectors become shorter than this share of its longest, unless it is tiny.
 _BUCKET_LENGTH_RATIO = 0.9
@@ -31,6 +33,7 @@ _QUERIES_AT_ONCE = 256
 # Bounds are loosened by this much, so that rounding never prunes a true result.
 _TOLERANCE = 1e-6
 _LONG = np.iinfo(np.int64)
+_FOUND = "query_id long, variant long, vec_id long, score long"
 
 
 def quantised(vector: Column | str, scale: int = 1024) -> Column:
@@ -40,13 +43,13 @@ def quantised(vector: Column | str, scale: int = 1024) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, tile_components: int = TILE_COMPONENTS
+    queries: DataFrame, candidates: DataFrame, k: int, stripe_components: int = STRIPE_COMPONENTS
 ) -> DataFrame:
     """Each query's `k` highest products, as `query_id`, `rank` (from 1), `vec_id` and `score`.
 
     Both sides have `vec_id` and a `vector` of whole numbers (see `quantised`); other columns are
-    ignored. Queries are dealt into blocks and candidates into stripes, each of bounded size, and a
-    task searches one stripe for one block. Nothing is broadcast or collected.
+    ignored. Candidates are dealt into stripes of bounded size, and are shuffled and bucketed only
+    once. The queries stream past each stripe block by block. Nothing is broadcast or collected.
 
     A query is not matched with its own id, and ties go to the smaller `vec_id`. Rows with a null
     id, vector or component take no part. A shorter vector, even an empty one, is padded with
@@ -56,24 +59,20 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = written_out(_usable(queries).distinct()), written_out(_usable(candidates))
-    blocks = _part_count(queries, tile_components // 4)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    stripes = max(_part_count(candidates, tile_components), math.ceil(cores / blocks))
-
-    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        dealt = rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(own_count)))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        return spread(copied, "block", "stripe").groupBy("block", "stripe")
-
-    def search(block: pa.Table, stripe: pa.Table) -> pa.Table:
-        return _search_tile(block, stripe, k)
-
-    asked = queries.withColumn("variant", F.xxhash64("vector"))
+    # Dealt by a stored row number, even the copies of one row spread over all stripes.
+    candidates = written_out(_usable(candidates).withColumn("row", F.monotonically_increasing_id()))
+    stripes = _stripe_count(candidates, stripe_components)
+    held = candidates.withColumn("stripe", F.pmod(F.hash("row"), F.lit(stripes))).drop("row")
+    asked = (
+        written_out(_usable(queries).distinct())
+        .withColumn("variant", F.xxhash64("vector"))
+        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
+    )
     found = (
-        tiled(asked, "block", blocks, "stripe", stripes)
-        .cogroup(tiled(candidates, "stripe", stripes, "block", blocks))
-        .applyInArrow(search, "query_id long, variant long, vec_id long, score long")
+        held.unionByName(asked, allowMissingColumns=True)
+        .repartitionById(min(stripes, shuffle_tasks(queries.sparkSession)), "stripe")
+        .sortWithinPartitions("stripe", F.col("variant").isNotNull())
+        .mapInArrow(partial(_search_stripes, k), _FOUND)
     )
     best = top_per_group(found, ["query_id", "variant"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
@@ -84,9 +83,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _part_count(rows: DataFrame, components: int) -> int:
+def _stripe_count(rows: DataFrame, components: int) -> int:
     padded = F.count("*") * (F.zeroifnull(F.max(F.size("vector"))) + 1)
-    return max(1, math.ceil(rows.agg(padded).first()[0] / components))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.agg(padded).first()[0] / components))
 
 
 class _Vectors:
@@ -97,11 +97,13 @@ class _Vectors:
         self.lengths = np.linalg.norm(self.values, axis=1)
 
     @classmethod
-    def of(cls, table: pa.Table, width: int) -> "_Vectors":
-        sizes = pc.list_value_length(table["vector"]).to_numpy()
-        exact = np.zeros((len(table), width), np.int64)
-        exact[np.arange(width) < sizes[:, None]] = pc.list_flatten(table["vector"]).to_numpy()
-        return cls(table["vec_id"].to_numpy(), exact)
+    def of(cls, rows: pa.Table | pa.RecordBatch, width: int) -> "_Vectors":
+        """The vectors of `rows`, cut or padded with zeros to `width`."""
+        vectors = pc.list_slice(rows["vector"], 0, width)
+        sizes = pc.list_value_length(vectors).to_numpy()
+        exact = np.zeros((len(rows), width), np.int64)
+        exact[np.arange(width) < sizes[:, None]] = pc.list_flatten(vectors).to_numpy()
+        return cls(rows["vec_id"].to_numpy(), exact)
 
     def __getitem__(self, chosen: np.ndarray | slice) -> "_Vectors":
         return _Vectors(self.ids[chosen], self.exact[chosen])
@@ -133,11 +135,28 @@ class _Best:
         self.scores[rows], self.ids[rows] = all_scores[kept], all_ids[kept]
 
 
-def _search_tile(block: pa.Table, stripe: pa.Table, k: int) -> pa.Table:
-    sizes = [pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, stripe)]
-    width = max(size or 1 for size in sizes)
-    queries, best = _Vectors.of(block, width), _Best(len(block), k)
-    for bucket in _buckets(_Vectors.of(stripe, width)):
+def _search_stripes(k: int, batches: arrays.Batches) -> arrays.Batches:
+    """Each stripe arrives as its candidates, which have no `variant`, and then all queries."""
+    runs = (run for batch in batches for run in _runs(batch))
+    for _, stripe in groupby(runs, lambda run: run["stripe"][0].as_py()):
+        buckets = []
+        for is_held, side in groupby(stripe, lambda run: run["variant"].null_count > 0):
+            if is_held:
+                buckets = list(_buckets(pa.Table.from_batches(side)))
+            elif buckets:
+                yield from (_search_block(block, buckets, k) for block in side)
+
+
+def _runs(batch: pa.RecordBatch) -> arrays.Batches:
+    """Cut a batch wherever a stripe or its queries begin."""
+    part = 2 * batch["stripe"].to_numpy() + np.asarray(batch["variant"].is_valid())
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    return (batch[start:end] for start, end in pairwise(cuts.tolist()))
+
+
+def _search_block(block: pa.RecordBatch, buckets: list[_Vectors], k: int) -> pa.RecordBatch:
+    queries, best = _Vectors.of(block, buckets[0].exact.shape[1]), _Best(len(block), k)
+    for bucket in buckets:
         reach = queries.lengths * bucket.lengths[0] * (1 + _TOLERANCE)
         hopeful = np.flatnonzero(best.scores[:, -1] <= reach)
         if not len(hopeful):
@@ -147,7 +166,7 @@ def _search_tile(block: pa.Table, stripe: pa.Table, k: int) -> pa.Table:
             for some, kept in _survivors(queries[rows], bucket, best.scores[rows, -1]):
                 best.offer(rows[some], _products(queries[rows[some]], kept), kept.ids)
     row, place = np.nonzero(best.scores > _LONG.min)
-    return pa.table(
+    return pa.record_batch(
         {
             "query_id": queries.ids[row],
             "variant": block["variant"].to_numpy()[row],
@@ -157,8 +176,9 @@ def _search_tile(block: pa.Table, stripe: pa.Table, k: int) -> pa.Table:
     )
 
 
-def _buckets(vectors: _Vectors) -> Iterator[_Vectors]:
+def _buckets(stripe: pa.Table) -> Iterator[_Vectors]:
     """Runs of vectors of similar length, longest first."""
+    vectors = _Vectors.of(stripe, pc.max(pc.list_value_length(stripe["vector"])).as_py() or 1)
     order = np.lexsort((vectors.ids, -vectors.lengths))
     lengths, start = vectors.lengths[order], 0
     while start < len(order):

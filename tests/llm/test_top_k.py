@@ -56,18 +56,43 @@ def test_either_kind_of_pruning_spares_products_and_loses_nothing(kind, monkeypa
     monkeypatch.setattr(top_k, "_products", counted)
     monkeypatch.setattr(top_k, "BUCKET_VECTORS", 128)
     table = pa.Table.from_pylist([{"vec_id": n, "variant": 0, "vector": v} for n, v in rows])
-    for query in range(40):
-        found = top_k._search_tile(table[query : query + 1], table, 5)["vec_id"].to_pylist()
+    buckets = list(top_k._buckets(table))
+    for query, block in enumerate(table[:40].to_batches(1)):
+        found = top_k._search_block(block, buckets, 5)["vec_id"].to_pylist()
         assert found == [row[2] for row in brute_force([rows[query]], rows, 5)]
     assert sum(verified) < 40 * len(rows) / 5
 
 
+def test_stripes_and_queries_may_span_many_batches(spark):
+    rows, setting = vectors("many lengths")[:600], "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 13)
+    try:
+        sides = [frame(spark, side, VECTORS) for side in (rows[::10], rows)]
+        assert_rows(top_inner_products(*sides, 4, 400), brute_force(rows[::10], rows, 4))
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_each_candidate_is_sent_once_and_copies_of_one_row_fill_no_stripe(spark, monkeypatch):
+    def report_sizes(k, batches):
+        held = [row["stripe"] for each in batches for row in each.to_pylist() if row["vec_id"] == 0]
+        for stripe in set(held):
+            report = {"query_id": stripe, "variant": 0, "vec_id": 0, "score": held.count(stripe)}
+            yield pa.RecordBatch.from_pylist([report])
+
+    monkeypatch.setattr(top_k, "_search_stripes", report_sizes)
+    queries = frame(spark, [(number, [number]) for number in range(1, 300)], VECTORS)
+    found = top_inner_products(queries, frame(spark, [(0, [1])] * 4000, VECTORS), 1, 400)
+    sizes = [row.score for row in found.collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 300
+
+
 def test_odd_rows(spark):
     large = 2**31 + 1
     usable = [(1, [large, 1]), (2, [large, -2]), (3, [-4]), (4, []), (5, [0, 0]), (6, [-1, -1, 9])]
     usable += [(3, [-4])]
     rows = frame(spark, [*usable, (None, [1, 1]), (7, None), (8, [1, None])], VECTORS)
-    rows = with_columns(rows, "block", "stripe", "score")
+    rows = with_columns(rows, "row", "stripe", "variant", "score")
     assert_rows(top_inner_products(rows, rows, 10), brute_force(usable[:-1], usable, 10))
 
 
