@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.operators.lookups import broadcast_if_small
+from candlewick.session import materialize, spread
 
 # A membership filter has at most this many words of 64 bits, however many members there are.
 FILTER_WORDS = 2**21
+# More rows than this with one hash are a crowd, which no single task should be given.
+CROWD_ROWS = 1024
+# By default, JSON keeps only milliseconds.
+_EXACT_JSON = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 def document_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
@@ -47,6 +52,36 @@ def probably_among(rows: DataFrame, members: DataFrame, hashed: Column) -> DataF
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def with_crowds_dispersed(rows: DataFrame, key: str, hashed: str) -> DataFrame:
+    """The same `rows`, but each member of a crowd has a value of its own in the column `hashed`.
+
+    Nothing tells copies apart, so they are counted before any shuffle and then made again under
+    numbers, about the square root of them by each task. The result does not depend on partitioning.
+    Rows with one hash have one `key`, and unless some key is crowded only that column is read.
+    """
+
+    def crowded(column: str) -> DataFrame:
+        return rows.groupBy(column).count().where(F.col("count") > CROWD_ROWS).select(column)
+
+    if crowded(key).isEmpty():
+        return rows
+    crowds = broadcast_if_small(crowded(hashed))
+    counted = materialize(
+        packed(rows.join(crowds, hashed, "left_semi"))
+        .groupBy(F.to_json("row", _EXACT_JSON).alias("content"))
+        .agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+        .withColumn("content", F.xxhash64("content"))
+    )
+    step, last = F.ceil(F.sqrt("copies")), F.col("copies") - 1
+    parts = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, step)))
+    numbers = F.sequence("first", F.least(F.col("first") + step - 1, last))
+    copies = spread(parts, "content", "first").withColumn("number", F.explode(numbers))
+    # Spark 4.1 mixes up the fields of `row` if a generator's inputs are not used after it.
+    own = F.xxhash64("content", "copies", "first", "number")
+    dispersed = unpacked(copies.withColumn(hashed, own), hashed)
+    return rows.join(crowds, hashed, "left_anti").unionByName(dispersed)
+
+
 def sum_before(value: Column | str, order: WindowSpec) -> Column:
     """The sum of `value` over the rows that precede each row."""
     return F.zeroifnull(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.nested import quoted
-from candlewick.llm.corpus import packed, scaled, sum_before, unpacked
+from candlewick.llm.corpus import packed, scaled, sum_before, unpacked, with_crowds_dispersed
 from candlewick.operators.ranges import with_range_number
 from candlewick.session import materialize, shuffle_tasks, written_out
 
@@ -30,16 +30,18 @@ def assign_shards(
     The key space is split into ranges. A row's offset is the total of the earlier ranges plus the
     running sum within its own, so nothing is sorted in one task and texts are shuffled once.
 
-    Null texts are empty and null keys come first. Ties are ordered by a hash of the row, and
-    repeated rows take consecutive slots. A text longer than a shard, or too few rows, leaves
-    shards empty; no rows give no rows. The added columns replace any of the same name.
+    Null texts are empty and null keys come first. Ties are ordered by a hash of the row. Each
+    repeat of a row takes a slot, and very many repeats span several ranges. A text longer than a
+    shard, or too few rows, leaves shards empty; no rows give no rows. The added columns replace
+    any of the same name.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     plain = [quoted(name) for name, kind in docs.dtypes if kind in ("string", "int", "bigint")]
-    key = F.struct(F.struct(*order_by).alias("order"), F.xxhash64(*plain).alias("tie"))
+    order, tie = F.struct(*order_by).alias("order"), F.xxhash64(*plain).alias("tie")
     size = F.zeroifnull(F.octet_length(text_column)).cast("long") + ROW_OVERHEAD_BYTES
-    rows = packed(docs, key.alias("key"), size.alias("size"))
+    rows = with_crowds_dispersed(packed(docs, order, tie, size.alias("size")), "order", "tie")
+    rows = rows.select("row", F.struct("order", "tie").alias("key"), "size")
     sizes = written_out(rows.drop("row"))
     count = RANGES_PER_TASK * shuffle_tasks(docs.sparkSession)
     ranges = materialize(_ranges(sizes, count))

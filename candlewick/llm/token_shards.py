@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from candlewick.llm import arrays
-from candlewick.llm.corpus import scaled, sum_before
+from candlewick.llm.corpus import scaled, sum_before, with_crowds_dispersed
 from candlewick.llm.feistel import Permutation
 from candlewick.llm.tokenizer import Tokenizer
 from candlewick.session import materialize, shuffle_tasks, shuffles_released, spread, written_out
@@ -139,6 +139,7 @@ def _token_stream(
     rows = docs.select("doc_id", text.alias("text")).withColumn(
         "turn", F.xxhash64(F.lit(key), "doc_id", "text")
     )
+    rows = with_crowds_dispersed(rows, "doc_id", "turn")
     run_bits = (8 * shuffle_tasks(spark)).bit_length()
     copy = F.row_number().over(Window.partitionBy("run", "turn").orderBy("doc_id")) - 1
     ordered = (

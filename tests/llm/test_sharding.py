@@ -2,6 +2,7 @@ import random
 from itertools import accumulate, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.llm.sharding import assign_shards, write_shards
 from tests.comparison import assert_rows
@@ -32,6 +33,25 @@ def test_shards_are_contiguous_balanced_and_whole_on_odd_rows(spark, tmp_path):
     assert_rows(assign_shards(docs.repartition(7), 9).select(stored.columns), stored)
 
 
+def test_very_many_repeats_of_one_row_fill_no_task_and_keep_their_columns(spark):
+    rows = [(number, "text", 0.5) for number in range(1000)]
+    rows += [(7, "same", 0.5)] * 8000 + [(7, "same", None)] * 997 + [(7, "same", 1.5)] * 3
+    docs = frame(spark, rows, "doc_id long, text string, score double").selectExpr(
+        "*", "map('a', score) AS content", "parse_json('[1]') AS copies"
+    )
+    assigned = assign_shards(docs, 10)
+    assert_rows(assigned.select("doc_id", "text", "content.a"), rows)
+    assert_rows(assigned.select("shard", "slot"), [divmod(n, 1000) for n in range(len(rows))])
+
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    try:
+        tasks = assigned.groupBy(F.spark_partition_id()).agg(F.count_distinct("byte_offset"))
+        assert max(row[1] for row in tasks.collect()) < len(rows) / 2
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_a_text_longer_than_a_shard_leaves_others_empty(spark):
     assigned = assign_shards(frame(spark, [(1, "a"), (2, "b" * 3_000_000), (3, "c")]), 5)
     assert_rows(assigned.select("doc_id", "shard", "slot"), [(1, 0, 0), (2, 2, 0), (3, 4, 0)])

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,20 @@ def test_the_files_depend_on_the_key_but_not_on_partitioning(spark, tmp_path, to
     assert one == other != keyed
 
 
+def test_very_many_repeats_are_all_written_among_the_other_rows(spark, tmp_path, tokenizer):
+    rows = [(number, f"text {number}") for number in range(1, 3001)] + [(0, "again")] * 3000
+    for name, partitions in {"one": 1, "other": 5}.items():
+        docs = frame(spark, rows, partitions=partitions)
+        write_token_shards(docs, str(tmp_path / name), tokenizer, 0, 512, 8, waves=1)
+    assert shard_bytes(tmp_path / "one") == shard_bytes(tmp_path / "other")
+
+    index = read_index(spark, str(tmp_path / "one")).orderBy("sequence").collect()
+    in_stream = [doc_id for row in index for doc_id in row.doc_ids]
+    assert max(len(list(repeats)) for _, repeats in groupby(in_stream)) < 200
+    ids = np.frombuffer(b"".join(shard_bytes(tmp_path / "one")), tokenizer.dtype)
+    assert (ids == tokenizer.encoding().encode_ordinary("again")[0]).sum() == 3000
+
+
 def test_no_rows(spark, tmp_path, tokenizer):
     folder = str(tmp_path / "tokens")
     assert write_token_shards(frame(spark, []), folder, tokenizer).shards == 0
