@@ -17,6 +17,7 @@ from tests.builders import (
     collected,
     day,
     envelope,
+    landing_files,
     quote,
     write_export,
 )
@@ -106,6 +107,40 @@ def test_a_candle_covers_its_end_but_not_its_start(spark):
     assert_rows(found.select("points", "min_price", "points_outside"), [(2, 98.0, 1)])
 
 
+def test_a_quote_meets_its_coins_last_chart_price_for_two_hours(spark):
+    ages = {"early": -1, "same": 0, "border": 7200, "stale": 7201}
+    quotes = literal_rows(
+        spark,
+        [(coin, day(0), at(hours=3, seconds=age), 150.0) for coin, age in ages.items()],
+        "coin_id string, snapshot_date date, snapshot_timestamp timestamp, "
+        "current_price_usd double",
+    )
+    prices = [(coin, at(hours=3), 100.0) for coin in ages] + [("same", at(hours=2), 1.0)]
+    found = series.snapshots_against_chart(quotes, literal_rows(spark, prices, PRICES))
+    assert_rows(
+        found.select("coin_id", "difference_pct"),
+        [("early", None), ("same", 50.0), ("border", 50.0), ("stale", None)],
+    )
+
+
+def test_a_days_first_totals_give_every_currency_that_either_of_them_names(spark):
+    def reading(instant, caps, volumes):
+        updated_at = instant and int(instant.timestamp())
+        data = {"updated_at": updated_at, "total_market_cap": caps, "total_volume": volumes}
+        return {"payload": {"data": data}}
+
+    contents = {
+        "global/a.json": reading(at(hours=2), {"usd": 9}, {"usd": 9}),
+        "global/b.json": reading(at(hours=1), {"usd": 1, "eur": 2.5}, {"usd": 3, "chf": 4}),
+        "global/c.json": reading(at(hours=1), {"usd": 8}, {"usd": 8}),
+        "global/d.json": reading(at(1), {"jpy": 5}, None),
+        "global/e.json": reading(None, {"usd": 7}, {"usd": 7}),
+    }
+    first_day = [(day(0), "usd", 1.0, 3.0), (day(0), "eur", 2.5, None), (day(0), "chf", None, 4.0)]
+    found = files.totals_by_currency(landing_files(spark, contents))
+    assert_rows(found, [*first_day, (day(1), "jpy", 5.0, None)])
+
+
 def test_a_load_fails_only_beyond_two_fifths(spark):
     payloads = [[None] * 2 + [candle(0)] * 3, [None] * 3 + [candle(0)] * 4, []]
     rows = bronze(spark, CANDLES, [envelope(each, n, "a") for n, each in enumerate(payloads)])
