@@ -7,7 +7,7 @@ Either filter then opens about sqrt(n) files, however skewed or correlated the t
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -46,28 +46,46 @@ class Layout:
         return F.unix_date(F.date_trunc(self.period, self.instant()).cast("date"))
 
 
-def clustered(rows: DataFrame, layout: Layout, guide: DataFrame) -> DataFrame:
-    """Deal `rows` into one partition per file, in a single shuffle and without sampling them.
-
-    The cuts come from `guide`: rows that are cheap to read and have about the same subjects and
-    times, such as a job's stored input. A poor guide gives uneven files, but loses no row.
-    """
-    slabs = _slabs(guide, layout)
-    if not slabs:
-        return rows
-    starts = _constant([slab.first_hour for slab in slabs], "array<bigint>")
-    subject = F.col(layout.subject) if layout.subject else F.lit(0)
-
-    def with_slab(some: DataFrame) -> DataFrame:
-        return with_range_number(some, "_slab", epoch_hour(layout.instant()), starts, len(slabs))
-
-    files = [math.ceil(slab.rows / slab.file_rows) for slab in slabs]
-    if sum(files) == len(slabs):
-        return with_slab(rows).repartitionById(len(slabs), "_slab").drop("_slab")
-    cuts = _cuts(with_slab(guide), subject, _constant(files, "array<int>"))
-    key = F.struct("_slab", subject.alias("subject"), _fraction(rows).alias("fraction"))
-    filed = with_range_number(with_slab(rows), "_file", key, cuts, sum(files))
-    return filed.repartitionById(sum(files), "_file").drop("_slab", "_file")
+@dataclass(frozen=True)
+class FilePlan:
+    """The hours at which a write's slabs start and, if it has more `files`, their `cuts`."""
+
+    layout: Layout
+    slab_hours: list[int]
+    files: int
+    cuts: Column | None = None
+
+    @classmethod
+    def of(cls, guide: DataFrame, layout: Layout) -> "FilePlan":
+        """Plan from rows that are cheap to read and have about the subjects and times to come.
+
+        A job's stored input is such a `guide`. A poor one gives uneven files, but loses no row.
+        """
+        slabs = _slabs(guide, layout)
+        files = [math.ceil(slab.rows / slab.file_rows) for slab in slabs]
+        plan = cls(layout, [slab.first_hour for slab in slabs], sum(files))
+        if plan.files == len(slabs):
+            return plan
+        cuts = _cuts(plan._with_slab(guide), plan._subject(), _constant(files, "array<int>"))
+        return replace(plan, cuts=cuts)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Deal `rows` into one partition per file, in one shuffle and without sampling them."""
+        if not self.files:
+            return rows
+        if self.cuts is None:
+            return self._with_slab(rows).repartitionById(self.files, "_slab").drop("_slab")
+        key = F.struct("_slab", self._subject().alias("subject"), _fraction(rows).alias("fraction"))
+        filed = with_range_number(self._with_slab(rows), "_file", key, self.cuts, self.files)
+        return filed.repartitionById(self.files, "_file").drop("_slab", "_file")
+
+    def _subject(self) -> Column:
+        return F.col(self.layout.subject) if self.layout.subject else F.lit(0)
+
+    def _with_slab(self, rows: DataFrame) -> DataFrame:
+        hour = epoch_hour(self.layout.instant())
+        starts = _constant(self.slab_hours, "array<bigint>")
+        return with_range_number(rows, "_slab", hour, starts, len(self.slab_hours))
 
 
 def _constant(values: list, kind: str) -> Column:

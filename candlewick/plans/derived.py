@@ -2,13 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.clustering import FilePlan
 from candlewick.plans.declared import DeclaredTable
-from candlewick.session import materialize
+from candlewick.session import in_parallel, materialize
 from candlewick.sources.lake import Lake
 from candlewick.sources.merges import insert_unseen
 from candlewick.sources.run_log import Run
@@ -38,6 +40,14 @@ class DerivedTable(DeclaredTable):
         )
         return [table.read() for table in tables.values()]
 
+    def _prepare(self, table: Table, inputs: list[DataFrame]) -> tuple[DataFrame, FilePlan | None]:
+        """The whole result, and its files, which are planned while `derive` builds its lookups."""
+        if not (table.layout.subject or table.layout.time):
+            return self.derive(*inputs), None
+        jobs = partial(self.derive, *inputs), partial(table.file_plan, self.guide(inputs[0]))
+        rows, plan = in_parallel(table.spark, lambda job: job(), jobs)
+        return rows, plan
+
 
 @dataclass(frozen=True, kw_only=True)
 class History(DerivedTable):
@@ -59,8 +69,8 @@ class History(DerivedTable):
                 rows = self.stamped(self.catch_up(table.read(), *inputs), run)
                 inserted = insert_unseen(table, materialize(rows), self.key).inserted
             else:
-                rows = self.stamped(self.derive(*inputs), run)
-                inserted = table.append(rows, guide=self.guide(inputs[0]))
+                rows, plan = self._prepare(table, inputs)
+                inserted = table.append(self.stamped(rows, run), guide=plan)
             summary.update(
                 merge_rows_before=before,
                 merge_rows_inserted=inserted,
@@ -73,9 +83,8 @@ class History(DerivedTable):
         """Replace the whole table, which lets late data revise published rows."""
         table = self.table(lake)
         with lake.log.record(self.layer, self.name, run) as summary:
-            inputs = self._read_inputs(lake, summary)
-            rows = self.stamped(self.derive(*inputs), run)
-            summary["rows_written"] = table.replace(rows, guide=self.guide(inputs[0]))
+            rows, plan = self._prepare(table, self._read_inputs(lake, summary))
+            summary["rows_written"] = table.replace(self.stamped(rows, run), guide=plan)
         return table
 
 
@@ -94,8 +103,8 @@ class Dashboard(DerivedTable):
         """Publish the table anew from its inputs."""
         table = self.table(lake)
         with lake.log.record(self.layer, self.name, run) as summary:
-            inputs = self._read_inputs(lake, summary)
-            written = table.replace(self.derive(*inputs), guide=self.guide(inputs[0]))
+            rows, plan = self._prepare(table, self._read_inputs(lake, summary))
+            written = table.replace(rows, guide=plan)
             ends = [F.to_date(end(self.dated_by)).cast("string") for end in (F.min, F.max)]
             first_date, anchor_date = table.read().agg(*ends).first()
             summary.update(

@@ -5,12 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from candlewick.operators.clustering import Layout, clustered
+from candlewick.operators.clustering import FilePlan, Layout
 from candlewick.session import materialize
 from candlewick.sources.folders import Location
 
 _PERIOD = "period_start_day"
 
+Guide = DataFrame | FilePlan | None
+
 
 class Written(NamedTuple):
     """The number of `rows`, their latest time, and their `periods`; `[None]` if not split."""
@@ -24,19 +26,19 @@ def period_folder(folder: str, period: int | None) -> str:
     return folder if period is None else f"{folder}/{_PERIOD}={period}"
 
 
-def write_folder(
-    rows: DataFrame, path: str, layout: Layout, guide: DataFrame | None, loose: bool
-) -> Written:
+def write_folder(rows: DataFrame, path: str, layout: Layout, guide: Guide, loose: bool) -> Written:
     """Write `rows` by the `layout` or, if `loose`, as they come.
 
-    Without a `guide` (see `clustered`), they are materialized and guide themselves.
+    The `guide` is a `FilePlan`, or the rows to make one from. Without it, `rows` are materialized
+    and guide themselves.
     """
     order = [name for name in (layout.subject, layout.time) if name and not loose]
     folders = [_PERIOD] if layout.time in order and layout.period else []
     if order:
         if guide is None:
             rows = guide = materialize(rows)
-        rows = clustered(rows, layout, guide)
+        plan = guide if isinstance(guide, FilePlan) else FilePlan.of(guide, layout)
+        rows = plan.deal(rows)
     seen, latest = Observation(), F.max(F.unix_micros(layout.instant()))
     rows = rows.observe(seen, F.count("*").alias("rows"), latest.alias("latest"))
     if folders:

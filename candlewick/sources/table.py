@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlewick.functions.nested import conform, widen
-from candlewick.operators.clustering import Layout
+from candlewick.operators.clustering import FilePlan, Layout
 from candlewick.session import configure
 from candlewick.sources.folders import Versions
-from candlewick.sources.parquet import period_folder, write_folder
+from candlewick.sources.parquet import Guide, period_folder, write_folder
 
 # Compaction merges a period once this many writes have added to it.
 CROWDED_WRITES = 8
@@ -123,12 +123,12 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.parquet(*paths) if paths else conform(self.spark.range(0), schema)
 
+    def file_plan(self, guide: DataFrame) -> FilePlan:
+        """Plan the files of a write whose rows are still being prepared."""
+        return FilePlan.of(guide, replace(self.layout, period=self._contents().period))
+
     def append(
-        self,
-        rows: DataFrame,
-        batch: Batch | None = None,
-        guide: DataFrame | None = None,
-        loose: bool = False,
+        self, rows: DataFrame, batch: Batch | None = None, guide: Guide = None, loose: bool = False
     ) -> int:
         """Add `rows` and return their number. Older rows read new fields as null.
 
@@ -141,9 +141,7 @@ class Table:
         contents.schema = widen(known, rows.schema).jsonValue()
         return self._commit(contents, rows, "appended", batch, guide, loose)
 
-    def replace(
-        self, rows: DataFrame, batch: Batch | None = None, guide: DataFrame | None = None
-    ) -> int:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, guide: Guide = None) -> int:
         """Make `rows` the whole table, schema included. They may derive from the table itself."""
         if self.has_applied(batch):
             return 0
@@ -195,7 +193,7 @@ class Table:
         rows: DataFrame,
         kind: str,
         batch: Batch | None = None,
-        guide: DataFrame | None = None,
+        guide: Guide = None,
         loose: bool = False,
     ) -> int:
         """Write `rows`, add them to `contents` and publish those as the next version."""
