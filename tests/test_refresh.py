@@ -7,7 +7,8 @@ import pytest
 from candlewick import cli
 from candlewick.catalog import QUERIES
 from candlewick.plans.queries import refresh_all_layers
-from candlewick.plans.refresh import ALL_TABLES, RefreshError, inventory, refresh
+from candlewick.plans.refresh import ALL_TABLES, RefreshError, inventory, refresh, restore
+from candlewick.sources.dataset import Dataset
 from candlewick.sources.feeds import FEEDS
 from tests.builders import (
     at,
@@ -86,3 +87,11 @@ def test_the_command_line_lists_and_runs_queries(spark, small_data_dir, tmp_path
     cli.main(["query", small_data_dir, "latest_batch", "--output", str(tmp_path / "out")])
     written = spark.read.parquet(str(tmp_path / "out"))
     assert written.count() == len(sql_frame(small_data_dir, "latest_batch"))
+
+
+def test_restored_bronze_tables_are_not_written_a_second_time(spark, small_data_dir, lake):
+    dataset = Dataset(spark, small_data_dir)
+    restore(lake, dataset)
+    for feed in FEEDS:
+        assert lake.bronze(feed).compact() == 0
+        assert lake.bronze(feed).read().count() == dataset.bronze(feed).count()
