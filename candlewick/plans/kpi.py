@@ -65,6 +65,7 @@ def with_volume_spikes(
     readings: DataFrame,
     history_rows: int = SPIKE_HISTORY_ROWS,
     factor: float = measures.SPIKE_FACTOR,
+    stripes: int | None = None,
 ) -> DataFrame:
     """Flag volumes above `factor` times the mean of themselves and the rows before them."""
 
@@ -72,7 +73,8 @@ def with_volume_spikes(
         return with_row_mean(chunk, window, "volume_usd", history_rows, "avg_volume_7d")
 
     mean = F.col("avg_volume_7d")
-    return over_series(readings, "coin_id", "hour_timestamp", average, history_rows).withColumns(
+    series = ("coin_id", "hour_timestamp")
+    return over_series(readings, *series, average, history_rows, stripes=stripes).withColumns(
         {
             "spike_threshold": mean * factor,
             "is_volume_spike": measures.is_spike(F.col("volume_usd"), mean, factor),
@@ -84,6 +86,7 @@ def with_volatility(
     candles: DataFrame,
     frame_rows: int = VOLATILITY_CANDLES,
     periods_per_year: float = measures.DAYS_PER_YEAR,
+    stripes: int | None = None,
 ) -> DataFrame:
     """Add the annualised sample deviation of the returns of the last `frame_rows` candles."""
 
@@ -93,7 +96,8 @@ def with_volatility(
             "annualised_volatility_30d", measures.annualised(deviation, periods_per_year)
         )
 
-    return over_series(candles, "coin_id", "ohlc_timestamp", deviate, frame_rows - 1)
+    behind = frame_rows - 1
+    return over_series(candles, "coin_id", "ohlc_timestamp", deviate, behind, stripes=stripes)
 
 
 def market_overview(summary: DataFrame, market: DataFrame) -> DataFrame:
@@ -135,10 +139,13 @@ def gainers_losers(summary: DataFrame, days: int = MOVER_DAYS) -> DataFrame:
     )
 
 
-def volatility(candles: DataFrame, snapshot: DataFrame, days: int = VOLATILITY_DAYS) -> DataFrame:
+def volatility(
+    candles: DataFrame, snapshot: DataFrame, days: int = VOLATILITY_DAYS, stripes: int | None = None
+) -> DataFrame:
     """The enriched candles of the last `days`, with a volatility that uses only those days."""
-    recent = with_volatility(trailing_days(candles, "ohlc_date", days))
-    return with_coin_name(recent, snapshot).select(
+    # Names come first: a join with very many of them would shuffle rows out of their stripes.
+    recent = with_coin_name(trailing_days(candles, "ohlc_date", days), snapshot)
+    return with_volatility(recent, stripes=stripes).select(
         "coin_id",
         "coin_name",
         "ohlc_date",
@@ -167,10 +174,12 @@ def trending_widget(trending: DataFrame) -> DataFrame:
     )
 
 
-def price_trends(readings: DataFrame, market: DataFrame, snapshot: DataFrame) -> DataFrame:
+def price_trends(
+    readings: DataFrame, market: DataFrame, snapshot: DataFrame, stripes: int | None = None
+) -> DataFrame:
     """All hourly history with volume spikes, names and each day's market context."""
-    in_context = with_daily_context(with_volume_spikes(readings), market)
-    return with_coin_name(in_context, snapshot).select(
+    flagged = with_volume_spikes(with_coin_name(readings, snapshot), stripes=stripes)
+    return with_daily_context(flagged, market).select(
         "coin_id",
         "coin_name",
         "hour_timestamp",
@@ -202,6 +211,7 @@ VOLATILITY = Dashboard(
     name="kpi_volatility",
     inputs=(OHLC_ENRICHED, MARKET_SNAPSHOT),
     derive=volatility,
+    stripe_rows=1_000_000,
     dated_by="ohlc_date",
     guide=lambda candles: trailing_days(candles, "ohlc_date", VOLATILITY_DAYS),
     layout=Layout("coin_id", "ohlc_date", period=None),
@@ -216,6 +226,7 @@ PRICE_TRENDS = Dashboard(
     name="kpi_price_trends",
     inputs=(HOURLY_TIMESERIES, GLOBAL_DAILY, MARKET_SNAPSHOT),
     derive=price_trends,
+    stripe_rows=1_000_000,
     dated_by="hour_timestamp",
     layout=Layout("coin_id", "hour_timestamp", period=None),
 )
