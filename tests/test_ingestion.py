@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from candlewick.audits.files import missing_required_columns, validate_arrivals
@@ -243,3 +244,21 @@ def test_a_later_run_extends_the_stored_schema(spark, lake):
         "c": "bigint",
         "d[]": "boolean",
     }
+
+
+def test_restarts_share_one_stream_and_list_in_few_tasks(spark, lake, monkeypatch):
+    listings, define = [], DataStreamReader.text
+
+    def counted(*arguments, **options):
+        names = ("parallelPartitionDiscovery.parallelism", "ignoreDataLocality")
+        listings.append([spark.conf.get(f"spark.sql.sources.{name}") for name in names])
+        return define(*arguments, **options)
+
+    monkeypatch.setattr(DataStreamReader, "text", counted)
+    for run in range(3):
+        files = {f"ohlc/a/{run}.json": document([[1]], coin_id="a")}
+        lake.landing.save(landing_files(spark, files))
+        bronze.ingest_feed(lake, CANDLES, at(run))
+    assert listings == [[str(4 * spark.sparkContext.defaultParallelism), "true"]]
+    assert lake.bronze(CANDLES).row_count() == 3
+    assert spark.conf.get("spark.sql.sources.ignoreDataLocality") == "false"
