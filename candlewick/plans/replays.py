@@ -28,6 +28,7 @@ from candlewick.plans.silver import (
     Funnel,
     SilverLoad,
     SilverTable,
+    small_scans,
 )
 from candlewick.session import in_parallel, literal_rows, materialize
 from candlewick.sources.dataset import Dataset
@@ -93,7 +94,8 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     def catch_up(target: SilverTable) -> None:
         bronze = dataset.bronze(target.feed)
         earlier = target.rows(loaded_through(bronze, cursors[target.feed]))
-        target.table(lake).append(target.stamped(earlier, run))
+        with small_scans(spark):
+            target.table(lake).append(target.stamped(earlier, run))
         with suppress(DropRateError):
             SilverLoad(lake, target, run).run(bronze)
 

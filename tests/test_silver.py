@@ -3,10 +3,12 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.quality import DropRateError, QualityError
 from candlewick.plain_sql import expand
+from candlewick.plans import silver
 from candlewick.plans.flatten import flatten_chart, flatten_global
 from candlewick.plans.replays import silver_restart
 from candlewick.plans.silver import MARKET_SNAPSHOT, OHLC_HISTORY, Funnel, SilverLoad
 from candlewick.sources.feeds import CANDLES, CHARTS, GLOBAL, MARKETS
+from candlewick.sources.lake import Lake
 from candlewick.sources.run_log import Run
 from tests.builders import (
     at,
@@ -134,3 +136,23 @@ def test_runs_that_fail_the_gate_keep_their_rows_in_a_replay(spark, tmp_path):
     folder = write_export(tmp_path, {CANDLES: [envelope([None, candle(0)], coin="a")]})
     expected = [(1, 0, 0, 0, None), *[(run, 1, 0, 0, None) for run in (2, 3, 4)]]
     assert silver_restart(spark, folder).collect() == expected
+
+
+def test_a_task_unpacks_a_bounded_share_of_the_envelopes(spark, lake, tmp_path, monkeypatch):
+    session, folder, tasks = spark.newSession(), str(tmp_path / "envelopes"), []
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    # Each of the eight tiny files counts as 4 MB.
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    files = [envelope([candle(4 * n, 1)], coin="a") for n in range(8)]
+    bronze(session, CANDLES, files).write.option("maxRecordsPerFile", 1).parquet(folder)
+    materialize = silver.materialize
+
+    def counted(winners):
+        tasks.append(session.read.parquet(folder).rdd.getNumPartitions())
+        return materialize(winners)
+
+    monkeypatch.setattr(silver, "materialize", counted)
+    load = SilverLoad(Lake(session, lake.root), OHLC_HISTORY, Run())
+    table = load.run(session.read.parquet(folder))
+    assert tasks == [4] and table.row_count() == 8
+    assert session.read.parquet(folder).rdd.getNumPartitions() == 1
